@@ -11,7 +11,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.forecasting.series import LEVEL, PERIODS, cadence
+from tickloom.forecasting.series import LEVEL, PERIODS, cadence, observations, trainable_points
 from tickloom.functions.dates import add_days, add_weekdays
 
 MODEL_COLUMNS = {
@@ -91,3 +91,8 @@ def predict(model: DataFrame, periods: int = PERIODS, level: float = LEVEL) -> D
     ts = F.when(F.col("cadence") == "daily", add_days(last, step)).otherwise(add_weekdays(last, step))
     steps = with_forecast(model.withColumn("step_no", F.explode(F.sequence(F.lit(1), F.lit(periods)))), level)
     return steps.select("series", "step_no", ts.alias("ts"), "forecast", "lower_bound", "upper_bound")
+
+
+def baseline_forecasts(history: DataFrame) -> DataFrame:
+    """Fit the baseline to a price history and forecast from it, without storing the model."""
+    return predict(fit(trainable_points(observations(history))))

@@ -30,6 +30,11 @@ def forecast_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_symbol(evaluation.holdout_metrics(_points(spark, data_dir))).drop("interval_score")
 
 
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published model's errors and interval score on each symbol's last seven closes."""
+    return _by_symbol(evaluation.holdout_metrics(_points(spark, data_dir), drift.cautious))
+
+
 def forecast_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's error and coverage by horizon, replayed over all of history."""
     return _by_symbol(evaluation.rolling_backtest(_points(spark, data_dir)))
@@ -37,7 +42,7 @@ def forecast_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_versus_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's forecasts beside the closes that were stored afterwards."""
-    forecasts = drift.predict(drift.fit(_points(spark, data_dir)))
+    forecasts = drift.baseline_forecasts(read_dataset(spark, data_dir, PRICE_HISTORY))
     return evaluation.versus_actuals(forecasts, read_dataset(spark, data_dir, STOCK_DATA))
 
 

@@ -13,6 +13,7 @@ MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+CALENDAR_START = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 # yyyy-MM-dd, and HH:mm:ss with an optional fraction. The calendar has no year 0.
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -71,7 +72,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, interval(MICROSECOND))
 
 
-def floor_time(moment: Column, length: timedelta) -> Column:
-    """The start of the period of ``length`` that holds ``moment``. Periods are counted from 1970-01-01."""
-    elapsed = micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
-    return moment - interval(MICROSECOND) * F.pmod(elapsed, F.lit(length // MICROSECOND))
+def time_cell(moment: Column, length: timedelta) -> Column:
+    """The number of the period of ``length`` that holds ``moment``, counted from the start of the calendar."""
+    return F.call_function("div", moment - F.expr(CALENDAR_START), interval(length))
+
+
+def cell_start(cell: Column, length: timedelta) -> Column:
+    """The first instant of a period numbered by :func:`time_cell`."""
+    return F.expr(CALENDAR_START) + interval(length) * cell

@@ -1,5 +1,7 @@
 """Control over how often a costly expression runs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(expression: Column) -> Column:
     several times. It does not push filters through a generator. Use one ``once`` per ``select``.
     """
     return F.explode(F.array(expression))
+
+
+def let(expression: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(expression)`` with one evaluation of ``expression``, for places where no column can be added."""
+    return F.transform(F.array(expression), use)[0]

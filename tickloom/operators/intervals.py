@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import DAY, MINUTE, floor_time, interval
+from tickloom.functions.dates import DAY, MINUTE, cell_start, interval, time_cell
 from tickloom.operators.joins import join_lookup
 from tickloom.operators.ordered import before, calendar_so_far, so_far
 
@@ -50,20 +50,21 @@ def daily_peak_overlap(intervals: DataFrame) -> DataFrame:
 
 def _coarsen(steps: DataFrame, length: timedelta) -> DataFrame:
     """Fold steps into longer ones. A step has a ``net`` change, and a ``peak`` above the count at its beginning."""
-    steps = steps.withColumn("period", floor_time(F.col("at"), length))
+    steps = steps.withColumn("period", time_cell(F.col("at"), length))
     carried = F.sum("net").over(so_far(Window.partitionBy("period").orderBy("at"))) - F.col("net")
     best = F.min(F.when(F.col("peak").isNotNull(), F.struct((-F.col("peak")).alias("negated"), "peak_ts")))
     return (
         steps.withColumn("peak", carried + F.col("peak"))
         .groupBy("period")
         .agg(F.sum("net").alias("net"), best.alias("best"))
-        .select(F.col("period").alias("at"), "net", (-F.col("best.negated")).alias("peak"), "best.peak_ts")
+        .withColumn("at", cell_start(F.col("period"), length))
+        .select("at", "net", (-F.col("best.negated")).alias("peak"), "best.peak_ts")
     )
 
 
 def _with_cell(intervals: DataFrame, gap: timedelta) -> DataFrame:
     """Intervals that start in one cell of length ``gap`` belong to one burst, and the calendar bounds a key's cells."""
-    return intervals.withColumn("_cell", floor_time(F.col("first_ts"), gap))
+    return intervals.withColumn("_cell", time_cell(F.col("first_ts"), gap))
 
 
 def _span() -> list[Column]:

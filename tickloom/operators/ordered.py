@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import MINUTE, floor_time
+from tickloom.functions.dates import MINUTE, time_cell
 from tickloom.runtime import broadcast_if_small, materialize
 
 BUSY_ROWS = 50_000
@@ -85,7 +85,7 @@ class Timeline:
 
     def _in_cells(self, rows: DataFrame, **extra: Column) -> DataFrame:
         cell = self._within("_cell")
-        return rows.withColumn("_cell", floor_time(F.col(self.time), CELL_LENGTH)).withColumns(
+        return rows.withColumn("_cell", time_cell(F.col(self.time), CELL_LENGTH)).withColumns(
             {
                 "_place": F.row_number().over(cell),
                 "_opens": F.lag(self.time).over(cell).isNull(),

@@ -45,17 +45,16 @@ def train(
     level: float = LEVEL,
 ) -> TrainingResult:
     """Fit the model on the training view and store it by name, replacing the previous one."""
-    observed = materialize(
-        series.observations(warehouse.replace_view(names.training_view, names.history, TRAINING_COLUMNS))
-    )
+    view = warehouse.replace_view(names.training_view, PRICE_HISTORY.named(names.history), TRAINING_COLUMNS)
+    observed = materialize(series.observations(view))
     points = series.trainable_points(observed, on_error=on_error)
-    unsound = series.screen(observed).where(F.col("verdict") != "ok")
+    scores = evaluation.holdout_metrics(points, drift.cautious, periods, level)
     model = warehouse.table(MODEL, names.model)
     _, metrics, skipped = in_parallel(
         warehouse.spark,
         lambda: loads.full_refresh(model, drift.fit(points, drift.cautious)),
-        lambda: warehouse.report(names.model, "metrics", evaluation.holdout_metrics(points, drift.cautious, periods, level)),
-        lambda: warehouse.report(names.model, "skipped", unsound),
+        lambda: warehouse.report(names.model, "metrics", scores),
+        lambda: warehouse.report(names.model, "skipped", series.screen(observed).where(F.col("verdict") != "ok")),
     )
     return TrainingResult(model.read(), metrics, skipped)
 

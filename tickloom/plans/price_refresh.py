@@ -17,7 +17,7 @@ from tickloom.operators.ranking import last_per_key
 from tickloom.runtime import in_parallel, materialize
 from tickloom.sources import series
 from tickloom.sources.quote_service import Symbols, symbol_frame
-from tickloom.tables import EXACT_PRICE, MEASURES, PRICE_HISTORY, PRICES
+from tickloom.tables import EXACT_PRICE, MEASURES, PRICE_HISTORY
 from tickloom.warehouse import Warehouse, loads
 
 
@@ -30,17 +30,17 @@ class RefreshResult:
 
 
 def judge_symbols(symbols: Symbols, responses: DataFrame, keep: series.Keep = "tail") -> DataFrame:
-    """Each distinct symbol with the ``bars`` of its latest response, or the ``reason`` to leave it out."""
+    """Each distinct symbol with the ``entries`` of its latest response, or the ``reason`` to leave it out."""
     wanted = symbol_frame(responses.sparkSession, symbols).distinct()
     latest = wanted.join(last_per_key(responses, ["symbol"], series.RESPONSE_ORDER), "symbol", "left")
     reason = F.coalesce(
         F.when(F.col("response_id").isNull(), "no_response"),
         "fault",
         F.when(_has_long_symbol(), "long_symbol"),
-        F.when(series.first_malformed(F.col("bars")).isNotNull(), "bad_entry"),
-        F.when(~F.forall("bars", _fits), "price_overflow"),
+        F.when(~F.forall("entries", series.is_well_formed), "bad_entry"),
+        F.when(~F.forall("entries", _prices_fit), "price_overflow"),
     )
-    return _typed(latest, keep).withColumn("reason", reason)
+    return _checked(latest, keep).withColumn("reason", reason)
 
 
 def left_out_symbols(judged: DataFrame) -> DataFrame:
@@ -106,12 +106,12 @@ def replay_strictly(
     run_date = F.col("fetched_at").cast("date").alias("run_date")
     listed = matching_rows(responses, symbol_frame(warehouse.spark, symbols), ["symbol"])
     taken = last_per_key(listed.select("*", run_date), ["symbol", "run_date"], series.RESPONSE_ORDER)
-    batches = materialize(_typed(taken, "tail").select("*", run_date))
+    batches = materialize(_checked(taken, "tail").select("*", run_date))
 
-    bad_bars = F.filter("bars", lambda bar: _has_long_symbol() | ~_fits(bar))
+    bad = F.filter("entries", lambda entry: _has_long_symbol() | ~series.is_well_formed(entry) | ~_prices_fit(entry))
     runs = batches.groupBy("run_date").agg(
-        F.coalesce(F.sum(F.array_size("bars")), F.lit(0)).alias("batch_rows"),
-        F.coalesce(F.sum(F.array_size(bad_bars)), F.lit(0)).alias("bad_rows"),
+        F.coalesce(F.sum(F.array_size("entries")), F.lit(0)).alias("batch_rows"),
+        F.coalesce(F.sum(F.array_size(bad)), F.lit(0)).alias("bad_rows"),
     )
     published = F.col("bad_rows") == 0
     last_published_rows = F.last(F.when(published, F.col("batch_rows")), True).over(calendar_so_far("run_date"))
@@ -124,18 +124,18 @@ def replay_strictly(
     return verdicts
 
 
-def _typed(responses: DataFrame, keep: series.Keep) -> DataFrame:
-    return series.type_entries(series.decode_documents(responses), keep, price_type=EXACT_PRICE)
+def _checked(responses: DataFrame, keep: series.Keep) -> DataFrame:
+    return series.check_entries(series.decode_documents(responses), keep)
 
 
-def _table_rows(typed: DataFrame) -> DataFrame:
+def _table_rows(checked: DataFrame) -> DataFrame:
     trade_ts = F.col("trade_date").cast("timestamp_ntz").alias("trade_ts")
-    return series.unnest_bars(typed).select("symbol", trade_ts, *MEASURES)
+    return series.unnest_bars(checked, EXACT_PRICE).select("symbol", trade_ts, *MEASURES)
 
 
 def _has_long_symbol() -> Column:
     return F.length("symbol") > PRICE_HISTORY.max_lengths["symbol"]
 
 
-def _fits(bar: Column) -> Column:
-    return bar["well_formed"] & all_of(bar[name].isNotNull() for name in PRICES)
+def _prices_fit(entry: Column) -> Column:
+    return series.prices_fit(entry, EXACT_PRICE)

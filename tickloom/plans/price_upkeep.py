@@ -18,15 +18,15 @@ CONSOLIDATED_TABLE = "analytics.price_consolidated"
 
 def backfill(warehouse: Warehouse, responses: DataFrame, target: str = BACKFILL_TABLE) -> DataFrame:
     """Rebuild the whole history from every well-formed entry, and quarantine what cannot be used."""
-    typed = materialize(series.type_entries(series.decode_documents(spread(responses))))
-    entries = series.unnest_bars(typed)
+    checked = materialize(series.check_entries(series.decode_documents(spread(responses, "response_id"))))
+    entries = series.unnest_bars(checked)
     history = (
         entries.where("well_formed")
         .groupBy(*BAR_KEY)
         .agg(F.max(F.struct(*series.RESPONSE_ORDER, *MEASURES)).alias("latest"), F.count("*").alias("sightings"))
         .select(*BAR_KEY, *[f"latest.{name}" for name in (*MEASURES, "response_id")], "sightings")
     )
-    unusable = typed.where(F.col("fault").isNotNull()).select("response_id", "symbol", "fault")
+    unusable = checked.where(F.col("fault").isNotNull()).select("response_id", "symbol", "fault")
     malformed = entries.where("NOT well_formed").select(
         "response_id", "symbol", F.lit("bad_entry").alias("fault"), "entry_no", "date_text"
     )

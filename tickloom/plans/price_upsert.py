@@ -18,8 +18,6 @@ from tickloom.sources.quote_service import Symbols, symbol_frame
 from tickloom.tables import BAR_KEY, MEASURES, STOCK_DATA
 from tickloom.warehouse import Warehouse, loads
 
-AUDIT_COLUMNS = ("response_id", "symbol", "outcome", "entries", "submitted_rows", "first_bad_entry")
-
 
 @dataclass(frozen=True)
 class UpsertResult:
@@ -31,31 +29,44 @@ class UpsertResult:
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
-    """Each response's ``outcome`` and counts, and the ``bars`` of those that are ``loaded``."""
-    typed = series.type_entries(series.decode_documents(spread(responses)), keep="head")
-    malformed_at = series.first_malformed(F.col("bars"))
+    """Each response's ``outcome`` and counts, and the ``entries`` of those that are ``loaded``."""
+    checked = series.check_entries(series.decode_documents(spread(responses, "response_id")), keep="head")
     outcome = F.coalesce(
         "fault",
         F.when(F.length("symbol") > STOCK_DATA.max_lengths["symbol"], "long_symbol"),
-        F.when(malformed_at.isNotNull(), "bad_entry"),
+        F.when(~F.forall("entries", series.is_well_formed), "bad_entry"),
         F.lit("loaded"),
     )
     loaded = F.col("outcome") == "loaded"
-    return typed.withColumn("outcome", outcome).select(
-        "response_id",
-        "symbol",
-        "fetched_at",
+    return checked.withColumn("outcome", outcome).select(
+        *series.RESPONSE_COLUMNS,
         "outcome",
-        F.col("entry_count").alias("entries"),
-        F.when(loaded, F.array_size("bars")).otherwise(0).alias("submitted_rows"),
-        F.when(F.col("outcome") == "bad_entry", malformed_at).alias("first_bad_entry"),
-        F.when(loaded, F.col("bars")).alias("bars"),
+        "entry_count",
+        F.when(loaded, F.array_size("entries")).otherwise(0).alias("submitted_rows"),
+        F.when(F.col("outcome") == "bad_entry", series.first_malformed("entries")).alias("first_bad_entry"),
+        F.when(loaded, F.col("entries")).alias("entries"),
+    )
+
+
+def audit(judged: DataFrame) -> DataFrame:
+    """The verdict on each response, with the number of its ``entries``."""
+    entries = F.col("entry_count").alias("entries")
+    return judged.select("response_id", "symbol", "outcome", entries, "submitted_rows", "first_bad_entry")
+
+
+def load_counts(judged: DataFrame) -> DataFrame:
+    """Per symbol: its accepted and refused loads, and the rows submitted, whether or not they change anything."""
+    loaded = F.col("outcome") == "loaded"
+    return judged.groupBy("symbol").agg(
+        F.count_if(loaded).alias("accepted"),
+        F.count_if(~loaded).alias("refused"),
+        F.sum("submitted_rows").alias("submitted_rows"),
     )
 
 
 def refused_responses(judged: DataFrame) -> DataFrame:
     """The audit rows of the responses that load nothing."""
-    return judged.where(F.col("outcome") != "loaded").select(*AUDIT_COLUMNS)
+    return audit(judged).where(F.col("outcome") != "loaded")
 
 
 def submitted_bars(judged: DataFrame) -> DataFrame:

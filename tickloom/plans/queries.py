@@ -5,6 +5,7 @@ A job that changes tables runs on copies in a scratch warehouse, so the data fol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.forecasting import drift
 from tickloom.plans import forecast, nightly, price_daily, price_refresh, price_upkeep, session_load
 from tickloom.plans import price_upsert as upsert_job
 from tickloom.plans import session_summary as summary_job
@@ -37,8 +38,12 @@ def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upsert's verdict on every response, and its count of submitted rows."""
-    judged = upsert_job.judge_responses(read_dataset(spark, data_dir, SERIES_RESPONSES))
-    return judged.select(*upsert_job.AUDIT_COLUMNS)
+    return upsert_job.audit(upsert_job.judge_responses(read_dataset(spark, data_dir, SERIES_RESPONSES)))
+
+
+def agg_load_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the loads that the upsert accepts and refuses, and the rows that they submit."""
+    return upsert_job.load_counts(upsert_job.judge_responses(read_dataset(spark, data_dir, SERIES_RESPONSES)))
 
 
 def merge_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +112,12 @@ def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.run(scratch_links(spark, data_dir, PRICE_HISTORY))
 
 
+def union_actual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table's layout, filled with the baseline's forecast for comparison."""
+    history = read_dataset(spark, data_dir, PRICE_HISTORY)
+    return forecast.with_history(history, drift.baseline_forecasts(history))
+
+
 def refresh_then_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed price history together with its forecast."""
     return nightly.refresh_and_forecast(Warehouse.scratch(spark), *_refresh_inputs(spark, data_dir), RUN_ID)

@@ -45,6 +45,8 @@ def catch_up(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
         return row_changes(summary.read(), summary.read()).limit(0)
 
     channels, timestamps, old = (table.read() for table in (*raw, summary))
+    if not summary.last_write_no():
+        return row_changes(old.limit(0), rebuild(warehouse, names))
     if seen_label:
         seen_loads = map(int, seen_label.split("-")[1:])
         arrivals = stack(

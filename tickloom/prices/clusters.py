@@ -48,13 +48,11 @@ def _vectors(scores: DataFrame) -> DataFrame:
     """One dense list per symbol. A small last element keeps every vector off the origin, where it has no direction."""
     slot = F.pmod(F.unix_date("trade_date"), F.lit(DATE_SLOTS)).alias("slot")
     slots = scores.repartition("symbol").groupBy("symbol", "return_count", slot).agg(F.sum("score").alias("score"))
-    filled = slots.groupBy("symbol", "return_count").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "score"))).alias("slots")
-    )
-    values = F.transform(
-        F.sequence(F.lit(0), F.lit(DATE_SLOTS - 1)), lambda index: F.coalesce(F.try_element_at("slots", index), F.lit(0.0))
-    )
-    return filled.select("symbol", "return_count", F.concat(values, F.array(F.lit(1e-6))).alias("values"))
+    empty_before = F.col("slot") - F.lag("slot", default=-1).over(Window.partitionBy("symbol").orderBy("slot")) - 1
+    runs = slots.withColumn("run", F.array_append(F.array_repeat(F.lit(0.0), empty_before), F.col("score")))
+    filled = F.flatten(F.sort_array(F.collect_list(F.struct("slot", "run")))["run"])
+    rest = F.array_append(F.array_repeat(F.lit(0.0), DATE_SLOTS - 1 - F.max("slot")), 1e-6)
+    return runs.groupBy("symbol", "return_count").agg(F.concat(filled, rest).alias("values"))
 
 
 def _balanced(nearest: Column, sizes: list[int]) -> Column:

@@ -1,15 +1,19 @@
 """Indicators over each symbol's own history of real closes."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.moving import Moving, with_moving
 from tickloom.operators.ordered import so_far
 from tickloom.operators.smoothing import Average, with_exponential_averages
 from tickloom.prices.bars import by_date, daily_return, real_closes
 from tickloom.tables import BAR_KEY
 
+MOVING_STATISTICS = {
+    "average_7": Moving("mean", "close_price", 7),
+    "average_90": Moving("mean", "close_price", 90),
+    "volatility_30": Moving("stddev", "daily_return", 30),
+}
 EXPONENTIAL_AVERAGES = {
     "ema_12": Average("close_price", 2 / 13),
     "ema_26": Average("close_price", 2 / 27),
@@ -20,19 +24,8 @@ EXPONENTIAL_AVERAGES = {
 
 def moving_indicators(bars: DataFrame) -> DataFrame:
     """The daily return, the means of 7 and 90 closes and the volatility of 30 returns; null until a window is full."""
-
-    def over_last(rows: int, statistic: Callable[[str], Column], column: str, first_row: int = 1) -> Column:
-        value = statistic(column).over(by_date().rowsBetween(1 - rows, 0))
-        return F.when(F.row_number().over(by_date()) >= first_row + rows - 1, value)
-
     returns = real_closes(bars).withColumn("daily_return", daily_return())
-    return returns.select(
-        *BAR_KEY,
-        "daily_return",
-        over_last(7, F.avg, "close_price").alias("average_7"),
-        over_last(90, F.avg, "close_price").alias("average_90"),
-        over_last(30, F.stddev_samp, "daily_return", first_row=2).alias("volatility_30"),
-    )
+    return with_moving(returns, by_date(), MOVING_STATISTICS).drop("close_price")
 
 
 def trend_indicators(bars: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.prices import bars, clusters, gaps, indicators, market, pooling, revisions, twins
+from tickloom.prices import bars, clusters, gaps, indicators, market, pooling, revisions, splits, twins
 from tickloom.sources.datasets import read_dataset
 from tickloom.tables import PRICE_HISTORY, SERIES_RESPONSES, STOCK_DATA, STOCK_PRICE
 
@@ -42,6 +42,11 @@ def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.deepest_drawdowns(read_dataset(spark, data_dir, STOCK_DATA))
 
 
+def price_split_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes restated in each symbol's latest shares, with the splits that were detected."""
+    return splits.adjust_for_splits(read_dataset(spark, data_dir, STOCK_DATA))
+
+
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten greatest gainers and losers."""
     return market.top_movers(_returns(spark, data_dir))

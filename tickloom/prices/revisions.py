@@ -14,7 +14,7 @@ def bar_versions(responses: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
 
     def versions(some_responses: DataFrame, split: bool) -> DataFrame:
         timeline = Timeline(BAR_KEY, "fetched_at", ["response_id"], split)
-        entries = all_entries(spread(some_responses)).where("well_formed")
+        entries = all_entries(spread(some_responses, "response_id")).where("well_formed")
         observed = entries.select(*BAR_KEY, *RESPONSE_ORDER, F.struct(*MEASURES).alias("bar"))
         compared = timeline.with_previous(observed, "bar", "previous_bar")
         changed = compared.where(~F.col("bar").eqNullSafe(F.col("previous_bar"))).drop("previous_bar")

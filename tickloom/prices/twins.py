@@ -83,11 +83,15 @@ def _copy_groups(returns: DataFrame, min_returns: int) -> DataFrame:
 
 
 def _stretches(returns: DataFrame) -> DataFrame:
-    """Each symbol's returns as lists: per stretch of two steps, and as a whole under a null ``stretch``."""
+    """Each symbol's returns as lists: per stretch, and as a whole under a null ``stretch``.
+
+    Sixty weekdays always hold a stretch of two steps. Sixty days of a symbol that also trades at weekends may hold
+    only a single step, but that has enough returns by itself.
+    """
     day = F.unix_date("trade_date")
     step = F.floor(day / STRETCH_STEP_DAYS)
     placed = returns.where(is_finite(F.col("daily_return"))).withColumn(
-        "stretch", F.explode(F.array(step, step - 1, F.lit(None)))
+        "stretch", F.explode(F.array(2 * step - 1, 2 * step, 2 * step + 1, F.lit(None)))
     )
     stretches = placed.groupBy("symbol", "stretch").agg(
         F.collect_list(F.struct(day.alias("day"), "daily_return")).alias("returns"), varies("daily_return").alias("varies")

@@ -8,6 +8,7 @@ from tickloom.functions.text import strip_index_suffix
 from tickloom.operators.joins import join_lookup, matching_rows
 from tickloom.prices.bars import by_date
 from tickloom.runtime import materialize, spread
+from tickloom.sources.downloads import check_downloads
 from tickloom.sources.quote_service import symbol_frame
 from tickloom.sources.series import RESPONSE_ORDER, decode_documents
 from tickloom.tables import BAR_KEY, MEASURES, PRICES
@@ -41,10 +42,25 @@ def stale_repeats(daily_bars: DataFrame) -> DataFrame:
     return matching_rows(previous_dates, last_seen, [*BAR_KEY, "previous_date"])
 
 
+def run_coverage(downloads: DataFrame) -> DataFrame:
+    """One row per date from the first run to the last. A date without runs is a missed one that needs a backfill."""
+    dated = check_downloads(downloads).where(F.col("trade_date").isNotNull())
+    counts = {
+        "runs": F.count_distinct("logical_ts"),
+        "symbols_requested": F.count_distinct("symbol"),
+        "symbols_delivered": F.count_distinct(F.when(F.col("fault").isNull(), F.col("symbol"))),
+    }
+    per_day = dated.groupBy(F.unix_date("trade_date").alias("day_no"))
+    days = materialize(per_day.agg(*[count.alias(name) for name, count in counts.items()]))
+    calendar = days.agg(F.sequence(F.min("day_no"), F.max("day_no")).alias("all")).select(F.explode("all").alias("day_no"))
+    return calendar.join(days, "day_no", "left").fillna(0).select(F.date_from_unix_date("day_no").alias("run_date"), *counts)
+
+
 def freshness(watchlist: DataFrame, responses: DataFrame, bars: DataFrame) -> DataFrame:
     """Per watchlist symbol: how far its stored bars lag, its last usable response and the failures since."""
     stamp = F.struct(*RESPONSE_ORDER).alias("stamp")
-    calls = materialize(decode_documents(spread(responses)).select("symbol", stamp, F.isnull("fault").alias("usable")))
+    documents = decode_documents(spread(responses, "response_id"))
+    calls = materialize(documents.select("symbol", stamp, F.isnull("fault").alias("usable")))
     last_usable = calls.where("usable").groupBy("symbol").agg(F.max("stamp").alias("last_usable"))
     failures = (
         join_lookup(calls.where("NOT usable"), last_usable, ["symbol"], "left")

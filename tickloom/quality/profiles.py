@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.warehouse import TableSpec
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column, in one scan: the rows, nulls and exact distinct values, and for text the greatest length."""
@@ -21,6 +23,17 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
+def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """For each required column and declared length, how many rows break it. Imported rows were never checked."""
+    rules = [(name, "required", F.col(name).isNull()) for name in spec.required]
+    rules += [(name, "max_length", F.length(name) > length) for name, length in spec.max_lengths.items()]
+    counts = [
+        F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule_name"), F.count_if(broken).alias("bad_rows"))
+        for name, rule, broken in rules
+    ]
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values held by several rows. ``distinct_rows`` is 1 for plain repeats and more for conflicts."""
     variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

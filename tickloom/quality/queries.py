@@ -7,6 +7,7 @@ from tickloom.operators.changes import stack
 from tickloom.quality import bars, profiles
 from tickloom.sources.datasets import read_dataset
 from tickloom.tables import (
+    BAR_DOWNLOADS,
     PRICE_HISTORY,
     RAW_TABLES,
     SERIES_RESPONSES,
@@ -27,6 +28,15 @@ def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(_tagged(spec, profiles.profile_columns(read_dataset(spark, data_dir, spec))) for spec in RAW_TABLES)
 
 
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each required column and declared length."""
+    return stack(
+        _tagged(spec, profiles.constraint_violations(read_dataset(spark, data_dir, spec), spec))
+        for spec in RAW_TABLES
+        if spec.required or spec.max_lengths
+    )
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation of the keys that are declared but not enforced."""
 
@@ -47,6 +57,11 @@ def stale_bar_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.stale_repeats(read_dataset(spark, data_dir, STOCK_PRICE))
 
 
+def download_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every date since the first daily run: its runs, and the symbols asked for and delivered."""
+    return bars.run_coverage(read_dataset(spark, data_dir, BAR_DOWNLOADS))
+
+
 def watchlist_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each configured symbol lags, and whether its fetches fail."""
     return bars.freshness(*[read_dataset(spark, data_dir, spec) for spec in (WATCHLIST, SERIES_RESPONSES, STOCK_DATA)])

@@ -57,7 +57,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core work before a costly per-row step, if the input has fewer files than there are cores.
 
     Inputs of many files are returned as they are, so nothing is shuffled at scale.
@@ -65,7 +65,7 @@ def spread(frame: DataFrame) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if frame.isStreaming or not 0 < len(frame.inputFiles()) < cores:
         return frame
-    return frame.repartition(cores)
+    return frame.repartition(cores, *unique_key)
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.changes import stack
-from tickloom.operators.joins import join_lookup, other_rows
+from tickloom.operators.joins import join_lookup
 from tickloom.operators.markov import project_shares
 from tickloom.operators.ordered import BUSY_ROWS, Timeline, by_key_size
 from tickloom.runtime import materialize
@@ -67,9 +66,5 @@ def project_mix(moves: DataFrame, steps: int = PROJECTED_STEPS) -> DataFrame:
         F.sum(F.when(F.col("to_channel").isNull(), F.col("transitions")).otherwise(0)).alias("users")
     )
     shares = ends.select("from_channel", F.col("users") / ends.select(F.sum("users")).scalar())
-    observed = transition_probabilities(moves).drop("transitions")
-    staying = other_rows(ends, observed, ["from_channel"]).select(
-        "from_channel", F.col("from_channel").alias("to_channel"), F.lit(1.0).alias("probability")
-    )
-    chain = stack([observed, staying]).toDF("state", "next_state", "probability")
+    chain = transition_probabilities(moves).drop("transitions").toDF("state", "next_state", "probability")
     return project_shares(shares.toDF("state", "share"), chain, steps).toDF("step_no", "channel", "user_share")

@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.ranking import first_per_key
 from tickloom.sessions import accounts, activity, audiences, channels, comebacks, hits, summary, traffic
 from tickloom.sources.datasets import read_dataset
 from tickloom.tables import SESSION_TIMESTAMP, USER_SESSION_CHANNEL
 from tickloom.warehouse import Warehouse
 
 
+def window_first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's first hit, whether or not the session has a channel row."""
+    return first_per_key(summary.valid_hits(read_dataset(spark, data_dir, SESSION_TIMESTAMP)), ["session_id"], ["ts"])
+
+
 def session_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session that the summary loses or multiplies."""
     return summary.join_problems(*_raw_tables(spark, data_dir))

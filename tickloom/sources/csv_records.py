@@ -32,14 +32,10 @@ READERS = {
 }
 
 
-def file_name(path: Column | str) -> Column:
-    """The last segment of a path."""
-    return F.substring_index(path, "/", -1)
-
-
 def target_table(path: Column | str) -> Column:
-    """The table that a file is named after; null for any other name."""
-    return F.coalesce(*[F.when(file_name(path) == name, table) for name, table in FILE_NAMES.items()])
+    """The table that the last segment of a path is named after; null for any other name."""
+    rooted = F.concat(F.lit("/"), path)
+    return F.coalesce(*[F.when(rooted.endswith(f"/{name}"), table) for name, table in FILE_NAMES.items()])
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -52,7 +48,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD_PATTERN}),"))
     well_quoted = line.rlike(rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z")
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
-    cut = lines.withColumn("target_table", target_table("file_path")).withColumn("fields", once(fields))
+    routed = lines.withColumn("target_table", target_table("file_path"))
+    cut = routed.withColumn("fields", once(F.transform(fields, csv_decode)))
 
     is_for = {spec.name: F.col("target_table") == spec.short_name for spec in STAGED_TABLES}
     values: dict[str, list[Column]] = {}
@@ -111,8 +108,9 @@ def account_for_files(files: DataFrame) -> DataFrame:
 
 def _text(spec: TableSpec, name: str) -> Column:
     """The value of the field in a column's position, or the column's default if the record ends before it."""
-    field = F.get("fields", list(spec.columns).index(name))
-    return F.when(field.isNull(), spec.defaults.get(name)).otherwise(csv_decode(field))
+    index = list(spec.columns).index(name)
+    value = F.get("fields", index)
+    return F.when(F.array_size("fields") <= index, spec.defaults[name]).otherwise(value) if name in spec.defaults else value
 
 
 def _fault(spec: TableSpec) -> Column:

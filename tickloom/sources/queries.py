@@ -1,11 +1,12 @@
 """Queries that look at landed data without loading it. Each takes a session and a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.runtime import spread
 from tickloom.sources import csv_records, downloads, quote_service, series, stage
 from tickloom.sources.datasets import read_dataset
-from tickloom.tables import BAR_DOWNLOADS, MEASURES, SERIES_RESPONSES, STAGE_FILES, STOCK_DATA, WATCHLIST
+from tickloom.tables import BAR_DOWNLOADS, EXACT_PRICE, MEASURES, SERIES_RESPONSES, STAGE_FILES, STOCK_DATA, WATCHLIST
 
 
 def series_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,10 +14,37 @@ def series_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_service.plan_requests(read_dataset(spark, data_dir, WATCHLIST))
 
 
+def json_decode_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each response with its number of entries, or the fault that makes it unusable."""
+    entries = F.array_size("entries").alias("entries")
+    return _documents(spark, data_dir).select("response_id", "symbol", "fault", entries)
+
+
 def series_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every usable response as a typed row, with malformed ones marked."""
-    entries = series.all_entries(spread(read_dataset(spark, data_dir, SERIES_RESPONSES)))
-    return entries.select("response_id", "entry_no", "symbol", "date_text", "trade_date", *MEASURES, "well_formed")
+    return _entries(spark, data_dir, "all")
+
+
+def limit_head_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the upsert sees of each response: its first 90 entries, with prices as doubles."""
+    return _entries(spark, data_dir, "head")
+
+
+def limit_tail_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the full refresh sees of each response: its last 90 entries, with prices as exact decimals."""
+    return _entries(spark, data_dir, "tail", EXACT_PRICE)
+
+
+def array_first_bar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily load sees of each download: its first bar and run date, and the fault if it is incomplete."""
+    return downloads.check_downloads(read_dataset(spark, data_dir, BAR_DOWNLOADS))
+
+
+def source_day_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-day scan for the latest stored date: every symbol's bar of that day."""
+    bars = read_dataset(spark, data_dir, STOCK_DATA)
+    latest = bars.agg(F.max("trade_date")).first()[0]
+    return downloads.scan_day(bars, latest) if latest else bars
 
 
 def day_window_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +53,25 @@ def day_window_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.pack_day_batches(requests, read_dataset(spark, data_dir, STOCK_DATA))
 
 
+def source_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every good record of every staged delivery, typed and with defaults filled in."""
+    good = _records(spark, data_dir).where(F.col("is_record") & F.col("reason").isNull())
+    return good.select("file_id", "line_no", "target_table", "user_id", "session_id", "channel", "ts")
+
+
 def stage_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load makes of every staged delivery."""
-    records = csv_records.parse_records(stage.delivery_lines(read_dataset(spark, data_dir, STAGE_FILES)))
-    return csv_records.account_for_files(csv_records.summarize_files(records))
+    return csv_records.account_for_files(csv_records.summarize_files(_records(spark, data_dir)))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.decode_documents(spread(read_dataset(spark, data_dir, SERIES_RESPONSES), "response_id"))
+
+
+def _entries(spark: SparkSession, data_dir: str, keep: series.Keep, price_type: str = "double") -> DataFrame:
+    entries = series.unnest_bars(series.check_entries(_documents(spark, data_dir), keep), price_type)
+    return entries.select("response_id", "entry_no", "symbol", "date_text", "trade_date", *MEASURES, "well_formed")
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_records.parse_records(stage.delivery_lines(read_dataset(spark, data_dir, STAGE_FILES)))

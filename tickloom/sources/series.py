@@ -1,38 +1,42 @@
 """Daily-series documents: the JSON bodies that the quote service answers with.
 
-Each response is decoded, cut and typed within its own row, so judging a response needs no shuffle and a malformed
-body never stops a job. Decoding is stricter than ``from_json`` alone: text after the document makes it invalid, a
-JSON number is not a price, and a repeated name has its first place and its last value.
+A response is decoded, cut and checked within its own row, so judging it needs no shuffle and a malformed body never
+stops a job. Decoding is stricter than ``from_json`` alone: text after the document makes it invalid, a JSON number
+is not a price, and a repeated name has its first place and its last value.
+
+The steps are :func:`decode_documents`, :func:`check_entries` and :func:`unnest_bars`.
 """
 
 import re
+from collections.abc import Iterable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tickloom.functions.dates import strict_date
-from tickloom.functions.evaluation import once
+from tickloom.functions.evaluation import let, once
 from tickloom.functions.numbers import all_of
-from tickloom.tables import PRICES
+from tickloom.tables import MEASURES, PRICES
 
 # The service's names for the series and for the five fields of an entry.
 SERIES_MEMBER = "Time Series (Daily)"
 ENTRY_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 
-PRICE_PATTERN = r"-?[0-9]++(?:\.[0-9]++)?"
+PRICE_PATTERN = r"-?[0-9]++(?:\.[0-9]++)?+"
 VOLUME_PATTERN = r"-?[0-9]++"
-FIELD_PATTERNS = dict(zip(ENTRY_FIELDS, [PRICE_PATTERN] * len(PRICES) + [VOLUME_PATTERN]))
+# Up to 18 digits always fit 64 bits.
+SHORT_VOLUME_PATTERN = r"-?[0-9]{1,18}+"
 
 ENTRY_LIMIT = 90
+RESPONSE_COLUMNS = ("response_id", "symbol", "fetched_at")
 RESPONSE_ORDER = ("fetched_at", "response_id")
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 ENTRY_SCHEMA = ", ".join(f"`{name}` variant" for name in ENTRY_FIELDS)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
 Keep = Literal["all", "head", "tail", "latest"]
 
-_IDENTITY = ("response_id", "symbol", "fetched_at")
-
 
 def decode_documents(responses: DataFrame) -> DataFrame:
     """Each response with its ``fault``, or else its ``entries`` in document order as name and raw JSON.
@@ -40,10 +44,10 @@ def decode_documents(responses: DataFrame) -> DataFrame:
     The fault is ``bad_status``, ``bad_json`` or ``no_series``; null means that the response is usable.
     """
     answered = F.col("http_status").eqNullSafe(200)
-    sealed = responses.select(*_IDENTITY, answered.alias("answered"), F.when(answered, F.col("body")).alias("body"))
-    parsed = sealed.withColumn("as_map", once(_parse_body("map<string,string>")))
+    bodies = responses.withColumns({"answered": answered, "body": F.when(answered, F.col("body"))})
+    parsed = bodies.withColumn("seal", F.xxhash64("body")).withColumn("as_map", once(_parse_body("map<string,string>")))
     # Where the first reading stumbled, a second one that takes any value tells broken JSON from a wrong shape.
-    parsed = parsed.withColumn("as_text", once(F.when(F.col("as_map.unread").isNotNull(), _parse_body("string"))))
+    parsed = parsed.withColumn("as_text", F.when(F.col("as_map.unread").isNotNull(), _parse_body("string")))
 
     series = _series_of("as_map")
     is_json = _is_complete("as_map") | _is_complete("as_text")
@@ -53,64 +57,80 @@ def decode_documents(responses: DataFrame) -> DataFrame:
         .when(~is_json, "bad_json")
         .when(~F.coalesce(is_object, F.lit(False)), "no_series")
     )
-    judged = parsed.select(*_IDENTITY, fault.alias("fault"), series.alias("series"))
+    judged = parsed.select(*RESPONSE_COLUMNS, fault.alias("fault"), series.alias("series"))
     entries = F.when(F.col("fault").isNull(), _distinct_entries(F.col("series")))
-    return judged.select(*_IDENTITY, "fault", entries.alias("entries"))
-
+    return judged.select(*RESPONSE_COLUMNS, "fault", entries.alias("entries"))
 
-def require_usable(documents: DataFrame) -> DataFrame:
-    """The strict reading of decoded responses: the first unusable one fails the job."""
-    message = F.format_string("Response %d for %s is unusable: %s", "response_id", "symbol", "fault")
-    return documents.where(F.assert_true(F.col("fault").isNull(), message).isNull())
 
-
-def type_entries(
-    documents: DataFrame, keep: Keep = "all", limit: int = ENTRY_LIMIT, price_type: str = "double"
-) -> DataFrame:
-    """Replace ``entries`` by their ``entry_count`` and by the kept ones as typed ``bars``.
+def check_entries(documents: DataFrame, keep: Keep = "all", limit: int = ENTRY_LIMIT) -> DataFrame:
+    """Count the ``entries`` as ``entry_count``, and cut them down to the kept ones, each with its valid fields.
 
     ``keep`` takes the first (``head``) or last (``tail``) ``limit`` entries in document order, or the ``latest`` by
-    date. A field that cannot be read is null, and ``well_formed`` is then false. A well-formed bar has a null
-    price only if that price does not fit ``price_type``.
+    date. :func:`is_well_formed` and :func:`prices_fit` judge a checked entry.
     """
-    texts = F.transform(_kept(F.col("entries"), keep, limit), _entry_texts)
-    bars = F.transform(texts, lambda entry: _typed_bar(entry, price_type))
-    return documents.select(*_IDENTITY, "fault", F.array_size("entries").alias("entry_count"), once(bars).alias("bars"))
+    checked = F.transform(_kept(F.col("entries"), keep, limit), _checked_entry)
+    count = F.array_size("entries").alias("entry_count")
+    return documents.select(*RESPONSE_COLUMNS, "fault", count, once(checked).alias("kept")).withColumnRenamed(
+        "kept", "entries"
+    )
 
 
-def unnest_bars(typed: DataFrame) -> DataFrame:
-    """One row per bar, tagged with its response and symbol, and numbered from 1 as ``entry_no``."""
-    rows = typed.select(*_IDENTITY, F.posexplode("bars").alias("index", "bar"))
-    return rows.select(*_IDENTITY, (F.col("index") + 1).alias("entry_no"), "bar.*")
+def is_well_formed(entry: Column) -> Column:
+    """Whether a checked entry has a real date and five valid fields."""
+    return entry["trade_date"].isNotNull() & entry["all_valid"]
 
 
-def all_entries(responses: DataFrame) -> DataFrame:
-    """Every entry of every usable response, with prices as doubles."""
-    return unnest_bars(type_entries(decode_documents(responses)))
+def first_malformed(entries: Column | str) -> Column:
+    """The place, from 1, of the first checked entry that is not well-formed; null if there is none."""
+    return F.nullif(F.array_position(F.transform(entries, is_well_formed), False), F.lit(0)).cast("int")
+
+
+def prices_fit(entry: Column, decimal_type: str) -> Column:
+    """Whether the prices of a well-formed entry are within the range of a decimal type."""
+    decimal = DataType.fromDDL(decimal_type)
+    may_overflow = entry["fields"].rlike(f':"-?[0-9]{{{decimal.precision - decimal.scale}}}[^"]*+",')
+
+    def all_fit(pieces: Column) -> Column:
+        return all_of(_measure(pieces, name, decimal_type).isNotNull() for name in PRICES)
+
+    return ~may_overflow | let(F.split(entry["fields"], '"'), all_fit)
+
+
+def unnest_bars(checked: DataFrame, price_type: str = "double") -> DataFrame:
+    """One typed row per checked entry, tagged with its response and symbol, and numbered from 1 as ``entry_no``.
+
+    A measure is null if its field is invalid, or if it is a price that does not fit ``price_type``.
+    """
+    entries = checked.select(*RESPONSE_COLUMNS, F.posexplode("entries").alias("index", "entry"))
+    return entries.withColumn("pieces", F.split("entry.fields", '"')).select(
+        *RESPONSE_COLUMNS,
+        (F.col("index") + 1).alias("entry_no"),
+        "entry.date_text",
+        "entry.trade_date",
+        *[_measure(F.col("pieces"), name, price_type).alias(name) for name in MEASURES],
+        is_well_formed(F.col("entry")).alias("well_formed"),
+    )
 
 
-def first_malformed(bars: Column) -> Column:
-    """The place, from 1, of the first bar that is not well-formed; null if there is none."""
-    return F.nullif(F.array_position(bars["well_formed"], False), F.lit(0)).cast("int")
+def all_entries(responses: DataFrame) -> DataFrame:
+    """Every entry of every usable response, with prices as doubles."""
+    return unnest_bars(check_entries(decode_documents(responses)))
 
 
 def _parse_body(series_type: str) -> Column:
-    """Parse ``body`` followed by a seal. The seal is only found if the body is exactly one JSON value."""
+    """Parse ``body`` followed by its ``seal``. The seal is only found again if the body is exactly one JSON value."""
     body = F.col("body")
-    # Entries are read as raw JSON, where a string holding an object would look like one. Spoil such strings.
-    unmistakable = F.when(body.contains("\\"), F.regexp_replace(body, r'(?<!\\)("\s*:\s*")(?=(?:\s|\\[nrt])*+\{)', "$1_"))
-    text = F.concat(F.lit('{"parts":['), unmistakable.otherwise(body), F.lit(',{"seal":'), _seal(), F.lit("}]}"))
-    schema = f"parts array<struct<`{SERIES_MEMBER}`: {series_type}, seal: string>>, unread string"
+    # Entries are read as raw JSON, where a string that holds an object would look like one. Spoil such strings.
+    object_in_string = r'(?<!\\)("\s*:\s*")(?=(?:\s|\\[nrt])*+\{)'
+    body = F.when(body.contains("\\"), F.regexp_replace(body, object_in_string, "$1_")).otherwise(body)
+    text = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":'), F.col("seal").cast("string"), F.lit("}]}"))
+    schema = f"parts array<struct<`{SERIES_MEMBER}`: {series_type}, seal: bigint>>, unread string"
     return F.from_json(text, schema, STRICT_JSON)
 
 
-def _seal() -> Column:
-    return F.xxhash64("body").cast("string")
-
-
 def _is_complete(reading: str) -> Column:
     parts = F.col(f"{reading}.parts")
-    sealed = (F.array_size(parts) == 2) & F.get(parts, 0).isNotNull() & (F.get(parts, 1)["seal"] == _seal())
+    sealed = (F.array_size(parts) == 2) & F.get(parts, 0).isNotNull() & (F.get(parts, 1)["seal"] == F.col("seal"))
     return F.coalesce(F.col(f"{reading}.unread").isNull() & sealed, F.lit(False))
 
 
@@ -121,10 +141,12 @@ def _series_of(reading: str) -> Column:
 def _distinct_entries(series: Column) -> Column:
     """The entries in document order. ``from_json`` keeps repeated names; each gets its first place and last value."""
     names, entries = F.map_keys(series), F.map_entries(series)
-    deduplicated = F.transform(
-        F.array_distinct(names), lambda name: F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int"))
-    )
-    return F.when(F.array_size(F.array_distinct(names)) < F.array_size(names), deduplicated).otherwise(entries)
+
+    def last_entry(name: Column) -> Column:
+        return F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int"))
+
+    has_repeats = F.array_size(F.array_distinct(names)) < F.array_size(names)
+    return F.when(has_repeats, F.transform(F.array_distinct(names), last_entry)).otherwise(entries)
 
 
 def _kept(entries: Column, keep: Keep, limit: int) -> Column:
@@ -142,33 +164,37 @@ def _kept(entries: Column, keep: Keep, limit: int) -> Column:
     raise ValueError(f"keep must be 'all', 'head', 'tail' or 'latest', not {keep!r}")
 
 
-def _entry_texts(entry: Column) -> Column:
-    """An entry's name and date, and its five fields as text where they are strings of the right form."""
-    raw = entry["value"]
-    # Nearly every entry has just the five fields in order. One pattern reads those faster than a second parse.
-    usual_form = ",".join(f'"{re.escape(name)}":"{pattern}"' for name, pattern in FIELD_PATTERNS.items())
-    parsed = F.transform(F.array(F.from_json(raw, ENTRY_SCHEMA, STRICT_JSON)), _valid_strings)[0]
-    fields = F.when(raw.rlike(rf"\A\{{{usual_form}\}}\z"), F.regexp_extract_all(raw, F.lit(':"([^"]*+)'))).otherwise(parsed)
-    return F.struct(entry["key"].alias("name"), strict_date(entry["key"]).alias("date"), fields.alias("fields"))
+def _checked_entry(entry: Column) -> Column:
+    """An entry's name and date, and its ``fields`` in the usual form: five strings in order, empty where invalid.
 
+    Nearly every entry is in that form already, which one pattern confirms much faster than a second parse.
+    """
+    name, raw = entry["key"], entry["value"]
+    identity = (name.alias("date_text"), strict_date(name).alias("trade_date"))
 
-def _valid_strings(parsed: Column) -> Column:
-    as_json = {name: F.to_json(parsed[name]) for name in ENTRY_FIELDS}
-    return F.array(
-        *[
-            F.when(as_json[name].rlike(rf'\A"{pattern}"\z'), F.btrim(as_json[name], F.lit('"')))
-            for name, pattern in FIELD_PATTERNS.items()
-        ]
-    )
+    def checked(fields: Column, all_valid: Column) -> Column:
+        return F.struct(*identity, fields.alias("fields"), all_valid.alias("all_valid"))
 
+    usual = _members(map(re.escape, ENTRY_FIELDS), [PRICE_PATTERN] * len(PRICES) + [SHORT_VOLUME_PATTERN])
+    rewritten = let(F.from_json(raw, ENTRY_SCHEMA, STRICT_JSON), _usual_form)
+    unusual = let(rewritten, lambda fields: checked(fields, ~fields.contains('""')))
+    return F.when(raw.rlike(rf"\A\{{{usual}\}}\z"), checked(raw, F.lit(True))).otherwise(unusual)
 
-def _typed_bar(entry: Column, price_type: str) -> Column:
-    *prices, volume_text = (entry["fields"][index] for index in range(len(ENTRY_FIELDS)))
-    volume = volume_text.try_cast("bigint")
-    return F.struct(
-        entry["name"].alias("date_text"),
-        entry["date"].alias("trade_date"),
-        *[text.try_cast(price_type).alias(name) for name, text in zip(PRICES, prices)],
-        volume.alias("volume"),
-        all_of(value.isNotNull() for value in (entry["date"], *prices, volume)).alias("well_formed"),
-    )
+
+def _measure(pieces: Column, name: str, price_type: str) -> Column:
+    """One measure from fields in the usual form that were split at their quotes: four pieces to a field."""
+    return pieces[4 * MEASURES.index(name) + 3].try_cast(price_type if name in PRICES else "bigint")
+
+
+def _usual_form(parsed: Column) -> Column:
+    def valid_string(field: str, pattern: str) -> Column:
+        return F.regexp_extract(F.to_json(parsed[field]), rf'\A"({pattern})"\z', 1)
+
+    prices = [valid_string(field, PRICE_PATTERN) for field in ENTRY_FIELDS[:-1]]
+    volume = valid_string(ENTRY_FIELDS[-1], VOLUME_PATTERN).try_cast("bigint").cast("string")
+    texts = [F.coalesce(text, F.lit("")) for text in (*prices, volume)]
+    return F.format_string("{" + _members(ENTRY_FIELDS, ["%s"] * len(texts)) + "}", *texts)
+
+
+def _members(names: Iterable[str], values: Iterable[str]) -> str:
+    return ",".join(f'"{name}":"{value}"' for name, value in zip(names, values))

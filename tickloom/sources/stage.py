@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.ordered import so_far
 from tickloom.runtime import broadcast_if_small, materialize, spread
-from tickloom.sources.csv_records import FILE_NAMES, file_name, target_table
+from tickloom.sources.csv_records import FILE_NAMES, target_table
 from tickloom.warehouse.folders import FileSystem
 
 BYTE_ORDER_MARK_BYTES = 3
+BYTES_PER_TASK = 128 * 1024 * 1024
+# Spark lists the subfolders of a wide folder with one task each. Unpacked files share this many at the top.
+UNPACKED_FOLDERS = 48
 
 
 def delivery_lines(deliveries: DataFrame) -> DataFrame:
@@ -29,7 +32,8 @@ def delivery_lines(deliveries: DataFrame) -> DataFrame:
         "file_id", "file_path", "modified_at", "piece_count", F.posexplode_outer("pieces").alias("index", "text")
     )
     line_no = F.coalesce("index", F.lit(0)).cast("bigint") + 1
-    return _with_endings(spread(pieces).withColumns({"line_no": line_no, "ended": line_no < F.col("piece_count")}))
+    numbered = pieces.withColumns({"line_no": line_no, "ended": line_no < F.col("piece_count")})
+    return _with_endings(spread(numbered, "file_id", "line_no"))
 
 
 def folder_lines(spark: SparkSession, folder: str, modified_after: datetime | None = None) -> DataFrame:
@@ -52,12 +56,13 @@ def folder_lines(spark: SparkSession, folder: str, modified_after: datetime | No
             F.col("value").alias("text"),
         )
     )
-    blocks = broadcast_if_small(materialize(_block_offsets(pieces)))
+    blocks = materialize(_block_offsets(pieces))
+    # Many tiny files make many nearly empty partitions, which would become as many files in the tables.
+    tasks = max(spark.sparkContext.defaultParallelism, (blocks.agg(F.sum("bytes")).first()[0] or 0) // BYTES_PER_TASK)
+    placed = pieces.coalesce(tasks).join(broadcast_if_small(blocks), ["file_path", "block"])
     line_no = F.col("serial") + F.col("offset")
-    numbered = pieces.join(blocks, ["file_path", "block"]).withColumns(
-        {"file_id": F.col("file_path"), "line_no": line_no, "ended": line_no <= F.col("ended_lines")}
-    )
-    return _with_endings(numbered)
+    ended = line_no <= F.col("ended_lines")
+    return _with_endings(placed.withColumns({"file_id": F.col("file_path"), "line_no": line_no, "ended": ended}))
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
@@ -84,10 +89,11 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
 
     text = F.coalesce("csv_text", F.lit(""))
     digest = F.sha2(F.concat(F.sha2("file_path", 256), text), 256)
-    versions = spread(deliveries).where(target_table("file_path").isNotNull()).withColumn("digest", digest)
+    versions = spread(deliveries, "file_id").where(target_table("file_path").isNotNull()).withColumn("digest", digest)
     readable_path = F.right(F.regexp_replace("file_path", r"/?[^/]*\z|[^A-Za-z0-9]+", "-"), F.lit(80))
-    place = F.format_string("%.1s/%.32s-%s", "digest", "digest", F.btrim(readable_path, F.lit("-")))
-    placed = versions.select(place.alias("place"), file_name("file_path").alias("name"), text.alias("text"))
+    top_folder = F.crc32("digest") % UNPACKED_FOLDERS
+    place = F.format_string("%02d/%.32s-%s", top_folder, "digest", F.btrim(readable_path, F.lit("-")))
+    placed = versions.select(place.alias("place"), F.substring_index("file_path", "/", -1).alias("name"), text.alias("text"))
     placed.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 
@@ -107,6 +113,7 @@ def _block_offsets(pieces: DataFrame) -> DataFrame:
     return blocks.select(
         "file_path",
         "block",
+        "bytes",
         (earlier_lines + 1 - F.col("first_serial")).alias("offset"),
         (F.sum("lines").over(whole_file) - open_ended).alias("ended_lines"),
     )

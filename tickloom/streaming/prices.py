@@ -69,12 +69,17 @@ BREACH_ALERTS = TableSpec(
 )
 
 
+def start_from(warehouse: Warehouse, bars: DataFrame) -> None:
+    """Make existing bars the live price table. They name no response, so any response overrides them."""
+    warehouse.table(LIVE_PRICES).replace(bars.withColumns(dict.fromkeys(RESPONSE_ORDER, F.lit(None))))
+
+
 def upsert_prices(warehouse: Warehouse, responses: DataFrame, every: Every = None) -> StreamingQuery:
     """Merge responses into the live price table. A bar keeps its response's time, so a late older one loses."""
     table, refused = warehouse.table(LIVE_PRICES), warehouse.table(REFUSED_RESPONSES)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        judged = materialize(price_upsert.judge_responses(batch))
+        judged = materialize(price_upsert.judge_responses(batches.spread_batch(batch, "response_id")))
         bars = price_upsert.submitted_bars(judged)
         in_parallel(
             warehouse.spark,

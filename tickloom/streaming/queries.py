@@ -1,9 +1,8 @@
 """The streaming jobs as queries. Each streams a data folder into a scratch warehouse and returns the final table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.forecasting import drift, series
+from tickloom.forecasting import drift
 from tickloom.sources.datasets import read_dataset, stream_dataset
 from tickloom.streaming import models, prices, sessions
 from tickloom.tables import (
@@ -22,8 +21,7 @@ from tickloom.warehouse import Warehouse
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after the stream of responses, with the response that each bar came from."""
     warehouse = Warehouse.scratch(spark)
-    without_origin = {"response_id": F.lit(None), "fetched_at": F.lit(None)}
-    warehouse.table(prices.LIVE_PRICES).replace(read_dataset(spark, data_dir, STOCK_DATA).withColumns(without_origin))
+    prices.start_from(warehouse, read_dataset(spark, data_dir, STOCK_DATA))
     prices.upsert_prices(warehouse, stream_dataset(spark, data_dir, SERIES_RESPONSES)).awaitTermination()
     return warehouse.read(prices.LIVE_PRICES).drop("fetched_at")
 
@@ -45,9 +43,8 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every downloaded close outside the baseline's 95% interval."""
     warehouse = Warehouse.scratch(spark)
-    points = series.trainable_points(series.observations(read_dataset(spark, data_dir, PRICE_HISTORY)))
-    downloads = stream_dataset(spark, data_dir, BAR_DOWNLOADS)
-    prices.alert_breaches(warehouse, downloads, drift.predict(drift.fit(points))).awaitTermination()
+    forecasts = drift.baseline_forecasts(read_dataset(spark, data_dir, PRICE_HISTORY))
+    prices.alert_breaches(warehouse, stream_dataset(spark, data_dir, BAR_DOWNLOADS), forecasts).awaitTermination()
     return warehouse.read(prices.BREACH_ALERTS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.dates import HOUR, floor_time, interval
+from tickloom.functions.dates import HOUR, cell_start, interval, time_cell
 from tickloom.operators.changes import stack
 from tickloom.operators.intervals import merge_bursts
 from tickloom.operators.joins import join_lookup, matching_rows
@@ -52,10 +52,11 @@ def staged_tables(warehouse: Warehouse) -> session_load.SessionTables:
 def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, every: Every = None) -> StreamingQuery:
     """Load staged files as they appear. The file history recognises repeated deliveries and repeated batches alike."""
     tables = staged_tables(warehouse)
-    checkpoint = warehouse.stream_checkpoint(tables.history.spec.name)
-    return batches.start(
-        deliveries, lambda batch, _: session_load.load_lines(tables, delivery_lines(batch)), checkpoint, every
-    )
+
+    def load(batch: DataFrame, _: int) -> None:
+        session_load.load_lines(tables, delivery_lines(batches.spread_batch(batch, "file_id")))
+
+    return batches.start(deliveries, load, warehouse.stream_checkpoint(tables.history.spec.name), every)
 
 
 def keep_summary(
@@ -105,9 +106,9 @@ def count_hourly_hits(
 
     def count(batch: DataFrame, batch_no: int) -> None:
         if label := batches.unapplied_label(table, batch_no):
-            timed = batch.where(F.col("ts").isNotNull()).withColumn("hour_start", floor_time(F.col("ts"), HOUR))
-            per_session = timed.groupBy("session_id", "hour_start").agg(F.count("*").alias("hits"))
-            counts = materialize(add_up(join_lookup(per_session, lookup, ["session_id"], "left")))
+            timed = batch.where(F.col("ts").isNotNull()).select("session_id", time_cell(F.col("ts"), HOUR).alias("hour"))
+            hours = join_lookup(timed, lookup, ["session_id"], "left").groupBy("hour", "channel").count()
+            counts = materialize(hours.select(cell_start(F.col("hour"), HOUR), "channel", "count").toDF(*HOURLY_HITS.columns))
             loads.rewrite(table, counts, lambda stored: add_up(stored.unionByName(counts)), label)
 
     return batches.start(timestamps, count, warehouse.stream_checkpoint(HOURLY_HITS.name), every)
@@ -122,6 +123,9 @@ def keep_bursts(
     def merge(batch: DataFrame, batch_no: int) -> None:
         if label := batches.unapplied_label(table, batch_no):
             hits = valid_hits(batch)
+            if not table.last_write_no():
+                table.replace(merge_bursts(as_intervals(hits), ["session_id"], gap), label)
+                return
             # A burst that ended more than the gap before the batch's earliest hit cannot change.
             first_week = hits.agg(F.trunc((F.min("ts") - interval(gap)).cast("date"), "week").cast("string")).first()[0]
             recent = table.scan().where(F.col(BURSTS.period.name) >= F.lit(first_week).cast("date"))

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.runtime import scratch_folder
-from tickloom.warehouse.folders import FileSystem
+from tickloom.warehouse.folders import FileSystem, OutputFolders
 from tickloom.warehouse.spec import TableSpec, quote_name, quote_text
 from tickloom.warehouse.table import Table
 
@@ -61,6 +61,13 @@ class Warehouse:
             return self.table(spec).read()
         return self.spark.table(self.catalog_name(spec.name)).select(*spec.columns)
 
+    def read_result(self, name: str) -> DataFrame:
+        """Read a table that :meth:`replace_from_query` made. Its columns are taken from its files."""
+        newest = OutputFolders(self.spark, self._home(name)).newest()
+        if newest is None:
+            raise FileNotFoundError(f"{name} has not been written under {self.root}")
+        return self.table(TableSpec.like(name, self.spark.read.parquet(newest.path))).read()
+
     def link(self, spec: TableSpec, path: str) -> None:
         """Make Parquet data that lies elsewhere readable by name. Jobs cannot change a linked table."""
         self.create_schema(spec.layer)
@@ -73,7 +80,7 @@ class Warehouse:
         table = self.table(TableSpec.like(name, rows))
         table.replace(rows)
         if table.scan().dtypes != rows.dtypes:
-            table.redeclare()
+            table.reregister()
         return table.read()
 
     def report(self, about: str, kind: str, rows: DataFrame) -> DataFrame:
@@ -85,11 +92,12 @@ class Warehouse:
         """The name of a report on the table ``about``."""
         return f"reports.{about.replace('.', '_')}_{kind}"
 
-    def replace_view(self, name: str, source: str, columns: Sequence[str]) -> DataFrame:
-        """Create or replace a view of some columns of the table ``source``. It follows later changes of the table."""
+    def replace_view(self, name: str, source: TableSpec, columns: Sequence[str]) -> DataFrame:
+        """Create or replace a view of some columns of a table. It follows later changes of the table."""
+        projection = ", ".join(map(quote_name, self.read(source).select(*columns).columns))
+        view = self.catalog_name(name)
         self.create_schema(name.partition(".")[0])
-        view, projection = self.catalog_name(name), ", ".join(map(quote_name, columns))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {projection} FROM {self.catalog_name(source)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {projection} FROM {self.catalog_name(source.name)}")
         return self.spark.table(view)
 
     def stream_checkpoint(self, target: str) -> str:

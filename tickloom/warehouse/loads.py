@@ -51,7 +51,8 @@ def upsert(table: Table, batch: DataFrame, order_by: Sequence[str] = ()) -> None
     nullable = [name for name in key if name not in table.spec.required]
     has_key = all_of([F.lit(True), *[F.col(name).isNotNull() for name in nullable]])
     winners = last_per_key(batch.where(has_key), key, order_by) if order_by else _only_rows(batch.where(has_key), key)
-    replace_slice(table, winners.unionByName(batch.where(~has_key)), scope=key)
+    rows = materialize(table.spec.conform(winners.unionByName(batch.where(~has_key))))
+    rewrite(table, rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows))
 
 
 def replace_slice(table: Table, batch: DataFrame, scope: Sequence[str]) -> None:

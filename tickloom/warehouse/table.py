@@ -6,6 +6,7 @@ the session, opening the table points the catalog at the finished folders again.
 """
 
 import hashlib
+import uuid
 from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ class Table:
         self._outputs = OutputFolders(spark, home)
         # A digest, because Spark redacts property values that contain words such as "url".
         self._home_digest = hashlib.sha256(self._outputs.home.encode()).hexdigest()
-        self._create()
+        self._create(catalog_name)
         self._publish()
 
     def read(self, periods: Periods | None = None) -> DataFrame:
@@ -87,11 +88,16 @@ class Table:
         partitions = [] if self.spec.period else [f"{LOAD_NO}={load_no}"]
         self._write(rows, self._outputs.begin(whole=False), partitions, load_no)
 
-    def redeclare(self) -> None:
-        """Give the catalog entry the declared columns, after a replacement changed them. No file is touched."""
+    def reregister(self) -> None:
+        """Build a new catalog entry from the declaration and the finished folders, and swap it in.
+
+        Readers never see old and new partitions mixed. The table is external, so dropping its entry touches no file.
+        """
+        successor = f"{self.catalog_name}__{uuid.uuid4().hex[:8]}"
+        self._create(successor)
+        self._point(successor, self._outputs.finished(), known=set())
         self.spark.sql(f"DROP TABLE {self.catalog_name}")
-        self._create()
-        self._publish()
+        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.catalog_name}")
 
     def unused_folders(self) -> list[str]:
         """The folders that later writes have superseded, for whoever looks after storage retention."""
@@ -117,40 +123,41 @@ class Table:
         self._outputs.finish(output)
         self._publish()
 
-    def _create(self) -> None:
+    def _create(self, entry: str) -> None:
         partition_columns = self.spec.partition_columns
         partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partition_columns))})" if partition_columns else ""
         empty_folder = f"{self._outputs.home}/empty"
         self._outputs.files.make_folder(empty_folder)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({column_list({**self.spec.columns, **partition_columns})})"
+            f"CREATE TABLE IF NOT EXISTS {entry} ({column_list({**self.spec.columns, **partition_columns})})"
             f" USING parquet {partitioning} LOCATION {quote_text(empty_folder)}"
             f" TBLPROPERTIES ('{HOME_PROPERTY}' = '{self._home_digest}', '{OUTPUT_PROPERTY}' = '0')"
         )
 
     def _publish(self) -> None:
-        """Point the catalog at the finished outputs that it does not know yet."""
+        """Bring the catalog up to date with the finished outputs that it does not know yet."""
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name}").collect())
         if properties.get(HOME_PROPERTY) != self._home_digest:
             raise ValueError(f"{self.catalog_name} already names a table that is not kept in {self._outputs.home}")
-        pending = self._outputs.finished(after=int(properties[OUTPUT_PROPERTY]))
-        if not pending:
-            return
+        published = int(properties[OUTPUT_PROPERTY])
+        if pending := self._outputs.finished(after=published):
+            known = self._known_partitions() if published and self.spec.partition_columns else set()
+            if known and any(output.whole for output in pending):
+                self.reregister()
+            else:
+                self._point(self.catalog_name, pending, known)
+
+    def _point(self, entry: str, outputs: Sequence[Output], known: set[str]) -> None:
+        """Point a catalog entry, which has the partitions ``known``, at what ``outputs`` hold."""
         if self.spec.partition_columns:
-            self._point_partitions(pending)
+            places = {name: quote_text(f"{output.path}/{name}") for name, output in self._holders(outputs).items()}
+            actions = [f"{_clause(name)} SET LOCATION {places[name]}" for name in places.keys() & known]
+            if added := places.keys() - known:
+                actions.append("ADD " + " ".join(f"{_clause(name)} LOCATION {places[name]}" for name in added))
         else:
-            self._alter(f"SET LOCATION {quote_text(pending[-1].path)}")
-        self._alter(f"SET TBLPROPERTIES ('{OUTPUT_PROPERTY}' = '{pending[-1].number}')")
-
-    def _point_partitions(self, pending: Sequence[Output]) -> None:
-        locations = {name: quote_text(f"{output.path}/{name}") for name, output in self._holders(pending).items()}
-        known = self._known_partitions()
-        if added := sorted(locations.keys() - known):
-            self._alter("ADD " + " ".join(f"{_clause(name)} LOCATION {locations[name]}" for name in added))
-        for name in sorted(locations.keys() & known):
-            self._alter(f"{_clause(name)} SET LOCATION {locations[name]}")
-        if any(output.whole for output in pending) and (gone := sorted(known - locations.keys())):
-            self._alter("DROP " + ", ".join(map(_clause, gone)))
+            actions = [f"SET LOCATION {quote_text(outputs[-1].path)}"]
+        for action in (*actions, f"SET TBLPROPERTIES ('{OUTPUT_PROPERTY}' = '{outputs[-1].number}')"):
+            self.spark.sql(f"ALTER TABLE {entry} {action}")
 
     def _holders(self, outputs: Iterable[Output]) -> dict[str, Output]:
         """For each partition, the last of ``outputs`` that wrote it."""
@@ -163,9 +170,6 @@ class Table:
     def _known_partitions(self) -> set[str]:
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()}
 
-    def _alter(self, action: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.catalog_name} {action}")
-
 
 def _clause(partition: str) -> str:
     """The SQL ``PARTITION (...)`` clause for a ``column=value/...`` path."""
