@@ -2,8 +2,10 @@
 
 import json
 import math
+import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import compress
 from pathlib import Path
@@ -11,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,20 +21,24 @@ from pyspark.sql.types import StructType
 from tickloom import tables
 from tickloom.sources.series import ENTRY_FIELDS, SERIES_MEMBER
 from tickloom.statements import statement_for
-from tickloom.warehouse import TableSpec
+from tickloom.warehouse import TableSpec, Warehouse
 
 INPUT_TABLES = (tables.WATCHLIST, tables.SERIES_RESPONSES, tables.BAR_DOWNLOADS, tables.STAGE_FILES, *tables.RAW_TABLES)
 
 at = datetime.fromisoformat
 
 
+def struct_type(schema: TableSpec | str) -> StructType:
+    return StructType.fromDDL(schema.schema if isinstance(schema, TableSpec) else schema)
+
+
 def arrow_table(schema: TableSpec | str, rows: Iterable[Sequence]) -> pa.Table:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema.schema if isinstance(schema, TableSpec) else schema))
+    arrow_schema = to_arrow_schema(struct_type(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
 
 
 def frame(spark: SparkSession, schema: TableSpec | str, rows: Iterable[Sequence]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), struct_type(schema))
 
 
 def write_data_folder(folder: Path, rows_by_table: Mapping[str, Iterable[Sequence]]) -> str:
@@ -55,6 +62,30 @@ def document(entries: Mapping[str, object], **dump_options) -> str:
     return json.dumps({"About": {"feed": "test"}, SERIES_MEMBER: entries}, **dump_options)
 
 
+def restarted(warehouse: Warehouse) -> Warehouse:
+    """The same folder as a new session without a lasting catalog would find it."""
+    return Warehouse(warehouse.spark, warehouse.root, f"restarted_{uuid.uuid4().hex}")
+
+
+class Stop(BaseException):
+    """Stands in for the process being killed: no job catches it."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the block to be stopped at a call of ``owner.name`` whose positional arguments satisfy ``when``."""
+    original = getattr(owner, name)
+
+    def call_or_stop(*arguments, **options):
+        if when(*arguments):
+            raise Stop
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(owner, name, call_or_stop)
+        yield
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table of the data folder."""
     connection = duckdb.connect()
