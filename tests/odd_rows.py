@@ -32,7 +32,8 @@ def raw_series(members: str) -> str:
 BODIES = [
     *(long_series(count) for count in (0, 1, 2, 89, 90, 91)),
     *(long_series(100, bad_at) for bad_at in (1, 10, 11, 90, 91)),
-    *(one_entry(close=text) for text in ("1.23455", "-1.23455", "999999.99994", "999999.99995", "-1000000", "000000001")),
+    *(one_entry(close=text) for text in ("1.23455", "-1.23455", "000000001")),
+    *(one_entry(close=text) for text in ("999999.99994", "999999.99995", "-1000000")),
     *(one_entry(close=text) for text in ("", " 1", "1\n", "+1", "1.", ".5", "1e3", "1.5d", "NaN", "١٢", "1" * 50)),
     *(one_entry(close=value) for value in (None, 10.5, True, ["1"], {"1. open": "1"})),
     *(one_entry(volume=value) for value in ("12.0", "-5", str(LONGEST), str(LONGEST + 1), str(SMALLEST), "0" * 30, 7)),
@@ -52,6 +53,7 @@ BODIES = [
     one_entry().replace('"', "'"),
     *(document(series) for series in (None, [], "", "{}", 5)),
     '{"time series (daily)": {}}',
+    '{"seal": [], "parts": 1, "unread": "x", ' + one_entry()[1:],
     '{"Notice": "Time Series (Daily)", "Deep": {"Time Series (Daily)": {}}}',
     *("{}", "null", "7", '"text"', "", "<html>", None),
 ]
@@ -140,7 +142,8 @@ DOWNLOADS = [
     ("AAA", "2025-01-03T00", NOON, _lists(6.0)),
     *(("FLAT", "2025-02-27 02:30:00+00:00", NOON, _lists(close)) for close in (5.0, 5.5, 5.5, 4.5)),
     *(("AAA", name, NOON, _lists()) for name in ("2025-02-30 02:30:00", "2025-1-6 02:30:00", "", "yesterday")),
-    *(("AAA", "2025-01-07", NOON, lists) for lists in (None, _lists(None), _lists(INF), _lists(volumes=[]), _lists(lows=None))),
+    *(("AAA", "2025-01-07", NOON, lists) for lists in (None, _lists(None), _lists(INF))),
+    *(("AAA", "2025-01-07", NOON, lists) for lists in (_lists(volumes=[]), _lists(lows=None))),
 ]
 BAR_DOWNLOADS = [(index, *download) for index, download in enumerate(DOWNLOADS)]
 
@@ -158,7 +161,10 @@ STOCK_PRICE = [
     (None,) * 7,
 ]
 
-AWKWARD_TEXTS = ["", " x ", "a,b", 'say "hi"', '"', "\\N", "back\\", "a\nb", "a\r\nb", "a\r", "#c", "検索", "😀", "￿", "null"]
+AWKWARD_TEXTS = [
+    *("", " x ", "a,b", 'say "hi"', '"', "\\N", "back\\"),
+    *("a\nb", "a\r\nb", "a\r", "#c", "検索", "😀", "￿", "null"),
+]
 USER_SESSION_CHANNEL = [
     *[(1, "a", "web")] * 2,
     (1, "a", "ads"),
@@ -200,7 +206,8 @@ GOOD_CHANNEL_LINES = [
     *(f"{LONGEST},{'😀' * 32},x", f'{SMALLEST},no-channel,"{"y" * 32}"', "007,new,a\rb"),
 ]
 BAD_CHANNEL_LINES = [
-    *('7,a"b,c', '7,"a,c', '7,"a"b,c', '7, "a",c', '"', "7", " ", "7,a,b,c", "7,a,b,", ",a", "\\N,a", '"",a', "+7,a", "7.0,a"),
+    *('7,a"b,c', '7,"a,c', '7,"a"b,c', '7, "a",c', '"'),
+    *("7", " ", "7,a,b,c", "7,a,b,", ",a", "\\N,a", '"",a', "+7,a", "7.0,a"),
     *("7 ,a", f"{LONGEST + 1},a", f"7,{'s' * 33}", f"7,a,{'😀' * 33}", f"x,{'s' * 33}", f'7,"{"long, " * 20_000}'),
 ]
 GOOD_TIME_LINES = [
@@ -214,14 +221,15 @@ BAD_TIME_LINES = [
 ]
 FILES = [
     (f"day1/{CHANNELS}", "\n".join(['broken "header', *GOOD_CHANNEL_LINES])),
-    (f"day1/{TIMES}", "\r\n".join(["﻿id,ts", "", *GOOD_TIME_LINES, ""])),
+    (f"day1/{TIMES}", "\r\n".join(["\ufeffid,ts", "", *GOOD_TIME_LINES, ""])),
     (f"bad/{CHANNELS}", "\n".join(["header", "8,lost", *BAD_CHANNEL_LINES, "8,lost"])),
     (f"bad/{TIMES}", "\n".join(["header", *BAD_TIME_LINES, ""])),
     *[(f"again/{CHANNELS}", "h\n8,a\n9,a\n")] * 2,
     *((f"again/{CHANNELS}", text) for text in ("h\n8,a\n9,a", "h\n9,a\n8,a\n", "h\r\n8,a\r\n9,a\r\n", "H\n8,a\n9,a\n")),
-    *((f"{folder}{CHANNELS}", "h\n8,a\n9,a\n") for folder in ("", "/", "../../", "_hidden/", "a b:%é*/", "x" * 300 + "/")),
+    *((f"{folder}{CHANNELS}", "h\n8,a\n9,a\n") for folder in ("", "/", "../../", "_hidden/", "a b:%é*/")),
+    (f"{'x' * 300}/{CHANNELS}", "h\n8,a\n9,a\n"),
     *((f"empty/{TIMES}", text) for text in (None, None, "", "\n", "header only", "\nnew,\n")),
-    *((f"return/{CHANNELS}", f"{mark}h\n8,c,x\r") for mark in ("", "﻿")),
+    *((f"return/{CHANNELS}", f"{mark}h\n8,c,x\r") for mark in ("", "\ufeff")),
     *[(f"return/{TIMES}", "h\nc,2020-01-01 00:00:00\r")] * 2,
     *((path, "h\n1,a\n") for path in (f"old_{CHANNELS}", f"{CHANNELS}.bak", CHANNELS.upper(), f"{CHANNELS}/x", "")),
 ]

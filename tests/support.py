@@ -25,6 +25,9 @@ from tickloom.warehouse import TableSpec, Warehouse
 
 INPUT_TABLES = (tables.WATCHLIST, tables.SERIES_RESPONSES, tables.BAR_DOWNLOADS, tables.STAGE_FILES, *tables.RAW_TABLES)
 
+# Settings that keep even a tiny input in many partitions.
+MANY_CELLS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+
 at = datetime.fromisoformat
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import days
-from tests.support import at, duck, frame
+from tests.support import duck, frame
 from tickloom.plans.queries import session_summary
 from tickloom.prices import clusters, splits, twins
 from tickloom.prices import queries as prices
@@ -146,7 +146,8 @@ def test_duration_quantiles_are_durations_of_the_right_rank(spark, data_dir):
     """
     weeks = {week: np.array(values) for week, values in duck(data_dir).sql(lengths).fetchall()}
     rows = sessions.approx_duration_quantiles(spark, data_dir).toArrow().to_pylist()
-    assert {row["session_week"]: row["sessions"] for row in rows} == {week: len(values) for week, values in weeks.items()}
+    sizes = {week: len(values) for week, values in weeks.items()}
+    assert {row["session_week"]: row["sessions"] for row in rows} == sizes
     for row in rows:
         values = weeks[row["session_week"]]
         for name, share in hits.DURATION_QUANTILES.items():
@@ -162,8 +163,10 @@ def test_traffic_forecast_beats_last_week_and_covers(spark, data_root, scale):
     earlier_dates = counts[counts.index.get_level_values(1) < first_day].groupby("channel").size()
     keys = [(name, day) for name in earlier_dates[earlier_dates >= 28].index for day in days(7, first_day)]
 
-    rows = sessions.channel_traffic_forecast(spark, str(data_root / scale)).orderBy("channel", "session_date").toPandas()
-    assert list(zip(rows["channel"], rows["session_date"], rows["actual"])) == [(*key, counts.get(key, 0)) for key in keys]
+    result = sessions.channel_traffic_forecast(spark, str(data_root / scale))
+    rows = result.orderBy("channel", "session_date").toPandas()
+    assert list(zip(rows["channel"], rows["session_date"])) == keys
+    assert list(rows["actual"]) == [counts.get(key, 0) for key in keys]
     last_week = [counts.get((name, day - timedelta(days=7)), 0) for name, day in keys]
     assert (rows["forecast"] - rows["actual"]).abs().sum() <= (rows["actual"] - last_week).abs().sum()
     assert rows["actual"].between(rows["lower_bound"], rows["upper_bound"]).mean() >= 0.9
@@ -174,11 +177,25 @@ def test_traffic_forecast_ignores_the_forecast_week_and_bears_a_dead_channel(spa
     calendar = days(200)
     rows = [("steady", day, 50) for day in calendar[:-7]] + [("steady", day, 9000) for day in calendar[-7:]]
     rows += [(name, day, 5) for name, count in (("dead", 28), ("young", 27), (None, 99)) for day in calendar[:count]]
-    first_day = (calendar[-7] - at("1970-01-01").date()).days
-    result = traffic.forecast_week(frame(spark, "channel string, day date, sessions bigint", rows), first_day).toPandas()
+    counts = frame(spark, "channel string, day date, sessions bigint", rows)
+    result = traffic.forecast_week(counts, calendar[-7]).toPandas()
     assert result.groupby("channel")["forecast"].sum().to_dict() == pytest.approx({"steady": 350, "dead": 0})
 
 
+@pytest.mark.parametrize("daily_size", [20, 2_000, 200_000])
+def test_traffic_forecast_keeps_up_with_growth_at_any_size(spark, daily_size):
+    generator, calendar = np.random.default_rng(10), days(140)
+    growth, weekly_pattern = np.linspace(1, 2, 140), np.tile([1] * 5 + [0.5] * 2, 20)
+    rates = daily_size * np.outer(generator.uniform(0.2, 1, 30), growth * weekly_pattern)
+    seen = generator.poisson(rates)
+    rows = [(f"{name:02d}", day, int(count)) for name, row in enumerate(seen) for day, count in zip(calendar, row)]
+    counts = frame(spark, "channel string, day date, sessions bigint", rows)
+    result = traffic.forecast_week(counts, calendar[-7]).orderBy("channel", "day").toPandas()
+    actual = pd.Series(seen[:, -7:].ravel())
+    assert (result["forecast"] - actual).abs().sum() <= 1.02 * (actual - seen[:, -14:-7].ravel()).abs().sum()
+    assert actual.between(result["lower_bound"], result["upper_bound"]).mean() >= 0.9
+
+
 def test_return_scores_rank_users_and_match_the_rate(spark, data_dir):
     summary = exact(session_summary, data_dir)
     is_late = summary["session_week"] == summary["session_week"].max()

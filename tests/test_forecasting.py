@@ -13,7 +13,7 @@ from tests.support import at, bag, frame
 from tickloom.forecasting import drift, queries, series
 from tickloom.plans import queries as jobs
 from tickloom.sources.datasets import dataset_path, read_dataset
-from tickloom.tables import PRICE_HISTORY
+from tickloom.tables import EXACT_PRICE, PRICE_HISTORY
 
 
 def is_held_out():
@@ -39,7 +39,8 @@ def relative_to_naive(rows, last_known, held_out) -> float:
 def test_baseline_on_a_case_worked_by_hand(spark):
     rows = [("a", at(f"2024-10-{14 + day}"), value) for day, value in enumerate([10.0, 12.0, 11.0, 14.0, 15.0])]
     rows += [("a", None, 99.0), (None, at("2024-10-14"), 1.0), *(("b", ts, float("nan")) for _, ts, _ in rows)]
-    observed = series.observations(frame(spark, "shop string, day timestamp_ntz, sold double", rows), "shop", "day", "sold")
+    sales = frame(spark, "shop string, day timestamp_ntz, sold double", rows)
+    observed = series.observations(sales, series="shop", timestamp="day", target="sold")
     assert bag(series.screen(observed), "series", "verdict") == Counter([("a", "ok"), ("b", "not_finite")])
     steps = sorted(drift.predict(drift.fit(series.trainable_points(observed))).collect())
     assert [step.ts.day for step in steps] == [21, 22, 23, 24, 25, 28, 29]
@@ -93,7 +94,7 @@ def test_calibrated_intervals_cover_without_being_wide(spark, data_root, scale):
 
 @pytest.mark.parametrize("query", [queries.forecast_pooled_model, queries.forecast_calibrated_intervals])
 def test_held_out_closes_do_not_reach_the_forecasts(spark, odd_dir, tmp_path, query):
-    changed = F.when(is_held_out(), Decimal(777)).otherwise(F.col("close_price")).cast(PRICE_HISTORY.columns["close_price"])
+    changed = F.when(is_held_out(), Decimal(777)).otherwise(F.col("close_price")).cast(EXACT_PRICE)
     history = read_dataset(spark, odd_dir, PRICE_HISTORY).withColumn("close_price", changed)
     history.write.parquet(dataset_path(str(tmp_path), PRICE_HISTORY))
     before, after = (
@@ -123,7 +124,7 @@ def test_smoothing_fit_agrees_with_a_plain_grid_search(spark, request, settings,
         if len(rows) >= 10 and rows["trade_ts"].is_unique
     }
     fits = queries.forecast_smoothing_fit(spark, data_dir).collect()
-    assert sorted((fit.symbol, fit.points) for fit in fits) == sorted((key, len(values)) for key, values in closes.items())
+    assert sorted(fit[:2] for fit in fits) == sorted((symbol, len(values)) for symbol, values in closes.items())
     for fit in fits:
         values = closes[fit.symbol]
         assert (fit.sse, fit.forecast_7) == pytest.approx(smooth(values, fit.alpha, fit.beta))

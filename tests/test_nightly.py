@@ -85,6 +85,8 @@ def test_a_stopped_nightly_run_resumes_and_a_second_run_changes_nothing(spark, w
 
     command(warehouse, "export", str(tmp_path))
     assert bag(csv_export.read_export(spark, SESSION_SUMMARY, str(tmp_path))) == bag(warehouse.read(SESSION_SUMMARY))
+    command(warehouse, "report", "reports.raw_data_stock_data_refused")
+    assert "bad_entry" in capsys.readouterr().out
     command(warehouse, "unused-folders")
     assert "/analytics/session_summary/00000001-whole-before-2-2\n" in capsys.readouterr().out
 
@@ -94,3 +96,9 @@ def test_the_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsy
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     cli.main(["query", "weekly_bars", "--data", odd_dir, "--output", str(tmp_path / "weeks")])
     assert bag(spark.read.parquet(str(tmp_path / "weeks"))) == bag(all_queries()["weekly_bars"](spark, odd_dir))
+
+
+def test_the_command_line_runs_a_stream(spark, warehouse, odd_dir):
+    command(warehouse, "stream", "bar-board", "--data", odd_dir)
+    board = spark.table(warehouse.catalog_name("live.bar_board"))
+    assert bag(board, "symbol") == Counter([("AAA",), ("FLAT",), ("WALK",)])

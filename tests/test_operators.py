@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, frame
+from tests.support import MANY_CELLS, at, bag, frame
 from tickloom.functions import dates
 from tickloom.operators.components import component_roots
 from tickloom.operators.intervals import daily_peak_overlap, merge_bursts, number_bursts
@@ -40,7 +40,12 @@ def test_weekday_steps_agree_with_numpy_from_every_day_of_the_week(spark):
 
 
 def test_next_day_crosses_months_and_years(spark):
-    expected = {"2024-02-28": "2024-02-29", "2023-02-28": "2023-03-01", "2024-12-31": "2025-01-01", "2024-1-9": "2024-01-10"}
+    expected = {
+        "2024-02-28": "2024-02-29",
+        "2023-02-28": "2023-03-01",
+        "2024-12-31": "2025-01-01",
+        "2024-1-9": "2024-01-10",
+    }
     days = frame(spark, "day string", zip(expected))
     assert dict(days.select("day", dates.next_day_text(F.col("day"))).collect()) == expected
 
@@ -52,22 +57,22 @@ def test_first_and_last_per_key_pass_over_nulls(spark):
 
 
 @pytest.mark.parametrize("split", [False, True])
-def test_timeline_finds_neighbours_and_numbers(spark, split):
+def test_timeline_finds_neighbours_and_numbers(spark, settings, split):
+    settings(MANY_CELLS)
     generator = random.Random(4)
-    rows = [
-        (generator.choice([1, 1, 1, 2, None]), START + timedelta(seconds=generator.randrange(0, 4000, 10)), tie, tie or None)
-        for tie in range(400)
-    ]
-    timeline = Timeline(["key"], "ts", ["tie"], split)
-    result = timeline.with_previous(frame(spark, "key int, ts timestamp_ntz, tie int, value int", rows), "value", "previous")
+    rows = [(generator.choice([1, 1, 1, 2, None]), generator.randrange(3), tie, tie or None) for tie in range(100)]
+    timeline = Timeline(["key"], ["time", "tie"], split)
+    result = timeline.cut(frame(spark, "key int, time int, tie int, value int", rows), "key")
+    result = timeline.with_previous(result, "value", "previous")
     result = timeline.with_next(timeline.with_number(result, "number"), "value", "next")
 
     expected = Counter()
     for key in (1, 2, None):
         ordered = sorted(row[1:] for row in rows if row[0] == key)
-        values = [None, *(row[2] for row in ordered), None]
-        expected.update((key, *row, values[place - 1], place, values[place + 1]) for place, row in enumerate(ordered, 1))
-    assert bag(result) == expected
+        values = [None, *(value for *_, value in ordered), None]
+        for place, (_, tie, _) in enumerate(ordered, 1):
+            expected[tie, values[place - 1], place, values[place + 1]] += 1
+    assert bag(result, "tie", "previous", "number", "next") == expected
 
 
 def test_bursts_agree_with_a_sweep_however_they_are_merged(spark):
@@ -98,7 +103,8 @@ def test_daily_peaks_agree_with_counting_at_every_start(spark):
 
 def test_components_join_a_long_chain_that_no_task_sees_whole(spark, settings):
     chain = random.Random(5).sample(range(-100, 100), 120)
-    edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1100)), (7000, 7000), (5001, 5000), (5000, 5001)]
+    star = [(2000, leaf) for leaf in range(1000, 1100)]
+    edges = [*zip(chain, chain[1:]), *star, (7000, 7000), (5001, 5000), (5000, 5001)]
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     roots = component_roots(frame(spark, "a bigint, b bigint", edges), batches_per_piece=1)
     groups = [chain, [2000, *range(1000, 1100)], [5000, 5001]]
@@ -128,13 +134,15 @@ def test_moving_statistics_forget_a_wild_value(spark):
     result = with_moving(rows, Window.orderBy("place"), statistics).orderBy("place").toPandas()
     windows = np.lib.stride_tricks.sliding_window_view
     np.testing.assert_allclose(result["mean_7"], [*[np.nan] * 6, *windows(values, 7).mean(axis=1)], rtol=1e-12)
-    np.testing.assert_allclose(result["stddev_30"], [*[np.nan] * 29, *windows(values, 30).std(axis=1, ddof=1)], rtol=1e-9)
+    deviations = windows(values, 30).std(axis=1, ddof=1)
+    np.testing.assert_allclose(result["stddev_30"], [*[np.nan] * 29, *deviations], rtol=1e-9)
 
 
 @pytest.mark.parametrize("small_chain_moves", [0, SMALL_CHAIN_MOVES], ids=["joins", "one task"])
 def test_markov_steps_agree_with_matrix_powers(spark, small_chain_moves):
     shares = frame(spark, "state string, share double", [("a", 0.75), ("b", 0.25), ("c", 0.0)])
-    moves = frame(spark, "state string, next_state string, probability double", [("a", "b", 1.0), ("b", "b", 0.4), ("b", "c", 0.6)])
+    rows = [("a", "b", 1.0), ("b", "b", 0.4), ("b", "c", 0.6)]
+    moves = frame(spark, "state string, next_state string, probability double", rows)
     result = project_shares(shares, moves, 3, small_chain_moves).orderBy("step_no", "state").toPandas()
     matrix = np.array([[0, 1, 0], [0, 0.4, 0.6], [0, 0, 1]])
     expected = [[0.75, 0.25, 0] @ np.linalg.matrix_power(matrix, step) for step in range(4)]

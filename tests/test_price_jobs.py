@@ -59,7 +59,8 @@ def test_an_empty_refresh_empties_the_table_only_if_allowed(warehouse, responses
 def test_strict_replay_leaves_the_last_wholly_valid_day_in_the_table(spark, warehouse, responses):
     spoiled = frame(spark, SERIES_RESPONSES, [(5, "CCC", at("2025-06-03"), 200, odd_rows.one_entry(close="1000000"))])
     verdicts = price_refresh.replay_strictly(warehouse, ["AAA", "BBB", "CCC"], responses.union(spoiled))
-    assert [tuple(run)[1:] for run in sorted(verdicts.collect())] == [(10, 1, False, 0), (90, 0, True, 90), (1, 1, False, 90)]
+    runs = [run[1:] for run in sorted(verdicts.collect())]
+    assert runs == [(10, 1, False, 0), (90, 0, True, 90), (1, 1, False, 90)]
     assert bag(warehouse.read(PRICE_HISTORY), "symbol") == {("AAA",): 90}
 
 
@@ -96,7 +97,7 @@ def test_backfill_quarantines_what_it_cannot_use(spark, warehouse, responses):
     timeout = frame(spark, SERIES_RESPONSES, [(5, "CCC", at("2025-06-03"), None, None)])
     assert price_upkeep.backfill(warehouse, responses.union(timeout)).count() == 106
     quarantine = warehouse.read_result(warehouse.report_name(price_upkeep.BACKFILL_TABLE, "quarantine"))
-    assert bag(quarantine, "response_id", "fault", "entry_no") == Counter([(3, "bad_entry", 4), (5, "bad_status", None)])
+    assert bag(quarantine, "response_id", "fault", "entry_no") == {(3, "bad_entry", 4): 1, (5, "bad_status", None): 1}
 
 
 def test_predicting_after_a_restart_needs_no_training(spark, odd_dir):

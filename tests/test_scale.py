@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_statement
+from tests.support import MANY_CELLS, assert_matches_statement
 from tickloom import runtime
 from tickloom.plans import price_upsert
 from tickloom.prices import queries as prices
@@ -29,7 +29,8 @@ def raw(spark, odd_dir):
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
-def test_setting_busy_keys_apart_changes_no_result(spark, request, folder):
+def test_setting_busy_keys_apart_changes_no_result(spark, request, settings, folder):
+    settings(MANY_CELLS)
     data_dir = request.getfixturevalue(folder)
     owners, times, responses = (
         read_dataset(spark, data_dir, spec) for spec in (USER_SESSION_CHANNEL, SESSION_TIMESTAMP, SERIES_RESPONSES)
@@ -37,7 +38,8 @@ def test_setting_busy_keys_apart_changes_no_result(spark, request, folder):
     moves = channels.count_moves(summarize(owners, times), busy_rows=2)
     assert_matches_statement(sessions.channel_transitions, channels.transition_probabilities(moves), data_dir)
     assert_matches_statement(sessions.session_durations, hits.durations(times, busy_rows=2), data_dir)
-    assert_matches_statement(sessions.user_visits, hits.visits(owners, times, busy_rows=2), data_dir)
+    visits = hits.visits(owners, times, busy_rows=2, shared_session_rows=1)
+    assert_matches_statement(sessions.user_visits, visits, data_dir)
     assert_matches_statement(prices.price_revision_history, revisions.bar_versions(responses, busy_rows=2), data_dir)
 
 
@@ -67,8 +69,7 @@ def test_the_summary_filters_in_the_scan_and_reduces_hits_before_the_shuffle(set
 
 
 def test_judging_responses_parses_a_sound_body_once_without_python(spark, odd_dir):
-    judged = price_upsert.judge_responses(read_dataset(spark, odd_dir, SERIES_RESPONSES))
-    plan = plan_of(price_upsert.submitted_bars(judged.where("outcome = 'loaded'")))
+    plan = plan_of(price_upsert.settle(read_dataset(spark, odd_dir, SERIES_RESPONSES)).bars())
     assert len(re.findall(r"from_json\(StructField\(parts,[^#]*MapType", plan)) == 1
     assert "Python" not in plan
 

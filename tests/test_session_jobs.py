@@ -1,7 +1,7 @@
 """Loading staged files and publishing the summary: reruns, changed files and stops. The files are made up."""
 
+import os
 from collections import Counter
-from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,7 @@ import pytest
 from tests.odd_rows import CHANNELS, TIMES
 from tests.support import at, bag, restarted, stopped_at
 from tickloom.plans import session_load, session_summary
+from tickloom.sources.stage import folder_lines
 from tickloom.tables import SESSION_SUMMARY, SESSION_TIMESTAMP
 from tickloom.warehouse import Table
 
@@ -41,8 +42,22 @@ def test_each_version_of_a_file_loads_once_and_a_bad_file_not_at_all(warehouse,
     assert bag(tables.refused(), "records", "first_bad_line", "first_reason") == Counter([(2, 3, "user_id")])
 
 
-def test_old_files_can_be_left_unopened(warehouse, stage):
-    assert sizes(session_load.run(warehouse, str(stage), modified_after=datetime.now() + timedelta(days=2))) == [0, 0]
+def test_known_files_are_not_opened_again_but_a_late_old_one_is_found(spark, warehouse, stage):
+    session_load.run(warehouse, str(stage))
+    (stage / CHANNELS).touch()
+    tables = session_load.run(warehouse, str(stage))
+    assert bag(tables.files(), "outcome") == {("loaded",): 2, ("skipped",): 1}
+    assert folder_lines(spark, str(stage), tables.files()).count() == 0
+
+    deliver(stage, f"new/{CHANNELS}", "4,d")
+    assert bag(folder_lines(spark, str(stage), tables.files()), "line") == {("header",): 1, ("4,d",): 1}
+    os.utime(stage / "new" / CHANNELS, (1, 1))
+    assert sizes(session_load.run(warehouse, str(stage))) == [4, 3]
+
+
+def test_a_forced_load_takes_every_file_again(warehouse, stage):
+    session_load.run(warehouse, str(stage))
+    assert sizes(session_load.run(warehouse, str(stage), force=True)) == [6, 6]
 
 
 def test_a_stop_between_the_two_tables_loses_and_doubles_nothing(warehouse, stage):

@@ -19,7 +19,8 @@ from tickloom.tables import EXACT_PRICE, MEASURES, SERIES_RESPONSES, STAGE_FILES
 
 
 def responses(spark, bodies):
-    return frame(spark, SERIES_RESPONSES, [(index, "A", at("2025-01-01"), 200, body) for index, body in enumerate(bodies)])
+    rows = [(index, "A", at("2025-01-01"), 200, body) for index, body in enumerate(bodies)]
+    return frame(spark, SERIES_RESPONSES, rows)
 
 
 def read_in_python(body: str | None) -> tuple[str | None, list[tuple]]:
@@ -64,13 +65,17 @@ def test_decoding_agrees_with_the_json_module_on_damaged_bodies(spark):
 
     faults = dict(documents.select("response_id", "fault").collect())
     assert [body for index, body in enumerate(bodies) if faults[index] != readings[index][0]] == []
-    entries = bag(series.unnest_bars(series.check_entries(documents)), "response_id", "entry_no", "date_text", *MEASURES)
+    bars = series.unnest_bars(series.check_entries(documents))
+    entries = bag(bars, "response_id", "entry_no", "date_text", *MEASURES)
     assert entries == Counter((index, *row) for index, (_, rows) in enumerate(readings) for row in rows)
 
 
-@pytest.mark.parametrize(("keep", "days"), [("head", [2, 4]), ("tail", [1, 3]), ("latest", [4, 3]), ("all", [2, 4, 1, 3])])
+@pytest.mark.parametrize(
+    ("keep", "days"), [("head", [2, 4]), ("tail", [1, 3]), ("latest", [4, 3]), ("all", [2, 4, 1, 3])]
+)
 def test_entries_are_kept_by_document_order_or_by_date(spark, keep, days):
-    documents = series.decode_documents(responses(spark, [document({f"2025-01-0{day}": entry() for day in (2, 4, 1, 3)})]))
+    body = document({f"2025-01-0{day}": entry() for day in (2, 4, 1, 3)})
+    documents = series.decode_documents(responses(spark, [body]))
     bars = series.unnest_bars(series.check_entries(documents, keep, limit=2)).orderBy("entry_no")
     assert [bar.trade_date.day for bar in bars.collect()] == days
 
@@ -95,7 +100,12 @@ def test_csv_fields_keep_null_empty_and_omitted_apart(spark):
 
 def test_a_bad_record_gets_the_first_reason_that_applies(spark):
     long = "s" * 33
-    reasons = {f'x,{long},b,"': "quoting", f"x,{long},b,c": "field_count", f"x,{long}": "user_id", f"1,{long}": "too_long"}
+    reasons = {
+        f'x,{long},b,"': "quoting",
+        f"x,{long},b,c": "field_count",
+        f"x,{long}": "user_id",
+        f"1,{long}": "too_long",
+    }
     assert [record.reason for record in parse_lines(spark, odd_rows.CHANNELS, reasons)] == list(reasons.values())
     assert all(record.reason for record in parse_lines(spark, odd_rows.CHANNELS, odd_rows.BAD_CHANNEL_LINES))
     assert all(record.reason for record in parse_lines(spark, odd_rows.TIMES, odd_rows.BAD_TIME_LINES))
@@ -103,14 +113,16 @@ def test_a_bad_record_gets_the_first_reason_that_applies(spark):
 
 def test_files_read_in_many_blocks_give_the_same_lines_as_whole_texts(spark, settings, tmp_path):
     generator = random.Random(2)
-    body = "".join(f"{user},é{'x' * generator.randrange(40)}" + generator.choice(["\n", "\r\n", "\n\n"]) for user in range(400))
+    endings = generator.choices(["\n", "\r\n", "\n\n"], k=400)
+    body = "".join(f"{user},é{'x' * generator.randrange(40)}{ending}" for user, ending in enumerate(endings))
     texts = {f"{index}/{odd_rows.CHANNELS}": f"h\n{body}{end}" for index, end in enumerate(["1,a", "1,a\r", "1,a\r\n"])}
     for path, text in texts.items():
         (tmp_path / path).parent.mkdir()
         (tmp_path / path).write_bytes(text.encode())
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
 
-    in_blocks = stage.folder_lines(spark, str(tmp_path)).withColumn("file_path", F.substring_index("file_path", "/", -2))
+    relative_path = F.substring_index("file_path", "/", -2)
+    in_blocks = stage.folder_lines(spark, str(tmp_path)).withColumn("file_path", relative_path)
     deliveries = [(index, path, at("2025-01-01"), text) for index, (path, text) in enumerate(texts.items())]
     whole = stage.delivery_lines(frame(spark, STAGE_FILES, deliveries)).where("line || ending <> ''")
     columns = ("file_path", "line_no", "line", "ending")

@@ -1,6 +1,7 @@
 """Streams give their statement's result for shuffled arrivals, several batches, a restart and a repeated batch."""
 
 import random
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,30 +10,29 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_statement, restarted
 from tickloom import tables
-from tickloom.forecasting import drift
-from tickloom.sources.datasets import dataset_path, read_dataset, stream_dataset
+from tickloom.sources.datasets import dataset_path, read_dataset
 from tickloom.streaming import models, prices, queries, sessions
-from tickloom.warehouse import Warehouse
+from tickloom.streaming.feeds import STREAMS
+from tickloom.warehouse import TableSpec, Warehouse
 
 PIECES = 3
 
 
-class Feed:
-    """Delivers the rows of a data folder in a random order, one piece at a time."""
+class Arrivals:
+    """Delivers the rows of a data folder to an inbox in a random order, one piece at a time."""
 
-    def __init__(self, spark, data_dir: str, inbox: Path):
-        self.spark, self.data_dir, self.inbox = spark, data_dir, inbox
+    def __init__(self, data_dir: str, inbox: Path):
+        self.data_dir, self.inbox = data_dir, str(inbox)
 
-    def static(self, spec):
-        return read_dataset(self.spark, self.data_dir, spec)
-
-    def play(self, warehouse: Warehouse, job, specs, *more) -> Warehouse:
-        """Run ``job`` on all pieces but the last, lose the record of its last batch, and restart it on the rest."""
+    def play(self, warehouse: Warehouse, name: str) -> Warehouse:
+        """Run a stream on all pieces but the last, lose the record of its last batch, and restart it on the rest."""
+        feed = STREAMS[name]
+        for spec in feed.static:
+            self._deliver(spec, range(PIECES))
         for pieces in (range(PIECES - 1), [PIECES - 1]):
-            for spec in specs:
+            for spec in feed.streamed:
                 self._deliver(spec, pieces)
-            streams = [stream_dataset(self.spark, str(self.inbox), spec, files_per_batch=1) for spec in specs]
-            job(warehouse, *streams, *more).awaitTermination()
+            feed.start(warehouse, self.inbox, files_per_batch=1).awaitTermination()
             self._forget_last_commit(warehouse)
             warehouse = restarted(warehouse)
         return warehouse
@@ -41,10 +41,10 @@ class Feed:
         assert not result.isEmpty()
         assert_matches_statement(query, result, self.data_dir)
 
-    def _deliver(self, spec, pieces) -> None:
+    def _deliver(self, spec: TableSpec, pieces: Iterable[int]) -> None:
         rows = pq.read_table(dataset_path(self.data_dir, spec))
         order = random.Random(spec.name).sample(range(len(rows)), len(rows))
-        folder = Path(dataset_path(str(self.inbox), spec))
+        folder = Path(dataset_path(self.inbox, spec))
         folder.mkdir(exist_ok=True)
         for piece in pieces:
             pq.write_table(rows.take(order[piece::PIECES]), folder / f"{piece}.parquet")
@@ -59,70 +59,70 @@ class Feed:
 
 
 @pytest.fixture
-def feed(spark, odd_dir, tmp_path) -> Feed:
-    return Feed(spark, odd_dir, tmp_path)
+def odd(odd_dir, tmp_path) -> Arrivals:
+    return Arrivals(odd_dir, tmp_path)
+
+
+@pytest.fixture(params=["odd", "sample"])
+def any_rows(request, odd_dir, data_root, tmp_path) -> Arrivals:
+    return Arrivals(odd_dir if request.param == "odd" else str(data_root / "sf0.001"), tmp_path)
 
 
-def test_price_upsert(feed, warehouse):
-    prices.start_from(warehouse, feed.static(tables.STOCK_DATA))
-    warehouse = feed.play(warehouse, prices.upsert_prices, [tables.SERIES_RESPONSES])
-    feed.check(queries.stream_price_upsert, warehouse.read(prices.LIVE_PRICES).drop("fetched_at"))
+def test_price_upsert(spark, odd, warehouse):
+    prices.start_from(warehouse, read_dataset(spark, odd.data_dir, tables.STOCK_DATA))
+    warehouse = odd.play(warehouse, "prices")
+    odd.check(queries.stream_price_upsert, warehouse.read(prices.LIVE_PRICES).drop("fetched_at"))
     copies = warehouse.read(prices.REFUSED_RESPONSES).groupBy("response_id").count()
     assert copies.agg(F.max("count")).first()[0] == 1
 
 
-def test_fetch_health(feed, warehouse):
-    warehouse = feed.play(warehouse, prices.watch_fetch_health, [tables.SERIES_RESPONSES])
-    feed.check(queries.stream_fetch_health, warehouse.read(prices.FETCH_HEALTH))
+def test_fetch_health(odd, warehouse):
+    odd.check(queries.stream_fetch_health, odd.play(warehouse, "fetch-health").read(prices.FETCH_HEALTH))
 
 
-def test_bar_board(feed, warehouse):
-    warehouse = feed.play(warehouse, prices.keep_bar_board, [tables.BAR_DOWNLOADS])
-    feed.check(queries.stream_daily_bars, warehouse.read(prices.BAR_BOARD).drop("bars"))
+def test_bar_board(odd, warehouse):
+    odd.check(queries.stream_daily_bars, odd.play(warehouse, "bar-board").read(prices.BAR_BOARD).drop("bars"))
 
 
-def test_breach_alerts(feed, warehouse):
-    forecasts = drift.baseline_forecasts(feed.static(tables.PRICE_HISTORY))
-    warehouse = feed.play(warehouse, prices.alert_breaches, [tables.BAR_DOWNLOADS], forecasts)
-    feed.check(queries.stream_forecast_breaches, warehouse.read(prices.BREACH_ALERTS))
+def test_breach_alerts(odd, warehouse):
+    odd.check(queries.stream_forecast_breaches, odd.play(warehouse, "breaches").read(prices.BREACH_ALERTS))
 
 
-def test_models_with_late_bars(feed, warehouse):
-    warehouse = feed.play(warehouse, models.update_models, [tables.STOCK_DATA])
-    feed.check(queries.stream_model_update, models.usable_models(warehouse))
+def test_models_with_late_bars(odd, warehouse):
+    odd.check(queries.stream_model_update, models.usable_models(odd.play(warehouse, "models")))
 
 
-def test_models_with_bars_in_order(feed, warehouse):
-    bars, folder = feed.static(tables.STOCK_DATA), dataset_path(str(feed.inbox), tables.STOCK_DATA)
-    for dates in ("< '2025-01-03'", "BETWEEN '2025-01-03' AND '2025-03-01'", "> '2025-03-01'"):
-        bars.where(f"trade_date {dates}").write.mode("append").parquet(folder)
-        models.update_models(warehouse, stream_dataset(feed.spark, str(feed.inbox), tables.STOCK_DATA)).awaitTermination()
-    feed.check(queries.stream_model_update, models.usable_models(warehouse))
+def test_models_with_bars_in_order_while_the_stream_keeps_running(spark, odd, warehouse):
+    bars, folder = read_dataset(spark, odd.data_dir, tables.STOCK_DATA), dataset_path(odd.inbox, tables.STOCK_DATA)
+    query = STREAMS["models"].start(warehouse, odd.inbox, every="100 milliseconds")
+    try:
+        for dates in ("< '2025-01-03'", "BETWEEN '2025-01-03' AND '2025-03-01'", "> '2025-03-01'"):
+            bars.where(f"trade_date {dates}").write.mode("append").parquet(folder)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    odd.check(queries.stream_model_update, models.usable_models(warehouse))
 
 
-def test_stage_load(feed, warehouse):
-    warehouse = feed.play(warehouse, sessions.load_deliveries, [tables.STAGE_FILES])
-    feed.check(queries.stream_stage_load, sessions.staged_tables(warehouse).rows())
-    assert sessions.staged_tables(warehouse).refused().count() == 3
+def test_stage_load(odd, warehouse):
+    loaded = sessions.staged_tables(odd.play(warehouse, "stage"))
+    odd.check(queries.stream_stage_load, loaded.rows())
+    assert loaded.refused().count() == 3
 
 
-def test_session_summary(feed, warehouse):
-    warehouse = feed.play(warehouse, sessions.keep_summary, [tables.USER_SESSION_CHANNEL, tables.SESSION_TIMESTAMP])
-    feed.check(queries.stream_session_summary, warehouse.read(tables.SESSION_SUMMARY, sessions.LIVE_SUMMARY.summary))
+def test_session_summary(any_rows, warehouse):
+    summary = any_rows.play(warehouse, "summary").read(tables.SESSION_SUMMARY, sessions.LIVE_SUMMARY.summary)
+    any_rows.check(queries.stream_session_summary, summary)
 
 
-def test_distinct_hits(spark, data_root, tmp_path, warehouse):
-    feed = Feed(spark, str(data_root / "sf0.001"), tmp_path)
-    warehouse = feed.play(warehouse, sessions.pass_distinct_hits, [tables.SESSION_TIMESTAMP])
-    feed.check(queries.stream_timestamp_dedup, warehouse.read(sessions.DISTINCT_HITS))
+def test_distinct_hits(any_rows, warehouse):
+    hits = any_rows.play(warehouse, "distinct-hits").read(sessions.DISTINCT_HITS)
+    any_rows.check(queries.stream_timestamp_dedup, hits)
 
 
-def test_hourly_hits(feed, warehouse):
-    channels = feed.static(tables.USER_SESSION_CHANNEL)
-    warehouse = feed.play(warehouse, sessions.count_hourly_hits, [tables.SESSION_TIMESTAMP], channels)
-    feed.check(queries.stream_hourly_channel_activity, warehouse.read(sessions.HOURLY_HITS))
+def test_hourly_hits(odd, warehouse):
+    odd.check(queries.stream_hourly_channel_activity, odd.play(warehouse, "hourly-hits").read(sessions.HOURLY_HITS))
 
 
-def test_bursts(feed, warehouse):
-    warehouse = feed.play(warehouse, sessions.keep_bursts, [tables.SESSION_TIMESTAMP])
-    feed.check(queries.stream_session_bursts, warehouse.read(sessions.BURSTS))
+def test_bursts(any_rows, warehouse):
+    any_rows.check(queries.stream_session_bursts, any_rows.play(warehouse, "bursts").read(sessions.BURSTS))

@@ -1,9 +1,10 @@
 """Stored tables: constraints, load modes, and what is left after a failure or a stop."""
 
 import csv
+import random
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -182,7 +183,8 @@ def test_export_splits_a_crowded_week_and_replaces_the_earlier_export(spark, tmp
     weeks = [at("2025-01-06")] * 50 + [at("2025-01-13")]
     rows = [(user, "s", "\\N" if user else None, week, week) for user, week in enumerate(weeks)]
     csv_export.export_csv(frame(spark, SESSION_SUMMARY, rows[:3]), SESSION_SUMMARY, str(tmp_path))
-    folder = csv_export.export_csv(frame(spark, SESSION_SUMMARY, rows), SESSION_SUMMARY, str(tmp_path), rows_per_file=20)
+    summary = frame(spark, SESSION_SUMMARY, rows)
+    folder = csv_export.export_csv(summary, SESSION_SUMMARY, str(tmp_path), rows_per_file=20)
 
     files = list(Path(folder.removeprefix("file:")).glob("*/part-*"))
     assert Counter(file.parent.name for file in files) == {"week_start=2025-01-06": 3, "week_start=2025-01-13": 1}
@@ -191,3 +193,16 @@ def test_export_splits_a_crowded_week_and_replaces_the_earlier_export(spark, tmp
         assert header == list(SESSION_SUMMARY.columns) and header not in records
     assert sum(file.read_text().count('"\\N"') for file in files) == 50
     assert bag(csv_export.read_export(spark, SESSION_SUMMARY, str(tmp_path))) == Counter(rows)
+
+
+def test_export_round_trip_keeps_any_text(spark, tmp_path):
+    generator, week = random.Random(11), at("2025-01-06")
+    alphabet = [*'",\\N \t\r\n#\'a', "\x00", "\x1a", "\x85", "\u2028", "\ufeff", "\uffff", "😀"]
+
+    def text() -> str | None:
+        return "".join(generator.choices(alphabet, k=generator.randrange(5))) if generator.random() < 0.95 else None
+
+    rows = [(user, text(), text(), week + timedelta(microseconds=user**3), week) for user in range(5000)]
+    csv_export.export_csv(frame(spark, SESSION_SUMMARY, rows), SESSION_SUMMARY, str(tmp_path))
+    read_back = bag(csv_export.read_export(spark, SESSION_SUMMARY, str(tmp_path)))
+    assert (Counter(rows) - read_back, read_back - Counter(rows)) == ({}, {})

@@ -13,6 +13,7 @@ from tickloom.registry import all_queries
 from tickloom.runtime import build_session
 from tickloom.sources import quote_service, stage
 from tickloom.sources.datasets import import_tables, read_dataset
+from tickloom.streaming.feeds import STREAMS
 from tickloom.warehouse import Warehouse, csv_export
 
 Arguments = argparse.Namespace
@@ -67,10 +68,13 @@ def run_nightly(arguments: Arguments) -> None:
     if not arguments.stage:
         stage.unpack_deliveries(read_dataset(spark, arguments.data, tables.STAGE_FILES), stage_folder)
     if arguments.fetched:
-        responses = warehouse.read(series_fetch.FETCHED_RESPONSES)
+        responses = series_fetch.landed(warehouse, arguments.run_id)
+        if responses.isEmpty():
+            raise SystemExit(f"Nothing was fetched under the run id {arguments.run_id}")
     else:
         responses = read_dataset(spark, arguments.data, tables.SERIES_RESPONSES)
-    symbols, downloads = (read_dataset(spark, arguments.data, spec) for spec in (tables.WATCHLIST, tables.BAR_DOWNLOADS))
+    symbols = read_dataset(spark, arguments.data, tables.WATCHLIST)
+    downloads = read_dataset(spark, arguments.data, tables.BAR_DOWNLOADS)
     arrivals = nightly.Arrivals(symbols, responses, downloads, stage_folder)
     _show(nightly.run(warehouse, arrivals, arguments.run_id, arguments.job))
 
@@ -84,6 +88,17 @@ def load_days(arguments: Arguments) -> None:
     _show(result.incomplete.groupBy("fault").count())
 
 
+def run_stream(arguments: Arguments) -> None:
+    """Run a streaming job on the files of a data folder. Started again, it goes on where it was."""
+    query = STREAMS[arguments.name].start(_warehouse(arguments), arguments.data, arguments.every)
+    query.awaitTermination()
+
+
+def show_report(arguments: Arguments) -> None:
+    """Show a stored report or result, such as reports.raw_data_stock_data_refused."""
+    _show(_warehouse(arguments).read_result(arguments.name))
+
+
 def export_summary(arguments: Arguments) -> None:
     """Export the session summary as weekly CSV folders, and print where it went."""
     summary = _warehouse(arguments).read(tables.SESSION_SUMMARY)
@@ -129,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add("nightly", run_nightly, data, stored, resumable)
     option("--stage", help="folder of staged CSV files; by default the data folder's deliveries are unpacked")
-    option("--fetched", action="store_true", help="load the responses that 'fetch' landed, not the data folder's")
+    option("--fetched", action="store_true", help="load what 'fetch' landed under the same run id")
     option("--job", action="append", default=[], help="run only this job; may be repeated")
 
     option = add("load-days", load_days, data, stored)
@@ -137,6 +152,11 @@ def _parser() -> argparse.ArgumentParser:
     option("last", type=date.fromisoformat, nargs="?")
     option("--by-symbol", action="store_true", help="replace only the downloaded symbols' rows")
 
+    option = add("stream", run_stream, data, stored)
+    option("name", choices=STREAMS)
+    option("--every", help="keep running and look for files this often, such as '1 minute'")
+
+    add("report", show_report, stored)("name")
     add("export", export_summary, stored)("folder")
     add("unused-folders", list_unused_folders, stored)
     return parser

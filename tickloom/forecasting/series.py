@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.dates import is_weekend
 from tickloom.functions.numbers import is_finite
+from tickloom.operators.ordered import whole
 
 MIN_POINTS = 3
 PERIODS = 7
@@ -42,7 +43,7 @@ def screen(observed: DataFrame) -> DataFrame:
         F.sum("copies").alias("points"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        _verdict(F.max("copies"), F.count("*"), F.bool_and(_is_finite_target())).alias("verdict"),
+        _verdict(*_soundness_facts()).alias("verdict"),
         cadence(F.col("ts")).alias("cadence"),
     )
 
@@ -55,9 +56,8 @@ def trainable_points(observed: DataFrame, min_points: int = MIN_POINTS, on_error
     """
     if on_error not in ("skip", "abort"):
         raise ValueError(f"on_error must be 'skip' or 'abort', not {on_error!r}")
-    whole = in_time().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    y, length, position = F.col("actual").cast("double"), F.count("*").over(whole), F.row_number().over(in_time())
-    verdict = _verdict(F.max("copies").over(whole), length, F.bool_and(_is_finite_target()).over(whole))
+    y, position = F.col("actual").cast("double"), F.row_number().over(in_time())
+    most_copies, length, all_finite = (fact.over(whole(in_time())) for fact in _soundness_facts())
     points = observed.select(
         "series",
         "ts",
@@ -66,7 +66,7 @@ def trainable_points(observed: DataFrame, min_points: int = MIN_POINTS, on_error
         (y - F.lag(y).over(in_time())).alias("change"),
         position.alias("position"),
         (length - position).alias("later"),
-        verdict.alias("verdict"),
+        _verdict(most_copies, length, all_finite).alias("verdict"),
     )
     sound = F.col("verdict") == "ok"
     if on_error == "abort":
@@ -79,8 +79,9 @@ def cadence(timestamps: Column) -> Column:
     return F.when(F.bool_or(is_weekend(timestamps)), "daily").otherwise("weekdays")
 
 
-def _is_finite_target() -> Column:
-    return is_finite(F.col("actual").cast("double"))
+def _soundness_facts() -> tuple[Column, Column, Column]:
+    """The aggregates over a series that :func:`_verdict` judges."""
+    return F.max("copies"), F.count("*"), F.bool_and(is_finite(F.col("actual").cast("double")))
 
 
 def _verdict(most_copies: Column, length: Column, all_finite: Column) -> Column:

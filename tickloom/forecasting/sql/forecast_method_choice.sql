@@ -2,7 +2,8 @@
 WITH forecasts AS (
     SELECT symbol, m, n, 1 AS listed, 'last' AS method_name, y AS forecast FROM series_points
     UNION ALL SELECT symbol, m, n, 2, 'drift', y + drift FROM series_points
-    UNION ALL SELECT symbol, m, n, 3, 'mean_7', avg(y) OVER (PARTITION BY symbol ORDER BY m ROWS 6 PRECEDING) FROM series_points
+    UNION ALL SELECT symbol, m, n, 3, 'mean_7', avg(y) OVER (PARTITION BY symbol ORDER BY m ROWS 6 PRECEDING)
+        FROM series_points
 ),
 scores AS (
     SELECT f.symbol, listed, method_name, avg(abs(a.y - forecast)) AS mae, arg_max(forecast, f.m) AS next_forecast

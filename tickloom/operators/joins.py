@@ -1,9 +1,9 @@
-"""Joins of many rows to at most one row per key, planned so that Spark can split a busy key.
+"""Joins that are planned so that a busy key is shared among tasks.
 
 Adaptive execution splits a skewed join partition only if both sides come straight from a shuffle and nothing after
 the join relies on its partitioning. A side that was just grouped by the join key breaks the first condition, and a
-later grouping by that key breaks the second; all rows of a busy key then meet in one task. These joins hide the
-key behind an identity expression at both places, at the price of shuffling the one-row-per-key side once more.
+later grouping by that key breaks the second; all rows of a busy key then meet in one task. The lookups here hide
+the key behind an identity expression at both places, at the price of shuffling the grouped side once more.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,28 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import all_of
 
+SALTS_PER_CORE = 4
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add the columns of ``lookup``, which has one row per key, to ``rows``. Null keys match nothing."""
+    """Add the columns of ``lookup``, which has one row per key or a few, to ``rows``. Null keys match nothing."""
     opaque_keys = {name: _opaque(name) for name in keys}
     return rows.join(lookup.withColumns(opaque_keys), list(keys), how).withColumns(opaque_keys)
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """An inner join for a few keys that have many rows on both sides.
+
+    Adaptive execution judges skew by a task's input, so it misses a small input with a large output. Here ``rows``
+    are dealt out over all cores by ``salt_by``, and the partners of their keys are copied to each share.
+    """
+    shares = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS_PER_CORE * shares)).cast("int"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS_PER_CORE * shares - 1)))
+    copied = matching_rows(partners, rows, [key]).withColumn("_salt", salts)
+    return dealt.repartition(shares, key, "_salt").join(copied, [key, "_salt"]).drop("_salt")
+
+
 def matching_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return _filter_by_keys(rows, others, keys, nulls_match, "left_semi")
@@ -33,7 +48,8 @@ def other_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_ma
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool, how: str) -> DataFrame:
     wanted = others.select(*keys).distinct().select(*[_opaque(name).alias(f"_other_{name}") for name in keys])
     sides = [(F.col(name), F.col(f"_other_{name}")) for name in keys]
-    return rows.join(wanted, all_of(own.eqNullSafe(other) if nulls_match else own == other for own, other in sides), how)
+    same_key = all_of(own.eqNullSafe(other) if nulls_match else own == other for own, other in sides)
+    return rows.join(wanted, same_key, how)
 
 
 def _opaque(name: str) -> Column:

@@ -1,8 +1,8 @@
-"""Neighbours and row numbers in time order, for keys of any size.
+"""Windows in a key's order that stay parallel however many rows the key has.
 
 A window sends all rows of a key to one task. That is right for ordinary keys and hopeless for a robot's session or
-a guest account. :func:`by_key_size` sets the busy keys apart, and :class:`Timeline` walks them in two levels: within
-each short cell of time, and then along the first and last rows of the cells, whose number the calendar bounds.
+a guest account. :func:`by_key_size` sets the busy keys apart. :class:`Timeline` cuts them into cells of even size
+and walks them in two levels: within each cell, and then along just the first and last rows of the cells.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,11 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import MINUTE, time_cell
 from tickloom.runtime import broadcast_if_small, materialize
 
 BUSY_ROWS = 50_000
-CELL_LENGTH = MINUTE
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -28,6 +26,11 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows of ``window``. Keeping its order lets Spark compute this in the same pass as running values."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def calendar_so_far(order: Column | str) -> WindowSpec:
     """A running window over a whole relation. Only for relations with at most one row per date."""
     return so_far(Window.orderBy(order))
@@ -47,23 +50,32 @@ def by_key_size(
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in order of the filled column ``time``, then of ``ties``.
+    """The rows of each key in the order of some columns that together are unique within it.
 
-    With ``split``, no task sees more of a key than one cell's rows, or two rows of each cell.
+    With ``split``, rows must first pass through :meth:`cut`. No task then sees more of a key than the rows of one
+    cell, or two rows of each cell.
     """
 
     keys: Sequence[str]
-    time: str
-    ties: Sequence[str] = ()
+    order: Sequence[str]
     split: bool = False
 
+    def cut(self, rows: DataFrame, key: str) -> DataFrame:
+        """Number the cells: ranges of ``key`` and the order, of even size however the rows are spread in time.
+
+        ``key`` is the first of the timeline's keys. Rows may still be unnested by the others afterwards.
+        """
+        if not self.split:
+            return rows
+        return rows.repartitionByRange(key, *self.order).withColumn("_cell", F.spark_partition_id())
+
     def with_previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the previous row's ``column`` as ``name``; null for a key's first row."""
-        return self._with_neighbour(rows, column, name, F.lag, "_opens")
+        return self._with_neighbour(rows, F.lag(column), name, edge="_opens")
 
     def with_next(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the next row's ``column`` as ``name``; null for a key's last row."""
-        return self._with_neighbour(rows, column, name, F.lead, "_closes")
+        return self._with_neighbour(rows, F.lead(column), name, edge="_closes")
 
     def with_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's place within its key, from 1, as ``name``."""
@@ -71,31 +83,23 @@ class Timeline:
             return rows.withColumn(name, F.row_number().over(self._within()).cast("bigint"))
         in_earlier_cells = F.sum(F.when(F.col("_closes"), F.col("_place"))).over(before(self._along_edges()))
         offset = F.first(F.coalesce("_earlier", F.lit(0))).over(so_far(self._within("_cell")))
-        counted = self._in_cells(rows).withColumn("_earlier", in_earlier_cells)
+        counted = self._with_places(rows).withColumn("_earlier", in_earlier_cells)
         return counted.select(*rows.columns, (offset + F.col("_place")).alias(name))
 
-    def _with_neighbour(
-        self, rows: DataFrame, column: str, name: str, shift: Callable[[str], Column], edge: str
-    ) -> DataFrame:
+    def _with_neighbour(self, rows: DataFrame, shift: Column, name: str, edge: str) -> DataFrame:
         if not self.split:
-            return rows.withColumn(name, shift(column).over(self._within()))
-        inside = self._in_cells(rows, _inside=shift(column))
-        neighbour = F.when(F.col(edge), shift(column).over(self._along_edges())).otherwise(F.col("_inside"))
+            return rows.withColumn(name, shift.over(self._within()))
+        inside = self._with_places(rows).withColumn("_inside", shift.over(self._within("_cell")))
+        neighbour = F.when(F.col(edge), shift.over(self._along_edges())).otherwise(F.col("_inside"))
         return inside.select(*rows.columns, neighbour.alias(name))
 
-    def _in_cells(self, rows: DataFrame, **extra: Column) -> DataFrame:
+    def _with_places(self, rows: DataFrame) -> DataFrame:
         cell = self._within("_cell")
-        return rows.withColumn("_cell", time_cell(F.col(self.time), CELL_LENGTH)).withColumns(
-            {
-                "_place": F.row_number().over(cell),
-                "_opens": F.lag(self.time).over(cell).isNull(),
-                "_closes": F.lead(self.time).over(cell).isNull(),
-                **{name: function.over(cell) for name, function in extra.items()},
-            }
-        )
+        placed = rows.withColumns({"_place": F.row_number().over(cell), "_closes": F.lead("_cell").over(cell).isNull()})
+        return placed.withColumn("_opens", F.col("_place") == 1)
 
     def _within(self, *cell: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *cell).orderBy(self.time, *self.ties)
+        return Window.partitionBy(*self.keys, *cell).orderBy(*self.order)
 
     def _along_edges(self) -> WindowSpec:
         """One window per key over the first and last rows of its cells. Inner rows stay apart, cell by cell."""

@@ -106,7 +106,7 @@ def replay_strictly(
     run_date = F.col("fetched_at").cast("date").alias("run_date")
     listed = matching_rows(responses, symbol_frame(warehouse.spark, symbols), ["symbol"])
     taken = last_per_key(listed.select("*", run_date), ["symbol", "run_date"], series.RESPONSE_ORDER)
-    batches = materialize(_checked(taken, "tail").select("*", run_date))
+    batches = materialize(_checked(taken, "tail"))
 
     bad = F.filter("entries", lambda entry: _has_long_symbol() | ~series.is_well_formed(entry) | ~_prices_fit(entry))
     runs = batches.groupBy("run_date").agg(

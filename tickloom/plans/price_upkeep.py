@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import all_of
 from tickloom.functions.text import strip_index_suffix
-from tickloom.operators.changes import stack
 from tickloom.prices import pooling
 from tickloom.runtime import in_parallel, materialize, spread
 from tickloom.sources import series
+from tickloom.sources.sightings import Sightings
 from tickloom.tables import BAR_KEY, MEASURES, PRICE_HISTORY, STOCK_DATA, STOCK_PRICE
 from tickloom.warehouse import TableSpec, Warehouse, loads
 
@@ -18,22 +18,16 @@ CONSOLIDATED_TABLE = "analytics.price_consolidated"
 
 def backfill(warehouse: Warehouse, responses: DataFrame, target: str = BACKFILL_TABLE) -> DataFrame:
     """Rebuild the whole history from every well-formed entry, and quarantine what cannot be used."""
-    checked = materialize(series.check_entries(series.decode_documents(spread(responses, "response_id"))))
-    entries = series.unnest_bars(checked)
-    history = (
-        entries.where("well_formed")
-        .groupBy(*BAR_KEY)
-        .agg(F.max(F.struct(*series.RESPONSE_ORDER, *MEASURES)).alias("latest"), F.count("*").alias("sightings"))
-        .select(*BAR_KEY, *[f"latest.{name}" for name in (*MEASURES, "response_id")], "sightings")
-    )
-    unusable = checked.where(F.col("fault").isNotNull()).select("response_id", "symbol", "fault")
-    malformed = entries.where("NOT well_formed").select(
-        "response_id", "symbol", F.lit("bad_entry").alias("fault"), "entry_no", "date_text"
-    )
+    checked = series.check_entries(series.decode_documents(spread(responses, "response_id")))
+    fault = F.coalesce("fault", F.when(F.col("entry_no").isNotNull() & ~F.col("well_formed"), "bad_entry"))
+    rejection = F.struct("response_id", "symbol", fault.alias("fault"), "entry_no", "date_text")
+    entries = series.unnest_bars(checked, keep_empty=True)
+    settled = Sightings.of(entries, F.when(fault.isNotNull(), rejection)).materialized()
+    history = settled.bars().select(*BAR_KEY, *MEASURES, "response_id", "sightings")
     stored, _ = in_parallel(
         warehouse.spark,
         lambda: warehouse.replace_from_query(target, history),
-        lambda: warehouse.report(target, "quarantine", stack([unusable, malformed])),
+        lambda: warehouse.report(target, "quarantine", settled.rejected()),
     )
     return stored
 

@@ -6,15 +6,15 @@ to the same as letting the latest accepted response win each bar, so all of them
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import all_of
 from tickloom.operators.joins import matching_rows
-from tickloom.operators.ranking import last_per_key
-from tickloom.runtime import in_parallel, materialize, spread
+from tickloom.runtime import in_parallel, spread
 from tickloom.sources import series
 from tickloom.sources.quote_service import Symbols, symbol_frame
+from tickloom.sources.sightings import Sightings
 from tickloom.tables import BAR_KEY, MEASURES, STOCK_DATA
 from tickloom.warehouse import Warehouse, loads
 
@@ -37,47 +37,39 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         F.when(~F.forall("entries", series.is_well_formed), "bad_entry"),
         F.lit("loaded"),
     )
-    loaded = F.col("outcome") == "loaded"
-    return checked.withColumn("outcome", outcome).select(
-        *series.RESPONSE_COLUMNS,
-        "outcome",
-        "entry_count",
-        F.when(loaded, F.array_size("entries")).otherwise(0).alias("submitted_rows"),
-        F.when(F.col("outcome") == "bad_entry", series.first_malformed("entries")).alias("first_bad_entry"),
-        F.when(loaded, F.col("entries")).alias("entries"),
+    return checked.withColumn("outcome", outcome).withColumns(
+        {
+            "submitted_rows": F.when(_is_loaded(), F.array_size("entries")).otherwise(0),
+            "first_bad_entry": F.when(F.col("outcome") == "bad_entry", series.first_malformed("entries")),
+            "entries": F.when(_is_loaded(), F.col("entries")),
+        }
     )
 
 
 def audit(judged: DataFrame) -> DataFrame:
     """The verdict on each response, with the number of its ``entries``."""
-    entries = F.col("entry_count").alias("entries")
-    return judged.select("response_id", "symbol", "outcome", entries, "submitted_rows", "first_bad_entry")
+    return judged.select(*_audit_columns())
 
 
 def load_counts(judged: DataFrame) -> DataFrame:
     """Per symbol: its accepted and refused loads, and the rows submitted, whether or not they change anything."""
-    loaded = F.col("outcome") == "loaded"
     return judged.groupBy("symbol").agg(
-        F.count_if(loaded).alias("accepted"),
-        F.count_if(~loaded).alias("refused"),
+        F.count_if(_is_loaded()).alias("accepted"),
+        F.count_if(~_is_loaded()).alias("refused"),
         F.sum("submitted_rows").alias("submitted_rows"),
     )
 
 
-def refused_responses(judged: DataFrame) -> DataFrame:
-    """The audit rows of the responses that load nothing."""
-    return audit(judged).where(F.col("outcome") != "loaded")
-
-
-def submitted_bars(judged: DataFrame) -> DataFrame:
-    """The bars of all accepted responses, with the columns that put the responses in order."""
-    return series.unnest_bars(judged).select(*BAR_KEY, *MEASURES, *series.RESPONSE_ORDER)
+def settle(responses: DataFrame) -> Sightings:
+    """The winning version of every submitted bar, and the audit rows of the refused responses."""
+    entries = series.unnest_bars(judge_responses(responses), keep_empty=True)
+    return Sightings.of(entries, rejection=F.when(~_is_loaded(), F.struct(*_audit_columns())))
 
 
 def preview(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """What the merge would do to each incoming bar: ``insert``, ``update`` or leave it ``unchanged``."""
-    incoming = last_per_key(submitted_bars(judge_responses(responses)), BAR_KEY, series.RESPONSE_ORDER)
-    matched = incoming.join(stored.select(*BAR_KEY, F.struct(*MEASURES).alias("old")), list(BAR_KEY), "left")
+    old_bars = stored.select(*BAR_KEY, F.struct(*MEASURES).alias("old"))
+    matched = settle(responses).bars().join(old_bars, list(BAR_KEY), "left")
     same = all_of(F.col(name) == F.col("old")[name] for name in MEASURES)
     return matched.select(
         *BAR_KEY,
@@ -102,13 +94,22 @@ def run(
     spark, table = warehouse.spark, warehouse.table(STOCK_DATA, target)
     if symbols is not None:
         responses = matching_rows(responses, symbol_frame(spark, symbols), ["symbol"])
-    judged = materialize(judge_responses(responses))
-    if strict and (refusal := refused_responses(judged).first()):
+    settled = settle(responses).materialized()
+    if strict and (refusal := settled.rejected().first()):
         raise ValueError(f"Response {refusal.response_id} for {refusal.symbol} is refused: {refusal.outcome}")
     _, refused, submitted = in_parallel(
         spark,
-        lambda: loads.upsert(table, submitted_bars(judged), order_by=series.RESPONSE_ORDER),
-        lambda: warehouse.report(target, "refused", refused_responses(judged)),
-        lambda: judged.agg(F.sum("submitted_rows")).first()[0] or 0,
+        lambda: loads.merge(table, settled.bars()),
+        lambda: warehouse.report(target, "refused", settled.rejected()),
+        lambda: settled.bars().agg(F.sum("sightings")).first()[0] or 0,
     )
     return UpsertResult(table.read(), refused, submitted)
+
+
+def _is_loaded() -> Column:
+    return F.col("outcome") == "loaded"
+
+
+def _audit_columns() -> list[Column | str]:
+    entries = F.col("entry_count").alias("entries")
+    return ["response_id", "symbol", "outcome", entries, "submitted_rows", "first_bad_entry"]

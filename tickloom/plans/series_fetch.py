@@ -11,11 +11,19 @@ from tickloom.sources.quote_service import RateLimit, Transport, call_service
 from tickloom.tables import SERIES_RESPONSES
 from tickloom.warehouse import TableSpec, Warehouse, loads
 
-FETCHED_RESPONSES = TableSpec("landing.fetched_responses", {**SERIES_RESPONSES.columns, "run_id": "string"}, by_load=True)
+FETCHED_RESPONSES = TableSpec(
+    "landing.fetched_responses", {**SERIES_RESPONSES.columns, "run_id": "string"}, by_load=True
+)
 MINUTES_PER_WAVE = 10
 CALLS_PER_LOAD_BITS = 32
 
 
+def landed(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """The responses that a run has landed so far."""
+    responses = warehouse.table(FETCHED_RESPONSES).read()
+    return responses.where(F.col("run_id") == run_id).select(*SERIES_RESPONSES.columns)
+
+
 def run(
     warehouse: Warehouse,
     requests: DataFrame,
@@ -30,15 +38,11 @@ def run(
     waves, so a stop or a lost executor wastes only about ``minutes_per_wave`` of the service's allowance.
     """
     table = warehouse.table(FETCHED_RESPONSES)
-
-    def landed() -> DataFrame:
-        return table.read().where(F.col("run_id") == run_id).select(*SERIES_RESPONSES.columns)
-
-    pending = materialize(other_rows(requests, landed(), ["symbol"]))
+    pending = materialize(other_rows(requests, landed(warehouse, run_id), ["symbol"]))
     waves = math.ceil(pending.count() / max(limit.calls_per_minute * minutes_per_wave, 1))
     for wave in range(waves):
         load_no = table.next_load_no()
         answers = call_service(pending.where(F.pmod(F.xxhash64("symbol"), F.lit(waves)) == wave), transport, limit)
         response_id = F.lit(load_no << CALLS_PER_LOAD_BITS) + F.col("call_no")
         loads.append(table, answers.withColumns({"response_id": response_id, "run_id": F.lit(run_id)}), load_no)
-    return landed()
+    return landed(warehouse, run_id)

@@ -7,15 +7,13 @@ between loses nothing and doubles nothing: the next run takes up just the files
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.changes import stack
-from tickloom.operators.joins import other_rows
-from tickloom.operators.ranking import first_per_key
+from tickloom.operators.ranking import last_per_key
 from tickloom.runtime import broadcast_if_small, in_parallel, materialize
 from tickloom.sources import csv_records, stage
 from tickloom.sources.csv_records import DELIVERY_ORDER, FILE_IDENTITY
@@ -24,6 +22,7 @@ from tickloom.warehouse import LOAD_NO, Table, TableSpec, Warehouse, loads
 
 HISTORY_COLUMNS = {
     "file_path": "string",
+    "modified_at": "timestamp_ntz",
     "digest": "string",
     "target_table": "string",
     "outcome": "string",
@@ -42,7 +41,7 @@ class SessionTables:
     history: Table
 
     def files(self) -> DataFrame:
-        """Every file that a finished load has taken or refused."""
+        """Every file that a finished load has loaded, refused, or skipped because it had that text already."""
         notes = self.history.scan()
         return stack(
             notes.where((F.col("target_table") == name) & F.col(LOAD_NO).isin(table.load_numbers()))
@@ -55,30 +54,32 @@ class SessionTables:
 
     def rows(self) -> DataFrame:
         """The rows of both tables, tagged with their ``target_table``."""
-        return stack(table.read().select(F.lit(name).alias("target_table"), "*") for name, table in self.targets.items())
+        return stack(
+            table.read().select(F.lit(name).alias("target_table"), "*") for name, table in self.targets.items()
+        )
 
 
 def open_tables(
     warehouse: Warehouse, channels: TableSpec = USER_SESSION_CHANNEL, timestamps: TableSpec = SESSION_TIMESTAMP
 ) -> SessionTables:
     """Open the two targets and their history, creating what is absent."""
-    history = TableSpec(f"ops.{channels.short_name}_{timestamps.short_name}_files", HISTORY_COLUMNS, by_load=True)
+    history = TableSpec(f"{channels.name}_and_{timestamps.short_name}_files", HISTORY_COLUMNS, by_load=True)
     targets = {USER_SESSION_CHANNEL.short_name: channels, SESSION_TIMESTAMP.short_name: timestamps}
     return SessionTables({name: warehouse.table(spec) for name, spec in targets.items()}, warehouse.table(history))
 
 
-def load_lines(tables: SessionTables, lines: DataFrame) -> None:
-    """Load the files among ``lines`` that are new or have changed."""
-    records = materialize(csv_records.parse_records(lines))
-    distinct_files = first_per_key(csv_records.summarize_files(records), FILE_IDENTITY, DELIVERY_ORDER)
-    unseen = other_rows(distinct_files.where(F.col("target_table").isNotNull()), tables.files(), FILE_IDENTITY)
-    files = materialize(unseen.withColumn("outcome", csv_records.file_verdict()))
-    if files.isEmpty():
+def load_lines(tables: SessionTables, lines: DataFrame, force: bool = False) -> None:
+    """Load the files among ``lines`` that are new or have changed; with ``force``, all of them."""
+    records = materialize(csv_records.parse_records(lines).where(F.col("target_table").isNotNull()))
+    files = last_per_key(csv_records.summarize_files(records), FILE_IDENTITY, DELIVERY_ORDER)
+    judged = files.withColumn("outcome", csv_records.file_verdict())
+    notes = materialize(judged if force else _news(judged, tables.files()))
+    if notes.isEmpty():
         return
 
     load_no = max(table.next_load_no() for table in (tables.history, *tables.targets.values()))
-    loads.append(tables.history, files, load_no)
-    accepted = broadcast_if_small(files.where(F.col("outcome") == "loaded").select("file_id"))
+    loads.append(tables.history, notes, load_no)
+    accepted = broadcast_if_small(notes.where(F.col("outcome") == "loaded").select("file_id"))
     rows = records.where("is_record").join(accepted, "file_id", "left_semi")
     appends = [
         partial(loads.append, table, rows.where(F.col("target_table") == name), load_no)
@@ -92,9 +93,18 @@ def run(
     stage_folder: str,
     channel_table: str = USER_SESSION_CHANNEL.name,
     timestamp_table: str = SESSION_TIMESTAMP.name,
-    modified_after: datetime | None = None,
+    force: bool = False,
 ) -> SessionTables:
-    """Load the session files under ``stage_folder``. Running it again changes nothing."""
+    """Load the session files under ``stage_folder``. Running it again changes nothing, unless it is forced."""
     tables = open_tables(warehouse, USER_SESSION_CHANNEL.named(channel_table), SESSION_TIMESTAMP.named(timestamp_table))
-    load_lines(tables, stage.folder_lines(warehouse.spark, stage_folder, modified_after))
+    known_files = tables.files() if tables.history.last_write_no() and not force else None
+    load_lines(tables, stage.folder_lines(warehouse.spark, stage_folder, known_files), force)
     return tables
+
+
+def _news(files: DataFrame, history: DataFrame) -> DataFrame:
+    """The files to note. A known text with a new time is noted as ``skipped``, so that it is not opened again."""
+    known_texts = history.select(*FILE_IDENTITY, F.lit("skipped").alias("as_known")).distinct()
+    unnoted = files.join(history, [*FILE_IDENTITY, "modified_at"], "left_anti")
+    compared = unnoted.join(known_texts, list(FILE_IDENTITY), "left")
+    return compared.withColumn("outcome", F.coalesce("as_known", "outcome"))

@@ -41,20 +41,17 @@ def catch_up(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
     raw = _raw_tables(warehouse, names)
     summary = warehouse.table(SESSION_SUMMARY, names.summary)
     label, seen_label = _progress_label(raw), summary.last_label()
+    nothing = summary.read().limit(0)
     if label == seen_label:
-        return row_changes(summary.read(), summary.read()).limit(0)
-
-    channels, timestamps, old = (table.read() for table in (*raw, summary))
+        return row_changes(nothing, nothing)
     if not summary.last_write_no():
-        return row_changes(old.limit(0), rebuild(warehouse, names))
+        return row_changes(nothing, rebuild(warehouse, names))
+
+    frames = [table.read() for table in (*raw, summary)]
     if seen_label:
-        seen_loads = map(int, seen_label.split("-")[1:])
-        arrivals = stack(
-            table.scan().where(F.col(LOAD_NO) >= first_unseen).select("session_id")
-            for table, first_unseen in zip(raw, seen_loads)
-        )
-        touched = broadcast_if_small(materialize(arrivals.distinct()))
-        channels, timestamps, old = (rows.join(touched, "session_id", "left_semi") for rows in (channels, timestamps, old))
+        touched = broadcast_if_small(materialize(_sessions_since(raw, seen_label)))
+        frames = [rows.join(touched, "session_id", "left_semi") for rows in frames]
+    channels, timestamps, old = frames
     new = materialize(summarize(channels, timestamps))
     changes = materialize(row_changes(old, new))
     loads.apply_changes(summary, changes, new, label)
@@ -68,3 +65,10 @@ def _raw_tables(warehouse: Warehouse, names: Names) -> tuple[Table, Table]:
 def _progress_label(raw: tuple[Table, Table]) -> str:
     """The first load of each raw table that a summary made now does not cover."""
     return "-".join(["before", *(str(table.next_load_no()) for table in raw)])
+
+
+def _sessions_since(raw: tuple[Table, Table], progress_label: str) -> DataFrame:
+    """The sessions named in the loads that a summary with this label does not cover."""
+    first_unseen = map(int, progress_label.split("-")[1:])
+    arrivals = [table.scan().where(F.col(LOAD_NO) >= load_no) for table, load_no in zip(raw, first_unseen)]
+    return stack(arrivals).select("session_id").distinct()

@@ -11,6 +11,7 @@ runs AS (
     GROUP BY run_date
 )
 SELECT run_date, batch_rows, bad_rows, bad_rows = 0 AS published,
-       coalesce((SELECT arg_max(p.batch_rows, p.run_date) FROM runs AS p WHERE p.bad_rows = 0 AND p.run_date <= r.run_date),
+       coalesce((SELECT arg_max(p.batch_rows, p.run_date) FROM runs
+           AS p WHERE p.bad_rows = 0 AND p.run_date <= r.run_date),
                 (SELECT count(*) FROM price_history)) AS table_rows
 FROM runs AS r

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.ordered import whole
 from tickloom.prices.market import with_market_mean
 from tickloom.runtime import materialize
 
@@ -22,7 +23,8 @@ def cluster_symbols(returns: DataFrame, clusters: int = CLUSTERS, min_returns: i
     """A ``cluster_no`` from 0 for every symbol with enough returns that are not all equal."""
     if clusters < 4:
         raise ValueError("At least four clusters are needed to keep each of them under half of the symbols")
-    vectors = materialize(_vectors(_scores(returns, min_returns))).withColumn("features", array_to_vector(F.col("values")))
+    lists = materialize(_vectors(_scores(returns, min_returns)))
+    vectors = lists.withColumn("features", array_to_vector(F.col("values")))
     if vectors.isEmpty():
         return vectors.select("symbol", "return_count", F.lit(0).alias("cluster_no"))
     kmeans = KMeans(k=clusters, distanceMeasure="cosine", maxIter=ITERATIONS, seed=SEED, predictionCol="nearest")
@@ -34,10 +36,9 @@ def cluster_symbols(returns: DataFrame, clusters: int = CLUSTERS, min_returns: i
 def _scores(returns: DataFrame, min_returns: int) -> DataFrame:
     """Each return's centred rank within its symbol, less part of the market's. Ranks keep a split from dominating."""
     by_size = Window.partitionBy("symbol").orderBy("daily_return")
-    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count = F.count("*").over(whole)
+    count = F.count("*").over(whole(by_size))
     middle_rank = (F.rank().over(by_size) - 1 + F.count("*").over(by_size)) / count - 1
-    spread_out = F.min("daily_return").over(whole) < F.max("daily_return").over(whole)
+    spread_out = F.min("daily_return").over(whole(by_size)) < F.max("daily_return").over(whole(by_size))
     ranked = returns.withColumns({"return_count": count, "score": middle_rank, "varies": spread_out})
     eligible = ranked.where(F.col("varies") & (F.col("return_count") >= min_returns))
     with_market = with_market_mean(materialize(eligible.drop("daily_return", "varies")), "score", "market_score")

@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.ordered import BUSY_ROWS, Timeline, by_key_size
 from tickloom.runtime import spread
-from tickloom.sources.series import RESPONSE_ORDER, all_entries
+from tickloom.sources import series
 from tickloom.tables import BAR_KEY, MEASURES
 
 
 def bar_versions(responses: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """One row for a bar's first observation and for each one that differs from the observation before it."""
+    return by_key_size(responses, "symbol", _versions, busy_rows)
 
-    def versions(some_responses: DataFrame, split: bool) -> DataFrame:
-        timeline = Timeline(BAR_KEY, "fetched_at", ["response_id"], split)
-        entries = all_entries(spread(some_responses, "response_id")).where("well_formed")
-        observed = entries.select(*BAR_KEY, *RESPONSE_ORDER, F.struct(*MEASURES).alias("bar"))
-        compared = timeline.with_previous(observed, "bar", "previous_bar")
-        changed = compared.where(~F.col("bar").eqNullSafe(F.col("previous_bar"))).drop("previous_bar")
-        return timeline.with_next(timeline.with_number(changed, "version_no"), "fetched_at", "valid_to").select(
-            *BAR_KEY, F.col("version_no").cast("int"), "bar.*", F.col("fetched_at").alias("valid_from"), "valid_to"
-        )
 
-    return by_key_size(responses, "symbol", versions, busy_rows)
+def _versions(responses: DataFrame, split: bool) -> DataFrame:
+    timeline = Timeline(BAR_KEY, series.RESPONSE_ORDER, split)
+    documents = series.decode_documents(timeline.cut(spread(responses, "response_id"), "symbol"))
+    observed = series.unnest_bars(series.check_entries(documents)).where("well_formed")
+    compared = timeline.with_previous(observed.withColumn("bar", F.struct(*MEASURES)), "bar", "previous_bar")
+    changed = compared.where(~F.col("bar").eqNullSafe(F.col("previous_bar")))
+    versions = timeline.with_next(timeline.with_number(changed, "version_no"), "fetched_at", "valid_to")
+    return versions.select(
+        *BAR_KEY, F.col("version_no").cast("int"), "bar.*", F.col("fetched_at").alias("valid_from"), "valid_to"
+    )

@@ -12,5 +12,6 @@ splits AS (
     FROM around
 )
 SELECT *, close_price / coalesce(product(split_ratio) OVER (
-              PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjusted_close
+              PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)
+                  AS adjusted_close
 FROM splits

@@ -94,7 +94,8 @@ def _stretches(returns: DataFrame) -> DataFrame:
         "stretch", F.explode(F.array(2 * step - 1, 2 * step, 2 * step + 1, F.lit(None)))
     )
     stretches = placed.groupBy("symbol", "stretch").agg(
-        F.collect_list(F.struct(day.alias("day"), "daily_return")).alias("returns"), varies("daily_return").alias("varies")
+        F.collect_list(F.struct(day.alias("day"), "daily_return")).alias("returns"),
+        varies("daily_return").alias("varies"),
     )
     return stretches.where(F.col("varies") & (F.array_size("returns") >= STRETCH_MIN_RETURNS)).drop("varies")
 
@@ -149,7 +150,7 @@ def _measure(pairs: DataFrame, returns: DataFrame) -> DataFrame:
 
 def _expand(leader_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of leaders as pairs of the symbols they stand for. Every row made here is part of the result."""
-    left, right = (members.select(F.col("leader").alias(f"symbol_{side}"), F.col("symbol").alias(side)) for side in "ab")
+    left, right = (members.select("leader", "symbol").toDF(f"symbol_{side}", side) for side in "ab")
     pairs = leader_pairs.join(left, "symbol_a").hint("rebalance").join(right, "symbol_b")
     return pairs.where((F.col("symbol_a") != F.col("symbol_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("symbol_a"),

@@ -33,8 +33,8 @@ def stale_repeats(daily_bars: DataFrame) -> DataFrame:
 
     Each distinct bar looks up the last date on which it was seen, so a date's rows are never compared in pairs.
     """
-    sound = all_of(is_finite(F.col(name)) for name in PRICES) & all_of(F.col(name).isNotNull() for name in daily_bars.columns)
-    rows = daily_bars.where(sound).withColumn("symbol", strip_index_suffix("symbol"))
+    sound = daily_bars.dropna().where(all_of(is_finite(F.col(name)) for name in PRICES))
+    rows = sound.withColumn("symbol", strip_index_suffix("symbol"))
     previous_dates = rows.select(*BAR_KEY).distinct().withColumn("previous_date", F.lag("trade_date").over(by_date()))
     same_bar = Window.partitionBy("symbol", *MEASURES).orderBy("trade_date")
     traded = rows.where(F.col("volume") > 0).select(*BAR_KEY, *MEASURES).distinct()
@@ -52,8 +52,10 @@ def run_coverage(downloads: DataFrame) -> DataFrame:
     }
     per_day = dated.groupBy(F.unix_date("trade_date").alias("day_no"))
     days = materialize(per_day.agg(*[count.alias(name) for name, count in counts.items()]))
-    calendar = days.agg(F.sequence(F.min("day_no"), F.max("day_no")).alias("all")).select(F.explode("all").alias("day_no"))
-    return calendar.join(days, "day_no", "left").fillna(0).select(F.date_from_unix_date("day_no").alias("run_date"), *counts)
+    span = days.agg(F.min("day_no").alias("first"), F.max("day_no").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day_no"))
+    covered = calendar.join(days, "day_no", "left").fillna(0)
+    return covered.select(F.date_from_unix_date("day_no").alias("run_date"), *counts)
 
 
 def freshness(watchlist: DataFrame, responses: DataFrame, bars: DataFrame) -> DataFrame:

@@ -2,25 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import all_of
+from tickloom.operators.changes import stack
 from tickloom.warehouse import TableSpec
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column, in one scan: the rows, nulls and exact distinct values, and for text the greatest length."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            (F.max(F.length(name)) if data_type == "string" else F.lit(None)).cast("int").alias("max_length"),
-        )
-        for name, data_type in rows.dtypes
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    """Per column, in one scan: the rows, nulls and exact distinct values, and for text the greatest length.
+
+    Every cell becomes a narrow row with one slot per data type, and equal cells are counted before the shuffle.
+    """
+    types = dict(rows.dtypes)
+    slots = {data_type: f"value_{index}" for index, data_type in enumerate(dict.fromkeys(["string", *types.values()]))}
+
+    def cell(place: int, name: str) -> Column:
+        values = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()} | {slots[types[name]]: F.col(name)}
+        return F.struct(F.lit(place).alias("place"), *[value.alias(slot) for slot, value in values.items()])
+
+    cells = rows.select(F.inline(F.array(*[cell(place, name) for place, name in enumerate(types)])))
+    counted = cells.groupBy(*cells.columns).agg(F.count("*").alias("copies"))
+    # One placeholder per column keeps the columns of an empty table in the result.
+    placeholders = rows.sparkSession.range(len(types), numPartitions=1).toDF("place").withColumn("copies", F.lit(0))
+    is_null = all_of(F.col(slot).isNull() for slot in slots.values())
+    by_column = stack([counted, placeholders]).groupBy(F.lit(list(types))[F.col("place")].alias("column_name"))
+    return by_column.agg(
+        F.sum("copies").alias("row_count"),
+        F.sum(F.when(is_null, F.col("copies"))).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.max(F.length(slots["string"])).alias("max_length"),
+    )
 
 
 def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,7 +1,9 @@
 WITH finite AS (
     SELECT symbol, trade_date, volume,
-           CASE WHEN isfinite(open_price) THEN open_price END AS o, CASE WHEN isfinite(high_price) THEN high_price END AS h,
-           CASE WHEN isfinite(low_price) THEN low_price END AS l, CASE WHEN isfinite(close_price) THEN close_price END AS c
+           CASE WHEN isfinite(open_price) THEN open_price END AS o,
+           CASE WHEN isfinite(high_price) THEN high_price END AS h,
+           CASE WHEN isfinite(low_price) THEN low_price END AS l,
+           CASE WHEN isfinite(close_price) THEN close_price END AS c
     FROM stock_data
 )
 SELECT symbol, trade_date, 'missing' AS rule_name

@@ -36,7 +36,8 @@ def weekly_activity(summary: DataFrame) -> DataFrame:
 
 def retention_cohorts(summary: DataFrame) -> DataFrame:
     """For the users who first came in a week: how many are active in each later week, and their share."""
-    cohorts = _active_weeks(summary).withColumn("cohort_week", F.min("session_week").over(Window.partitionBy("user_id")))
+    first_week = F.min("session_week").over(Window.partitionBy("user_id"))
+    cohorts = _active_weeks(summary).withColumn("cohort_week", first_week)
     cells = cohorts.groupBy("cohort_week", _weeks_between(F.col("cohort_week")).alias("weeks_since")).agg(
         F.count("*").alias("active_users")
     )

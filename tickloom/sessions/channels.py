@@ -40,8 +40,9 @@ def count_moves(summary: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """How often a session of ``from_channel`` is followed by one of ``to_channel``; null where a user's path ends."""
 
     def follow(steps: DataFrame, split: bool) -> DataFrame:
-        path = Timeline(["user_id"], "session_timestamp", ["session_id"], split)
-        return path.with_next(steps, "from_channel", "to_channel")
+        path = Timeline(["user_id"], ["session_timestamp", "session_id"], split)
+        followed = path.with_next(path.cut(steps, "user_id"), "from_channel", "to_channel")
+        return followed.select("from_channel", "to_channel")
 
     path_steps = (
         summary.where(F.col("channel").isNotNull())
@@ -56,8 +57,8 @@ def transition_probabilities(moves: DataFrame) -> DataFrame:
     """Each counted move between two sessions, with its share of all moves out of its channel."""
     onward = moves.where(F.col("to_channel").isNotNull())
     totals = onward.groupBy("from_channel").agg(F.sum("transitions").alias("total"))
-    probability = (F.col("transitions") / F.col("total")).alias("probability")
-    return join_lookup(onward, totals, ["from_channel"]).select("from_channel", "to_channel", "transitions", probability)
+    with_totals = join_lookup(onward, totals, ["from_channel"])
+    return with_totals.withColumn("probability", F.col("transitions") / F.col("total")).drop("total")
 
 
 def project_mix(moves: DataFrame, steps: int = PROJECTED_STEPS) -> DataFrame:

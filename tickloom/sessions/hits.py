@@ -2,17 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import micros_between, week_start
+from tickloom.functions.dates import MINUTE, micros_between, time_cell, week_start
 from tickloom.operators.intervals import daily_peak_overlap, merge_bursts, number_bursts
-from tickloom.operators.joins import join_lookup
-from tickloom.operators.ordered import BUSY_ROWS, Timeline, by_key_size
+from tickloom.operators.joins import salted_join
+from tickloom.operators.ordered import BUSY_ROWS, by_key_size
 from tickloom.runtime import materialize
 from tickloom.sessions.summary import valid_hits
 
 INACTIVITY_GAP = timedelta(minutes=30)
+SHARED_SESSION_ROWS = 200
 DURATION_QUANTILES = {"p50_micros": 0.5, "p90_micros": 0.9, "p99_micros": 0.99}
 # The rank of an estimated quantile is off by at most the inverse of this.
 QUANTILE_ACCURACY = 2000
@@ -31,35 +32,42 @@ def as_intervals(hits: DataFrame) -> DataFrame:
 
 
 def durations(timestamps: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
-    """Each session's span, its number of distinct times and the longest pause between them."""
+    """Each session's span, its number of distinct times and the longest pause between them.
+
+    A busy session loses its repeats first and is then measured minute by minute. The clock bounds the times in a
+    minute, and the calendar the minutes.
+    """
 
     def measure(hits: DataFrame, split: bool) -> DataFrame:
-        # Only a busy session is worth the extra shuffle that removes repeats early.
-        timeline = Timeline(["session_id"], "ts", split=split)
-        steps = timeline.with_previous(hits.distinct() if split else hits, "ts", "previous_ts")
-        return (
-            steps.where(~F.col("ts").eqNullSafe(F.col("previous_ts")))
-            .groupBy("session_id")
-            .agg(
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.count("*").alias("hits"),
-                micros_between(F.min("ts"), F.max("ts")).alias("duration_micros"),
-                F.max(micros_between(F.col("previous_ts"), F.col("ts"))).alias("longest_pause_micros"),
-            )
-        )
+        pieces = as_intervals(hits.distinct() if split else hits).withColumn("pause", F.lit(None).cast("bigint"))
+        if split:
+            pieces = _join_pieces(pieces.withColumn("minute", time_cell(F.col("first_ts"), MINUTE)), "minute")
+        return _join_pieces(pieces)
 
-    return by_key_size(valid_hits(timestamps), "session_id", measure, busy_rows)
+    sessions = by_key_size(valid_hits(timestamps), "session_id", measure, busy_rows)
+    length = micros_between(F.col("first_ts"), F.col("last_ts"))
+    return sessions.withColumns({"duration_micros": length, "longest_pause_micros": F.col("pause")}).drop("pause")
 
 
 def visits(
-    channels: DataFrame, timestamps: DataFrame, gap: timedelta = INACTIVITY_GAP, busy_rows: int = BUSY_ROWS
+    channels: DataFrame,
+    timestamps: DataFrame,
+    gap: timedelta = INACTIVITY_GAP,
+    busy_rows: int = BUSY_ROWS,
+    shared_session_rows: int = SHARED_SESSION_ROWS,
 ) -> DataFrame:
     """Each user's hits, across session ids, regrouped into visits that end after ``gap`` of inactivity.
 
     A session's hits are merged into bursts before they are handed to its users, so a session that many users share
     multiplies its bursts and not its hits.
     """
+    session_bursts = merge_bursts(as_intervals(valid_hits(timestamps).distinct()), ["session_id"], gap)
+
+    def hand_out(owners: DataFrame, widely_shared: bool) -> DataFrame:
+        owners = owners.distinct()
+        if widely_shared:
+            return salted_join(owners, session_bursts, "session_id", salt_by="user_id")
+        return owners.join(session_bursts, "session_id")
 
     def regroup(bursts: DataFrame, split: bool) -> DataFrame:
         numbered = number_bursts(bursts, ["user_id"], gap, split)
@@ -70,9 +78,9 @@ def visits(
             F.count_distinct("session_id").alias("sessions"),
         )
 
-    session_bursts = merge_bursts(as_intervals(valid_hits(timestamps).distinct()), ["session_id"], gap)
-    owners = channels.select("user_id", "session_id").distinct()
-    return by_key_size(materialize(join_lookup(owners, session_bursts, ["session_id"])), "user_id", regroup, busy_rows)
+    all_owners = channels.where(F.col("session_id").isNotNull()).select("user_id", "session_id")
+    user_bursts = materialize(by_key_size(all_owners, "session_id", hand_out, shared_session_rows))
+    return by_key_size(user_bursts, "user_id", regroup, busy_rows)
 
 
 def daily_peaks(timestamps: DataFrame) -> DataFrame:
@@ -97,3 +105,20 @@ def heavy_sessions(timestamps: DataFrame, percent: float = HEAVY_PERCENT) -> Dat
     # One row per week: the calendar bounds this broadcast.
     weeks = F.broadcast(hits.groupBy("hit_week").agg(F.count("*").alias("week_hits")))
     return sessions.join(weeks, "hit_week").where(100 * F.col("hits") >= percent * F.col("week_hits"))
+
+
+def _join_pieces(pieces: DataFrame, *within: str) -> DataFrame:
+    """Join a session's pieces, which are apart or repeat each other, keeping the longest ``pause`` in or between."""
+    keys = ["session_id", *within]
+    previous_end = F.lag("last_ts").over(Window.partitionBy(*keys).orderBy("first_ts"))
+    return (
+        pieces.withColumn("gap", micros_between(previous_end, F.col("first_ts")))
+        .where(~F.col("gap").eqNullSafe(0))
+        .groupBy(*keys)
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("hits").alias("hits"),
+            F.max(F.greatest("pause", "gap")).alias("pause"),
+        )
+    )

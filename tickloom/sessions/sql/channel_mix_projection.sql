@@ -1,7 +1,8 @@
 -- uses: channel_paths, channel_transitions
 WITH RECURSIVE shares AS (
     SELECT 0 AS step_no, from_channel AS channel,
-           count(*) FILTER (to_channel IS NULL) / (SELECT count(*) FROM channel_paths WHERE to_channel IS NULL) AS user_share
+           count(*) FILTER (to_channel IS NULL) / (SELECT count(*) FROM channel_paths WHERE to_channel IS NULL)
+               AS user_share
     FROM channel_paths
     GROUP BY from_channel
     UNION ALL

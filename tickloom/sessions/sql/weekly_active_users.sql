@@ -2,7 +2,8 @@
 WITH active AS (SELECT DISTINCT user_id, session_week FROM session_summary),
 kinds AS (
     SELECT *, NOT EXISTS (FROM active AS e WHERE e.user_id = a.user_id AND e.session_week < a.session_week) AS is_new,
-           EXISTS (FROM active AS e WHERE e.user_id = a.user_id AND e.session_week = a.session_week - INTERVAL 7 DAY) AS stayed
+           EXISTS (FROM active AS e WHERE e.user_id = a.user_id AND e.session_week = a.session_week - INTERVAL 7 DAY)
+               AS stayed
     FROM active AS a
 )
 SELECT session_week, count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS active_users,

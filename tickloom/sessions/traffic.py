@@ -1,26 +1,30 @@
 """A week's forecast of each channel's daily sessions.
 
-The forecast is the channel's recent weekly level times its share for the weekday. A small channel's weekday shares
-are drawn towards those of all traffic. Counts are taken as overdispersed Poisson, with the dispersion measured
-from the differences between the same weekdays of successive weeks.
+Last week's count for the same weekday is a good forecast for a large channel and mostly noise for a small one. So
+it is blended with a smooth estimate: last week's total traffic, times the channel's recent share of it, times the
+channel's share for the weekday. The larger the count, the more it stands for itself. Counts are taken as
+overdispersed Poisson, with the dispersion measured between the same weekdays of successive weeks.
 """
 
+from datetime import date, timedelta
+from itertools import pairwise
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.runtime import materialize
 from tickloom.sessions.activity import start_date
 
 MIN_ACTIVE_DATES = 28
-HISTORY_WEEKS = 12
-# The weight of each past week in the level, newest first.
-LEVEL_WEIGHTS = (0.45, 0.3, 0.15, 0.1)
+WEEK_COLUMNS = tuple(f"week_{back}" for back in range(12))
+# The weight of each past week in a channel's share of the traffic, newest first.
+RECENT_WEIGHTS = (0.4, 0.3, 0.2, 0.1)
 # The weekday pattern of all traffic counts as much as this many sessions of the channel's own.
 SHARED_PATTERN_SESSIONS = 500
-# The level may move by about this share from one week to the next.
-LEVEL_SHIFT = 0.04
+# A day's true rate may differ from the smooth estimate by about this share.
+RATE_SHIFT = 0.04
 LEVEL = 0.95
 
 
@@ -29,37 +33,19 @@ def daily_sessions(summary: DataFrame) -> DataFrame:
     return summary.groupBy("channel", start_date().alias("day")).agg(F.count_distinct("session_id").alias("sessions"))
 
 
-def forecast_week(counts: DataFrame, first_day: int, level: float = LEVEL) -> DataFrame:
-    """Forecast the seven days from ``first_day``, given in days since 1970, from the counts of earlier days only."""
-    days_back = F.lit(first_day) - 1 - F.unix_date("day")
-    past = counts.where(F.col("channel").isNotNull() & (days_back >= 0)).withColumns(
-        {"weeks_back": F.floor(days_back / 7), "slot": 6 - F.pmod(days_back, F.lit(7))}
-    )
-    slots = materialize(_weekday_histories(past))
-
-    weeks = [F.col(f"week_{back}") for back in range(HISTORY_WEEKS)]
-    slot_total, channel = sum(weeks), Window.partitionBy("channel")
-    all_traffic = dict(slots.groupBy("slot").agg(F.sum(slot_total) + 1).collect())
-    shared_pattern = [all_traffic.get(slot, 0) / max(sum(all_traffic.values()), 1) for slot in range(7)]
-
-    share = (slot_total + SHARED_PATTERN_SESSIONS * F.lit(shared_pattern)[F.col("slot")]) / (
-        F.sum(slot_total).over(channel) + SHARED_PATTERN_SESSIONS
-    )
-    weekly_level = F.sum(sum(weight * week for weight, week in zip(LEVEL_WEIGHTS, weeks))).over(channel)
-    successive = list(zip(weeks, weeks[1:]))
-    dispersion = F.try_divide(
-        F.sum(sum(F.pow(later - earlier, 2) for later, earlier in successive)).over(channel),
-        F.sum(sum(later + earlier for later, earlier in successive)).over(channel),
-    )
-    fitted = slots.withColumns({"forecast": weekly_level * share, "dispersion": F.greatest(dispersion, F.lit(1.0))})
+def forecast_week(counts: DataFrame, first_day: date, level: float = LEVEL) -> DataFrame:
+    """Forecast the seven days from ``first_day`` for the established channels, from the counts of earlier days."""
+    slots = materialize(_weekday_histories(counts, first_day))
+    fitted = slots.withColumns({"smooth": _smooth_estimate(_all_traffic(slots)), "dispersion": _dispersion()})
 
-    forecast = F.col("forecast")
-    variance = F.col("dispersion") * (forecast + 1) + F.pow(LEVEL_SHIFT * forecast, 2)
+    shift_variance = F.pow(RATE_SHIFT * F.col("smooth"), 2)
+    variance = shift_variance + F.col("dispersion") * (F.col("smooth") + 1)
+    forecast = F.col("smooth") + shift_variance / variance * (F.col(WEEK_COLUMNS[0]) - F.col("smooth"))
     margin = NormalDist().inv_cdf(0.5 + level / 2) * F.sqrt(variance)
     return fitted.select(
         "channel",
-        F.date_from_unix_date(first_day + F.col("slot")).alias("day"),
-        "forecast",
+        F.date_add(F.lit(first_day), "slot").alias("day"),
+        forecast.alias("forecast"),
         F.greatest(forecast - margin, F.lit(0.0)).alias("lower_bound"),
         (forecast + margin).alias("upper_bound"),
     )
@@ -68,8 +54,8 @@ def forecast_week(counts: DataFrame, first_day: int, level: float = LEVEL) -> Da
 def backtest_last_week(summary: DataFrame) -> DataFrame:
     """Hold out the last seven days, and set each established channel's forecast beside its ``actual`` sessions."""
     counts = materialize(daily_sessions(summary))
-    last_day = counts.agg(F.unix_date(F.max("day"))).first()[0] or 0
-    compared = forecast_week(counts, last_day - 6).join(counts, ["channel", "day"], "left")
+    last_day = counts.agg(F.max("day")).first()[0] or date.today()
+    compared = forecast_week(counts, last_day - timedelta(days=6)).join(counts, ["channel", "day"], "left")
     return compared.select(
         "channel",
         F.col("day").alias("session_date"),
@@ -80,13 +66,47 @@ def backtest_last_week(summary: DataFrame) -> DataFrame:
     )
 
 
-def _weekday_histories(past: DataFrame) -> DataFrame:
-    """For each established channel and each of the seven days ahead, its counts on that weekday in past weeks."""
+def _weekday_histories(counts: DataFrame, first_day: date) -> DataFrame:
+    """Seven rows per established channel: for each ``slot`` of the week ahead, that weekday's past counts."""
+    days_back = F.datediff(F.lit(first_day), "day") - 1
+    past = counts.where(F.col("channel").isNotNull() & (days_back >= 0))
     established = past.groupBy("channel").count().where(F.col("count") >= MIN_ACTIVE_DATES)
     slots = established.select("channel", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("slot"))
-    recent = past.where(F.col("weeks_back") < HISTORY_WEEKS)
+    recent = past.where(days_back < 7 * len(WEEK_COLUMNS)).withColumn("slot", 6 - days_back % 7)
     weeks = [
-        F.sum(F.when(F.col("weeks_back") == back, F.col("sessions")).otherwise(0)).alias(f"week_{back}")
-        for back in range(HISTORY_WEEKS)
+        F.sum(F.when(F.floor(days_back / 7) == back, F.col("sessions")).otherwise(0)).alias(name)
+        for back, name in enumerate(WEEK_COLUMNS)
     ]
     return slots.join(recent, ["channel", "slot"], "left").groupBy("channel", "slot").agg(*weeks)
+
+
+def _all_traffic(slots: DataFrame) -> np.ndarray:
+    """The sessions of all channels together, as seven slots by past weeks. A trace in each keeps ratios defined."""
+    totals = np.full((7, len(WEEK_COLUMNS)), 0.1)
+    for slot, *weeks in slots.groupBy("slot").sum(*WEEK_COLUMNS).collect():
+        totals[slot] += weeks
+    return totals
+
+
+def _smooth_estimate(all_traffic: np.ndarray) -> Column:
+    weekly_totals, shared_pattern = all_traffic.sum(axis=0), all_traffic.sum(axis=1) / all_traffic.sum()
+    own_recent = _channel_total(sum(weight * F.col(name) for weight, name in zip(RECENT_WEIGHTS, WEEK_COLUMNS)))
+    traffic_share = own_recent / float(weekly_totals[: len(RECENT_WEIGHTS)] @ RECENT_WEIGHTS)
+
+    on_weekday = sum(map(F.col, WEEK_COLUMNS))
+    borrowed = SHARED_PATTERN_SESSIONS * F.lit(shared_pattern.tolist())[F.col("slot")]
+    weekday_share = (on_weekday + borrowed) / (_channel_total(on_weekday) + SHARED_PATTERN_SESSIONS)
+    return float(weekly_totals[0]) * traffic_share * weekday_share
+
+
+def _dispersion() -> Column:
+    """The ratio of variance to mean in a channel's counts; at least the 1 of a Poisson count."""
+    successive = list(pairwise(map(F.col, WEEK_COLUMNS)))
+    squares = _channel_total(sum(F.pow(later - earlier, 2) for later, earlier in successive))
+    sizes = _channel_total(sum(later + earlier for later, earlier in successive))
+    return F.greatest(F.try_divide(squares, sizes), F.lit(1.0))
+
+
+def _channel_total(value: Column) -> Column:
+    """The sum over a channel's seven rows."""
+    return F.sum(value).over(Window.partitionBy("channel"))

@@ -109,8 +109,7 @@ def account_for_files(files: DataFrame) -> DataFrame:
 def _text(spec: TableSpec, name: str) -> Column:
     """The value of the field in a column's position, or the column's default if the record ends before it."""
     index = list(spec.columns).index(name)
-    value = F.get("fields", index)
-    return F.when(F.array_size("fields") <= index, spec.defaults[name]).otherwise(value) if name in spec.defaults else value
+    return F.when(F.array_size("fields") > index, F.get("fields", index)).otherwise(spec.defaults.get(name))
 
 
 def _fault(spec: TableSpec) -> Column:

@@ -18,7 +18,9 @@ def read_dataset(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
     return spark.read.schema(spec.schema).parquet(dataset_path(data_dir, spec))
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
+def stream_dataset(
+    spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
+) -> DataFrame:
     """A table of a data folder as a stream of its files."""
     reader = spark.readStream.schema(spec.schema)
     if files_per_batch:

@@ -51,7 +51,9 @@ def plan_requests(symbols: DataFrame, template: str = URL_TEMPLATE) -> DataFrame
     return counted.select("symbol", fill_url(template, "symbol").alias("url"), "listings")
 
 
-def http_transport(access_key: str, timeout_seconds: float = 30, opener: Callable = urllib.request.urlopen) -> Transport:
+def http_transport(
+    access_key: str, timeout_seconds: float = 30, opener: Callable = urllib.request.urlopen
+) -> Transport:
     """A transport that sends a GET to the request's ``url``. Only it knows the key, so no plan or table shows it."""
 
     def get(request: Mapping[str, Any]) -> tuple[int | None, str | None]:

@@ -30,7 +30,6 @@ VOLUME_PATTERN = r"-?[0-9]++"
 SHORT_VOLUME_PATTERN = r"-?[0-9]{1,18}+"
 
 ENTRY_LIMIT = 90
-RESPONSE_COLUMNS = ("response_id", "symbol", "fetched_at")
 RESPONSE_ORDER = ("fetched_at", "response_id")
 ENTRY_SCHEMA = ", ".join(f"`{name}` variant" for name in ENTRY_FIELDS)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
@@ -45,7 +44,8 @@ def decode_documents(responses: DataFrame) -> DataFrame:
     """
     answered = F.col("http_status").eqNullSafe(200)
     bodies = responses.withColumns({"answered": answered, "body": F.when(answered, F.col("body"))})
-    parsed = bodies.withColumn("seal", F.xxhash64("body")).withColumn("as_map", once(_parse_body("map<string,string>")))
+    sealed = bodies.withColumn("seal", F.xxhash64("body").cast("string"))
+    parsed = sealed.withColumn("as_map", once(_parse_body("map<string,string>")))
     # Where the first reading stumbled, a second one that takes any value tells broken JSON from a wrong shape.
     parsed = parsed.withColumn("as_text", F.when(F.col("as_map.unread").isNotNull(), _parse_body("string")))
 
@@ -57,9 +57,10 @@ def decode_documents(responses: DataFrame) -> DataFrame:
         .when(~is_json, "bad_json")
         .when(~F.coalesce(is_object, F.lit(False)), "no_series")
     )
-    judged = parsed.select(*RESPONSE_COLUMNS, fault.alias("fault"), series.alias("series"))
+    carried = responses.drop("http_status", "body").columns
+    judged = parsed.select(*carried, fault.alias("fault"), series.alias("series"))
     entries = F.when(F.col("fault").isNull(), _distinct_entries(F.col("series")))
-    return judged.select(*RESPONSE_COLUMNS, "fault", entries.alias("entries"))
+    return judged.select(*carried, "fault", entries.alias("entries"))
 
 
 def check_entries(documents: DataFrame, keep: Keep = "all", limit: int = ENTRY_LIMIT) -> DataFrame:
@@ -69,10 +70,7 @@ def check_entries(documents: DataFrame, keep: Keep = "all", limit: int = ENTRY_L
     date. :func:`is_well_formed` and :func:`prices_fit` judge a checked entry.
     """
     checked = F.transform(_kept(F.col("entries"), keep, limit), _checked_entry)
-    count = F.array_size("entries").alias("entry_count")
-    return documents.select(*RESPONSE_COLUMNS, "fault", count, once(checked).alias("kept")).withColumnRenamed(
-        "kept", "entries"
-    )
+    return documents.withColumn("entry_count", F.array_size("entries")).withColumn("entries", once(checked))
 
 
 def is_well_formed(entry: Column) -> Column:
@@ -96,14 +94,17 @@ def prices_fit(entry: Column, decimal_type: str) -> Column:
     return ~may_overflow | let(F.split(entry["fields"], '"'), all_fit)
 
 
-def unnest_bars(checked: DataFrame, price_type: str = "double") -> DataFrame:
-    """One typed row per checked entry, tagged with its response and symbol, and numbered from 1 as ``entry_no``.
+def unnest_bars(checked: DataFrame, price_type: str = "double", keep_empty: bool = False) -> DataFrame:
+    """One typed row per checked entry, with its response's other columns, and numbered from 1 as ``entry_no``.
 
-    A measure is null if its field is invalid, or if it is a price that does not fit ``price_type``.
+    A measure is null if its field is invalid, or if it is a price that does not fit ``price_type``. With
+    ``keep_empty``, a response without entries gives one row of nulls.
     """
-    entries = checked.select(*RESPONSE_COLUMNS, F.posexplode("entries").alias("index", "entry"))
+    unnest = F.posexplode_outer if keep_empty else F.posexplode
+    carried = checked.drop("entries").columns
+    entries = checked.select(*carried, unnest("entries").alias("index", "entry"))
     return entries.withColumn("pieces", F.split("entry.fields", '"')).select(
-        *RESPONSE_COLUMNS,
+        *carried,
         (F.col("index") + 1).alias("entry_no"),
         "entry.date_text",
         "entry.trade_date",
@@ -112,19 +113,14 @@ def unnest_bars(checked: DataFrame, price_type: str = "double") -> DataFrame:
     )
 
 
-def all_entries(responses: DataFrame) -> DataFrame:
-    """Every entry of every usable response, with prices as doubles."""
-    return unnest_bars(check_entries(decode_documents(responses)))
-
-
 def _parse_body(series_type: str) -> Column:
     """Parse ``body`` followed by its ``seal``. The seal is only found again if the body is exactly one JSON value."""
     body = F.col("body")
     # Entries are read as raw JSON, where a string that holds an object would look like one. Spoil such strings.
     object_in_string = r'(?<!\\)("\s*:\s*")(?=(?:\s|\\[nrt])*+\{)'
     body = F.when(body.contains("\\"), F.regexp_replace(body, object_in_string, "$1_")).otherwise(body)
-    text = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":'), F.col("seal").cast("string"), F.lit("}]}"))
-    schema = f"parts array<struct<`{SERIES_MEMBER}`: {series_type}, seal: bigint>>, unread string"
+    text = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":'), "seal", F.lit("}]}"))
+    schema = f"parts array<struct<`{SERIES_MEMBER}`: {series_type}, seal: string>>, unread string"
     return F.from_json(text, schema, STRICT_JSON)
 
 

@@ -7,11 +7,10 @@ Both forms become the same relation of numbered lines: ``file_id``, ``file_path`
 import re
 import uuid
 from collections.abc import Iterator
-from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.fs as arrow_files
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.ordered import so_far
@@ -19,6 +18,7 @@ from tickloom.runtime import broadcast_if_small, materialize, spread
 from tickloom.sources.csv_records import FILE_NAMES, target_table
 from tickloom.warehouse.folders import FileSystem
 
+MODIFIED = "_metadata.file_modification_time"
 BYTE_ORDER_MARK_BYTES = 3
 BYTES_PER_TASK = 128 * 1024 * 1024
 # Spark lists the subfolders of a wide folder with one task each. Unpacked files share this many at the top.
@@ -36,21 +36,22 @@ def delivery_lines(deliveries: DataFrame) -> DataFrame:
     return _with_endings(spread(numbered, "file_id", "line_no"))
 
 
-def folder_lines(spark: SparkSession, folder: str, modified_after: datetime | None = None) -> DataFrame:
+def folder_lines(spark: SparkSession, folder: str, known_files: DataFrame | None = None) -> DataFrame:
     """The lines of the session files anywhere under ``folder``.
 
     A large file is read by many tasks. Its lines are numbered by adding up the line counts of its blocks, so no
     task ever holds a whole file. The files are read once, because a delivery may be overwritten at any time.
-    ``modified_after``, in the session's time zone, keeps older files from being opened at all.
+
+    ``known_files`` lists a ``file_path`` and ``modified_at`` for what was read before. Files that are older than
+    every unknown one are then not opened, so the cost follows what is new and not the size of the stage.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(FILE_NAMES)}}}", lineSep="\n")
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after.isoformat(timespec="seconds"))
+    files = _session_files(spark).option("lineSep", "\n").text(folder)
+    if known_files is not None:
+        files = files.where(F.col(MODIFIED) >= _oldest_unknown(folder, known_files))
     pieces = materialize(
-        reader.text(folder).select(
-            F.col("_metadata.file_path"),
+        files.select(
+            *_file_version(),
             F.col("_metadata.file_size"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("text"),
@@ -93,10 +94,26 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     readable_path = F.right(F.regexp_replace("file_path", r"/?[^/]*\z|[^A-Za-z0-9]+", "-"), F.lit(80))
     top_folder = F.crc32("digest") % UNPACKED_FOLDERS
     place = F.format_string("%02d/%.32s-%s", top_folder, "digest", F.btrim(readable_path, F.lit("-")))
-    placed = versions.select(place.alias("place"), F.substring_index("file_path", "/", -1).alias("name"), text.alias("text"))
+    placed = versions.select(place, F.substring_index("file_path", "/", -1), text).toDF("place", "name", "text")
     placed.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 
+def _session_files(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="{" + ",".join(FILE_NAMES) + "}")
+
+
+def _file_version() -> list[Column]:
+    return [F.col("_metadata.file_path"), F.col(MODIFIED).cast("timestamp_ntz").alias("modified_at")]
+
+
+def _oldest_unknown(folder: str, known_files: DataFrame) -> Column:
+    """The time of the oldest file that is not known, from the listing alone; null if all are known."""
+    listing = _session_files(known_files.sparkSession).format("binaryFile").load(folder)
+    versions = listing.select(*_file_version(), F.unix_micros(MODIFIED).alias("micros"))
+    unknown = versions.join(known_files, ["file_path", "modified_at"], "left_anti")
+    return F.timestamp_micros(F.lit(unknown.agg(F.min("micros")).first()[0]).cast("bigint"))
+
+
 def _block_offsets(pieces: DataFrame) -> DataFrame:
     """Per block of a file: what turns a serial number into a line number, and how many lines end in a line feed."""
     blocks = pieces.groupBy("file_path", "file_size", "block").agg(

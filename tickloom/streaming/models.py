@@ -5,18 +5,19 @@ Stretches that follow each other combine exactly (Chan, Golub and LeVeque, 1979)
 after it make the new model. Only a symbol with a bar from before its model's end is fitted again from its closes.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.forecasting.series import MIN_POINTS
 from tickloom.operators.changes import stack
+from tickloom.operators.ordered import whole
 from tickloom.prices.bars import by_date, real_closes
 from tickloom.runtime import broadcast_if_small, materialize
 from tickloom.streaming import batches
 from tickloom.streaming.batches import Every
 from tickloom.warehouse import LOAD_NO, TableSpec, Warehouse, loads
 
-MIN_POINTS = 3
 STRETCH_COLUMNS = {
     "symbol": "string",
     "points": "bigint",
@@ -25,7 +26,9 @@ STRETCH_COLUMNS = {
     "last_close": "double",
     "squares": "double",
 }
-SEEN_CLOSES = TableSpec("live.closes", {"symbol": "string", "trade_date": "date", "close_price": "double"}, by_load=True)
+SEEN_CLOSES = TableSpec(
+    "live.closes", {"symbol": "string", "trade_date": "date", "close_price": "double"}, by_load=True
+)
 LIVE_MODELS = TableSpec("live.drift_models", {**STRETCH_COLUMNS, "drift": "double", "sigma": "double"}, key=("symbol",))
 
 
@@ -64,11 +67,11 @@ def _single_points(closes: DataFrame) -> DataFrame:
 
 def _combine(stretches: DataFrame) -> DataFrame:
     """One model per symbol from stretches that do not overlap."""
-    whole = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    total_change = F.last("last_close").over(whole) - F.first("first_close").over(whole)
+    series = whole(by_date())
+    total_change = F.last("last_close").over(series) - F.first("first_close").over(series)
     placed = stretches.withColumn("trade_date", F.col("last_date")).withColumns(
         {
-            "drift": F.try_divide(total_change, F.sum("points").over(whole) - 1),
+            "drift": F.try_divide(total_change, F.sum("points").over(series) - 1),
             "bridge": F.col("first_close") - F.lag("last_close").over(by_date()),
         }
     )

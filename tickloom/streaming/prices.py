@@ -79,12 +79,12 @@ def upsert_prices(warehouse: Warehouse, responses: DataFrame, every: Every = Non
     table, refused = warehouse.table(LIVE_PRICES), warehouse.table(REFUSED_RESPONSES)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        judged = materialize(price_upsert.judge_responses(batches.spread_batch(batch, "response_id")))
-        bars = price_upsert.submitted_bars(judged)
+        settled = price_upsert.settle(batches.spread_batch(batch, "response_id")).materialized()
+        bars = LIVE_PRICES.conform(settled.bars())
         in_parallel(
             warehouse.spark,
             lambda: loads.rewrite(table, bars, lambda old: last_per_key(stack([old, bars]), BAR_KEY, RESPONSE_ORDER)),
-            lambda: loads.append(refused, price_upsert.refused_responses(judged), batch_no),
+            lambda: loads.append(refused, settled.rejected(), batch_no),
         )
 
     return batches.start(responses, merge, warehouse.stream_checkpoint(LIVE_PRICES.name), every)
@@ -108,7 +108,7 @@ def watch_fetch_health(warehouse: Warehouse, responses: DataFrame, every: Every
 
 
 def keep_bar_board(warehouse: Warehouse, downloads: DataFrame, every: Every = None) -> StreamingQuery:
-    """Keep each symbol's newest bar and previous close. Its two newest ``bars`` are all that later ones can displace."""
+    """Keep each symbol's newest bar and previous close. Its two newest ``bars`` are the only state needed."""
     board = warehouse.table(BAR_BOARD)
 
     def update(batch: DataFrame, _: int) -> None:

@@ -2,19 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.forecasting import drift
-from tickloom.sources.datasets import read_dataset, stream_dataset
+from tickloom.sources.datasets import read_dataset
 from tickloom.streaming import models, prices, sessions
-from tickloom.tables import (
-    BAR_DOWNLOADS,
-    PRICE_HISTORY,
-    SERIES_RESPONSES,
-    SESSION_SUMMARY,
-    SESSION_TIMESTAMP,
-    STAGE_FILES,
-    STOCK_DATA,
-    USER_SESSION_CHANNEL,
-)
+from tickloom.streaming.feeds import STREAMS
+from tickloom.tables import SESSION_SUMMARY, STOCK_DATA
 from tickloom.warehouse import Warehouse
 
 
@@ -22,71 +13,56 @@ def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after the stream of responses, with the response that each bar came from."""
     warehouse = Warehouse.scratch(spark)
     prices.start_from(warehouse, read_dataset(spark, data_dir, STOCK_DATA))
-    prices.upsert_prices(warehouse, stream_dataset(spark, data_dir, SERIES_RESPONSES)).awaitTermination()
+    STREAMS["prices"].start(warehouse, data_dir).awaitTermination()
     return warehouse.read(prices.LIVE_PRICES).drop("fetched_at")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote service's failures in sliding hours."""
-    warehouse = Warehouse.scratch(spark)
-    prices.watch_fetch_health(warehouse, stream_dataset(spark, data_dir, SERIES_RESPONSES)).awaitTermination()
-    return warehouse.read(prices.FETCH_HEALTH)
+    return _streamed(spark, data_dir, "fetch-health").read(prices.FETCH_HEALTH)
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each symbol's newest bar and previous close."""
-    warehouse = Warehouse.scratch(spark)
-    prices.keep_bar_board(warehouse, stream_dataset(spark, data_dir, BAR_DOWNLOADS)).awaitTermination()
-    return warehouse.read(prices.BAR_BOARD).drop("bars")
+    return _streamed(spark, data_dir, "bar-board").read(prices.BAR_BOARD).drop("bars")
 
 
 def stream_forecast_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every downloaded close outside the baseline's 95% interval."""
-    warehouse = Warehouse.scratch(spark)
-    forecasts = drift.baseline_forecasts(read_dataset(spark, data_dir, PRICE_HISTORY))
-    prices.alert_breaches(warehouse, stream_dataset(spark, data_dir, BAR_DOWNLOADS), forecasts).awaitTermination()
-    return warehouse.read(prices.BREACH_ALERTS)
+    return _streamed(spark, data_dir, "breaches").read(prices.BREACH_ALERTS)
 
 
 def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's drift model after the stream of bars."""
-    warehouse = Warehouse.scratch(spark)
-    models.update_models(warehouse, stream_dataset(spark, data_dir, STOCK_DATA)).awaitTermination()
-    return models.usable_models(warehouse)
+    return models.usable_models(_streamed(spark, data_dir, "models"))
 
 
 def stream_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record loaded from the stream of staged files."""
-    warehouse = Warehouse.scratch(spark)
-    sessions.load_deliveries(warehouse, stream_dataset(spark, data_dir, STAGE_FILES)).awaitTermination()
-    return sessions.staged_tables(warehouse).rows()
+    return sessions.staged_tables(_streamed(spark, data_dir, "stage")).rows()
 
 
 def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session summary, maintained from the streams of both raw tables."""
-    warehouse = Warehouse.scratch(spark)
-    streams = [stream_dataset(spark, data_dir, spec) for spec in (USER_SESSION_CHANNEL, SESSION_TIMESTAMP)]
-    sessions.keep_summary(warehouse, *streams).awaitTermination()
-    return warehouse.read(SESSION_SUMMARY, sessions.LIVE_SUMMARY.summary)
+    return _streamed(spark, data_dir, "summary").read(SESSION_SUMMARY, sessions.LIVE_SUMMARY.summary)
 
 
 def stream_timestamp_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct hit of the stream, once."""
-    warehouse = Warehouse.scratch(spark)
-    sessions.pass_distinct_hits(warehouse, stream_dataset(spark, data_dir, SESSION_TIMESTAMP)).awaitTermination()
-    return warehouse.read(sessions.DISTINCT_HITS)
+    return _streamed(spark, data_dir, "distinct-hits").read(sessions.DISTINCT_HITS)
 
 
 def stream_hourly_channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits per hour and channel."""
-    warehouse = Warehouse.scratch(spark)
-    hits = stream_dataset(spark, data_dir, SESSION_TIMESTAMP)
-    sessions.count_hourly_hits(warehouse, hits, read_dataset(spark, data_dir, USER_SESSION_CHANNEL)).awaitTermination()
-    return warehouse.read(sessions.HOURLY_HITS)
+    return _streamed(spark, data_dir, "hourly-hits").read(sessions.HOURLY_HITS)
 
 
 def stream_session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's bursts of activity."""
+    return _streamed(spark, data_dir, "bursts").read(sessions.BURSTS)
+
+
+def _streamed(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    sessions.keep_bursts(warehouse, stream_dataset(spark, data_dir, SESSION_TIMESTAMP)).awaitTermination()
-    return warehouse.read(sessions.BURSTS)
+    STREAMS[name].start(warehouse, data_dir).awaitTermination()
+    return warehouse

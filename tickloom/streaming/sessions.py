@@ -106,9 +106,10 @@ def count_hourly_hits(
 
     def count(batch: DataFrame, batch_no: int) -> None:
         if label := batches.unapplied_label(table, batch_no):
-            timed = batch.where(F.col("ts").isNotNull()).select("session_id", time_cell(F.col("ts"), HOUR).alias("hour"))
+            timed = batch.where(F.col("ts").isNotNull()).withColumn("hour", time_cell(F.col("ts"), HOUR))
             hours = join_lookup(timed, lookup, ["session_id"], "left").groupBy("hour", "channel").count()
-            counts = materialize(hours.select(cell_start(F.col("hour"), HOUR), "channel", "count").toDF(*HOURLY_HITS.columns))
+            hour_start = cell_start(F.col("hour"), HOUR)
+            counts = materialize(hours.select(hour_start, "channel", "count").toDF(*HOURLY_HITS.columns))
             loads.rewrite(table, counts, lambda stored: add_up(stored.unionByName(counts)), label)
 
     return batches.start(timestamps, count, warehouse.stream_checkpoint(HOURLY_HITS.name), every)

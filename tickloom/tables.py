@@ -11,7 +11,13 @@ WATCHLIST = TableSpec("landing.watchlist", {"entry_id": "bigint", "symbol": "str
 
 SERIES_RESPONSES = TableSpec(
     "landing.series_responses",
-    {"response_id": "bigint", "symbol": "string", "fetched_at": "timestamp_ntz", "http_status": "int", "body": "string"},
+    {
+        "response_id": "bigint",
+        "symbol": "string",
+        "fetched_at": "timestamp_ntz",
+        "http_status": "int",
+        "body": "string",
+    },
     key=("response_id",),
 )
 

@@ -75,6 +75,8 @@ def read_export(spark: SparkSession, spec: TableSpec, home: str) -> DataFrame:
         schema=spec.schema,
         header=True,
         escape='"',
+        # Left at its default, this swallows a NUL character next to a quote.
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         lineSep="\n",
         # With a null marker that no value equals, an empty field reads as null and "" as empty text.

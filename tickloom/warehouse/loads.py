@@ -51,14 +51,24 @@ def upsert(table: Table, batch: DataFrame, order_by: Sequence[str] = ()) -> None
     nullable = [name for name in key if name not in table.spec.required]
     has_key = all_of([F.lit(True), *[F.col(name).isNotNull() for name in nullable]])
     winners = last_per_key(batch.where(has_key), key, order_by) if order_by else _only_rows(batch.where(has_key), key)
-    rows = materialize(table.spec.conform(winners.unionByName(batch.where(~has_key))))
-    rewrite(table, rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows))
+    merge(table, materialize(winners.unionByName(batch.where(~has_key))))
+
+
+def merge(table: Table, batch: DataFrame) -> None:
+    """:func:`upsert` for a materialized batch that is known to have one row per key."""
+    _check_within_periods(table, table.spec.key)
+    rows = table.spec.conform(batch)
+    rewrite(table, rows, lambda stored: stored.join(rows, list(table.spec.key), "left_anti").unionByName(rows))
 
 
 def replace_slice(table: Table, batch: DataFrame, scope: Sequence[str]) -> None:
     """Delete the stored rows that equal any batch row in the ``scope`` columns, and insert the batch."""
-    batch = materialize(table.spec.conform(batch))
-    rewrite(table, batch, lambda stored: other_rows(stored, batch, scope).unionByName(batch))
+    _check_within_periods(table, scope)
+    if table.spec.period and list(scope) == [table.spec.period.name]:
+        table.replace_periods(table.spec.conform(batch))
+    else:
+        rows = materialize(table.spec.conform(batch))
+        rewrite(table, rows, lambda stored: other_rows(stored, rows, scope).unionByName(rows))
 
 
 def swap_rows(table: Table, old: DataFrame, new: DataFrame, label: str | None = None) -> None:
@@ -90,6 +100,13 @@ def rewrite(
         table.replace(change(table.read()), label)
 
 
+def _check_within_periods(table: Table, matched_on: Sequence[str]) -> None:
+    """Only the batch's own partitions are searched, so rows that match must be sure to share a partition."""
+    period = table.spec.period
+    if period and period.source not in matched_on:
+        raise ValueError(f"{table.spec.name} is partitioned by {period.source}, so rows must be matched on it too")
+
+
 def _only_rows(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """``batch``, failing the job if a key has several rows."""
     keys = batch.groupBy(*key).agg(F.count("*").alias("copies"), F.first(F.struct(*batch.columns)).alias("row"))

@@ -173,6 +173,8 @@ class Table:
 
 def _clause(partition: str) -> str:
     """The SQL ``PARTITION (...)`` clause for a ``column=value/...`` path."""
-    pairs = (segment.split("=", 1) for segment in partition.split("/"))
-    terms = (f"{quote_name(name)} = {'NULL' if value == NULL_PARTITION else quote_text(value)}" for name, value in pairs)
+    terms = []
+    for segment in partition.split("/"):
+        name, value = segment.split("=", 1)
+        terms.append(f"{quote_name(name)} = {'NULL' if value == NULL_PARTITION else quote_text(value)}")
     return f"PARTITION ({', '.join(terms)})"
