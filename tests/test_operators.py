@@ -20,7 +20,7 @@ from tickloom.operators.moving import Moving, with_moving
 from tickloom.operators.ordered import Timeline
 from tickloom.operators.pairs import comparison_matrix
 from tickloom.operators.ranking import first_per_key, last_per_key
-from tickloom.operators.smoothing import BLOCK_ROWS, Average, with_exponential_averages
+from tickloom.operators.smoothing import Average, with_exponential_averages
 
 START = at("2025-03-08 23:00:00")
 INTERVALS = "key int, first_ts timestamp_ntz, last_ts timestamp_ntz, hits bigint"
@@ -117,11 +117,11 @@ def test_comparison_matrix_lists_every_pair_once(spark):
     assert bag(pairs, "a.name", "b.name") == Counter(combinations(names, 2))
 
 
-@pytest.mark.parametrize("weight", [0.001, 2 / 13, 0.9])
-def test_exponential_average_agrees_with_pandas_across_blocks(spark, weight):
-    values = [None, *np.random.default_rng(6).lognormal(size=5 * BLOCK_ROWS).tolist()]
+@pytest.mark.parametrize(("weight", "block_rows"), [(0.001, 128), (2 / 13, 3), (2 / 13, None), (0.9, None)])
+def test_exponential_average_agrees_with_pandas_across_blocks(spark, weight, block_rows):
+    values = [None, *np.random.default_rng(6).lognormal(size=700).tolist()]
     rows = frame(spark, "place int, value double", enumerate(values)).withColumn("key", F.lit(1))
-    result = with_exponential_averages(rows, ["key"], "place", {"average": Average("value", weight)})
+    result = with_exponential_averages(rows, ["key"], "place", {"average": Average("value", weight)}, block_rows)
     expected = pd.Series(values).ewm(alpha=weight, adjust=False).mean()
     np.testing.assert_allclose(result.orderBy("place").toPandas()["average"], expected, rtol=1e-11)
 

@@ -74,7 +74,10 @@ def test_judging_responses_parses_a_sound_body_once_without_python(spark, odd_di
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("query", [prices.price_moving_indicators, prices.price_drawdowns, prices.price_gap_fill])
+@pytest.mark.parametrize(
+    "query",
+    [prices.price_moving_indicators, prices.price_exponential_averages, prices.price_drawdowns, prices.price_gap_fill],
+)
 def test_indicators_read_three_columns_and_shuffle_once(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))
     assert "ReadSchema: struct<symbol:string,trade_date:date,close_price:double>" in plan

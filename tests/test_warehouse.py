@@ -176,7 +176,7 @@ def test_only_superseded_folders_are_reported_unused(spark, warehouse):
     table = filled(warehouse, MONTHLY)
     for price in (10, 11):
         loads.upsert(table, frame(spark, MONTHLY, [("A", JANUARY, price)]))
-    assert [Path(folder).name for folder in table.unused_folders()] == ["00000002-part"]
+    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["00000002-part"]
 
 
 def test_export_splits_a_crowded_week_and_replaces_the_earlier_export(spark, tmp_path):

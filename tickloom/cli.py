@@ -106,11 +106,9 @@ def export_summary(arguments: Arguments) -> None:
 
 
 def list_unused_folders(arguments: Arguments) -> None:
-    """Print the folders of the published tables that later writes have superseded."""
-    warehouse = _warehouse(arguments)
-    for spec in tables.PUBLISHED_TABLES:
-        for folder in warehouse.table(spec).unused_folders():
-            print(folder)
+    """Print the table folders that later writes have superseded."""
+    for folder in _warehouse(arguments).unused_folders():
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:

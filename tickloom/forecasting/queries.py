@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.forecasting import calibration, drift, evaluation, holt, pooled, series
-from tickloom.forecasting.series import MIN_POINTS, PERIODS
+from tickloom.forecasting.series import LEVEL, MIN_POINTS, PERIODS
 from tickloom.sources.datasets import read_dataset
 from tickloom.tables import PRICE_HISTORY, STOCK_DATA
 from tickloom.warehouse import Warehouse
@@ -19,10 +19,12 @@ def forecast_series_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_symbol(series.screen(series.observations(read_dataset(spark, data_dir, PRICE_HISTORY))))
 
 
-def forecast_drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_drift_baseline(
+    spark: SparkSession, data_dir: str, periods: int = PERIODS, level: float = LEVEL
+) -> DataFrame:
     """Store a random walk with drift per symbol, and forecast from the stored model."""
     model = Warehouse.scratch(spark).replace_from_query("analytics.drift_model", drift.fit(_points(spark, data_dir)))
-    return _by_symbol(drift.predict(model)).withColumnRenamed("ts", "forecast_ts")
+    return _by_symbol(drift.predict(model, periods, level)).withColumnRenamed("ts", "forecast_ts")
 
 
 def forecast_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,21 @@
 """Exponential averages as window sums, without Python and without gathering a series into a list.
 
-The recurrence ``s = s + w * (x - s)`` is linear, so within a block of rows it is a running sum of decayed values.
-What the earlier blocks leave behind is folded over the block ends alone and added to the block's rows.
+The recurrence ``s = s + w * (x - s)`` is linear, so it is a running sum of values weighted by their decay up to a
+fixed later row. The weights would underflow on a long series, which is therefore cut into blocks. What the earlier
+blocks leave behind is folded over their last sums alone.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.ordered import so_far
+from tickloom.operators.ordered import before, so_far
 
-BLOCK_ROWS = 128
-MAX_WEIGHT = 0.9
+# A block is as long as it takes the quickest average to decay to this.
+LEAST_DECAY = 1e-100
 
 
 class Average(NamedTuple):
@@ -24,43 +26,29 @@ class Average(NamedTuple):
 
 
 def with_exponential_averages(
-    rows: DataFrame, keys: Sequence[str], order: str, averages: Mapping[str, Average]
+    rows: DataFrame, keys: Sequence[str], order: str, averages: Mapping[str, Average], block_rows: int | None = None
 ) -> DataFrame:
     """Add one column per entry of ``averages``, over each key's rows in the order of the unique column ``order``."""
-    if not all(0 < average.weight <= MAX_WEIGHT for average in averages.values()):
-        raise ValueError(f"Weights must lie above 0 and at most at {MAX_WEIGHT}, or a block's decay would underflow")
+    decays = {name: 1 - average.weight for name, average in averages.items()}
+    if not all(0 < decay < 1 for decay in decays.values()):
+        raise ValueError("Weights must lie between 0 and 1")
+    block_rows = block_rows or math.ceil(math.log(LEAST_DECAY, min(decays.values())))
     series = Window.partitionBy(*keys).orderBy(order)
-    index = F.row_number().over(series) - 1
-    placed = rows.withColumns(
-        {
-            "_block": F.floor(index / BLOCK_ROWS),
-            "_rows_left": BLOCK_ROWS - 1 - F.pmod(index, F.lit(BLOCK_ROWS)),
-            **{
-                name: F.col(column) * F.when(F.lag(column).over(series).isNull(), 1.0).otherwise(weight)
-                for name, (column, weight) in averages.items()
-            },
-        }
-    )
-
-    # Every sum is kept as its worth at the end of its block.
-    decay_to_end = {name: F.pow(1 - average.weight, "_rows_left") for name, average in averages.items()}
     block = so_far(Window.partitionBy(*keys, "_block").orderBy(order))
-    summed = placed.withColumns({name: F.sum(F.col(name) * decay_to_end[name]).over(block) for name in averages})
 
-    earlier_blocks = so_far(Window.partitionBy(*keys).orderBy("_block"))
-    inherited = summed.where(F.col("_rows_left") == 0).select(
-        *keys,
-        (F.col("_block") + 1).alias("_next_block"),
-        *[
-            _decayed_total(F.collect_list(name).over(earlier_blocks), average.weight).alias(f"_inherited_{name}")
-            for name, average in averages.items()
-        ],
-    )
-    joined = summed.join(inherited.withColumnRenamed("_next_block", "_block"), [*keys, "_block"], "left")
-    totals = {name: F.col(name) + F.coalesce(f"_inherited_{name}", F.lit(0.0)) for name in averages}
-    return joined.select(*rows.columns, *[(totals[name] / decay_to_end[name]).alias(name) for name in averages])
+    def contribution(average: Average) -> Column:
+        return F.col(average.column) * F.when(F.lag(average.column).over(series).isNull(), 1).otherwise(average.weight)
 
+    def decay_to_block_end(name: str) -> Column:
+        return F.pow(decays[name], "_rows_left")
 
-def _decayed_total(block_sums: Column, weight: float) -> Column:
-    """What successive blocks are worth together one block after the last of them."""
-    return F.aggregate(block_sums, F.lit(0.0), lambda total, block: (total + block) * (1 - weight) ** BLOCK_ROWS)
+    def smoothed(name: str) -> Column:
+        block_sums = F.collect_list(F.when(F.col("_rows_left") == 0, F.col(name))).over(before(series))
+        inherited = F.aggregate(block_sums, F.lit(0.0), lambda total, more: (total + more) * decays[name] ** block_rows)
+        return (F.col(name) + inherited) / decay_to_block_end(name)
+
+    index = F.row_number().over(series) - 1
+    places = {"_block": F.floor(index / block_rows), "_rows_left": block_rows - 1 - index % block_rows}
+    placed = rows.withColumns(places | {name: contribution(average) for name, average in averages.items()})
+    summed = placed.withColumns({name: F.sum(F.col(name) * decay_to_block_end(name)).over(block) for name in averages})
+    return summed.select(*rows.columns, *[smoothed(name).alias(name) for name in averages])

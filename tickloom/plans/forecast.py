@@ -40,6 +40,7 @@ class TrainingResult:
 def train(
     warehouse: Warehouse,
     names: Names = Names(),
+    method: drift.Method = drift.cautious,
     on_error: series.OnError = "skip",
     periods: int = PERIODS,
     level: float = LEVEL,
@@ -48,11 +49,11 @@ def train(
     view = warehouse.replace_view(names.training_view, PRICE_HISTORY.named(names.history), TRAINING_COLUMNS)
     observed = materialize(series.observations(view))
     points = series.trainable_points(observed, on_error=on_error)
-    scores = evaluation.holdout_metrics(points, drift.cautious, periods, level)
+    scores = evaluation.holdout_metrics(points, method, periods, level)
     model = warehouse.table(MODEL, names.model)
     _, metrics, skipped = in_parallel(
         warehouse.spark,
-        lambda: loads.full_refresh(model, drift.fit(points, drift.cautious)),
+        lambda: loads.full_refresh(model, drift.fit(points, method)),
         lambda: warehouse.report(names.model, "metrics", scores),
         lambda: warehouse.report(names.model, "skipped", series.screen(observed).where(F.col("verdict") != "ok")),
     )

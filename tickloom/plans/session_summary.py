@@ -33,7 +33,7 @@ def rebuild(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
 
 
 def catch_up(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
-    """Apply the loads that the summary has not seen, and return the changed rows with their ``copies_change``.
+    """Apply the loads that the summary has not seen, and report each changed row with its ``copies_change``.
 
     Only the sessions named in those loads are summarized again, and only the weeks in which a row changes are
     rewritten. The same write notes how far the summary has come, so a stop at any point is safe.
@@ -53,7 +53,7 @@ def catch_up(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
         frames = [rows.join(touched, "session_id", "left_semi") for rows in frames]
     channels, timestamps, old = frames
     new = materialize(summarize(channels, timestamps))
-    changes = materialize(row_changes(old, new))
+    changes = warehouse.report(names.summary, "changes", row_changes(old, new))
     loads.apply_changes(summary, changes, new, label)
     return changes
 

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +104,13 @@ class Warehouse:
         """Where the stream that feeds the table ``target`` keeps its progress."""
         return f"{self._home(target)}/stream"
 
+    def unused_folders(self) -> Iterator[str]:
+        """The folders of all tables that later writes have superseded, for whoever looks after storage retention."""
+        for layer in filter(NAME_PART.fullmatch, self._files.names(self.root)):
+            for table in filter(NAME_PART.fullmatch, self._files.names(f"{self.root}/{layer}")):
+                for output in OutputFolders(self.spark, self._home(f"{layer}.{table}")).unused():
+                    yield output.path
+
     def _home(self, name: str) -> str:
         layer, _, table = name.partition(".")
         return f"{self.root}/{_checked_part(layer)}/{_checked_part(table)}"

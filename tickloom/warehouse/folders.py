@@ -5,6 +5,7 @@ a home folder, and counts only once it carries a finish marker. Nothing here del
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -85,12 +86,29 @@ class OutputFolders:
         """Mark a completely written output."""
         self.files.touch(f"{output.path}/{FINISH_MARKER}")
 
-    def partitions(self, output: Output, depth: int) -> list[str]:
-        """The ``column=value`` paths inside an output that has ``depth`` partition columns."""
-        found = [""]
-        for _ in range(depth):
-            found = [f"{at}/{name}" for at in found for name in self.files.names(output.path + at) if "=" in name]
-        return [path.removeprefix("/") for path in found]
+    def holders(self, outputs: Iterable[Output]) -> dict[str, Output]:
+        """For each ``column=value/...`` partition, the last of ``outputs`` that wrote it."""
+        holders = {}
+        for output in outputs:
+            written = dict.fromkeys(self._partitions(output), output)
+            holders = written if output.whole else holders | written
+        return holders
+
+    def unused(self) -> list[Output]:
+        """The outputs that later ones have superseded. Removing them in this order, oldest first, is safe."""
+        finished = self.finished()
+        in_use, newest = set(self.holders(finished).values()), finished[-1].number if finished else 0
+        return [output for output in self.all() if output.number < newest and output not in in_use]
+
+    def _partitions(self, output: Output) -> list[str]:
+        def inside(partition: str) -> list[str]:
+            names = self.files.names(f"{output.path}/{partition}")
+            return [f"{partition}/{name}".removeprefix("/") for name in names if "=" in name]
+
+        level = inside("")
+        while level and inside(level[0]):
+            level = [inner for partition in level for inner in inside(partition)]
+        return level
 
     def _is_finished(self, output: Output) -> bool:
         return self.files.exists(f"{output.path}/{FINISH_MARKER}")

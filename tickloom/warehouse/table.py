@@ -7,7 +7,7 @@ the session, opening the table points the catalog at the finished folders again.
 
 import hashlib
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,14 +99,6 @@ class Table:
         self.spark.sql(f"DROP TABLE {self.catalog_name}")
         self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.catalog_name}")
 
-    def unused_folders(self) -> list[str]:
-        """The folders that later writes have superseded, for whoever looks after storage retention."""
-        finished = self._outputs.finished()
-        if not finished:
-            return []
-        in_use = set(self._holders(finished).values())
-        return [old.path for old in self._outputs.all() if old.number < finished[-1].number and old not in in_use]
-
     def _write(
         self, rows: DataFrame, output: Output, partitions: Collection[str] = (), load_no: int | None = None
     ) -> None:
@@ -150,7 +142,8 @@ class Table:
     def _point(self, entry: str, outputs: Sequence[Output], known: set[str]) -> None:
         """Point a catalog entry, which has the partitions ``known``, at what ``outputs`` hold."""
         if self.spec.partition_columns:
-            places = {name: quote_text(f"{output.path}/{name}") for name, output in self._holders(outputs).items()}
+            holders = self._outputs.holders(outputs)
+            places = {name: quote_text(f"{output.path}/{name}") for name, output in holders.items()}
             actions = [f"{_clause(name)} SET LOCATION {places[name]}" for name in places.keys() & known]
             if added := places.keys() - known:
                 actions.append("ADD " + " ".join(f"{_clause(name)} LOCATION {places[name]}" for name in added))
@@ -159,14 +152,6 @@ class Table:
         for action in (*actions, f"SET TBLPROPERTIES ('{OUTPUT_PROPERTY}' = '{outputs[-1].number}')"):
             self.spark.sql(f"ALTER TABLE {entry} {action}")
 
-    def _holders(self, outputs: Iterable[Output]) -> dict[str, Output]:
-        """For each partition, the last of ``outputs`` that wrote it."""
-        holders = {}
-        for output in outputs:
-            written = dict.fromkeys(self._outputs.partitions(output, len(self.spec.partition_columns)), output)
-            holders = written if output.whole else holders | written
-        return holders
-
     def _known_partitions(self) -> set[str]:
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()}
 
