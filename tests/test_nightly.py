@@ -41,25 +41,7 @@ def test_a_failed_job_is_retried_once_and_holds_back_only_its_own_chain(warehous
 
 
 def expected_sizes(data_dir: str) -> Counter:
-    def count(query, condition="true"):
-        return duck(data_dir).sql(f"SELECT count(*) FROM ({statement_for(query)}) WHERE {condition}").fetchall()[0][0]
-
-    return Counter(
-        [
-            ("stock_data", "raw_data", count(queries.price_upsert)),
-            ("stock_price", "raw_data", count(queries.price_daily_increment)),
-            ("price_history", "raw_data", count(queries.price_full_refresh)),
-            ("user_session_channel", "raw_data", count(queries.session_raw_load, "user_id IS NOT NULL")),
-            ("session_timestamp", "raw_data", count(queries.session_raw_load, "user_id IS NULL")),
-            ("session_summary", "analytics", count(queries.session_load_then_summary)),
-            ("final_prediction", "analytics", count(queries.price_full_refresh) + 7 * trainable_symbols(data_dir)),
-        ]
-    )
-
-
-def trainable_symbols(data_dir: str) -> int:
-    refreshed = statement_for(queries.price_full_refresh)
-    return len(duck(data_dir).sql(f"SELECT symbol FROM ({refreshed}) GROUP BY symbol HAVING count(*) >= 3").fetchall())
+    return Counter(duck(data_dir).sql(statement_for(queries.nightly_run)).fetchall())
 
 
 def command(warehouse: Warehouse, *words: str) -> None:

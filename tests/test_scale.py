@@ -6,16 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MANY_CELLS, assert_matches_statement
+from tests.support import MANY_CELLS, assert_matches_statement, bag
 from tickloom import runtime
+from tickloom.forecasting import series
 from tickloom.plans import price_upsert
+from tickloom.plans import queries as jobs
 from tickloom.prices import queries as prices
 from tickloom.prices import revisions
 from tickloom.sessions import channels, hits
 from tickloom.sessions import queries as sessions
 from tickloom.sessions.summary import summarize
 from tickloom.sources.datasets import read_dataset
-from tickloom.tables import SERIES_RESPONSES, SESSION_TIMESTAMP, USER_SESSION_CHANNEL
+from tickloom.streaming import queries as streams
+from tickloom.tables import PRICE_HISTORY, SERIES_RESPONSES, SESSION_TIMESTAMP, USER_SESSION_CHANNEL
 
 
 def plan_of(rows) -> str:
@@ -43,6 +46,12 @@ def test_setting_busy_keys_apart_changes_no_result(spark, request, settings, fol
     assert_matches_statement(prices.price_revision_history, revisions.bar_versions(responses, busy_rows=2), data_dir)
 
 
+def test_a_series_that_is_shared_among_tasks_gives_the_same_points(spark, settings, odd_dir):
+    settings(MANY_CELLS)
+    observed = series.observations(read_dataset(spark, odd_dir, PRICE_HISTORY))
+    assert bag(series.trainable_points(observed, split=True)) == bag(series.trainable_points(observed))
+
+
 def test_a_session_with_a_third_of_the_channel_rows_is_split_over_tasks(spark, settings):
     settings(
         {
@@ -89,11 +98,19 @@ def test_rankings_are_cut_down_before_their_shuffle(spark, odd_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, odd_dir)))
 
 
-def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, settings):
+def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     side = spark.range(100).withColumn("text", F.repeat(F.col("id").cast("string"), 1000))
     assert "Broadcast" in plan_of(spark.range(9).join(runtime.broadcast_if_small(side), "id"))
-    assert "Broadcast" not in plan_of(spark.range(9).join(runtime.broadcast_if_small(side, max_bytes=100_000), "id"))
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 100_000)
+    assert "Broadcast" not in plan_of(spark.range(9).join(runtime.broadcast_if_small(side), "id"))
+
+
+@pytest.mark.parametrize("query", [jobs.session_raw_load, streams.stream_hourly_channel_activity])
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, settings, monkeypatch, odd_dir, query):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    assert_matches_statement(query, query(spark, odd_dir), odd_dir)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -80,6 +80,14 @@ def test_entries_are_kept_by_document_order_or_by_date(spark, keep, days):
     assert [bar.trade_date.day for bar in bars.collect()] == days
 
 
+def test_a_very_long_document_with_repeated_names_is_read_whole(spark):
+    names = [str(day) for day in odd_rows.days(30_000)]
+    members = [f'"{name}": {json.dumps(entry(close=close))}' for close in "12" for name in names]
+    documents = series.decode_documents(responses(spark, [odd_rows.raw_series(", ".join(members))]))
+    bars = series.unnest_bars(series.check_entries(documents))
+    assert bag(bars, "entry_no", "date_text", "close_price") == Counter((*bar, 2.0) for bar in enumerate(names, 1))
+
+
 def test_exact_prices_round_half_away_from_zero_and_overflow_to_null(spark):
     expected = {"1.23455": "1.2346", "-1.23455": "-1.2346", "999999.99994": "999999.9999", "999999.99995": None}
     documents = series.decode_documents(responses(spark, [odd_rows.one_entry(close=text) for text in expected]))
@@ -111,6 +119,12 @@ def test_a_bad_record_gets_the_first_reason_that_applies(spark):
     assert all(record.reason for record in parse_lines(spark, odd_rows.TIMES, odd_rows.BAD_TIME_LINES))
 
 
+def test_very_long_lines_are_judged_whole(spark):
+    many = 200_001
+    reasons = {'1,"' + 'a""' * many + '"': "too_long", "1" + ',"a"' * many: "field_count", '1,"' * many: "quoting"}
+    assert [record.reason for record in parse_lines(spark, odd_rows.CHANNELS, reasons)] == list(reasons.values())
+
+
 def test_files_read_in_many_blocks_give_the_same_lines_as_whole_texts(spark, settings, tmp_path):
     generator = random.Random(2)
     endings = generator.choices(["\n", "\r\n", "\n\n"], k=400)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.forecasting import calibration, drift, evaluation, holt, pooled, series
 from tickloom.forecasting.series import LEVEL, MIN_POINTS, PERIODS
+from tickloom.runtime import materialize
 from tickloom.sources.datasets import read_dataset
 from tickloom.tables import PRICE_HISTORY, STOCK_DATA
 from tickloom.warehouse import Warehouse
@@ -75,11 +76,13 @@ def forecast_calibrated_intervals(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _points(spark: SparkSession, data_dir: str, min_points: int = MIN_POINTS) -> DataFrame:
-    return series.trainable_points(series.observations(read_dataset(spark, data_dir, PRICE_HISTORY)), min_points)
+    observed = series.observations(read_dataset(spark, data_dir, PRICE_HISTORY))
+    return series.trainable_points(observed, min_points=min_points)
 
 
 def _split(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The points to learn from, and each series' last points by step."""
+    points = materialize(points)
     step_no = (PERIODS - F.col("later")).cast("int").alias("step_no")
     held_out = points.where(F.col("later") < PERIODS).select("series", step_no, "ts", "actual")
     return points.where(F.col("later") >= PERIODS), held_out

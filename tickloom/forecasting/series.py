@@ -1,7 +1,8 @@
 """From a long table to ordered series that a model can be trained on.
 
 Rows are first reduced to one per series and timestamp. However often a bar was loaded, a daily series is then
-bounded by the calendar, and so is every window over it.
+bounded by the calendar, and so is every window over it. Training can also take series of any length: see ``split``
+in :func:`trainable_points`.
 """
 
 from typing import Literal
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.dates import is_weekend
 from tickloom.functions.numbers import is_finite
-from tickloom.operators.ordered import whole
+from tickloom.operators.joins import join_lookup
+from tickloom.operators.ordered import Timeline, whole
 
 MIN_POINTS = 3
 PERIODS = 7
@@ -39,39 +41,47 @@ def observations(
 
 def screen(observed: DataFrame) -> DataFrame:
     """Each series' size, span and cadence, and the ``verdict`` on whether it can be trained."""
-    return observed.groupBy("series").agg(
+    facts = observed.groupBy("series").agg(
         F.sum("copies").alias("points"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        _verdict(*_soundness_facts()).alias("verdict"),
         cadence(F.col("ts")).alias("cadence"),
+        *_soundness_facts(),
     )
+    return facts.select("series", "points", "first_ts", "last_ts", _verdict().alias("verdict"), "cadence")
 
 
-def trainable_points(observed: DataFrame, min_points: int = MIN_POINTS, on_error: OnError = "skip") -> DataFrame:
+def trainable_points(
+    observed: DataFrame, split: bool = False, min_points: int = MIN_POINTS, on_error: OnError = "skip"
+) -> DataFrame:
     """The points of the sound series with at least ``min_points``.
 
     Each has its value as the double ``y``, its ``change`` from the point before, its ``position`` from 1 and the
-    number of ``later`` points. With ``on_error="abort"`` an unsound series fails the job instead of being skipped.
+    number of ``later`` points. With ``split``, each series is shared among tasks. With ``on_error="abort"``, an
+    unsound series fails the job instead of being skipped.
     """
     if on_error not in ("skip", "abort"):
         raise ValueError(f"on_error must be 'skip' or 'abort', not {on_error!r}")
-    y, position = F.col("actual").cast("double"), F.row_number().over(in_time())
-    most_copies, length, all_finite = (fact.over(whole(in_time())) for fact in _soundness_facts())
-    points = observed.select(
+    timeline = Timeline(["series"], ["ts"], split)
+    values = timeline.cut(observed, "series").withColumn("y", F.col("actual").cast("double"))
+    placed = timeline.with_number(timeline.with_previous(values, "y", "previous"), "position")
+    if split:
+        points = join_lookup(placed, observed.groupBy("series").agg(*_soundness_facts()), ["series"])
+    else:
+        points = placed.select("*", *_soundness_facts(whole(in_time())))
+
+    sound = _verdict() == "ok"
+    if on_error == "abort":
+        sound = F.assert_true(sound, F.format_string("Series %s cannot be trained: %s", "series", _verdict())).isNull()
+    return points.where(F.when(sound, F.col("length") >= min_points)).select(
         "series",
         "ts",
         "actual",
-        y.alias("y"),
-        (y - F.lag(y).over(in_time())).alias("change"),
-        position.alias("position"),
-        (length - position).alias("later"),
-        _verdict(most_copies, length, all_finite).alias("verdict"),
+        "y",
+        (F.col("y") - F.col("previous")).alias("change"),
+        "position",
+        (F.col("length") - F.col("position")).alias("later"),
     )
-    sound = F.col("verdict") == "ok"
-    if on_error == "abort":
-        sound = F.assert_true(sound, F.format_string("Series %s cannot be trained: %s", "series", "verdict")).isNull()
-    return points.where(F.when(sound, F.col("position") + F.col("later") >= min_points)).drop("verdict")
 
 
 def cadence(timestamps: Column) -> Column:
@@ -79,15 +89,20 @@ def cadence(timestamps: Column) -> Column:
     return F.when(F.bool_or(is_weekend(timestamps)), "daily").otherwise("weekdays")
 
 
-def _soundness_facts() -> tuple[Column, Column, Column]:
-    """The aggregates over a series that :func:`_verdict` judges."""
-    return F.max("copies"), F.count("*"), F.bool_and(is_finite(F.col("actual").cast("double")))
+def _soundness_facts(window: WindowSpec | None = None) -> list[Column]:
+    """What :func:`_verdict` needs to know of a series, as aggregates of a group or over ``window``."""
+    facts = {
+        "most_copies": F.max("copies"),
+        "length": F.count("*"),
+        "all_finite": F.bool_and(is_finite(F.col("actual").cast("double"))),
+    }
+    return [(fact.over(window) if window else fact).alias(name) for name, fact in facts.items()]
 
 
-def _verdict(most_copies: Column, length: Column, all_finite: Column) -> Column:
+def _verdict() -> Column:
     return (
-        F.when(most_copies > 1, "repeated_timestamp")
-        .when(length < MIN_POINTS, "too_short")
-        .when(~all_finite, "not_finite")
+        F.when(F.col("most_copies") > 1, "repeated_timestamp")
+        .when(F.col("length") < MIN_POINTS, "too_short")
+        .when(~F.col("all_finite"), "not_finite")
         .otherwise("ok")
     )

@@ -1,6 +1,7 @@
 """Train a closing-price model for every symbol, forecast from it, and publish history and forecast as one table."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tickloom.forecasting import drift, evaluation, series
 from tickloom.forecasting.series import LEVEL, PERIODS
 from tickloom.functions.text import strip_quotes
 from tickloom.operators.changes import stack
+from tickloom.operators.ordered import by_key_size
 from tickloom.runtime import in_parallel, materialize
 from tickloom.tables import FINAL_PREDICTION, PRICE_HISTORY
 from tickloom.warehouse import TableSpec, Warehouse, loads
@@ -48,7 +50,7 @@ def train(
     """Fit the model on the training view and store it by name, replacing the previous one."""
     view = warehouse.replace_view(names.training_view, PRICE_HISTORY.named(names.history), TRAINING_COLUMNS)
     observed = materialize(series.observations(view))
-    points = series.trainable_points(observed, on_error=on_error)
+    points = by_key_size(observed, "series", partial(series.trainable_points, on_error=on_error))
     scores = evaluation.holdout_metrics(points, method, periods, level)
     model = warehouse.table(MODEL, names.model)
     _, metrics, skipped = in_parallel(

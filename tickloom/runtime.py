@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 48
+SMALL_SHARE_BYTES = 16 * 1024 * 1024
 
 # Tuning only: no result depends on these settings.
 SESSION_SETTINGS = {
@@ -65,21 +66,25 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
-    """Give every core work before a costly per-row step, if the input has fewer files than there are cores.
+    """Give every core a share of a small input before a costly per-row step.
 
-    Inputs of many files are returned as they are, so nothing is shuffled at scale.
+    A small, well compressed input may be a single row group, which only one task can read. An input that is large
+    enough to occupy all cores by itself is returned as it is, so nothing is shuffled at scale.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or not 0 < len(frame.inputFiles()) < cores:
-        return frame
-    return frame.repartition(cores, *unique_key)
+    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame.repartition(cores, *unique_key) if estimated_bytes < cores * SMALL_SHARE_BYTES else frame
 
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a materialized join side, and mark it for broadcast only if it fits. Otherwise the join shuffles."""
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a materialized frame against the limit for a broadcast."""
     text = F.concat_ws("", *[F.col(name).cast("string") for name in frame.columns])
-    size = frame.agg(F.sum(F.octet_length(text) + ROW_OVERHEAD_BYTES)).first()[0] or 0
-    return F.broadcast(frame) if size <= max_bytes else frame
+    return (frame.agg(F.sum(F.octet_length(text) + ROW_OVERHEAD_BYTES)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a materialized join side for broadcast only if it is measured to fit. Otherwise the join shuffles."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -9,6 +9,7 @@ The steps are :func:`decode_documents`, :func:`check_entries` and :func:`unnest_
 
 import re
 from collections.abc import Iterable
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -135,14 +136,22 @@ def _series_of(reading: str) -> Column:
 
 
 def _distinct_entries(series: Column) -> Column:
-    """The entries in document order. ``from_json`` keeps repeated names; each gets its first place and last value."""
+    """The entries in document order. ``from_json`` keeps repeated names, which are rare and cost two sorts here."""
     names, entries = F.map_keys(series), F.map_entries(series)
+    placed = F.transform(entries, lambda entry, place: F.struct(entry["key"].alias("key"), place.alias("place")))
+    deduplicated = let(entries, lambda given: let(F.sort_array(placed), partial(_first_place_last_value, given)))
+    return F.when(F.array_size(F.array_distinct(names)) < F.array_size(names), deduplicated).otherwise(entries)
 
-    def last_entry(name: Column) -> Column:
-        return F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int"))
 
-    has_repeats = F.array_size(F.array_distinct(names)) < F.array_size(names)
-    return F.when(has_repeats, F.transform(F.array_distinct(names), last_entry)).otherwise(entries)
+def _first_place_last_value(entries: Column, places_by_name: Column) -> Column:
+    def places_at_edge(step: int) -> Column:
+        def is_at_edge(item: Column, index: Column) -> Column:
+            return ~item["key"].eqNullSafe(F.get(places_by_name, index + step)["key"])
+
+        return F.filter(places_by_name, is_at_edge)["place"]
+
+    spans = F.zip_with(places_at_edge(-1), places_at_edge(1), lambda first, last: F.array(first, last))
+    return F.transform(F.sort_array(spans), lambda span: F.get(entries, span[1]))
 
 
 def _kept(entries: Column, keep: Keep, limit: int) -> Column:

@@ -24,12 +24,6 @@ def start(
     return writer.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def spread_batch(batch: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a part of a micro-batch that came in fewer pieces, before a costly per-row step."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores, unique_key) if batch.rdd.getNumPartitions() < cores else batch
-
-
 def unapplied_label(table: Table, batch_no: int) -> str | None:
     """The label under which to write a batch to ``table``, or None if the table has it already."""
     label = f"batch-{batch_no}"

@@ -79,7 +79,7 @@ def upsert_prices(warehouse: Warehouse, responses: DataFrame, every: Every = Non
     table, refused = warehouse.table(LIVE_PRICES), warehouse.table(REFUSED_RESPONSES)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        settled = price_upsert.settle(batches.spread_batch(batch, "response_id")).materialized()
+        settled = price_upsert.settle(batch).materialized()
         bars = LIVE_PRICES.conform(settled.bars())
         in_parallel(
             warehouse.spark,

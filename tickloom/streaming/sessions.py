@@ -13,14 +13,14 @@ from tickloom.operators.changes import stack
 from tickloom.operators.intervals import merge_bursts
 from tickloom.operators.joins import join_lookup, matching_rows
 from tickloom.plans import session_load, session_summary
-from tickloom.runtime import broadcast_if_small, in_parallel, materialize
+from tickloom.runtime import broadcast_if_small, fits_broadcast, in_parallel, materialize
 from tickloom.sessions.hits import INACTIVITY_GAP, as_intervals
 from tickloom.sessions.summary import valid_hits
 from tickloom.sources.stage import delivery_lines
 from tickloom.streaming import batches
 from tickloom.streaming.batches import Every
 from tickloom.tables import SESSION_TIMESTAMP, USER_SESSION_CHANNEL
-from tickloom.warehouse import Period, TableSpec, Warehouse, loads
+from tickloom.warehouse import Period, Table, TableSpec, Warehouse, loads
 
 LIVE_SUMMARY = session_summary.Names("live.user_session_channel", "live.session_starts", "live.session_summary")
 DISTINCT_HITS = TableSpec(
@@ -54,7 +54,7 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, every: Every =
     tables = staged_tables(warehouse)
 
     def load(batch: DataFrame, _: int) -> None:
-        session_load.load_lines(tables, delivery_lines(batches.spread_batch(batch, "file_id")))
+        session_load.load_lines(tables, delivery_lines(batch))
 
     return batches.start(deliveries, load, warehouse.stream_checkpoint(tables.history.spec.name), every)
 
@@ -87,9 +87,13 @@ def pass_distinct_hits(warehouse: Warehouse, timestamps: DataFrame, every: Every
     table = warehouse.table(DISTINCT_HITS)
 
     def pass_on(batch: DataFrame, batch_no: int) -> None:
-        hits = valid_hits(batch)
-        unseen = hits.distinct().join(table.read(table.periods_of(hits)), ["session_id", "ts"], "left_anti")
-        loads.append(table, unseen, batch_no)
+        hits = valid_hits(batch).distinct()
+        if table.last_write_no():
+            hits = materialize(hits)
+            # Looking the batch up in the table, and not the reverse, spares the stored hits a shuffle.
+            seen = table.read(table.periods_of(hits)).join(broadcast_if_small(hits), hits.columns, "left_semi")
+            hits = hits.join(seen, hits.columns, "left_anti")
+        loads.append(table, hits, batch_no)
 
     return batches.start(timestamps, pass_on, warehouse.stream_checkpoint(DISTINCT_HITS.name), every)
 
@@ -99,18 +103,15 @@ def count_hourly_hits(
 ) -> StreamingQuery:
     """Count hits per hour and channel. A session's channel is its least one in ``channels`` when the stream starts."""
     table = warehouse.table(HOURLY_HITS)
-    lookup = broadcast_if_small(materialize(channels.groupBy("session_id").agg(F.min("channel").alias("channel"))))
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*HOURLY_HITS.key).agg(F.sum("hits").alias("hits"))
+    lookup = materialize(channels.groupBy("session_id").agg(F.min("channel").alias("channel")))
+    is_small = fits_broadcast(lookup)
 
     def count(batch: DataFrame, batch_no: int) -> None:
         if label := batches.unapplied_label(table, batch_no):
-            timed = batch.where(F.col("ts").isNotNull()).withColumn("hour", time_cell(F.col("ts"), HOUR))
-            hours = join_lookup(timed, lookup, ["session_id"], "left").groupBy("hour", "channel").count()
-            hour_start = cell_start(F.col("hour"), HOUR)
-            counts = materialize(hours.select(hour_start, "channel", "count").toDF(*HOURLY_HITS.columns))
-            loads.rewrite(table, counts, lambda stored: add_up(stored.unionByName(counts)), label)
+            needed = F.broadcast(lookup) if is_small else matching_rows(lookup, batch, ["session_id"])
+            counts = materialize(_hourly_counts(batch, needed))
+            total = F.sum("hits").alias("hits")
+            loads.rewrite(table, counts, lambda old: stack([old, counts]).groupBy(*HOURLY_HITS.key).agg(total), label)
 
     return batches.start(timestamps, count, warehouse.stream_checkpoint(HOURLY_HITS.name), every)
 
@@ -122,15 +123,25 @@ def keep_bursts(
     table = warehouse.table(BURSTS)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        if label := batches.unapplied_label(table, batch_no):
-            hits = valid_hits(batch)
-            if not table.last_write_no():
-                table.replace(merge_bursts(as_intervals(hits), ["session_id"], gap), label)
-                return
-            # A burst that ended more than the gap before the batch's earliest hit cannot change.
-            first_week = hits.agg(F.trunc((F.min("ts") - interval(gap)).cast("date"), "week").cast("string")).first()[0]
-            recent = table.scan().where(F.col(BURSTS.period.name) >= F.lit(first_week).cast("date"))
-            old = matching_rows(recent.select(*BURSTS.columns), hits, ["session_id"])
-            loads.swap_rows(table, old, merge_bursts(old.unionByName(as_intervals(hits)), ["session_id"], gap), label)
+        label, arrivals = batches.unapplied_label(table, batch_no), as_intervals(valid_hits(batch))
+        if not table.last_write_no():
+            table.replace(merge_bursts(arrivals, ["session_id"], gap), label)
+        elif label:
+            old = _reachable_bursts(table, arrivals, gap)
+            loads.swap_rows(table, old, merge_bursts(old.unionByName(arrivals), ["session_id"], gap), label)
 
     return batches.start(timestamps, merge, warehouse.stream_checkpoint(BURSTS.name), every)
+
+
+def _hourly_counts(hits: DataFrame, session_channels: DataFrame) -> DataFrame:
+    timed = hits.where(F.col("ts").isNotNull()).withColumn("hour", time_cell(F.col("ts"), HOUR))
+    hours = join_lookup(timed, session_channels, ["session_id"], "left").groupBy("hour", "channel").count()
+    return hours.select(cell_start(F.col("hour"), HOUR), "channel", "count").toDF(*HOURLY_HITS.columns)
+
+
+def _reachable_bursts(table: Table, arrivals: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored bursts of the arriving sessions. Weeks that ended over ``gap`` before all arrivals are not read."""
+    reach = (F.min("first_ts") - interval(gap)).cast("date")
+    first_week = arrivals.agg(F.trunc(reach, "week").cast("string")).first()[0]
+    recent = table.scan().where(F.col(BURSTS.period.name) >= F.lit(first_week).cast("date"))
+    return matching_rows(recent.select(*BURSTS.columns), arrivals, ["session_id"])
