@@ -21,6 +21,7 @@ from tickloom.operators.ordered import Timeline
 from tickloom.operators.pairs import comparison_matrix
 from tickloom.operators.ranking import first_per_key, last_per_key
 from tickloom.operators.smoothing import Average, with_exponential_averages
+from tickloom.runtime import estimated_bytes
 
 START = at("2025-03-08 23:00:00")
 INTERVALS = "key int, first_ts timestamp_ntz, last_ts timestamp_ntz, hits bigint"
@@ -109,6 +110,8 @@ def test_components_join_a_long_chain_that_no_task_sees_whole(spark, settings):
     roots = component_roots(frame(spark, "a bigint, b bigint", edges), batches_per_piece=1)
     groups = [chain, [2000, *range(1000, 1100)], [5000, 5001]]
     assert bag(roots) == Counter((node, min(group)) for group in groups for node in group if node != min(group))
+    # An estimate that grew with every pass would stall planning on a longer chain.
+    assert estimated_bytes(roots) < 1_000_000
 
 
 def test_comparison_matrix_lists_every_pair_once(spark):

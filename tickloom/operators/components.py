@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_lookup
-from tickloom.runtime import materialize
+from tickloom.runtime import materialize, write_and_reread
 
 # Arrow batches that a task contracts together: a million edges at Spark's default batch size.
 BATCHES_PER_PIECE = 100
@@ -28,7 +28,7 @@ def component_roots(edges: DataFrame, batches_per_piece: int = BATCHES_PER_PIECE
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
     while True:
-        links = materialize(_contract_pieces(links.distinct(), batches_per_piece))
+        links = write_and_reread(_contract_pieces(links.distinct(), batches_per_piece))
         if _are_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))

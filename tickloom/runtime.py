@@ -65,6 +65,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_and_reread(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a loop that joins its result with itself.
+
+    A checkpoint keeps Spark's size estimate, which every such join squares until planning never ends. Parquet in
+    the shared folder starts again from the true size.
+    """
+    folder = scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size. No job is run."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of a small input before a costly per-row step.
 
@@ -72,8 +88,7 @@ def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     enough to occupy all cores by itself is returned as it is, so nothing is shuffled at scale.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(cores, *unique_key) if estimated_bytes < cores * SMALL_SHARE_BYTES else frame
+    return frame.repartition(cores, *unique_key) if estimated_bytes(frame) < cores * SMALL_SHARE_BYTES else frame
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
