@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import days
-from tests.support import duck, frame
+from tests.support import at, duck, frame
 from tickloom.plans.queries import session_summary
 from tickloom.prices import clusters, splits, twins
 from tickloom.prices import queries as prices
@@ -155,6 +155,18 @@ def test_duration_quantiles_are_durations_of_the_right_rank(spark, data_dir):
             assert (values < row[name]).mean() <= share + 0.002 and (values <= row[name]).mean() >= share - 0.002
 
 
+def test_duration_quantiles_beyond_the_size_of_a_sketch_and_of_a_double(spark):
+    monday, count = F.expr("TIMESTAMP_NTZ '2025-01-06 00:00:00'"), 200_000
+    ends = F.explode(F.array(monday, monday + F.expr("INTERVAL 1 MICROSECOND") * F.col("id")))
+    many = spark.range(count).select(F.col("id").cast("string"), ends)
+    first, last = at("0001-01-01"), at("9999-12-31 23:59:59.999999")
+    endless = frame(spark, SESSION_TIMESTAMP, [("endless", first), ("endless", last)])
+    weeks = hits.duration_quantiles(endless.union(many))
+    oldest, crowded = weeks.orderBy("session_week").drop("session_week").collect()
+    assert oldest.p50_micros == (last - first) // timedelta(microseconds=1)
+    assert crowded[1:] == pytest.approx((0.5 * count, 0.9 * count, 0.99 * count), abs=0.002 * count)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_traffic_forecast_beats_last_week_and_covers(spark, data_root, scale):
     summary = exact(session_summary, str(data_root / scale))

@@ -15,8 +15,8 @@ from tickloom.sessions.summary import valid_hits
 INACTIVITY_GAP = timedelta(minutes=30)
 SHARED_SESSION_ROWS = 200
 DURATION_QUANTILES = {"p50_micros": 0.5, "p90_micros": 0.9, "p99_micros": 0.99}
-# The rank of an estimated quantile is off by at most the inverse of this.
-QUANTILE_ACCURACY = 2000
+# A sketch of this size is exact for as many sessions, and beyond that off by about 0.04% in rank.
+QUANTILE_SKETCH_SIZE = 8192
 HEAVY_PERCENT = 1
 
 
@@ -89,13 +89,15 @@ def daily_peaks(timestamps: DataFrame) -> DataFrame:
 
 
 def duration_quantiles(timestamps: DataFrame) -> DataFrame:
-    """The median and tail of session length per week of the start, from a mergeable sketch of bounded size."""
+    """The median and tail of session length per week of the start, from a KLL sketch of exact 64-bit lengths."""
     length = micros_between(F.col("first_ts"), F.col("last_ts"))
-    quantiles = F.percentile_approx(length, list(DURATION_QUANTILES.values()), QUANTILE_ACCURACY)
-    weeks = session_spans(timestamps).groupBy(week_start(F.col("first_ts")).alias("session_week"))
-    return weeks.agg(
-        F.count("*").alias("sessions"), *[quantiles[index].alias(name) for index, name in enumerate(DURATION_QUANTILES)]
+    weeks = (
+        session_spans(timestamps)
+        .groupBy(week_start(F.col("first_ts")).alias("session_week"))
+        .agg(F.count("*").alias("sessions"), F.kll_sketch_agg_bigint(length, QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
+    quantiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)) for name, q in DURATION_QUANTILES.items()}
+    return weeks.withColumns(quantiles).drop("sketch")
 
 
 def heavy_sessions(timestamps: DataFrame, percent: float = HEAVY_PERCENT) -> DataFrame:
