@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import bag, duck, restarted, stopped_at
 from tickloom import cli
-from tickloom.plans import forecast, nightly, price_refresh, queries
+from tickloom.plans import forecast, nightly, price_refresh, queries, series_fetch
 from tickloom.plans.job_log import JobLog, JobsFailed
 from tickloom.registry import all_queries
 from tickloom.statements import statement_for
@@ -84,3 +84,17 @@ def test_the_command_line_runs_a_stream(spark, warehouse, odd_dir):
     command(warehouse, "stream", "bar-board", "--data", odd_dir)
     board = spark.table(warehouse.catalog_name("live.bar_board"))
     assert bag(board, "symbol") == Counter([("AAA",), ("FLAT",), ("WALK",)])
+
+
+def test_the_command_line_fetches_and_loads_what_it_fetched(warehouse, odd_dir, tmp_path):
+    # The key is made up, and a data: address answers with its own text, so no network is involved.
+    (tmp_path / "key").write_text("made-up\n")
+    service = ("--url-template", "data:,{symbol}", "--key-file", str(tmp_path / "key"), "--calls-per-minute", "60000")
+    command(warehouse, "fetch", "--data", odd_dir, "--run-id", "monday", "--workers", "2", *service)
+    bodies = dict(series_fetch.landed(warehouse, "monday").select("symbol", "body").collect())
+    assert bodies["AAA "] == "AAA+?apikey=made-up"
+
+    command(warehouse, "nightly", "--data", odd_dir, "--run-id", "monday", "--fetched", "--job", "price_upsert")
+    assert warehouse.read_result("reports.raw_data_stock_data_refused").count() == len(bodies)
+    with pytest.raises(SystemExit, match="Nothing was fetched"):
+        command(warehouse, "nightly", "--data", odd_dir, "--run-id", "tuesday", "--fetched")

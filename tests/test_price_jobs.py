@@ -146,6 +146,8 @@ def test_a_stopped_fetch_resumes_calls_each_symbol_once_and_keeps_the_rate(spark
     landed = fetch("monday")
     assert sorted(calls.read_text().split()) == sorted(row.symbol for row in landed) == sorted(symbols)
     assert all(row.body.endswith(f"={row.symbol}") if row.symbol != "S0" else row.http_status is None for row in landed)
-    slots = sorted(row.fetched_at.timestamp() // (60 / limit.calls_per_minute) for row in landed)
-    assert slots[-1] - slots[0] >= len(symbols) - 2
+    for wave in {row.response_id >> series_fetch.CALLS_PER_LOAD_BITS for row in landed}:
+        times = [row.fetched_at for row in landed if row.response_id >> series_fetch.CALLS_PER_LOAD_BITS == wave]
+        # The first call of a wave may come up to a slot late.
+        assert max(times) - min(times) >= (len(times) - 2) * timedelta(minutes=1) / limit.calls_per_minute
     assert len({row.response_id for row in landed + fetch("tuesday")}) == 2 * len(symbols)

@@ -36,7 +36,8 @@ def catch_up(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
     """Apply the loads that the summary has not seen, and report each changed row with its ``copies_change``.
 
     Only the sessions named in those loads are summarized again, and only the weeks in which a row changes are
-    rewritten. The same write notes how far the summary has come, so a stop at any point is safe.
+    rewritten. The same write notes how far the summary has come, so a stop at any point is safe. After a raw
+    table was replaced rather than appended to, use :func:`rebuild`.
     """
     raw = _raw_tables(warehouse, names)
     summary = warehouse.table(SESSION_SUMMARY, names.summary)
