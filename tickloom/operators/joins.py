@@ -26,13 +26,12 @@ def salted_join(rows: DataFrame, partners: DataFrame, key: str, salt_by: str) ->
     """An inner join for a few keys that have many rows on both sides.
 
     Adaptive execution judges skew by a task's input, so it misses a small input with a large output. Here ``rows``
-    are dealt out over all cores by ``salt_by``, and the partners of their keys are copied to each share.
+    are dealt out over all cores by ``salt_by``, and a key's partners are copied to each share that has its rows.
     """
-    shares = rows.sparkSession.sparkContext.defaultParallelism
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS_PER_CORE * shares)).cast("int"))
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS_PER_CORE * shares - 1)))
-    copied = matching_rows(partners, rows, [key]).withColumn("_salt", salts)
-    return dealt.repartition(shares, key, "_salt").join(copied, [key, "_salt"]).drop("_salt")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS_PER_CORE * cores)))
+    copied = dealt.select(key, "_salt").distinct().join(partners, key)
+    return dealt.repartition(cores, key, "_salt").join(copied, [key, "_salt"]).drop("_salt")
 
 
 def matching_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:

@@ -42,9 +42,10 @@ class SessionTables:
 
     def files(self) -> DataFrame:
         """Every file that a finished load has loaded, refused, or skipped because it had that text already."""
-        notes = self.history.scan()
+        noted = self.history.load_numbers()
+        notes = self.history.scan().where(F.col(LOAD_NO) <= max(noted, default=0))
         return stack(
-            notes.where((F.col("target_table") == name) & F.col(LOAD_NO).isin(table.load_numbers()))
+            notes.where((F.col("target_table") == name) & ~F.col(LOAD_NO).isin(noted - table.load_numbers()))
             for name, table in self.targets.items()
         )
 

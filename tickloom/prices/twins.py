@@ -90,9 +90,8 @@ def _stretches(returns: DataFrame) -> DataFrame:
     """
     day = F.unix_date("trade_date")
     step = F.floor(day / STRETCH_STEP_DAYS)
-    placed = returns.where(is_finite(F.col("daily_return"))).withColumn(
-        "stretch", F.explode(F.array(2 * step - 1, 2 * step, 2 * step + 1, F.lit(None)))
-    )
+    by_symbol = returns.where(is_finite(F.col("daily_return"))).repartition("symbol")
+    placed = by_symbol.withColumn("stretch", F.explode(F.array(2 * step - 1, 2 * step, 2 * step + 1, F.lit(None))))
     stretches = placed.groupBy("symbol", "stretch").agg(
         F.collect_list(F.struct(day.alias("day"), "daily_return")).alias("returns"),
         varies("daily_return").alias("varies"),

@@ -19,7 +19,9 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(context._jvm, "scala.Predef").genericWrapArray
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -34,7 +36,9 @@ class FileSystem:
         """The sorted names inside ``folder``; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        # One text crosses from the JVM at once; a long-running stream has too many folders to fetch one by one.
+        listing = self._as_sequence(self._paths_of(self._system.listStatus(self._path(folder)))).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents if they are absent."""
