@@ -78,6 +78,17 @@ def test_replace_slice_deletes_by_its_scope(spark, warehouse, scope, survivors):
     assert bag(table.read()) == Counter([STORED[0], STORED[3], ("A", FEBRUARY, 20), *survivors])
 
 
+def test_load_modes_that_a_layout_cannot_honour_are_refused(spark, warehouse):
+    table, batch = filled(warehouse, MONTHLY), frame(spark, MONTHLY, [("A", MARCH, 9)])
+    with pytest.raises(ValueError, match="partitioned by day"):
+        loads.replace_slice(table, batch, scope=["symbol"])
+    with pytest.raises(ValueError, match="not kept by load"):
+        loads.append(table, batch, load_no=1)
+    with pytest.raises(ValueError, match="can only be appended to"):
+        loads.upsert(warehouse.table(replace(PLAIN, by_load=True), "raw_data.log"), batch)
+    assert bag(table.read()) == Counter(STORED)
+
+
 @layouts
 def test_full_refresh_may_read_its_own_table_and_may_be_empty(warehouse, spec):
     table = filled(warehouse, spec)
