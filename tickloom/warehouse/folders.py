@@ -1,7 +1,7 @@
 """Numbered output folders, on any file system that Spark can write to.
 
 Overwriting a path in place loses the old data if the job fails. So every write gets the next numbered folder under
-a home folder, and counts only once it carries a finish marker. Nothing here deletes or moves a file.
+a home folder, and counts only once it carries a finish marker. Nothing here deletes or replaces a file.
 """
 
 import re
@@ -48,6 +48,11 @@ class FileSystem:
         """Create an empty file that must not exist yet."""
         self._system.create(self._path(path), False).close()
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a finished file or folder its final name, which must not be taken."""
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(f"{path} cannot be renamed to {new_path}.")
+
 
 @dataclass(frozen=True)
 class Output:
