@@ -29,6 +29,8 @@ CELLS_AT_ONCE = 1 << 18
 LANGUAGES_PER_FLUSH = 64
 # Knuth's multiplier for hashing 32-bit words.
 HASH_MULTIPLIER = np.uint32(2654435761)
+# Blanks hash to nothing, so an odd multiplier for each length tells "a" from "a ".
+LENGTH_MULTIPLIERS = [np.uint32(pow(69069, length, 2**32)) for length in range(LONGEST_NGRAM)]
 
 
 @dataclass(frozen=True)
@@ -139,7 +141,7 @@ def _ngram_blocks(letters: np.ndarray, bucket_bits: int, block: int) -> Iterator
     for start in range(0, len(letters), block):
         window = padded[start : start + block + reach]
         hashes, buckets = np.uint32(0), []
-        for back in range(LONGEST_NGRAM):
+        for back, multiplier in enumerate(LENGTH_MULTIPLIERS):
             hashes = (hashes + window[reach - back : len(window) - back]) * HASH_MULTIPLIER
-            buckets.append(hashes >> np.uint32(32 - bucket_bits))
+            buckets.append(hashes * multiplier >> np.uint32(32 - bucket_bits))
         yield start, buckets
