@@ -82,7 +82,9 @@ def fit_forest(
     margins, roots = np.full(len(rows), intercept), []
     for _ in range(growth.trees):
         expected = sigmoid(margins)
-        roots.append(grower.add_tree(labels - expected, expected * (1 - expected), margins))
+        root, values = grower.add_tree(labels - expected, expected * (1 - expected))
+        roots.append(root)
+        margins += values
     feature, threshold, children, value = map(np.array, zip(*grower.nodes))
     return Forest(intercept, growth.depth, np.array(roots), feature, threshold, children, value)
 
@@ -96,31 +98,37 @@ class _Grower:
         self.bins = np.array([np.searchsorted(edges, column) for edges, column in zip(self.edges, rows.T)])
         self.nodes = []
 
-    def add_tree(self, residuals: np.ndarray, curvatures: np.ndarray, margins: np.ndarray) -> int:
-        """Grow a tree, add its values to ``margins``, and return its root."""
+    def add_tree(self, residuals: np.ndarray, curvatures: np.ndarray) -> tuple[int, np.ndarray]:
+        """Grow a tree, and return its root and its value for each row.
 
-        def grow(members: np.ndarray, depth: int, low: float, high: float) -> int:
+        Weak splits are pruned only afterwards, because one may lead to strong ones where features interact.
+        """
+        values = np.zeros(len(residuals))
+
+        def grow(members: np.ndarray, depth: int, low: float, high: float) -> tuple[int, float]:
             node, own = len(self.nodes), (residuals[members], curvatures[members])
             value = self.growth.learning_rate * float(self._best_value(own[0].sum(), own[1].sum(), low, high)[0])
             self.nodes.append((0, np.inf, (node, node), value))
-            split = self._best_split(members, *own, low, high) if depth < self.growth.depth else None
-            if split is None:
-                margins[members] += value
-                return node
-            feature, last_bin, middle = split
-            # Under a constrained split, all values on one side stay below the middle and all others above it.
-            direction, above = self.directions[feature], self.bins[feature, members] > last_bin
-            ranges = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
-            children = [grow(members[side], depth + 1, *bounds) for side, bounds in zip((~above, above), ranges)]
-            self.nodes[node] = (feature, self.edges[feature][last_bin], children, value)
-            return node
-
-        return grow(np.arange(len(margins)), 0, -np.inf, np.inf)
+            if depth < self.growth.depth and (split := self._best_split(members, *own, low, high)):
+                feature, last_bin, middle, gain = split
+                # Under a constrained split, all values on one side stay below the middle and all others above it.
+                direction, above = self.directions[feature], self.bins[feature, members] > last_bin
+                ranges = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
+                grown = [grow(members[side], depth + 1, *bounds) for side, bounds in zip((~above, above), ranges)]
+                children, surpluses = zip(*grown)
+                if (surplus := gain - self.growth.min_gain + sum(surpluses)) > 0:
+                    self.nodes[node] = (feature, self.edges[feature][last_bin], children, value)
+                    return node, surplus
+                del self.nodes[node + 1 :]
+            values[members] = value
+            return node, 0
+
+        return grow(np.arange(len(values)), 0, -np.inf, np.inf)[0], values
 
     def _best_split(
         self, members: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, low: float, high: float
-    ) -> tuple[int, int, float] | None:
-        """The feature, the last bin of the lower side, and the mean value of both sides; None if nothing gains."""
+    ) -> tuple[int, int, float, float] | None:
+        """The feature, the last bin of the lower side, the mean value of both sides and the gain, if there is any."""
         own_bins = self.bins[:, members]
         histograms = [[np.bincount(bins, by, BINS) for bins in own_bins] for by in (None, residuals, curvatures)]
         lower = np.cumsum(histograms, axis=2)
@@ -133,9 +141,9 @@ class _Grower:
         allowed &= self.directions[:, None] * (upper_value - lower_value) >= 0
         gains = np.where(allowed, lower_gain + upper_gain - own_gain, -np.inf)
         best = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[best] < self.growth.min_gain:
+        if gains[best] <= 0:
             return None
-        return int(best[0]), int(best[1]), (lower_value[best] + upper_value[best]) / 2
+        return int(best[0]), int(best[1]), (lower_value[best] + upper_value[best]) / 2, gains[best]
 
     def _best_value(self, residual: np.ndarray, curvature: np.ndarray, low: float, high: float) -> tuple:
         """The Newton step within the bounds, and how much it lowers the loss."""
