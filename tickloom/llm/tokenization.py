@@ -5,6 +5,7 @@ The model is compiled once and broadcast. Each task then works through its own r
 
 import os
 import re
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -63,7 +64,8 @@ class Speller:
         self.normaliser, self.unknown_id = model.normaliser, model.unknown_id
         self.opens_word = [piece.text.startswith(SPACE_MARK) for piece in model.pieces]
         self.surfaces = np.array([piece.text.replace(SPACE_MARK, " ").encode() for piece in model.pieces], object)
-        self.surfaces[model.ids_of(PieceType.CONTROL)] = b""
+        self.is_control = np.array([piece.type == PieceType.CONTROL for piece in model.pieces])
+        self.surfaces[self.is_control] = b""
         self.surfaces[self.unknown_id] = model.unknown_surface.encode()
         for value, number in enumerate(model.byte_ids):
             self.surfaces[number] = bytes([value])
@@ -77,11 +79,9 @@ class Speller:
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
         parts = self.surfaces.take(ids).tolist()
         self._drop_leading_space(ids, parts)
-        content = b"".join(parts)
-        try:
-            return content.decode()
-        except UnicodeDecodeError:
-            return STRAY_BYTE.sub("�", content.decode(errors="surrogateescape"))
+        # Bytes on the two sides of a control id never make one character.
+        cuts = [0, *np.flatnonzero(self.is_control.take(ids)), len(ids)]
+        return "".join(_as_text(b"".join(parts[start:stop])) for start, stop in pairwise(cuts))
 
     def _drop_leading_space(self, ids: np.ndarray, parts: list[bytes]) -> None:
         """Take back the space that the normaliser puts before a text."""
@@ -91,3 +91,10 @@ class Speller:
                 parts[place] = part[1:]
             if parts[place] or (part and not squeezes):
                 return
+
+
+def _as_text(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", content.decode(errors="surrogateescape"))
