@@ -81,6 +81,28 @@ def test_twins_of_every_kind_are_found(spark, kind):
     assert check_twins(twins.find_twins(returns), returns) >= 25
 
 
+@pytest.mark.parametrize("weekdays", [[0], [0, 3]], ids=["weekly", "twice weekly"])
+def test_thinly_traded_twins_with_a_later_listing_are_found(spark, weekdays):
+    generator, series = np.random.default_rng(11), {}
+    trading_days = np.flatnonzero(np.isin(np.arange(2000) % 7, weekdays))
+    for index in range(40):
+        base, twin = np.full((2, 2000), np.nan)
+        common = trading_days[generator.integers(100, 200) :][:62]
+        base[trading_days] = generator.normal(0, 0.02, len(trading_days))
+        twin[common] = base[common] + generator.normal(0, 0.005, 62)
+        series |= {f"{index} base": base, f"{index} twin": twin}
+    returns = returns_frame(spark, series)
+    assert check_twins(twins.find_twins(returns), returns) >= 35
+
+
+def test_a_crowd_of_near_copies_is_paired_tile_by_tile(spark, monkeypatch):
+    monkeypatch.setattr(twins, "TILE_SYMBOLS", 4)
+    generator = np.random.default_rng(12)
+    common = generator.normal(size=80)
+    returns = returns_frame(spark, {f"s{index}": common + generator.normal(0, 1e-6, 80) for index in range(30)})
+    assert check_twins(twins.find_twins(returns), returns) == 30 * 29 // 2
+
+
 def test_clusters_are_balanced_and_move_together(spark, data_dir):
     matrix = by_date_and_symbol(daily_returns(read_dataset(spark, data_dir, STOCK_DATA)))
     matrix = matrix.loc[:, (matrix.count() >= 60) & (matrix.nunique() > 1)]
@@ -95,12 +117,25 @@ def test_clusters_are_balanced_and_move_together(spark, data_dir):
         assert np.bincount(labels).max() <= len(labels) / 2
 
 
-def test_a_dominant_group_of_copies_does_not_fill_one_cluster(spark):
+def test_a_dominant_group_is_divided_by_its_returns_and_not_by_names(spark):
+    generator = np.random.default_rng(9)
+    common, leaning = generator.normal(size=(2, 400))
+    series = {f"other {index}": generator.normal(size=400) for index in range(12)}
+    for index, lean in enumerate(np.linspace(-0.1, 0.1, 30)):
+        series |= dict.fromkeys([f"a{index:02d}", f"b{index:02d}"], common + lean * leaning)
+    found = dict(clusters.cluster_symbols(returns_frame(spark, series)).select("symbol", "cluster_no").collect())
+    originals, copies = ([found[f"{name}{index:02d}"] for index in range(30)] for name in "ab")
+    assert originals == copies
+    assert np.count_nonzero(np.diff(originals)) == len(set(originals)) - 1
+    assert np.bincount(list(found.values())).max() <= len(series) / 2
+
+
+def test_identical_returns_always_share_a_cluster(spark):
     generator = np.random.default_rng(9)
     common = generator.normal(size=80)
     series = {f"s{index}": common if index < 50 else generator.normal(size=80) for index in range(60)}
-    sizes = clusters.cluster_symbols(returns_frame(spark, series)).groupBy("cluster_no").count()
-    assert sizes.agg(F.max("count")).first()[0] <= 30
+    found = dict(clusters.cluster_symbols(returns_frame(spark, series)).select("symbol", "cluster_no").collect())
+    assert len({found[f"s{index}"] for index in range(50)}) == 1
 
 
 def test_a_split_is_adjusted_and_a_bad_tick_is_not(spark):
@@ -110,6 +145,13 @@ def test_a_split_is_adjusted_and_a_bad_tick_is_not(spark):
     assert [row.adjusted_close for row in rows] == [25.0, 25.25, 25.0, *closes[3:]]
 
 
+def test_a_split_on_the_newest_bar_is_provisional(spark):
+    closes = [100.0, 101.0, 100.0, 100.0, 25.0]
+    bars = frame(spark, "symbol string, trade_date date, close_price double", zip("A" * 5, days(5), closes))
+    rows = splits.adjust_for_splits(bars).orderBy("trade_date").collect()
+    assert [row[3:] for row in rows[-2:]] == [(None, 25.0, False), (4.0, 25.0, True)]
+
+
 def test_active_user_estimates(spark, data_dir):
     periods = f"""
         SELECT grain, CAST(date_trunc(grain, session_timestamp) AS DATE), count(DISTINCT user_id)
@@ -194,6 +236,17 @@ def test_traffic_forecast_ignores_the_forecast_week_and_bears_a_dead_channel(spa
     assert result.groupby("channel")["forecast"].sum().to_dict() == pytest.approx({"steady": 350, "dead": 0})
 
 
+def test_traffic_forecast_learns_from_the_oldest_week_too(spark):
+    calendar = days(200)
+
+    def forecasts(first_count: int) -> list[float]:
+        rows = [("web", day, first_count if day == calendar[0] else 50) for day in calendar]
+        counts = frame(spark, "channel string, day date, sessions bigint", rows)
+        return sorted(row.forecast for row in traffic.forecast_week(counts, calendar[-7]).collect())
+
+    assert forecasts(5000)[-1] > forecasts(50)[-1] + 1
+
+
 @pytest.mark.parametrize("daily_size", [20, 2_000, 200_000])
 def test_traffic_forecast_keeps_up_with_growth_at_any_size(spark, daily_size):
     generator, calendar = np.random.default_rng(10), days(140)
@@ -230,3 +283,12 @@ def test_return_scores_do_not_see_the_week_they_predict(spark, sample_dir):
         for seen in (active, active.where("day_no < 0"))
     )
     assert with_week == pytest.approx(without_week, rel=1e-9)
+
+
+def test_return_scores_train_on_as_many_weeks_as_asked_for(spark):
+    rows = [(user, day) for user in range(40) for day in range(-70, 0, 7) if day < -14 or user % 8 == 0]
+    active = frame(spark, "user_id bigint, day_no int", rows)
+    recent, longer = (
+        comebacks.score(comebacks.train(active, weeks), active).agg(F.avg("probability")).first()[0] for weeks in (1, 8)
+    )
+    assert recent != pytest.approx(longer, rel=0.05)

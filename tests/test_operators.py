@@ -15,7 +15,7 @@ from tests.support import MANY_CELLS, at, bag, frame
 from tickloom.functions import dates
 from tickloom.operators.components import component_roots
 from tickloom.operators.intervals import daily_peak_overlap, merge_bursts, number_bursts
-from tickloom.operators.markov import SMALL_CHAIN_MOVES, project_shares
+from tickloom.operators.markov import project_shares
 from tickloom.operators.moving import Moving, with_moving
 from tickloom.operators.ordered import Timeline
 from tickloom.operators.pairs import comparison_matrix
@@ -141,12 +141,11 @@ def test_moving_statistics_forget_a_wild_value(spark):
     np.testing.assert_allclose(result["stddev_30"], [*[np.nan] * 29, *deviations], rtol=1e-9)
 
 
-@pytest.mark.parametrize("small_chain_moves", [0, SMALL_CHAIN_MOVES], ids=["joins", "one task"])
-def test_markov_steps_agree_with_matrix_powers(spark, small_chain_moves):
+def test_markov_steps_agree_with_matrix_powers(spark):
     shares = frame(spark, "state string, share double", [("a", 0.75), ("b", 0.25), ("c", 0.0)])
     rows = [("a", "b", 1.0), ("b", "b", 0.4), ("b", "c", 0.6)]
     moves = frame(spark, "state string, next_state string, probability double", rows)
-    result = project_shares(shares, moves, 3, small_chain_moves).orderBy("step_no", "state").toPandas()
+    result = project_shares(shares, moves, 3).orderBy("step_no", "state").toPandas()
     matrix = np.array([[0, 1, 0], [0, 0.4, 0.6], [0, 0, 1]])
     expected = [[0.75, 0.25, 0] @ np.linalg.matrix_power(matrix, step) for step in range(4)]
     np.testing.assert_allclose(result["share"], np.concatenate(expected), atol=1e-15)

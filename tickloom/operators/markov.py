@@ -1,49 +1,24 @@
 """Stepping a distribution through a Markov chain whose states and moves are relations of any size."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.changes import stack
 from tickloom.runtime import materialize
 
-SMALL_CHAIN_MOVES = 100_000
 
-
-def project_shares(
-    shares: DataFrame, moves: DataFrame, steps: int, small_chain_moves: int = SMALL_CHAIN_MOVES
-) -> DataFrame:
+def project_shares(shares: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
     """``step_no``, ``state`` and ``share`` for every state, from step 0 to ``steps``.
 
     ``shares`` has a ``share`` for every text ``state``. ``moves`` has the ``probability`` of going from a ``state``
-    to a ``next_state``; a state without moves keeps its share. Every step is one join and one sum, unless the chain
-    is counted to have at most ``small_chain_moves``: then one task takes all steps sooner than Spark could plan them.
+    to a ``next_state``; a state without moves keeps its share. Every step is one join and one sum.
     """
     # Every state gets a move onto itself. Where it has no weight, it keeps the state listed if nothing leads to it.
     staying = shares.join(moves.select("state", F.lit(0.0).alias("probability")).distinct(), "state", "left")
     staying = staying.withColumns({"next_state": F.col("state"), "probability": F.coalesce("probability", F.lit(1.0))})
     chain = materialize(stack([staying, moves]))
-    if chain.count() <= small_chain_moves:
-        return _step_in_one_task(chain, steps)
-
     history = [chain.where(F.col("share").isNotNull()).select("state", "share")]
     for _ in range(steps):
         arriving = history[-1].join(chain.drop("share"), "state").groupBy("next_state")
         history.append(materialize(arriving.agg(F.sum(F.col("share") * F.col("probability"))).toDF("state", "share")))
     return stack(step.select(F.lit(step_no).alias("step_no"), "state", "share") for step_no, step in enumerate(history))
-
-
-def _step_in_one_task(chain: DataFrame, steps: int) -> DataFrame:
-    def step_all(moves: pd.DataFrame) -> pd.DataFrame:
-        start = moves.dropna(subset="share").set_index("state")["share"]
-        source, target = (start.index.get_indexer(moves[end]) for end in ("state", "next_state"))
-        history = [start.to_numpy()]
-        for _ in range(steps):
-            history.append(np.bincount(target, history[-1][source] * moves["probability"], len(start)))
-        return pd.concat(
-            pd.DataFrame({"step_no": step_no, "state": start.index, "share": share})
-            for step_no, share in enumerate(history)
-        )
-
-    return chain.groupBy().applyInPandas(step_all, "step_no int, state string, share double")

@@ -1,6 +1,6 @@
 """Groups of symbols that move together, by k-means on the direction of their returns."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,22 +15,30 @@ MIN_RETURNS = 60
 DATE_SLOTS = 512
 # Taking out the whole market move would leave a group that makes up most of the market with nothing in common.
 MARKET_SHARE_REMOVED = 0.5
+DOMINANT_PARTS = 3
 ITERATIONS = 12
 SEED = 8
 
 
 def cluster_symbols(returns: DataFrame, clusters: int = CLUSTERS, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """A ``cluster_no`` from 0 for every symbol with enough returns that are not all equal."""
-    if clusters < 4:
+    """A ``cluster_no`` from 0 for every symbol with enough returns that are not all equal.
+
+    A peer group of over half of the symbols is of no use, so such a cluster is cut in three by its members' returns.
+    Only symbols with identical returns, which nothing tells apart, stay together however many they are.
+    """
+    if clusters <= DOMINANT_PARTS:
         raise ValueError("At least four clusters are needed to keep each of them under half of the symbols")
     lists = materialize(_vectors(_scores(returns, min_returns)))
     vectors = lists.withColumn("features", array_to_vector(F.col("values")))
     if vectors.isEmpty():
         return vectors.select("symbol", "return_count", F.lit(0).alias("cluster_no"))
-    kmeans = KMeans(k=clusters, distanceMeasure="cosine", maxIter=ITERATIONS, seed=SEED, predictionCol="nearest")
-    model = kmeans.fit(vectors)
-    cluster_no = _balanced(F.col("nearest"), model.summary.clusterSizes)
-    return model.transform(vectors).select("symbol", "return_count", cluster_no.alias("cluster_no"))
+    model = _fit(vectors, clusters)
+    if _dominant(model) is not None:
+        model = _fit(vectors, clusters - DOMINANT_PARTS + 1)
+    placed, dominant = model.transform(vectors), _dominant(model)
+    if dominant is not None:
+        placed = _divide(placed, [dominant, *range(clusters - DOMINANT_PARTS + 1, clusters)])
+    return placed.select("symbol", "return_count", "cluster_no")
 
 
 def _scores(returns: DataFrame, min_returns: int) -> DataFrame:
@@ -56,11 +64,27 @@ def _vectors(scores: DataFrame) -> DataFrame:
     return runs.groupBy("symbol", "return_count").agg(F.concat(filled, rest).alias("values"))
 
 
-def _balanced(nearest: Column, sizes: list[int]) -> Column:
-    """Share a cluster that holds over half of the symbols with the three smallest, to keep peer groups usable."""
-    by_size = sorted(range(len(sizes)), key=sizes.__getitem__)
-    largest = by_size[-1]
-    if 2 * sizes[largest] <= sum(sizes):
-        return nearest
-    shares = [largest, *by_size[:3]]
-    return F.when(nearest == largest, F.lit(shares)[F.pmod(F.hash("symbol"), F.lit(len(shares)))]).otherwise(nearest)
+def _fit(vectors: DataFrame, clusters: int) -> KMeansModel:
+    kmeans = KMeans(k=clusters, distanceMeasure="cosine", maxIter=ITERATIONS, seed=SEED, predictionCol="cluster_no")
+    return kmeans.fit(vectors)
+
+
+def _dominant(model: KMeansModel) -> int | None:
+    """The cluster that holds over half of the symbols, if there is one."""
+    sizes = model.summary.clusterSizes
+    return next((number for number, size in enumerate(sizes) if 2 * size > sum(sizes)), None)
+
+
+def _divide(placed: DataFrame, numbers: list[int]) -> DataFrame:
+    """Cut the cluster ``numbers[0]`` into equal parts along the line on which bisecting it finds its two centres."""
+    inside = F.col("cluster_no") == numbers[0]
+    centres = _fit(placed.where(inside).drop("cluster_no"), 2).clusterCenters()
+    position = _dot("values", F.lit(centres[-1] - centres[0])) / F.sqrt(_dot("values", "values"))
+    shares = [part / len(numbers) for part in range(1, len(numbers))]
+    cuts = placed.where(inside).agg(F.percentile_approx(position, shares)).first()[0]
+    part = sum((position > cut).cast("int") for cut in cuts)
+    return placed.withColumn("cluster_no", F.when(inside, F.lit(numbers)[part]).otherwise(F.col("cluster_no")))
+
+
+def _dot(left: Column | str, right: Column | str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -16,17 +16,18 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
     """Each real close with the ``split_ratio`` that took effect that day, if any, and its ``adjusted_close``.
 
     This is a heuristic. A split is a jump by a usual ratio that also separates the closes one further out on either
-    side, which tells it from a single bad tick.
+    side, which tells it from a single bad tick. A jump on a symbol's newest bar has no later close to confirm it. It
+    is adjusted for all the same, and marked ``provisional`` until the next close keeps or withdraws it.
     """
 
     def is_near(jump: str, ratio: float, tolerance: float) -> Column:
         return F.abs(F.log(F.col(jump) / ratio)) <= tolerance
 
     closes = real_closes(bars)
-    jumps = closes.withColumns(
+    jumps = closes.withColumn("next_close", F.lead("close_price").over(by_date())).withColumns(
         {
             "jump": F.lag("close_price").over(by_date()) / F.col("close_price"),
-            "lasting_jump": F.lag("close_price", 2).over(by_date()) / F.lead("close_price").over(by_date()),
+            "lasting_jump": F.lag("close_price", 2).over(by_date()) / F.coalesce("next_close", "close_price"),
         }
     )
     matches = [
@@ -34,5 +35,9 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
         for ratio in SPLIT_RATIOS
     ]
     later_splits = F.product("split_ratio").over(before(Window.partitionBy("symbol").orderBy(F.desc("trade_date"))))
-    marked = jumps.select(*closes.columns, F.coalesce(*matches).alias("split_ratio"))
-    return marked.withColumn("adjusted_close", F.col("close_price") / F.coalesce(later_splits, F.lit(1.0)))
+    return jumps.withColumn("split_ratio", F.coalesce(*matches)).select(
+        *closes.columns,
+        "split_ratio",
+        (F.col("close_price") / F.coalesce(later_splits, F.lit(1.0))).alias("adjusted_close"),
+        (F.col("split_ratio").isNotNull() & F.col("next_close").isNull()).alias("provisional"),
+    )

@@ -2,8 +2,9 @@
 
 Returns are hashed by random hyperplanes (Charikar, "Similarity Estimation Techniques from Rounding Algorithms",
 2002), so that strongly correlated symbols tend to share a bucket. This is done for the whole history, and for
-overlapping eight-week stretches so that a recent listing still meets its older twin. Bucket keys grow longer with
-the number of symbols, which keeps the buckets small. No candidate is dropped, and each is verified exactly.
+overlapping stretches of 4, 8, 16 and more weeks, so that a recent listing meets its older twin however thinly the two
+are traded. Bucket keys grow longer with the number of symbols, which keeps the buckets small. No candidate is
+dropped, and each is verified exactly.
 """
 
 import math
@@ -15,16 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import content_digest, correlation, is_finite, varies
+from tickloom.functions.numbers import content_digest, is_finite, varies
 from tickloom.operators.joins import join_lookup, matching_rows
-from tickloom.runtime import materialize
+from tickloom.runtime import materialize, write_and_reread
 
 MIN_COMMON_DAYS = 60
 MIN_CORRELATION = 0.95
 
-STRETCH_STEP_DAYS = 28
-STRETCH_MIN_RETURNS = 24
-DATE_SLOTS = 256
+SHORTEST_STEP_DAYS = 7
+STEPS_PER_STRETCH = 4
+# With lengths that double and four steps to each, any span of dates holds a whole stretch of 40% of its length.
+# Stretches with fewer returns than about that share of the common days are left to the longer ones around them.
+STRETCH_SHARE = 0.35
+# A prime, so that symbols that trade at any regular interval use all slots.
+DATE_SLOTS = 257
+TILE_SYMBOLS = 64
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
 # The chance that one shared stretch misses a pair lying just at the threshold. Most pairs share many stretches.
@@ -62,8 +68,9 @@ def find_twins(
     leaders = members.where(F.col("symbol") == F.col("leader"))
     hashing = Hashing.for_size(leaders.count(), min_correlation)
 
-    sketches = materialize(_sketches(_stretches(matching_rows(returns, leaders, ["symbol"])), hashing))
-    measured = _measure(_candidates(sketches, hashing), returns)
+    histories = write_and_reread(_histories(matching_rows(returns, leaders, ["symbol"])))
+    sketches = materialize(_sketches(histories, hashing, max(2, round(STRETCH_SHARE * min_common_days))))
+    measured = _measure(_candidates(sketches, hashing), histories)
     twins = measured.where((F.col("common_days") >= min_common_days) & (F.col("correlation") >= min_correlation))
     copies = leaders.where("has_copies AND all_finite").select("leader", "leader", "return_count", F.lit(1.0))
     return _expand(twins.union(copies), members)
@@ -82,69 +89,104 @@ def _copy_groups(returns: DataFrame, min_returns: int) -> DataFrame:
     return join_lookup(eligible, groups, ["digest"]).drop("digest", "varies")
 
 
-def _stretches(returns: DataFrame) -> DataFrame:
-    """Each symbol's returns as lists: per stretch, and as a whole under a null ``stretch``.
+def _histories(returns: DataFrame) -> DataFrame:
+    """One row per symbol with its ``days`` and ``returns`` in order. The calendar bounds these lists."""
+    entries = F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "daily_return")))
+    packed = returns.groupBy("symbol").agg(entries.alias("entries"))
+    return packed.select("symbol", F.col("entries.day").alias("days"), F.col("entries.daily_return").alias("returns"))
 
-    Sixty weekdays always hold a stretch of two steps. Sixty days of a symbol that also trades at weekends may hold
-    only a single step, but that has enough returns by itself.
-    """
-    day = F.unix_date("trade_date")
-    step = F.floor(day / STRETCH_STEP_DAYS)
-    by_symbol = returns.where(is_finite(F.col("daily_return"))).repartition("symbol")
-    placed = by_symbol.withColumn("stretch", F.explode(F.array(2 * step - 1, 2 * step, 2 * step + 1, F.lit(None))))
-    stretches = placed.groupBy("symbol", "stretch").agg(
-        F.collect_list(F.struct(day.alias("day"), "daily_return")).alias("returns"),
-        varies("daily_return").alias("varies"),
-    )
-    return stretches.where(F.col("varies") & (F.array_size("returns") >= STRETCH_MIN_RETURNS)).drop("varies")
 
+def _stretches(days: np.ndarray, min_returns: int) -> Iterator[tuple[str, slice]]:
+    """The name and the places of each stretch with enough of the sorted ``days``."""
+    yield "whole", slice(None)
+    step = SHORTEST_STEP_DAYS
+    while len(days) and step <= days[-1] - days[0]:
+        starts = np.unique(days // step - np.arange(STEPS_PER_STRETCH)[:, None]) * step
+        firsts, stops = np.searchsorted(days, [starts, starts + STEPS_PER_STRETCH * step])
+        for start, first, stop in zip(starts, firsts, stops):
+            if stop - first >= min_returns:
+                yield f"{start}+{step}", slice(first, stop)
+        step *= 2
 
-def _sketches(stretches: DataFrame, hashing: Hashing) -> DataFrame:
+
+def _sketches(histories: DataFrame, hashing: Hashing, min_returns: int) -> DataFrame:
     """Per stretch, its bucket ``keys`` and a longer ``sketch`` for sifting the symbols that meet in a bucket."""
     bands, bits_per_band = hashing.bands, hashing.bits_per_band
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.random.default_rng(SEED).standard_normal((DATE_SLOTS, SKETCH_BITS + bands * bits_per_band))
-        for batch in batches:
-            count, entries = batch.num_rows, batch["returns"].flatten()
-            lengths = batch["returns"].value_lengths().to_numpy()
-            row, values = np.repeat(np.arange(count), lengths), entries.field("daily_return").to_numpy()
-            centred = values - (np.bincount(row, values, count) / lengths)[row]
-            cell = row * DATE_SLOTS + entries.field("day").to_numpy() % DATE_SLOTS
-            signs = np.bincount(cell, centred, count * DATE_SLOTS).reshape(count, DATE_SLOTS) @ planes > 0
-            words = np.packbits(signs[:, :SKETCH_BITS], axis=1).view(np.int64)
-            keys = signs[:, SKETCH_BITS:].reshape(count, bands, bits_per_band) @ (1 << np.arange(bits_per_band))
-            lists = {
-                name: pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-                for name, matrix in (("sketch", words), ("keys", keys))
+        for symbol, *lists in (row for batch in batches for row in zip(*batch.columns)):
+            days, values = (entries.values.to_numpy() for entries in lists)
+            days, values = days[np.isfinite(values)], values[np.isfinite(values)]
+            vectors = {
+                name: np.bincount(days[places] % DATE_SLOTS, values[places] - values[places].mean(), DATE_SLOTS)
+                for name, places in _stretches(days, min_returns)
+                if np.diff(values[places]).any()
             }
-            yield pa.record_batch({"symbol": batch["symbol"], "stretch": batch["stretch"], **lists})
+            if vectors:
+                signs = np.array(list(vectors.values())) @ planes > 0
+                words = np.packbits(signs[:, :SKETCH_BITS], axis=1).view(np.int64)
+                keys = signs[:, SKETCH_BITS:].reshape(-1, bands, bits_per_band) @ (1 << np.arange(bits_per_band))
+                columns = [pa.repeat(symbol, len(vectors)), list(vectors), list(words), list(keys)]
+                yield pa.record_batch(columns, ["symbol", "stretch", "sketch", "keys"])
 
-    return stretches.mapInArrow(sketch, "symbol string, stretch bigint, sketch array<bigint>, keys array<bigint>")
+    return histories.mapInArrow(sketch, "symbol string, stretch string, sketch array<bigint>, keys array<bigint>")
 
 
 def _candidates(sketches: DataFrame, hashing: Hashing) -> DataFrame:
-    """The symbols that share a bucket and have close sketches there."""
+    """The symbols that share a crowded bucket, or that share a small one and have close sketches there."""
     buckets = sketches.select("*", F.posexplode("keys").alias("band", "key")).select(
         F.xxhash64("stretch", "band", "key").alias("bucket"), "symbol", "sketch"
     )
-    left, right = (buckets.toDF("bucket", f"symbol_{side}", f"sketch_{side}") for side in "ab")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.xxhash64("symbol")).alias("crowd"))
+    members = materialize(join_lookup(buckets, sizes.where("size > 1"), ["bucket"]))
+    small = members.where(F.col("size") <= TILE_SYMBOLS).select(buckets.columns)
+    left, right = (small.toDF("bucket", f"symbol_{side}", f"sketch_{side}") for side in "ab")
     distance = sum(
         F.bit_count(F.col("sketch_a")[word].bitwiseXOR(F.col("sketch_b")[word])) for word in range(SKETCH_WORDS)
     )
     close = (F.col("symbol_a") < F.col("symbol_b")) & (distance <= hashing.max_distance)
-    return left.join(right.hint("merge"), "bucket").where(close).select("symbol_a", "symbol_b").distinct()
+    sifted = left.join(right.hint("merge"), "bucket").where(close).select("symbol_a", "symbol_b")
+    # Near copies crowd a bucket in every band and stretch. Those with the same first member are paired only once.
+    crowds = members.where(F.col("size") > TILE_SYMBOLS).select("crowd", "symbol").distinct()
+    return sifted.union(_pairs_by_tile(crowds)).distinct()
 
 
-def _measure(pairs: DataFrame, returns: DataFrame) -> DataFrame:
-    left, right = (
-        returns.select(F.col("symbol").alias(f"symbol_{side}"), "trade_date", F.col("daily_return").alias(side))
-        for side in "ab"
-    )
-    common = pairs.join(left, "symbol_a").join(right, ["symbol_b", "trade_date"])
-    return common.groupBy("symbol_a", "symbol_b").agg(
-        F.count("*").alias("common_days"), correlation("a", "b").alias("correlation")
-    )
+def _pairs_by_tile(crowds: DataFrame) -> DataFrame:
+    """The pairs within each ``crowd``, made tile against tile so that many tasks share a large one."""
+    tile_counts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / TILE_SYMBOLS).alias("tiles"))
+    tiled = join_lookup(crowds, tile_counts, ["crowd"]).withColumn("tile", F.pmod(F.xxhash64("symbol"), "tiles"))
+    meeting = ["crowd", "row", "column"]
+    left = tiled.select("crowd", "tile", F.explode(F.sequence("tile", F.col("tiles") - 1)), "symbol")
+    right = tiled.select("crowd", F.explode(F.sequence(F.lit(0), "tile")), "tile", "symbol")
+    pairs = left.toDF(*meeting, "a").join(right.toDF(*meeting, "b").hint("merge"), meeting)
+    return pairs.where("row <> column OR a < b").select(F.least("a", "b"), F.greatest("a", "b"))
+
+
+def _measure(pairs: DataFrame, histories: DataFrame) -> DataFrame:
+    """Each pair's ``common_days``, and its ``correlation`` unless a side is constant or not finite on them."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, correlations = np.zeros(len(batch), np.int64), np.full(len(batch), np.nan)
+            for row, lists in enumerate(zip(*batch.select(["days_a", "days_b", "returns_a", "returns_b"]).columns)):
+                days_a, days_b, a, b = (entries.values.to_numpy() for entries in lists)
+                common, in_a, in_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
+                counts[row], correlations[row] = len(common), _correlation(a[in_a], b[in_b])
+            measures = {"common_days": counts, "correlation": pa.array(correlations, from_pandas=True)}
+            yield pa.record_batch({"symbol_a": batch["symbol_a"], "symbol_b": batch["symbol_b"], **measures})
+
+    left, right = (histories.toDF(f"symbol_{side}", f"days_{side}", f"returns_{side}") for side in "ab")
+    both = pairs.join(left, "symbol_a").join(right, "symbol_b")
+    return both.mapInArrow(measure, "symbol_a string, symbol_b string, common_days bigint, correlation double")
+
+
+@np.errstate(all="ignore")
+def _correlation(a: np.ndarray, b: np.ndarray) -> float:
+    if not (a != a[:1]).any() or not (b != b[:1]).any():
+        return math.nan
+    a, b = a - a.mean(), b - b.mean()
+    return np.clip(a @ b / np.sqrt(a @ a) / np.sqrt(b @ b), -1, 1)
 
 
 def _expand(leader_pairs: DataFrame, members: DataFrame) -> DataFrame:

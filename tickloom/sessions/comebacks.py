@@ -26,9 +26,15 @@ def days_around_cutoff(summary: DataFrame) -> DataFrame:
     return days.select("user_id", (F.unix_date("day") - cutoff).alias("day_no"))
 
 
-def train(days: DataFrame) -> DataFrame:
-    """The model's weights, learned from the days before the cutoff alone."""
-    origins = [-7 * week for week in range(1, TRAINING_WEEKS + 1)]
+def train(days: DataFrame, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
+    """The model's weights, learned from the days before the cutoff alone.
+
+    Every user gives one labelled row for each of the last ``training_weeks``, with features from their whole past.
+    More weeks steady the weights; fewer follow a changing rate of return more closely.
+    """
+    if training_weeks < 1:
+        raise ValueError("Training needs at least one week")
+    origins = [-7 * week for week in range(1, training_weeks + 1)]
     return fit_logistic(_as_of(days.where(F.col("day_no") < 0), origins), FEATURES, "came_back", PENALTY)
 
 

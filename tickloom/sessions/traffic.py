@@ -7,10 +7,8 @@ overdispersed Poisson, with the dispersion measured between the same weekdays of
 """
 
 from datetime import date, timedelta
-from itertools import pairwise
 from statistics import NormalDist
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +16,10 @@ from tickloom.runtime import materialize
 from tickloom.sessions.activity import start_date
 
 MIN_ACTIVE_DATES = 28
-WEEK_COLUMNS = tuple(f"week_{back}" for back in range(12))
-# The weight of each past week in a channel's share of the traffic, newest first.
-RECENT_WEIGHTS = (0.4, 0.3, 0.2, 0.1)
+# All earlier weeks count, each with this part of the weight of the week after it. A channel's share of the traffic
+# changes quickly, and its weekday pattern and dispersion slowly.
+SHARE_DECAY = 0.55
+PATTERN_DECAY = 0.87
 # The weekday pattern of all traffic counts as much as this many sessions of the channel's own.
 SHARED_PATTERN_SESSIONS = 500
 # A day's true rate may differ from the smooth estimate by about this share.
@@ -34,13 +33,13 @@ def daily_sessions(summary: DataFrame) -> DataFrame:
 
 
 def forecast_week(counts: DataFrame, first_day: date, level: float = LEVEL) -> DataFrame:
-    """Forecast the seven days from ``first_day`` for the established channels, from the counts of earlier days."""
+    """Forecast seven days from ``first_day`` for the established channels, from the counts of all earlier days."""
     slots = materialize(_weekday_histories(counts, first_day))
-    fitted = slots.withColumns({"smooth": _smooth_estimate(_all_traffic(slots)), "dispersion": _dispersion()})
+    fitted = slots.withColumns({"smooth": _smooth_estimate(slots), "dispersion": _dispersion()})
 
     shift_variance = F.pow(RATE_SHIFT * F.col("smooth"), 2)
     variance = shift_variance + F.col("dispersion") * (F.col("smooth") + 1)
-    forecast = F.col("smooth") + shift_variance / variance * (F.col(WEEK_COLUMNS[0]) - F.col("smooth"))
+    forecast = F.col("smooth") + shift_variance / variance * (F.col("last_week") - F.col("smooth"))
     margin = NormalDist().inv_cdf(0.5 + level / 2) * F.sqrt(variance)
     return fitted.select(
         "channel",
@@ -67,44 +66,43 @@ def backtest_last_week(summary: DataFrame) -> DataFrame:
 
 
 def _weekday_histories(counts: DataFrame, first_day: date) -> DataFrame:
-    """Seven rows per established channel: for each ``slot`` of the week ahead, that weekday's past counts."""
-    days_back = F.datediff(F.lit(first_day), "day") - 1
-    past = counts.where(F.col("channel").isNotNull() & (days_back >= 0))
-    established = past.groupBy("channel").count().where(F.col("count") >= MIN_ACTIVE_DATES)
-    slots = established.select("channel", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("slot"))
-    recent = past.where(days_back < 7 * len(WEEK_COLUMNS)).withColumn("slot", 6 - days_back % 7)
-    weeks = [
-        F.sum(F.when(F.floor(days_back / 7) == back, F.col("sessions")).otherwise(0)).alias(name)
-        for back, name in enumerate(WEEK_COLUMNS)
-    ]
-    return slots.join(recent, ["channel", "slot"], "left").groupBy("channel", "slot").agg(*weeks)
-
-
-def _all_traffic(slots: DataFrame) -> np.ndarray:
-    """The sessions of all channels together, as seven slots by past weeks. A trace in each keeps ratios defined."""
-    totals = np.full((7, len(WEEK_COLUMNS)), 0.1)
-    for slot, *weeks in slots.groupBy("slot").sum(*WEEK_COLUMNS).collect():
-        totals[slot] += weeks
-    return totals
-
-
-def _smooth_estimate(all_traffic: np.ndarray) -> Column:
-    weekly_totals, shared_pattern = all_traffic.sum(axis=0), all_traffic.sum(axis=1) / all_traffic.sum()
-    own_recent = _channel_total(sum(weight * F.col(name) for weight, name in zip(RECENT_WEIGHTS, WEEK_COLUMNS)))
-    traffic_share = own_recent / float(weekly_totals[: len(RECENT_WEIGHTS)] @ RECENT_WEIGHTS)
-
-    on_weekday = sum(map(F.col, WEEK_COLUMNS))
-    borrowed = SHARED_PATTERN_SESSIONS * F.lit(shared_pattern.tolist())[F.col("slot")]
-    weekday_share = (on_weekday + borrowed) / (_channel_total(on_weekday) + SHARED_PATTERN_SESSIONS)
-    return float(weekly_totals[0]) * traffic_share * weekday_share
+    """Seven rows per established channel: for each ``slot`` of the week ahead, decayed sums over that weekday."""
+    dated = counts.withColumn("back", F.datediff(F.lit(first_day), "day") - 1)
+    past = dated.where(F.col("channel").isNotNull() & (F.col("back") >= 0))
+    spans = past.groupBy("channel").agg(F.count("*").alias("dates"), F.max("back").alias("oldest"))
+    calendar = spans.where(F.col("dates") >= MIN_ACTIVE_DATES).select(
+        "channel", F.explode(F.sequence(F.lit(0), "oldest")).alias("back")
+    )
+    sessions, week, earlier = F.zeroifnull("sessions"), F.floor(F.col("back") / 7), F.col("week_before")
+    days = calendar.join(past, ["channel", "back"], "left").withColumn(
+        "week_before", F.lead(sessions, 7).over(Window.partitionBy("channel").orderBy("back"))
+    )
+    slow_weight = F.pow(PATTERN_DECAY, week)
+    return days.groupBy("channel", (6 - F.col("back") % 7).alias("slot")).agg(
+        F.sum(F.when(week == 0, sessions)).alias("last_week"),
+        F.sum(F.pow(SHARE_DECAY, week) * sessions).alias("recent"),
+        F.sum(slow_weight * sessions).alias("usual"),
+        F.sum(slow_weight * F.pow(sessions - earlier, 2)).alias("squared_steps"),
+        F.sum(slow_weight * (sessions + earlier)).alias("step_sizes"),
+    )
+
+
+def _smooth_estimate(slots: DataFrame) -> Column:
+    """A channel's part of all traffic, which is collected as one row per weekday."""
+    weekdays = sorted(slots.groupBy("slot").sum("last_week", "recent", "usual").collect())
+    last_week, recent, usual = ([weekday[place] for weekday in weekdays] for place in (1, 2, 3))
+    traffic_share = _channel_total(F.col("recent")) / (sum(recent) or 1)
+    shared_pattern = F.lit(usual).cast("array<double>")[F.col("slot")] / (sum(usual) or 1)
+    own_pattern, borrowed = F.col("usual"), SHARED_PATTERN_SESSIONS * shared_pattern
+    weekday_share = (own_pattern + borrowed) / (_channel_total(own_pattern) + SHARED_PATTERN_SESSIONS)
+    # Decayed sums never reach zero, but a channel that is long dead should.
+    return F.round(sum(last_week) * traffic_share * weekday_share, 3)
 
 
 def _dispersion() -> Column:
     """The ratio of variance to mean in a channel's counts; at least the 1 of a Poisson count."""
-    successive = list(pairwise(map(F.col, WEEK_COLUMNS)))
-    squares = _channel_total(sum(F.pow(later - earlier, 2) for later, earlier in successive))
-    sizes = _channel_total(sum(later + earlier for later, earlier in successive))
-    return F.greatest(F.try_divide(squares, sizes), F.lit(1.0))
+    ratio = F.try_divide(_channel_total(F.col("squared_steps")), _channel_total(F.col("step_sizes")))
+    return F.greatest(ratio, F.lit(1.0))
 
 
 def _channel_total(value: Column) -> Column:
