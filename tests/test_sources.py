@@ -56,10 +56,18 @@ def corrupted(text: str, generator: random.Random) -> str:
     return text
 
 
+POSING_STRINGS = [
+    document({"2025-01-02": entry()})[:-1] + f', "{series.SERIES_MEMBER}": "{{x"}}',
+    document({"2025-01-02": json.dumps(entry())}).replace('"{', '"\\u007B'),
+    document({"ends in a backslash\\": json.dumps(entry()), "colon": ":", "2025-01-03": entry()}),
+    document({"2025-01-02": entry()}).replace('"10.5"', '"\\u00310.5"'),
+]
+
+
 def test_decoding_agrees_with_the_json_module_on_damaged_bodies(spark):
     generator = random.Random(1)
     seeds = [odd_rows.long_series(2), document({"a": {}, "b": [1, {"c": None}]}), document([{}]), document({})]
-    bodies = odd_rows.BODIES + [corrupted(generator.choice(seeds), generator) for _ in range(20_000)]
+    bodies = odd_rows.BODIES + POSING_STRINGS + [corrupted(generator.choice(seeds), generator) for _ in range(20_000)]
     documents = series.decode_documents(responses(spark, bodies))
     readings = [read_in_python(body) for body in bodies]
 

@@ -46,9 +46,12 @@ def decode_documents(responses: DataFrame) -> DataFrame:
     answered = F.col("http_status").eqNullSafe(200)
     bodies = responses.withColumns({"answered": answered, "body": F.when(answered, F.col("body"))})
     sealed = bodies.withColumn("seal", F.xxhash64("body").cast("string"))
-    parsed = sealed.withColumn("as_map", once(_parse_body("map<string,string>")))
+    # A string can hold an entry's fields only by escaping their quotes.
+    plain, guarded = F.col("body"), _without_posing_strings(F.col("body"))
+    first_reading = _parse_body(F.when(plain.contains("\\"), guarded).otherwise(plain), "map<string,string>")
+    parsed = sealed.withColumn("as_map", once(first_reading))
     # Where the first reading stumbled, a second one that takes any value tells broken JSON from a wrong shape.
-    parsed = parsed.withColumn("as_text", F.when(F.col("as_map.unread").isNotNull(), _parse_body("string")))
+    parsed = parsed.withColumn("as_text", F.when(F.col("as_map.unread").isNotNull(), _parse_body(guarded, "string")))
 
     series = _series_of("as_map")
     is_json = _is_complete("as_map") | _is_complete("as_text")
@@ -114,12 +117,19 @@ def unnest_bars(checked: DataFrame, price_type: str = "double", keep_empty: bool
     )
 
 
-def _parse_body(series_type: str) -> Column:
+def _without_posing_strings(body: Column) -> Column:
+    """Members are read as raw JSON, where a string that holds an object would look like one.
+
+    So every string value gets a colon put before its text, unless it starts like a number and may be a measure.
+    All strings are matched in turn, so a quote inside one is never taken for the start of another.
+    """
+    rest = r'(?:[^"\\]++|\\.)*+"?'
+    like_number = r"[-0-9]|\\u00(?:2[dD]|3[0-9])"
+    return F.regexp_replace(body, rf'(:)(\s*+")(?!{like_number})({rest})|("{rest})', "$1$2$1$3$4")
+
+
+def _parse_body(body: Column, series_type: str) -> Column:
     """Parse ``body`` followed by its ``seal``. The seal is only found again if the body is exactly one JSON value."""
-    body = F.col("body")
-    # Entries are read as raw JSON, where a string that holds an object would look like one. Spoil such strings.
-    object_in_string = r'(?<!\\)("\s*:\s*")(?=(?:\s|\\[nrt])*+\{)'
-    body = F.when(body.contains("\\"), F.regexp_replace(body, object_in_string, "$1_")).otherwise(body)
     text = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":'), "seal", F.lit("}]}"))
     schema = f"parts array<struct<`{SERIES_MEMBER}`: {series_type}, seal: string>>, unread string"
     return F.from_json(text, schema, STRICT_JSON)
