@@ -29,7 +29,8 @@ def prose(seed: int, words: int = 120, words_per_line: int = 12) -> str:
     """Invented sentences that share no longer passage with those of another seed."""
     pick = random.Random(seed)
     syllables = "ka lo mi ne su ta ri po ve da bu ge".split()
-    made = ["".join(pick.choices(syllables, k=pick.randint(1, 4))) + pick.choice(["", "", "", "."]) for _ in range(words)]
+    endings = ["", "", "", "."]
+    made = ["".join(pick.choices(syllables, k=pick.randint(1, 4))) + pick.choice(endings) for _ in range(words)]
     return "\n".join(" ".join(made[start : start + words_per_line]) for start in range(0, words, words_per_line))
 
 

@@ -120,6 +120,6 @@ def test_the_sample_corpus(spark, sample_dir):
     def digest(items: tuple) -> str:
         return hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
 
-    expected = [(doc_id, size, len(hits), len(items), digest(items), bool(hits)) for doc_id, size, hits, items in findings]
+    expected = [(key, size, len(hits), len(items), digest(items), bool(hits)) for key, size, hits, items in findings]
     assert bag(queries.benchmark_overlap(spark, sample_dir)) == Counter(expected)
     assert any(row[-1] for row in expected)

@@ -58,7 +58,8 @@ def test_odd_rows(spark, model):
 def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
     for taught, expected in ([("b", "same"), ("a", "same")], ("a", 0.5)), ([], ("und", 0)):
         model = language_id.train(frame(spark, "lang string, text string", taught))
-        assert bag(language_id.with_language(corpus(spark, [(1, "same")]), model), "lang_pred", "score") == {expected: 1}
+        predicted = language_id.with_language(corpus(spark, [(1, "same")]), model)
+        assert bag(predicted, "lang_pred", "score") == {expected: 1}
 
 
 def test_held_out_accuracy(spark, sample_dir):

@@ -42,7 +42,7 @@ def test_the_sample_corpus_is_even_in_all_dimensions(spark, sample_dir):
 
 def test_opposed_dimensions_are_balanced_over_many_lots_however_the_input_is_dealt(spark, settings):
     pick = random.Random(6)
-    rows = [(number, f"{number}" + pick.choice(["x", " x"]) * int(pick.paretovariate(2) * 50)) for number in range(4000)]
+    rows = [(key, f"{key}" + pick.choice(["x", " x"]) * int(pick.paretovariate(2) * 50)) for key in range(4000)]
     first = sharding.assign_shards(corpus(spark, rows), 5, groups_per_lot=500)
     assert (unevenness(first.toPandas()) <= [0.01, 0.03, 0.03]).all()
     expected = bag(first)

@@ -92,8 +92,8 @@ def test_other_kinds_of_model(model, kind, byte_fallback, rules):
         if {PieceType.BYTE: byte_fallback, PieceType.NORMAL: pick.random() < 0.8}.get(piece.type, True)
     ]
     options = dict(add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True)
-    normaliser = sentencepiece.SentencePieceNormalizer(rule_name=rules, **options).serialized_model_proto() if rules else b""
-    content = model_file(kind, kept, normaliser)
+    normaliser = rules and sentencepiece.SentencePieceNormalizer(rule_name=rules, **options).serialized_model_proto()
+    content = model_file(kind, kept, normaliser or b"")
     own, theirs = PieceModel.parse(content), sentencepiece.SentencePieceProcessor(model_proto=content)
     ids = PieceTransducer(own).encode(pa.array(TEXTS))
     assert ids.to_pylist() == theirs.encode(TEXTS)

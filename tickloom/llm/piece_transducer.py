@@ -68,7 +68,8 @@ class Lexicon:
         slots = offsets_of(highest - lowest + 1) + margin
         self.base = (slots[:-1] - lowest).astype(np.int32)
         self.source, self.target = np.full((2, slots[-1] + margin), -1, np.int32)
-        source, symbol, target = np.array([(state, *arc) for state, arcs in enumerate(states) for arc in arcs.items()]).T
+        every_arc = [(state, *arc) for state, arcs in enumerate(states) for arc in arcs.items()]
+        source, symbol, target = np.array(every_arc).T
         self.source[self.base[source] + symbol], self.target[self.base[source] + symbol] = source, target
 
     def arcs(self, symbols: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

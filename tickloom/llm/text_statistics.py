@@ -82,8 +82,8 @@ def labelled_sample(
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
-    known = matching_rows(marks.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label")), texts, ["id"])
-    chosen = write_and_reread(known.orderBy(F.xxhash64("id"), "id").limit(max_rows))
+    usable = marks.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
+    chosen = write_and_reread(matching_rows(usable, texts, ["id"]).orderBy(F.xxhash64("id"), "id").limit(max_rows))
     measured = texts.join(F.broadcast(chosen), "id").select(
         "id", "label", F.xxhash64("text").alias("text_hash"), features("text").alias("features")
     )
