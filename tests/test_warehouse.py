@@ -3,17 +3,20 @@
 import csv
 import random
 from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, frame, restarted, stopped_at
+from tests.support import Stop, at, bag, frame, restarted, stopped_at
 from tickloom.tables import PRICE_HISTORY, SESSION_SUMMARY, USER_SESSION_CHANNEL
-from tickloom.warehouse import Period, Table, TableSpec, Warehouse, csv_export, loads
+from tickloom.warehouse import Period, Table, TableSpec, Warehouse, compaction, csv_export, loads
 from tickloom.warehouse.folders import OutputFolders
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 15) for month in (1, 2, 3))
@@ -120,11 +123,75 @@ def test_a_stop_before_the_finish_marker_leaves_the_old_rows(spark, warehouse, s
 @layouts
 def test_a_stop_after_the_finish_marker_is_completed_on_opening(spark, warehouse, spec):
     table = filled(warehouse, spec)
-    with stopped_at(Table, "_point"):
+    with stopped_at(Table, "_publish"):
         loads.upsert(table, frame(spark, spec, [("A", JANUARY, 10), ("A", FEBRUARY, 20)]))
     assert bag(warehouse.read(spec), "price") == Counter([(10,), (20,), (3,), (4,)])
 
 
+def is_ddl(statement: str) -> bool:
+    return statement.startswith(("CREATE", "ALTER", "DROP"))
+
+
+@pytest.mark.parametrize("load", [loads.merge, loads.full_refresh])
+def test_sql_sees_wholly_old_or_wholly_new_rows_after_a_stop_at_any_statement(spark, warehouse, load):
+    table = warehouse.table(MONTHLY)
+
+    def load_price(price: int, stop_at: int | None = None) -> bool:
+        statements, run_sql = count(), SparkSession.sql
+
+        def sql(session: SparkSession, statement: str):
+            if is_ddl(statement) and next(statements) == stop_at:
+                raise Stop
+            return run_sql(session, statement)
+
+        with pytest.MonkeyPatch.context() as patch, suppress(Stop):
+            patch.setattr(SparkSession, "sql", sql)
+            load(table, frame(spark, MONTHLY, [("A", day, price) for day in (JANUARY, FEBRUARY, MARCH)]))
+            return True
+        return False
+
+    for stop_at in count():
+        load_price(0)
+        finished = load_price(1, stop_at)
+        assert bag(spark.table(table.catalog_name), "price") == {(int(finished),): 3}
+        if finished:
+            break
+    assert stop_at >= 4
+
+
+@layouts
+def test_reading_changes_nothing_in_the_catalog(spark, warehouse, monkeypatch, spec):
+    table = filled(warehouse, spec)
+    warehouse.replace_from_query("analytics.result", spark.range(3))
+    with stopped_at(Table, "_publish"):
+        loads.append(table, frame(spark, spec, [("C", MARCH, 5)]))
+    statements, run_sql = [], SparkSession.sql
+    monkeypatch.setattr(SparkSession, "sql", lambda session, text: statements.append(text) or run_sql(session, text))
+    for reader in (warehouse, restarted(warehouse)):
+        assert bag(reader.read(spec)) == Counter([*STORED, ("C", MARCH, 5)])
+        assert reader.read_result("analytics.result").count() == 3
+    assert not any(map(is_ddl, statements))
+
+
+def test_compaction_merges_only_untidy_periods_and_survives_a_stop(spark, warehouse):
+    spec = replace(MONTHLY, by_load=True)
+    table, days = warehouse.table(spec), [[JANUARY, None, *[FEBRUARY] * 25], *[[MARCH, MARCH, None]] * 3]
+    for load in days:
+        loads.append(table, frame(spark, spec, [("A", day, 1) for day in load]))
+    rows, january = bag(table.read()), table.read(["2025-01-01"]).inputFiles()
+    with stopped_at(OutputFolders, "finish"):
+        compaction.compact(table, rows_per_file=10)
+    assert bag(table.read()) == rows
+
+    assert compaction.compact(table, rows_per_file=10) == 3
+    files = bag(compaction.with_file_numbers(table), "day", "file_no")
+    february = {(FEBRUARY, 1): 10, (FEBRUARY, 2): 10, (FEBRUARY, 3): 5}
+    assert files == {(JANUARY, 1): 1, (None, 1): 4, (MARCH, 1): 6, **february}
+    assert bag(restarted(warehouse).read(spec)) == rows
+    assert (table.read(["2025-01-01"]).inputFiles(), table.load_numbers()) == (january, {0, 1, 2, 3, 4})
+    assert compaction.compact(table, rows_per_file=10) == 0
+
+
 def test_swapping_rows_can_empty_a_partition(spark, warehouse):
     table = filled(warehouse, MONTHLY)
     loads.swap_rows(table, table.read().where("price = 1"), frame(spark, MONTHLY, [("A", MARCH, 1)] * 2))

@@ -1,11 +1,10 @@
 """A data folder: one ``<table>.parquet`` file or directory per table, read with the declared schemas."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.runtime import in_parallel
 from tickloom.warehouse import TableSpec, Warehouse
+from tickloom.warehouse.folders import literal_path
 
 
 def dataset_path(data_dir: str, spec: TableSpec) -> str:
@@ -26,7 +25,7 @@ def stream_dataset(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a directory or a pattern, but not a plain file. This pattern matches just the path.
-    escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", dataset_path(data_dir, spec))
+    escaped = literal_path(dataset_path(data_dir, spec))
     return reader.parquet(escaped.removesuffix(".parquet") + "[.]parquet")
 
 

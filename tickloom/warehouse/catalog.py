@@ -45,28 +45,30 @@ class Warehouse:
         return schema
 
     def table(self, spec: TableSpec, name: str | None = None) -> Table:
-        """Open a declared table, under ``name`` if given. It is created if absent; existing rows stay."""
+        """Open a declared table for writing, under ``name`` if given. It is created if absent; existing rows stay."""
         spec = spec.named(name)
         self.create_schema(spec.layer)
-        return Table(self.spark, spec, self.catalog_name(spec.name), self._home(spec.name))
+        table = self._stored(spec)
+        table.open()
+        return table
 
     def holds(self, name: str) -> bool:
         """Whether a table of this name is stored under the warehouse's own folder."""
         return self._files.exists(self._home(name))
 
     def read(self, spec: TableSpec, name: str | None = None) -> DataFrame:
-        """Read a stored table, a linked table or a view by name. Fails if there is none."""
+        """Read a stored table, a linked table or a view by name. Fails if there is none, and changes nothing."""
         spec = spec.named(name)
         if self.holds(spec.name):
-            return self.table(spec).read()
-        return self.spark.table(self.catalog_name(spec.name)).select(*spec.columns)
+            return self._stored(spec).read()
+        return self.spark.table(self.catalog_name(spec.name)).select(*map(quote_name, spec.columns))
 
     def read_result(self, name: str) -> DataFrame:
         """Read a table that :meth:`replace_from_query` made. Its columns are taken from its files."""
         newest = OutputFolders(self.spark, self._home(name)).newest()
         if newest is None:
             raise FileNotFoundError(f"{name} has not been written under {self.root}")
-        return self.table(TableSpec.like(name, self.spark.read.parquet(newest.path))).read()
+        return self._stored(TableSpec.like(name, self.spark.read.parquet(newest.path))).read()
 
     def link(self, spec: TableSpec, path: str) -> None:
         """Make Parquet data that lies elsewhere readable by name. Jobs cannot change a linked table."""
@@ -94,7 +96,9 @@ class Warehouse:
 
     def replace_view(self, name: str, source: TableSpec, columns: Sequence[str]) -> DataFrame:
         """Create or replace a view of some columns of a table. It follows later changes of the table."""
-        projection = ", ".join(map(quote_name, self.read(source).select(*columns).columns))
+        if self.holds(source.name):
+            self.table(source)
+        projection = ", ".join(map(quote_name, columns))
         view = self.catalog_name(name)
         self.create_schema(name.partition(".")[0])
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {projection} FROM {self.catalog_name(source.name)}")
@@ -111,6 +115,9 @@ class Warehouse:
                 for output in OutputFolders(self.spark, self._home(f"{layer}.{table}")).unused():
                     yield output.path
 
+    def _stored(self, spec: TableSpec) -> Table:
+        return Table(self.spark, spec, self.catalog_name(spec.name), self._home(spec.name))
+
     def _home(self, name: str) -> str:
         layer, _, table = name.partition(".")
         return f"{self.root}/{_checked_part(layer)}/{_checked_part(table)}"

@@ -5,7 +5,7 @@ a home folder, and counts only once it carries a finish marker. Nothing here del
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -14,6 +14,11 @@ FINISH_MARKER = "_FINISHED"
 FOLDER_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<extent>whole|part)(?:-(?P<label>[A-Za-z0-9_-]+))?")
 
 
+def literal_path(path: str) -> str:
+    """``path`` as a pattern that matches only itself, since Spark's readers take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The few Hadoop file system calls that DataFrames do not offer."""
 
@@ -22,6 +27,7 @@ class FileSystem:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._paths_of = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._as_sequence = getattr(context._jvm, "scala.Predef").genericWrapArray
+        self._new_array = context._gateway.new_array
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -40,6 +46,24 @@ class FileSystem:
         listing = self._as_sequence(self._paths_of(self._system.listStatus(self._path(folder)))).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def find(self, folder: str, names: Collection[str]) -> list[tuple[str, int, int]]:
+        """The path, size and modification time in milliseconds of each file of one of ``names`` under ``folder``.
+
+        Unlike Spark's own listing, this also looks into folders whose names start with ``_`` or a dot.
+        """
+        level, listed = self._new_array(self._path, 1), None
+        level[0] = self._path(folder)
+        # Listing a file gives the file itself, so the list stops changing once no folder is left in it.
+        while True:
+            statuses = self._system.listStatus(level)
+            level = self._paths_of(statuses)
+            listed, before = self._as_sequence(level).mkString("\0"), listed
+            if listed == before:
+                break
+        paths = enumerate(listed.split("\0"))
+        found = [(path, statuses[index]) for index, path in paths if path.rpartition("/")[2] in names]
+        return [(path, status.getLen(), status.getModificationTime()) for path, status in found]
+
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents if they are absent."""
         self._system.mkdirs(self._path(folder))
@@ -79,9 +103,10 @@ class OutputFolders:
         """The finished outputs with a number above ``after``, oldest first."""
         return [output for output in self.all() if output.number > after and self._is_finished(output)]
 
-    def newest(self) -> Output | None:
-        """The last finished output."""
-        return next((output for output in reversed(self.all()) if self._is_finished(output)), None)
+    def newest(self, whole: bool = False) -> Output | None:
+        """The last finished output; with ``whole``, the last that replaced all earlier ones."""
+        candidates = (output for output in reversed(self.all()) if output.whole or not whole)
+        return next(filter(self._is_finished, candidates), None)
 
     def begin(self, whole: bool = True, label: str | None = None) -> Output:
         """Name the folder for the next write."""

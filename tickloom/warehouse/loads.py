@@ -35,7 +35,7 @@ def append(table: Table, batch: DataFrame, load_no: int | None = None) -> None:
         rewrite(table, batch, lambda stored: stored.unionByName(batch))
     elif load_no is None:
         table.add_load(batch, table.next_load_no())
-    elif load_no not in table.load_numbers():
+    elif not table.has_load(load_no):
         table.add_load(batch, load_no)
 
 
@@ -54,21 +54,21 @@ def upsert(table: Table, batch: DataFrame, order_by: Sequence[str] = ()) -> None
     merge(table, materialize(winners.unionByName(batch.where(~has_key))))
 
 
-def merge(table: Table, batch: DataFrame) -> None:
+def merge(table: Table, batch: DataFrame, label: str | None = None) -> None:
     """:func:`upsert` for a materialized batch that is known to have one row per key."""
     _check_within_periods(table, table.spec.key)
     rows = table.spec.conform(batch)
-    rewrite(table, rows, lambda stored: stored.join(rows, list(table.spec.key), "left_anti").unionByName(rows))
+    rewrite(table, rows, lambda stored: stored.join(rows, list(table.spec.key), "left_anti").unionByName(rows), label)
 
 
-def replace_slice(table: Table, batch: DataFrame, scope: Sequence[str]) -> None:
+def replace_slice(table: Table, batch: DataFrame, scope: Sequence[str], label: str | None = None) -> None:
     """Delete the stored rows that equal any batch row in the ``scope`` columns, and insert the batch."""
     _check_within_periods(table, scope)
     if table.spec.period and list(scope) == [table.spec.period.name]:
-        table.replace_periods(table.spec.conform(batch))
+        table.replace_periods(table.spec.conform(batch), label=label)
     else:
         rows = materialize(table.spec.conform(batch))
-        rewrite(table, rows, lambda stored: other_rows(stored, rows, scope).unionByName(rows))
+        rewrite(table, rows, lambda stored: other_rows(stored, rows, scope).unionByName(rows), label)
 
 
 def swap_rows(table: Table, old: DataFrame, new: DataFrame, label: str | None = None) -> None:

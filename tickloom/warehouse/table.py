@@ -1,22 +1,26 @@
-"""An external Parquet table that is changed by writing a new folder and then pointing the catalog at it.
+"""A Parquet table that is changed by writing a new folder and then making one call to the catalog.
 
 A failed or stopped write therefore leaves the old rows as they were, and a query may read the table that it
-replaces. If a run stops after the write but before the catalog has followed, or if the catalog did not outlive
-the session, opening the table points the catalog at the finished folders again.
+replaces. The table's name is a view of one of two external entries. A change that takes a single statement is made
+on the entry in view. Any other is prepared on the spare entry, and the view is then switched to it. So wherever a
+run stops, SQL sees either all of the old rows or all of the new ones.
+
+The finished folders are the truth. If the catalog lags behind them, or did not outlive the session, the next writer
+brings it up to date. Readers never change it, and read the folders directly in the meantime.
 """
 
 import hashlib
-import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.warehouse.folders import Output, OutputFolders
+from tickloom.warehouse.folders import Output, OutputFolders, literal_path
 from tickloom.warehouse.spec import LOAD_NO, TableSpec, column_list, quote_name, quote_text
 
 HOME_PROPERTY = "tickloom.home"
 OUTPUT_PROPERTY = "tickloom.output"
+ENTRY_SUFFIXES = ("__a", "__b")
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -36,8 +40,16 @@ class Table:
         self._outputs = OutputFolders(spark, home)
         # A digest, because Spark redacts property values that contain words such as "url".
         self._home_digest = hashlib.sha256(self._outputs.home.encode()).hexdigest()
-        self._create(catalog_name)
+        self._is_open = False
+
+    def open(self) -> None:
+        """Create the table unless it exists, and finish what an earlier writer left unpublished."""
+        if not self.spark.catalog.tableExists(self.catalog_name):
+            first = self.catalog_name + ENTRY_SUFFIXES[0]
+            self._create(first)
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.catalog_name} AS SELECT * FROM {first}")
         self._publish()
+        self._is_open = True
 
     def read(self, periods: Periods | None = None) -> DataFrame:
         """The table's rows; with ``periods``, only those of these partitions."""
@@ -50,7 +62,9 @@ class Table:
 
     def scan(self) -> DataFrame:
         """The table's rows together with their partition columns."""
-        return self.spark.table(self.catalog_name)
+        if self._is_open or self._is_published():
+            return self.spark.table(self.catalog_name)
+        return self._scan_folders()
 
     def periods_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that ``rows`` fall into, as date texts. The calendar bounds their number."""
@@ -58,7 +72,11 @@ class Table:
 
     def load_numbers(self) -> set[int]:
         """The numbers of the loads added so far."""
-        return {int(partition.rpartition(f"{LOAD_NO}=")[2]) for partition in self._known_partitions()}
+        return {int(partition.rpartition(f"{LOAD_NO}=")[2]) for partition in self._partitions(self._find_entries()[0])}
+
+    def has_load(self, load_no: int) -> bool:
+        """Whether the load with this number has been added."""
+        return bool(self._partitions(self._find_entries()[0], f"{LOAD_NO}={load_no}"))
 
     def next_load_no(self) -> int:
         """A number above those of all loads. Rows that replaced the whole table count as load 0."""
@@ -69,6 +87,11 @@ class Table:
         newest = self._outputs.newest()
         return newest.number if newest else 0
 
+    def last_replacement_no(self) -> int:
+        """The number of the latest write that replaced the whole table; 0 if none did."""
+        newest = self._outputs.newest(whole=True)
+        return newest.number if newest else 0
+
     def last_label(self) -> str | None:
         """The label of the latest write. A job labels its writes to learn after a restart how far it came."""
         newest = self._outputs.newest()
@@ -88,28 +111,41 @@ class Table:
         partitions = [] if self.spec.period else [f"{LOAD_NO}={load_no}"]
         self._write(rows, self._outputs.begin(whole=False), partitions, load_no)
 
-    def reregister(self) -> None:
-        """Build a new catalog entry from the declaration and the finished folders, and swap it in.
+    def replace_files(self, rows: DataFrame, periods: Periods | None, rows_per_file: int) -> None:
+        """Store the table's own rows again, all or those of some ``periods``, in files as ``rows`` is partitioned.
 
-        Readers never see old and new partitions mixed. The table is external, so dropping its entry touches no file.
+        Rows of numbered loads move to load 0. The numbers stay taken, and the latest label stays the latest.
         """
-        successor = f"{self.catalog_name}__{uuid.uuid4().hex[:8]}"
-        self._create(successor)
-        self._point(successor, self._outputs.finished(), known=set())
-        self.spark.sql(f"DROP TABLE {self.catalog_name}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.catalog_name}")
+        partitions = self._partitions(self._find_entries()[0])
+        if periods is not None:
+            chosen = {f"{self.spec.period.name}={value or NULL_PARTITION}" for value in periods}
+            partitions = {partition for partition in partitions if partition.partition("/")[0] in chosen}
+        output = self._outputs.begin(whole=periods is None, label=self.last_label())
+        self._write(rows, output, partitions, 0, rows_per_file)
+
+    def reregister(self) -> None:
+        """Switch to an entry that is built anew from the declaration, after its columns have changed."""
+        self._switch(afresh=True)
 
     def _write(
-        self, rows: DataFrame, output: Output, partitions: Collection[str] = (), load_no: int | None = None
+        self,
+        rows: DataFrame,
+        output: Output,
+        partitions: Collection[str] = (),
+        load_no: int | None = None,
+        rows_per_file: int | None = None,
     ) -> None:
         spec = self.spec
         rows = rows.select(*[F.col(quote_name(name)).cast(data_type) for name, data_type in spec.columns.items()])
         if spec.period:
+            rows = rows.withColumn(spec.period.name, spec.period.value())
+        if spec.period and not rows_per_file:
             # Rebalancing gathers each period into few files, but lets several tasks share a crowded one.
-            rows = rows.withColumn(spec.period.name, spec.period.value()).hint("rebalance", spec.period.name)
+            rows = rows.hint("rebalance", spec.period.name)
         if spec.by_load:
             rows = rows.withColumn(LOAD_NO, F.lit(load_no))
-        rows.write.partitionBy(*spec.partition_columns).parquet(output.path)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+        writer.partitionBy(*spec.partition_columns).parquet(output.path)
         for partition in partitions:
             self._outputs.files.make_folder(f"{output.path}/{partition}")
         self._outputs.finish(output)
@@ -128,32 +164,93 @@ class Table:
 
     def _publish(self) -> None:
         """Bring the catalog up to date with the finished outputs that it does not know yet."""
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name}").collect())
-        if properties.get(HOME_PROPERTY) != self._home_digest:
-            raise ValueError(f"{self.catalog_name} already names a table that is not kept in {self._outputs.home}")
-        published = int(properties[OUTPUT_PROPERTY])
+        shown, _ = self._find_entries()
+        published = self._published_no(shown)
         if pending := self._outputs.finished(after=published):
-            known = self._known_partitions() if published and self.spec.partition_columns else set()
-            if known and any(output.whole for output in pending):
-                self.reregister()
+            actions = self._actions(shown, pending, published)
+            if actions is not None and len(actions) <= 1:
+                self._alter(shown, actions, pending)
             else:
-                self._point(self.catalog_name, pending, known)
-
-    def _point(self, entry: str, outputs: Sequence[Output], known: set[str]) -> None:
-        """Point a catalog entry, which has the partitions ``known``, at what ``outputs`` hold."""
-        if self.spec.partition_columns:
-            holders = self._outputs.holders(outputs)
-            places = {name: quote_text(f"{output.path}/{name}") for name, output in holders.items()}
-            actions = [f"{_clause(name)} SET LOCATION {places[name]}" for name in places.keys() & known]
-            if added := places.keys() - known:
-                actions.append("ADD " + " ".join(f"{_clause(name)} LOCATION {places[name]}" for name in added))
-        else:
-            actions = [f"SET LOCATION {quote_text(outputs[-1].path)}"]
-        for action in (*actions, f"SET TBLPROPERTIES ('{OUTPUT_PROPERTY}' = '{outputs[-1].number}')"):
+                self._switch()
+
+    def _switch(self, afresh: bool = False) -> None:
+        """Bring the spare entry up to date and put it in view. It is external, so dropping it touches no file."""
+        _, spare = self._find_entries()
+        actions = None
+        if not afresh and self.spark.catalog.tableExists(spare):
+            published = self._published_no(spare)
+            pending = self._outputs.finished(after=published)
+            actions = self._actions(spare, pending, published)
+        if actions is None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {spare}")
+            self._create(spare)
+            pending = self._outputs.finished()
+            actions = self._actions(spare, pending, published=0)
+        self._alter(spare, actions, pending)
+        self.spark.sql(f"ALTER VIEW {self.catalog_name} AS SELECT * FROM {spare}")
+
+    def _actions(self, entry: str, outputs: Sequence[Output], published: int) -> list[str] | None:
+        """What points an entry at ``outputs``; None if it has partitions that must go, and so has to be made anew."""
+        if not self.spec.partition_columns:
+            return [f"SET LOCATION {quote_text(output.path)}" for output in outputs[-1:]]
+        # An entry that knows no output may still have partitions, from a publish that stopped halfway.
+        is_used = published or self._partitions(entry)
+        if is_used and any(output.whole for output in outputs):
+            return None
+        places = {name: quote_text(f"{output.path}/{name}") for name, output in self._outputs.holders(outputs).items()}
+        known = {name for name in places if is_used and self._partitions(entry, name)}
+        actions = [f"{_clause(name)} SET LOCATION {places[name]}" for name in known]
+        if added := places.keys() - known:
+            actions.append("ADD " + " ".join(f"{_clause(name)} LOCATION {places[name]}" for name in added))
+        return actions
+
+    def _alter(self, entry: str, actions: Sequence[str], outputs: Sequence[Output]) -> None:
+        progress = [f"SET TBLPROPERTIES ('{OUTPUT_PROPERTY}' = '{output.number}')" for output in outputs[-1:]]
+        for action in (*actions, *progress):
             self.spark.sql(f"ALTER TABLE {entry} {action}")
 
-    def _known_partitions(self) -> set[str]:
-        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()}
+    def _find_entries(self) -> list[str]:
+        """The entry that the view shows, and the spare one."""
+        definition = self.spark.sql(f"SHOW CREATE TABLE {self.catalog_name}").collect()[0][0].strip()
+        entries = [self.catalog_name + suffix for suffix in ENTRY_SUFFIXES]
+        if not definition.endswith(tuple(entries)):
+            raise self._name_is_taken()
+        return sorted(entries, key=definition.endswith, reverse=True)
+
+    def _published_no(self, entry: str) -> int:
+        """The number of the last output that an entry knows."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {entry}").collect())
+        if properties.get(HOME_PROPERTY) != self._home_digest:
+            raise self._name_is_taken()
+        return int(properties[OUTPUT_PROPERTY])
+
+    def _name_is_taken(self) -> ValueError:
+        return ValueError(f"{self.catalog_name} already names a table that is not kept in {self._outputs.home}")
+
+    def _is_published(self) -> bool:
+        known = self.spark.catalog.tableExists(self.catalog_name)
+        return known and not self._outputs.finished(after=self._published_no(self._find_entries()[0]))
+
+    def _partitions(self, entry: str, only: str | None = None) -> set[str]:
+        """An entry's partitions: all, or those that match a ``column=value/...`` path."""
+        if not self.spec.partition_columns:
+            return set()
+        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {entry} {_clause(only) if only else ''}").collect()}
+
+    def _scan_folders(self) -> DataFrame:
+        """The rows of the finished outputs, without the catalog. Partition values are taken from the paths."""
+        finished, partition_columns = self._outputs.finished(), self.spec.partition_columns
+        if partition_columns:
+            paths = [f"{output.path}/{name}" for name, output in self._outputs.holders(finished).items()]
+        else:
+            paths = [output.path for output in finished[-1:]]
+        rows = self.spark.read.schema(self.spec.schema).parquet(*map(literal_path, paths), recursiveFileLookup=True)
+        return rows.withColumns(
+            {
+                name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)", 1).try_cast(data_type)
+                for name, data_type in partition_columns.items()
+            }
+        )
 
 
 def _clause(partition: str) -> str:
