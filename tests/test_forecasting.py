@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.support import at, bag, frame
 from tickloom.forecasting import drift, queries, series
+from tickloom.plans import forecast
 from tickloom.plans import queries as jobs
 from tickloom.sources.datasets import dataset_path, read_dataset
 from tickloom.tables import EXACT_PRICE, PRICE_HISTORY
+from tickloom.warehouse import TableSpec
 
 
 def is_held_out():
@@ -73,6 +75,25 @@ def test_published_model_keeps_up_with_the_last_close_and_covers(spark, data_roo
     assert rows["close"].between(rows["lower_bound"], rows["upper_bound"]).mean() >= 0.9
 
 
+@pytest.mark.parametrize("model", ["volume", "traffic"])
+def test_a_model_of_chosen_columns_keeps_up_with_the_last_value_and_covers(spark, warehouse, data_root, model):
+    published = jobs.forecast_chosen_columns(spark, str(data_root / "sf0.1")).where(F.col("model_name") == model)
+    actuals = published.select("series_id", "series_ts", "actual").dropna().toPandas().sort_values("series_ts")
+    actuals["step_no"] = 7 - actuals.groupby("series_id").cumcount(ascending=False)
+    assert published.where("forecast IS NOT NULL").count() == 7 * (actuals.groupby("series_id").size() >= 3).sum()
+
+    # Names that the job itself uses, but in other roles.
+    spec = TableSpec("adhoc.renamed", {"ts": "string", "actual": "timestamp_ntz", "series": "double"})
+    warehouse.table(spec).replace(frame(spark, spec, actuals[actuals["step_no"] <= 0].iloc[:, :3].values))
+    names = forecast.Names.of_model(model, spec.name)
+    forecast.run(warehouse, names, roles=forecast.Roles(spec, *spec.columns))
+    rows = warehouse.read_result(names.forecast).withColumnRenamed("series", "series_id").toPandas().merge(actuals)
+    rows = rows[rows["actual"] != 0]
+    last = rows["series_id"].map(actuals[actuals["step_no"] == 0].set_index("series_id")["actual"])
+    assert (rows["forecast"] / rows["actual"] - 1).abs().median() <= 1.2 * (last / rows["actual"] - 1).abs().median()
+    assert rows["actual"].between(rows["lower_bound"], rows["upper_bound"]).mean() >= 0.9
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_pooled_model_keeps_up_with_the_last_close(spark, data_root, scale):
     rows = queries.forecast_pooled_model(spark, str(data_root / scale)).toPandas()

@@ -70,7 +70,51 @@ def test_a_stopped_nightly_run_resumes_and_a_second_run_changes_nothing(spark, w
     command(warehouse, "report", "reports.raw_data_stock_data_refused")
     assert "bad_entry" in capsys.readouterr().out
     command(warehouse, "unused-folders")
-    assert "/analytics/session_summary/00000001-whole-before-2-2\n" in capsys.readouterr().out
+    assert "/analytics/session_summary/00000001-whole-before-2-2-1-1\n" in capsys.readouterr().out
+
+
+def test_a_fed_job_alone_and_then_all_jobs_end_like_an_unbroken_run(warehouse, odd_dir):
+    command(warehouse, "import", "--data", odd_dir)
+    command(warehouse, "nightly", "--data", odd_dir, "--job", "session_summary", "--job", "forecast_train")
+    command(warehouse, "nightly", "--data", odd_dir)
+    assert bag(nightly.published_sizes(warehouse)) == expected_sizes(odd_dir)
+
+
+def test_a_named_job_stays_blocked_while_its_feeder_fails(warehouse, odd_dir, tmp_path):
+    missing_stage = ("--stage", str(tmp_path / "missing"))
+    with pytest.raises(JobsFailed, match="session_load failed"):
+        command(warehouse, "nightly", "--data", odd_dir, "--run-id", "r", "--job", "session_summary", *missing_stage)
+    outcomes = bag(JobLog(warehouse, "r").outcomes(), "job", "outcome")
+    assert outcomes == {("session_load", "failed"): 2, ("session_summary", "blocked"): 1}
+
+
+def test_a_job_runs_again_after_its_feeder_ran(warehouse):
+    calls = []
+    chain = {name: lambda name=name: calls.append(name) for name in ("feeder", "fed")}
+    JobLog(warehouse, "r").complete({"fed": chain["fed"]})
+    JobLog(warehouse, "r").complete(chain)
+    assert calls == ["fed", "feeder", "fed"]
+
+
+def test_the_command_line_runs_jobs_for_chosen_symbols_columns_and_files(spark, warehouse, odd_dir, tmp_path):
+    def stored(name: str, *columns: str) -> Counter:
+        return bag(spark.table(warehouse.catalog_name(name)), *columns)
+
+    command(warehouse, "nightly", "--data", odd_dir, "--symbol", "AAA", "--job", "price_upsert")
+    assert set(stored("raw_data.stock_data", "symbol")) == {("AAA",)}
+    columns = ("--series", "symbol", "--time", "trade_date", "--target", "volume")
+    command(warehouse, "forecast", "volume", "stock_data", *columns)
+    assert stored("adhoc.volume_forecast", "series") == {("AAA",): 7}
+
+    command(warehouse, "extract-days", "2025-01-02", "--data", odd_dir, "--symbol", "WALK")
+    assert stored("raw_data.stock_price", "symbol") == {("WALK",): 1}
+    command(warehouse, "catch-up-days", "--data", odd_dir)
+    command(warehouse, "compact", "stock_price")
+
+    (tmp_path / "notes.csv").write_text("header\n5")
+    (tmp_path / "notes.json").write_text('{"name": "raw_data.notes", "columns": {"number": "int"}}')
+    command(warehouse, "load-files", "notes.csv", str(tmp_path / "notes.json"), "--stage", str(tmp_path))
+    assert stored("raw_data.notes", "number") == {(5,): 1}
 
 
 def test_the_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsys):

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests import odd_rows
-from tests.support import at, bag, frame, restarted, stopped_at
-from tickloom.plans import forecast, price_daily, price_refresh, price_upkeep, price_upsert, series_fetch
+from tests.support import at, bag, document, entry, frame, restarted, stopped_at
+from tickloom.plans import forecast, price_daily, price_refresh, price_run, price_upkeep, price_upsert, series_fetch
 from tickloom.sources.datasets import read_dataset, scratch_copy
 from tickloom.sources.quote_service import RateLimit, plan_requests, symbol_frame
 from tickloom.tables import BAR_DOWNLOADS, PRICE_HISTORY, SERIES_RESPONSES, STOCK_DATA, STOCK_PRICE
@@ -151,3 +151,78 @@ def test_a_stopped_fetch_resumes_calls_each_symbol_once_and_keeps_the_rate(spark
         # The first call of a wave may come up to a slot late.
         assert max(times) - min(times) >= (len(times) - 2) * timedelta(minutes=1) / limit.calls_per_minute
     assert len({row.response_id for row in landed + fetch("tuesday")}) == 2 * len(symbols)
+
+
+def response(number: int, symbol: str, fetched: str, close: str, day: str = "2025-01-02") -> tuple:
+    return number, symbol, at(fetched), 200, document({day: entry(close=close)})
+
+
+def download(number: int, symbol: str, day: str, close: float | None) -> tuple:
+    prices = dict.fromkeys(["opens", "highs", "lows", "closes", "adj_closes"], [close] if close else [])
+    return number, symbol, f"{day} 02:30:00+00:00", at(day), {**prices, "volumes": [1] if close else []}
+
+
+def test_a_later_night_decodes_only_what_it_needs_and_a_late_older_response_loses(spark, warehouse):
+    landed = [response(1, "A", "2025-06-01", "1"), response(2, "A", "2025-06-05", "5")]
+    landed.append(response(3, "B", "2025-06-09", "9"))
+
+    def night() -> price_upsert.UpsertResult:
+        return price_upsert.run(warehouse, frame(spark, SERIES_RESPONSES, landed), feed="landing")
+
+    assert night().submitted_rows == 3
+    assert (night().submitted_rows, warehouse.table(STOCK_DATA).last_write_no()) == (0, 1)
+    landed.append(response(4, "A", "2025-06-03", "3"))
+    result = night()
+    assert (result.submitted_rows, bag(result.table, "close_price")) == (2, {(5,): 1, (9,): 1})
+    warehouse.table(STOCK_DATA).replace(frame(spark, STOCK_DATA, []))
+    assert night().submitted_rows == 4
+
+
+def test_a_later_night_loads_only_the_dates_of_new_downloads(spark, warehouse):
+    landed = [download(1, "A", "2025-06-02", 1.0), download(2, "A", "2025-06-03", 2.0)]
+    table = warehouse.table(STOCK_PRICE)
+    for _ in range(2):
+        price_daily.run(warehouse, frame(spark, BAR_DOWNLOADS, landed), feed="landing")
+    assert table.last_write_no() == 1
+    untouched = table.read(["2025-06-03"]).inputFiles()
+    landed.append(download(3, "B", "2025-06-02", 3.0))
+    result = price_daily.run(warehouse, frame(spark, BAR_DOWNLOADS, landed), feed="landing")
+    assert bag(result.table, "close_price") == {(1,): 1, (2,): 1, (3,): 1}
+    assert table.read(["2025-06-03"]).inputFiles() == untouched
+
+
+def test_extracted_bars_replace_their_dates_and_failed_requests_are_reported(spark, warehouse):
+    first, second, third = odd_rows.days(3)
+    bars = [("A", first, 1.0, 2.0, 3.0, 4.0, 5), ("A", second, 1.0, None, 3.0, 4.0, 5), ("A", third, *[9.0] * 4, 9)]
+    old = [(day, *[7.0] * 4, 7, "OLD") for day in (first, second)]
+    warehouse.table(STOCK_PRICE).replace(frame(spark, STOCK_PRICE, old))
+    result = price_daily.extract_and_load(warehouse, frame(spark, STOCK_DATA, bars), ["A", "B", "A"], (first, second))
+    assert bag(result.table) == Counter([(first, 1.0, 4.0, 2.0, 3.0, 5, "A"), old[1]])
+    failures = [("A", second, "bad_measure"), ("B", first, "no_bar"), ("B", second, "no_bar")]
+    assert bag(result.incomplete) == Counter(failures)
+
+
+def test_a_missed_run_is_made_up_for_once(spark, warehouse):
+    # Thursday's run is missed and Friday is a holiday.
+    runs = [(symbol, day, close) for day, close in (("01", 1.0), ("03", None), ("06", 1.0)) for symbol in "ABC"]
+    rows = [download(number, symbol, f"2025-01-{day}", close) for number, (symbol, day, close) in enumerate(runs)]
+    answers = [response(1, "A", "2025-06-01", "4"), response(2, "B", "2025-06-02", "6")]
+    answers.append(response(3, "B", "2025-06-01", "5"))
+    landed = frame(spark, BAR_DOWNLOADS, rows), frame(spark, SERIES_RESPONSES, answers)
+    warehouse.table(STOCK_PRICE).replace(frame(spark, STOCK_PRICE, [(date(2025, 1, 2), *[None] * 5, "A[0]")]))
+    outcomes = bag(price_daily.catch_up(warehouse, *landed), "symbol", "outcome", "close_price", "response_id")
+    assert outcomes == Counter([("A", "present", None, None), ("B", "filled", 6, 2), ("C", "unavailable", None, None)])
+    assert bag(price_daily.catch_up(warehouse, *landed), "outcome") == {("present",): 2, ("unavailable",): 1}
+    assert bag(warehouse.read(STOCK_PRICE), "symbol") == {("A[0]",): 1, ("B",): 1}
+
+
+def test_a_run_for_chosen_symbols_accounts_for_every_symbol(warehouse, responses):
+    price_run.run(warehouse, ["AAA"], responses)
+    assert bag(price_run.run(warehouse, ["CCC", "BBB", "CCC", "ZZZ"], responses)) == Counter(
+        [
+            ("AAA", False, 0, 0, 93, 0, date(2025, 4, 10), 1.25),
+            ("BBB", True, 1, 0, 0, 0, None, None),
+            ("CCC", True, 0, 2, 2, 2, date(2025, 1, 2), 1.25),
+            ("ZZZ", True, 0, 0, 0, 0, None, None),
+        ]
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import MANY_CELLS, assert_matches_statement, bag
 from tickloom import runtime
 from tickloom.forecasting import series
-from tickloom.plans import price_upsert
+from tickloom.plans import price_refresh, price_upsert
 from tickloom.plans import queries as jobs
 from tickloom.prices import queries as prices
 from tickloom.prices import revisions
@@ -77,6 +77,13 @@ def test_the_summary_filters_in_the_scan_and_reduces_hits_before_the_shuffle(set
     assert "partial_min(ts" in plan and "Window" not in plan
 
 
+def test_a_list_of_symbols_reaches_the_scan_of_the_responses(spark, settings, odd_dir):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    judged = price_refresh.judge_symbols(["AAA", "BBB"], read_dataset(spark, odd_dir, SERIES_RESPONSES))
+    assert re.search(r"PushedFilters: \[[^\n]*In\(symbol, \[AAA,BBB\]\)", plan_of(judged))
+    assert "Window" not in plan_of(judged)
+
+
 def test_judging_responses_parses_a_sound_body_once_without_python(spark, odd_dir):
     plan = plan_of(price_upsert.settle(read_dataset(spark, odd_dir, SERIES_RESPONSES)).bars())
     assert len(re.findall(r"from_json\(StructField\(parts,[^#]*MapType", plan)) == 1

@@ -1,17 +1,21 @@
 """Loading staged files and publishing the summary: reruns, changed files and stops. The files are made up."""
 
 import os
+import random
 from collections import Counter
+from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests.odd_rows import CHANNELS, TIMES
-from tests.support import at, bag, restarted, stopped_at
-from tickloom.plans import session_load, session_summary
-from tickloom.sources.stage import folder_lines
-from tickloom.tables import SESSION_SUMMARY, SESSION_TIMESTAMP
-from tickloom.warehouse import Table
+from tests.support import at, bag, frame, restarted, stopped_at
+from tickloom.plans import session_load, session_summary, stage_load
+from tickloom.sessions.summary import summarize
+from tickloom.sources.stage import folder_lines, unpack_deliveries
+from tickloom.tables import SESSION_SUMMARY, SESSION_TIMESTAMP, STAGE_FILES, USER_SESSION_CHANNEL
+from tickloom.warehouse import Table, TableSpec, compaction, loads
 
 
 def deliver(stage: Path, path: str, *records: str) -> None:
@@ -26,7 +30,7 @@ def stage(tmp_path) -> Path:
     return tmp_path
 
 
-def sizes(tables: session_load.SessionTables) -> list[int]:
+def sizes(tables: stage_load.StagedTables) -> list[int]:
     return [table.read().count() for table in tables.targets.values()]
 
 
@@ -52,9 +56,62 @@ def test_known_files_are_not_opened_again_but_a_late_old_one_is_found(spark, war
     deliver(stage, f"new/{CHANNELS}", "4,d")
     assert bag(folder_lines(spark, str(stage), tables.files()), "line") == {("header",): 1, ("4,d",): 1}
     os.utime(stage / "new" / CHANNELS, (1, 1))
+    assert folder_lines(spark, str(stage), tables.files()).count() == 2
     assert sizes(session_load.run(warehouse, str(stage))) == [4, 3]
 
 
+def test_changed_text_with_an_unchanged_time_is_loaded(warehouse, stage):
+    def deliver_at_the_same_time(*records: str, verify: bool = False) -> int:
+        deliver(stage, CHANNELS, *records)
+        os.utime(stage / CHANNELS, (1, 1))
+        return sizes(session_load.run(warehouse, str(stage), verify=verify))[0]
+
+    assert deliver_at_the_same_time("1,a") == 1
+    assert deliver_at_the_same_time("1,a", "2,b") == 3
+    assert deliver_at_the_same_time("1,a", "3,c", verify=True) == 5
+
+
+def test_files_in_hidden_and_awkward_folders_are_loaded(warehouse, tmp_path):
+    folders = ["_late", ".hidden/deep", "a b+c%20", "[x]{y,z}*", "é=1"]
+    for folder in folders:
+        deliver(tmp_path, f"{folder}/{TIMES}", "a,2025-01-08 10:00:00")
+    loaded = session_load.run(warehouse, str(tmp_path)).files()
+    assert bag(loaded, "file_path", "records") == {(f"file:{tmp_path}/{folder}/{TIMES}", 1): 1 for folder in folders}
+
+
+def test_a_refused_delivery_is_reported_by_its_own_path_and_time(spark, warehouse, tmp_path):
+    deliveries = frame(spark, STAGE_FILES, [(1, f"drops/_june/{CHANNELS}", at("2025-06-03 02:30"), "h\nx,a")])
+    for _ in range(2):
+        unpack_deliveries(deliveries, str(tmp_path))
+        files = session_load.run(warehouse, str(tmp_path)).files()
+        assert bag(files, "file_path", "modified_at", "outcome") == {(*deliveries.first()[1:3], "refused"): 1}
+
+
+def test_any_file_loads_into_any_declared_table(warehouse, tmp_path):
+    types = ["string", "int", "double", "decimal(4,2)", "date", "timestamp_ntz", "bigint"]
+    columns = dict(zip(["line", "reason", "ratio", "price", "day", "seen", "file_id"], types))
+    spec = TableSpec("raw_data.things", columns, required=("line",), max_lengths={"line": 3}, defaults={"file_id": "7"})
+    deliver(tmp_path, "things.txt", "abc,1,2.5e1,12.34,2025-01-02,2025-01-02 03:04:05", "d,,,,,,")
+    faults = {
+        "too_long": "abcd,,,,,",
+        "line": ",,,,,",
+        "reason": "a,2147483648,,,,",
+        "ratio": "a,,1e999,,,",
+        "price": "a,,,100,,",
+        "day": "a,,,,2025-02-30,",
+        "field_count": "a,,,,",
+    }
+    for reason, record in faults.items():
+        deliver(tmp_path, f"{reason}/things.txt", "ok,,,,,", record)
+    for _ in range(2):
+        tables = stage_load.run(warehouse, str(tmp_path), "things.txt", spec)
+    first = ("abc", 1, 25.0, Decimal("12.34"), date(2025, 1, 2), at("2025-01-02 03:04:05"), 7)
+    assert bag(warehouse.read(spec)) == bag(restarted(warehouse).read(spec)) == Counter([first, ("d", *[None] * 6)])
+    assert {Path(row.file_path).parent.name: row.first_reason for row in tables.refused().collect()} == {
+        reason: reason for reason in faults
+    }
+
+
 def test_a_forced_load_takes_every_file_again(warehouse, stage):
     session_load.run(warehouse, str(stage))
     assert sizes(session_load.run(warehouse, str(stage), force=True)) == [6, 6]
@@ -89,3 +146,40 @@ def test_catching_up_moves_a_late_session_and_leaves_other_weeks_files_alone(war
     session_load.run(warehouse, str(stage))
     assert session_summary.catch_up(warehouse).count() == 0
     assert bag(summary) == bag(session_summary.rebuild(warehouse))
+
+
+def test_a_batch_of_one_session_reads_neither_other_weeks_nor_old_loads(warehouse, stage):
+    tables = session_load.run(warehouse, str(stage))
+    session_summary.catch_up(warehouse)
+    summary = warehouse.table(SESSION_SUMMARY)
+    unneeded = [summary.read(["2025-01-06", "2025-01-20"]), *[table.read() for table in tables.targets.values()]]
+    for path in {row[0] for rows in unneeded for row in rows.selectExpr("input_file_name()").collect()}:
+        # Made unreadable on purpose: catching up must not open this file.
+        Path(path.removeprefix("file://")).write_text("not parquet")
+    deliver(stage, f"day 2/{TIMES}", "b,2025-01-14 09:00:00")
+    session_load.run(warehouse, str(stage))
+    assert session_summary.catch_up(warehouse).count() == 2
+    assert bag(summary.read(["2025-01-13"]), "session_timestamp") == {(at("2025-01-14 09:00:00"),): 1}
+
+
+def test_a_replaced_or_compacted_raw_table_forces_a_rebuild(spark, warehouse, stage):
+    channels = session_load.run(warehouse, str(stage)).targets[USER_SESSION_CHANNEL.short_name]
+    session_summary.catch_up(warehouse)
+    channels.replace(frame(spark, USER_SESSION_CHANNEL, [(9, "a", "web")]))
+    loads.append(channels, frame(spark, USER_SESSION_CHANNEL, [(8, "b", "web")]))
+    assert session_summary.catch_up(warehouse).count() == 5
+    assert compaction.compact(channels) == 1
+    assert session_summary.catch_up(warehouse).count() == 0
+    assert bag(warehouse.read(SESSION_SUMMARY), "user_id") == {(9,): 1, (8,): 1}
+
+
+def test_catching_up_load_by_load_equals_a_rebuild_across_folds_of_the_index(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(session_summary, "LOADS_PER_FOLD", 2)
+    pick, sessions = random.Random(3), [*"abcdefghijklmnop", None]
+    times = [None, *[at("2025-01-01") + timedelta(days=day) for day in range(0, 40, 3)]]
+    channels, timestamps = warehouse.table(USER_SESSION_CHANNEL), warehouse.table(SESSION_TIMESTAMP)
+    for _ in range(5):
+        loads.append(channels, frame(spark, channels.spec, [(1, name, "web") for name in pick.choices(sessions, k=9)]))
+        loads.append(timestamps, frame(spark, timestamps.spec, zip(pick.choices(sessions, k=9), pick.sample(times, 9))))
+        session_summary.catch_up(warehouse)
+        assert bag(warehouse.read(SESSION_SUMMARY)) == bag(summarize(channels.read(), timestamps.read()))

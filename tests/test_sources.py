@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_rows
-from tests.support import at, bag, document, entry, frame
+from tests.support import MANY_CELLS, at, bag, document, entry, frame
+from tickloom import runtime
 from tickloom.sources import csv_records, downloads, quote_service, series, stage
 from tickloom.tables import EXACT_PRICE, MEASURES, SERIES_RESPONSES, STAGE_FILES, STOCK_DATA
 
@@ -105,7 +106,8 @@ def test_exact_prices_round_half_away_from_zero_and_overflow_to_null(spark):
 
 def parse_lines(spark, name, lines):
     delivery = frame(spark, STAGE_FILES, [(1, name, at("2025-01-01"), "\n".join(["header", *lines, ""]))])
-    return csv_records.parse_records(stage.delivery_lines(delivery)).where("is_record").orderBy("line_no").collect()
+    records = csv_records.parse_records(stage.delivery_lines(delivery)).where("is_record").orderBy("line_no")
+    return records.select(csv_records.record_field("channel"), "reason").collect()
 
 
 def test_csv_fields_keep_null_empty_and_omitted_apart(spark):
@@ -151,6 +153,16 @@ def test_files_read_in_many_blocks_give_the_same_lines_as_whole_texts(spark, set
     assert bag(in_blocks, *columns) == bag(whole, *columns)
 
 
+def test_a_huge_delivery_in_a_large_table_is_parsed_by_many_tasks(spark, settings, monkeypatch):
+    settings(MANY_CELLS)
+    monkeypatch.setattr(runtime, "SMALL_SHARE_BYTES", 0)
+    monkeypatch.setattr(stage, "LARGE_DELIVERY_BYTES", 1000)
+    deliveries = [(lines, odd_rows.CHANNELS, at("2025-01-01"), "1,a\n" * lines) for lines in (100, 5000)]
+    lines = stage.delivery_lines(frame(spark, STAGE_FILES, deliveries)).withColumn("task", F.spark_partition_id())
+    per_file = lines.groupBy("file_id").agg(F.count("*"), F.count_distinct("task"))
+    assert bag(per_file) == Counter([(100, 101, 1), (5000, 5001, 24)])
+
+
 def test_one_day_scan_takes_the_day_and_the_symbols_asked_for(spark):
     bars = frame(spark, STOCK_DATA, odd_rows.STOCK_DATA)
     day = date(2025, 1, 4)

@@ -1,6 +1,7 @@
 """Load, check, analyse and forecast daily stock prices and web sessions."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -8,15 +9,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import tables
-from tickloom.plans import nightly, price_daily, series_fetch
+from tickloom.plans import forecast, nightly, price_daily, series_fetch, stage_load
 from tickloom.registry import all_queries
 from tickloom.runtime import build_session
 from tickloom.sources import quote_service, stage
 from tickloom.sources.datasets import import_tables, read_dataset
 from tickloom.streaming.feeds import STREAMS
-from tickloom.warehouse import Warehouse, csv_export
+from tickloom.warehouse import TableSpec, Warehouse, compaction, csv_export
+from tickloom.warehouse.folders import FileSystem
 
 Arguments = argparse.Namespace
+RAW_TABLES = {spec.short_name: spec for spec in tables.RAW_TABLES}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -73,9 +76,17 @@ def run_nightly(arguments: Arguments) -> None:
             raise SystemExit(f"Nothing was fetched under the run id {arguments.run_id}")
     else:
         responses = read_dataset(spark, arguments.data, tables.SERIES_RESPONSES)
-    symbols = read_dataset(spark, arguments.data, tables.WATCHLIST)
     downloads = read_dataset(spark, arguments.data, tables.BAR_DOWNLOADS)
-    arrivals = nightly.Arrivals(symbols, responses, downloads, stage_folder)
+    feed = None if arguments.replay else FileSystem(spark, arguments.data).absolute(arguments.data)
+    arrivals = nightly.Arrivals(
+        _symbols(arguments),
+        responses,
+        downloads,
+        stage_folder,
+        response_feed=None if arguments.fetched else feed,
+        download_feed=feed,
+        only_listed=bool(arguments.symbol),
+    )
     _show(nightly.run(warehouse, arrivals, arguments.run_id, arguments.job))
 
 
@@ -83,11 +94,45 @@ def load_days(arguments: Arguments) -> None:
     """Load the one-day downloads of one run date or of a range of them."""
     warehouse = _warehouse(arguments)
     downloads = read_dataset(warehouse.spark, arguments.data, tables.BAR_DOWNLOADS)
-    run_dates = (arguments.first, arguments.last or arguments.first)
-    result = price_daily.run(warehouse, downloads, run_dates, by_symbol=arguments.by_symbol)
+    result = price_daily.run(warehouse, downloads, _run_dates(arguments), by_symbol=arguments.by_symbol)
+    _show(result.incomplete.groupBy("fault").count())
+
+
+def extract_days(arguments: Arguments) -> None:
+    """Extract the bars of one run date, or of a range of them, from stock_data into the daily price table."""
+    warehouse = _warehouse(arguments)
+    source = read_dataset(warehouse.spark, arguments.data, tables.STOCK_DATA)
+    result = price_daily.extract_and_load(warehouse, source, _symbols(arguments), _run_dates(arguments))
     _show(result.incomplete.groupBy("fault").count())
 
 
+def catch_up_days(arguments: Arguments) -> None:
+    """Add the bars that missed and partial daily runs owe, from the landed responses."""
+    warehouse = _warehouse(arguments)
+    downloads = read_dataset(warehouse.spark, arguments.data, tables.BAR_DOWNLOADS)
+    responses = read_dataset(warehouse.spark, arguments.data, tables.SERIES_RESPONSES)
+    _show(price_daily.catch_up(warehouse, downloads, responses).groupBy("outcome").count())
+
+
+def load_files(arguments: Arguments) -> None:
+    """Load the staged CSV files of one name into a declared table."""
+    spec = TableSpec(**json.loads(arguments.declaration.read_text(encoding="utf-8")))
+    loaded = stage_load.run(_warehouse(arguments), arguments.stage, arguments.file_name, spec, verify=arguments.verify)
+    _show(loaded.files().groupBy("outcome", "first_reason").count())
+
+
+def run_forecast(arguments: Arguments) -> None:
+    """Train, forecast and publish a model of its own for three columns of a raw table."""
+    roles = forecast.Roles(RAW_TABLES[arguments.table], arguments.series, arguments.time, arguments.target)
+    final = forecast.run(_warehouse(arguments), forecast.Names.of_model(arguments.model, roles.table.name), roles=roles)
+    _show(final.where(final.forecast.isNotNull()))
+
+
+def compact(arguments: Arguments) -> None:
+    """Merge the small files of a raw table, and print how many of its periods were rewritten."""
+    print(compaction.compact(_warehouse(arguments).table(RAW_TABLES[arguments.table]), arguments.rows_per_file))
+
+
 def run_stream(arguments: Arguments) -> None:
     """Run a streaming job on the files of a data folder. Started again, it goes on where it was."""
     query = STREAMS[arguments.name].start(_warehouse(arguments), arguments.data, arguments.every)
@@ -112,11 +157,14 @@ def list_unused_folders(arguments: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, stored, resumable = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    data, stored, resumable, chosen, dated = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")
     stored.add_argument("--warehouse", required=True, help="folder that holds the stored tables")
     stored.add_argument("--database", default="dev", help="prefix of the schemas in the Spark catalog")
     resumable.add_argument("--run-id", default=date.today().isoformat(), help="names the run; today by default")
+    chosen.add_argument("--symbol", action="append", help="use this symbol and not the watchlist; may be repeated")
+    dated.add_argument("first", type=date.fromisoformat)
+    dated.add_argument("last", type=date.fromisoformat, nargs="?")
 
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -140,16 +188,34 @@ def _parser() -> argparse.ArgumentParser:
     option("--calls-per-minute", type=float, default=quote_service.RateLimit.calls_per_minute)
     option("--workers", type=int, default=quote_service.RateLimit.workers)
 
-    option = add("nightly", run_nightly, data, stored, resumable)
+    option = add("nightly", run_nightly, data, stored, resumable, chosen)
     option("--stage", help="folder of staged CSV files; by default the data folder's deliveries are unpacked")
     option("--fetched", action="store_true", help="load what 'fetch' landed under the same run id")
-    option("--job", action="append", default=[], help="run only this job; may be repeated")
+    option("--job", action="append", default=[], help="run only this job and its feeders; may be repeated")
+    option("--replay", action="store_true", help="take all responses and downloads, not only the new ones")
 
-    option = add("load-days", load_days, data, stored)
-    option("first", type=date.fromisoformat)
-    option("last", type=date.fromisoformat, nargs="?")
+    option = add("load-days", load_days, data, stored, dated)
     option("--by-symbol", action="store_true", help="replace only the downloaded symbols' rows")
 
+    add("extract-days", extract_days, data, stored, dated, chosen)
+    add("catch-up-days", catch_up_days, data, stored)
+
+    option = add("load-files", load_files, stored)
+    option("file_name")
+    option("declaration", type=Path, help="JSON with name and columns, and any of required, max_lengths and defaults")
+    option("--stage", required=True, help="folder of staged CSV files")
+    option("--verify", action="store_true", help="compare the text of every file, also if its size and time are known")
+
+    option = add("forecast", run_forecast, stored)
+    option("model", help="names the model's own tables")
+    option("table", choices=RAW_TABLES)
+    for role in ("series", "time", "target"):
+        option(f"--{role}", required=True, help=f"the column that holds the {role}")
+
+    option = add("compact", compact, stored)
+    option("table", choices=RAW_TABLES)
+    option("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
+
     option = add("stream", run_stream, data, stored)
     option("name", choices=STREAMS)
     option("--every", help="keep running and look for files this often, such as '1 minute'")
@@ -168,5 +234,13 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(_session(), arguments.warehouse, arguments.database)
 
 
+def _symbols(arguments: Arguments) -> quote_service.Symbols:
+    return arguments.symbol or read_dataset(_session(), arguments.data, tables.WATCHLIST)
+
+
+def _run_dates(arguments: Arguments) -> price_daily.RunDates:
+    return arguments.first, arguments.last or arguments.first
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=60)

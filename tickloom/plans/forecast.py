@@ -1,7 +1,11 @@
-"""Train a closing-price model for every symbol, forecast from it, and publish history and forecast as one table."""
+"""Train a model for every series of a table, forecast from it, and publish history and forecast as one table.
 
-from dataclasses import dataclass
+By default the series are the symbols' closing prices. :class:`Roles` points the job at any other table and columns.
+"""
+
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +18,30 @@ from tickloom.operators.ordered import by_key_size
 from tickloom.runtime import in_parallel, materialize
 from tickloom.tables import FINAL_PREDICTION, PRICE_HISTORY
 from tickloom.warehouse import TableSpec, Warehouse, loads
+from tickloom.warehouse.spec import quote_name
 
 MODEL = TableSpec("analytics.price_model", drift.MODEL_COLUMNS, key=("series",))
-TRAINING_COLUMNS = ("trade_ts", "close_price", "symbol")
+ACTUAL_COLUMNS = ("symbol", "trade_ts", "actual")
+
+
+@dataclass(frozen=True)
+class Roles:
+    """The declaration of the input table, and which of its columns hold the series, the time and the target."""
+
+    table: TableSpec = PRICE_HISTORY
+    series: str = "symbol"
+    time: str = "trade_ts"
+    target: str = "close_price"
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """The three columns under the names that the final table gives them."""
+        series_id, time, target = (F.col(quote_name(name)) for name in (self.series, self.time, self.target))
+        return rows.select(series_id.cast("string"), time.cast("timestamp_ntz"), target).toDF(*ACTUAL_COLUMNS)
+
+    def final_table(self) -> TableSpec:
+        """The declaration of the final table, whose ``actual`` has the target's own type."""
+        actual = {"actual": self.table.columns[self.target]}
+        return replace(FINAL_PREDICTION, columns={**FINAL_PREDICTION.columns, **actual})
 
 
 @dataclass(frozen=True)
@@ -29,6 +54,12 @@ class Names:
     forecast: str = "adhoc.price_forecast"
     final: str = FINAL_PREDICTION.name
 
+    @classmethod
+    def of_model(cls, model: str, history: str) -> Self:
+        """Names of its own for one of several models."""
+        layout = ("adhoc.{}_training_view", "analytics.{}_model", "adhoc.{}_forecast", "analytics.{}_prediction")
+        return cls(history, *[name.format(model) for name in layout])
+
 
 @dataclass(frozen=True)
 class TrainingResult:
@@ -46,11 +77,13 @@ def train(
     on_error: series.OnError = "skip",
     periods: int = PERIODS,
     level: float = LEVEL,
+    roles: Roles = Roles(),
 ) -> TrainingResult:
     """Fit the model on the training view and store it by name, replacing the previous one."""
-    view = warehouse.replace_view(names.training_view, PRICE_HISTORY.named(names.history), TRAINING_COLUMNS)
-    observed = materialize(series.observations(view))
-    points = by_key_size(observed, "series", partial(series.trainable_points, on_error=on_error))
+    columns = (roles.time, roles.target, roles.series)
+    view = warehouse.replace_view(names.training_view, roles.table.named(names.history), columns)
+    observed = materialize(series.observations(roles.named(view), *ACTUAL_COLUMNS))
+    points = materialize(by_key_size(observed, "series", partial(series.trainable_points, on_error=on_error)))
     scores = evaluation.holdout_metrics(points, method, periods, level)
     model = warehouse.table(MODEL, names.model)
     _, metrics, skipped = in_parallel(
@@ -62,27 +95,30 @@ def train(
     return TrainingResult(model.read(), metrics, skipped)
 
 
-def with_history(history: DataFrame, forecasts: DataFrame) -> DataFrame:
+def with_history(history: DataFrame, forecasts: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """Every row of the history as an actual, followed by the forecasts, each padded with nulls."""
-    actuals = history.select("symbol", "trade_ts", F.col("close_price").alias("actual"))
     future = forecasts.select(
         strip_quotes("series").alias("symbol"), F.col("ts").alias("trade_ts"), "forecast", "lower_bound", "upper_bound"
     )
-    return stack([actuals, future])
+    return stack([roles.named(history), future])
 
 
-def predict(warehouse: Warehouse, names: Names = Names(), periods: int = PERIODS, level: float = LEVEL) -> DataFrame:
+def predict(
+    warehouse: Warehouse, names: Names = Names(), periods: int = PERIODS, level: float = LEVEL, roles: Roles = Roles()
+) -> DataFrame:
     """Forecast from the stored model, without training, and replace the forecast table and the final table."""
     model = warehouse.table(MODEL, names.model)
     if not model.last_write_no():
         raise ValueError(f"The model {names.model} has not been trained yet")
     forecasts = warehouse.replace_from_query(names.forecast, drift.predict(model.read(), periods, level))
-    final = warehouse.table(FINAL_PREDICTION, names.final)
-    loads.full_refresh(final, with_history(warehouse.read(PRICE_HISTORY, names.history), forecasts))
+    final = warehouse.table(roles.final_table(), names.final)
+    loads.full_refresh(final, with_history(warehouse.read(roles.table, names.history), forecasts, roles))
     return final.read()
 
 
-def run(warehouse: Warehouse, names: Names = Names(), periods: int = PERIODS, level: float = LEVEL) -> DataFrame:
+def run(
+    warehouse: Warehouse, names: Names = Names(), periods: int = PERIODS, level: float = LEVEL, roles: Roles = Roles()
+) -> DataFrame:
     """Train, then predict. Returns the final table."""
-    train(warehouse, names, periods=periods, level=level)
-    return predict(warehouse, names, periods, level)
+    train(warehouse, names, periods=periods, level=level, roles=roles)
+    return predict(warehouse, names, periods, level, roles)

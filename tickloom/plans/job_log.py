@@ -4,6 +4,7 @@ import logging
 import threading
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,9 +50,12 @@ class JobLog:
         return self._table.read().where(F.col("run_id") == self.run_id)
 
     def complete(self, *chains: Chain) -> None:
-        """Run the jobs that have not succeeded yet: the chains side by side, each one's jobs in order."""
+        """Run the chains side by side, each in order from its first job that has not succeeded yet.
+
+        The jobs after that one run even if they have succeeded before, because their input is about to change.
+        """
         done = {row.job for row in self.outcomes().where(F.col("outcome") == "succeeded").select("job").collect()}
-        remaining = [{name: job for name, job in chain.items() if name not in done} for chain in chains]
+        remaining = [{name: chain[name] for name in dropwhile(done.__contains__, chain)} for chain in chains]
         failures = in_parallel(self._table.spark, *[lambda chain=chain: self._run_chain(chain) for chain in remaining])
         if errors := dict(failure for failure in failures if failure):
             raise JobsFailed(f"Run {self.run_id}: {', '.join(errors)} failed") from next(iter(errors.values()))

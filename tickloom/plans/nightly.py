@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,20 @@ from tickloom.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Arrivals:
-    """What has landed for the night's jobs."""
+    """What has landed for the night's jobs.
+
+    Responses and downloads are numbered in landing order within a feed. A job notes how far it has come in the
+    named feed, and reads only what landed since; without a name it takes every row. With ``only_listed``, the
+    upsert keeps to ``symbols`` as the refresh does.
+    """
 
     symbols: Symbols
     responses: DataFrame
     downloads: DataFrame
     stage_folder: str
+    response_feed: str | None = "landing"
+    download_feed: str | None = "landing"
+    only_listed: bool = False
 
 
 def refresh_and_forecast(warehouse: Warehouse, symbols: Symbols, responses: DataFrame, run_id: str) -> DataFrame:
@@ -39,19 +48,21 @@ def load_and_summarize(warehouse: Warehouse, stage_folder: str, run_id: str) ->
 def run(warehouse: Warehouse, arrivals: Arrivals, run_id: str, jobs: Collection[str] = ()) -> DataFrame:
     """Run all jobs, or only the named ``jobs``, and report the size of every published table.
 
-    A failed job is tried once more. If it fails again, the jobs that it feeds are held back, the others finish and
+    A named job is preceded by those that feed it, unless they have succeeded in this run already. A failed job is
+    tried once more. If it fails again, the jobs that it feeds are held back, the others finish and
     :class:`JobsFailed` is raised. The same ``run_id`` then resumes with the unfinished jobs.
     """
+    upsert = {"symbols": arrivals.symbols} if arrivals.only_listed else {"feed": arrivals.response_feed}
     chains = [
         _session_chain(warehouse, arrivals.stage_folder),
         _forecast_chain(warehouse, arrivals.symbols, arrivals.responses),
-        {"price_upsert": lambda: price_upsert.run(warehouse, arrivals.responses)},
-        {"price_daily": lambda: price_daily.run(warehouse, arrivals.downloads)},
+        {"price_upsert": lambda: price_upsert.run(warehouse, arrivals.responses, **upsert)},
+        {"price_daily": lambda: price_daily.run(warehouse, arrivals.downloads, feed=arrivals.download_feed)},
     ]
     if unknown := set(jobs).difference(*chains):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {[name for chain in chains for name in chain]}")
     if jobs:
-        chains = [{name: job for name, job in chain.items() if name in jobs} for chain in chains]
+        chains = [_up_to(chain, jobs) for chain in chains]
     JobLog(warehouse, run_id).complete(*chains)
     return published_sizes(warehouse)
 
@@ -67,6 +78,12 @@ def published_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _up_to(chain: Chain, jobs: Collection[str]) -> Chain:
+    """The start of a chain, as far as the last of ``jobs`` that it has."""
+    length = max((place for place, name in enumerate(chain, 1) if name in jobs), default=0)
+    return dict(islice(chain.items(), length))
+
+
 def _forecast_chain(warehouse: Warehouse, symbols: Symbols, responses: DataFrame) -> Chain:
     return {
         "price_refresh": lambda: price_refresh.run(warehouse, symbols, responses),

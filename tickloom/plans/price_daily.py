@@ -1,4 +1,4 @@
-"""Load one-day downloads into the daily price table, replacing what it holds for their run dates."""
+"""Keep the daily price table: load one-day downloads, extract bars from a dated source, and make up for missed runs."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -6,16 +6,31 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.text import strip_index_suffix
+from tickloom.operators.joins import matching_rows
 from tickloom.operators.ranking import last_per_key
-from tickloom.runtime import in_parallel
-from tickloom.sources.downloads import DOWNLOAD_ORDER, check_downloads, complete_bars, of_run_dates
-from tickloom.tables import BAR_KEY, STOCK_PRICE
+from tickloom.plans import bookmarks, price_upkeep
+from tickloom.runtime import in_parallel, materialize
+from tickloom.sources.downloads import (
+    DOWNLOAD_ORDER,
+    check_downloads,
+    complete_bars,
+    due_bars,
+    extract_bars,
+    of_run_dates,
+    of_same_run_dates,
+)
+from tickloom.sources.quote_service import Symbols, of_symbols, symbol_frame
+from tickloom.tables import BAR_KEY, MEASURES, STOCK_PRICE
 from tickloom.warehouse import Warehouse, loads
 
+# One run date, or a range with both ends included. None leaves an end open.
+RunDates = date | tuple[date | None, date | None]
+
 
 @dataclass(frozen=True)
 class DailyResult:
-    """The updated table, and the downloads that were not complete."""
+    """The updated table, and the downloads or requests that gave no bar, each with its ``fault``."""
 
     table: DataFrame
     incomplete: DataFrame
@@ -31,31 +46,106 @@ def bars_of_last_runs(bars: DataFrame) -> DataFrame:
 def run(
     warehouse: Warehouse,
     downloads: DataFrame,
-    run_dates: date | tuple[date | None, date | None] = (None, None),
+    run_dates: RunDates = (None, None),
     target: str = STOCK_PRICE.name,
     by_symbol: bool = False,
     allow_empty: bool = True,
+    feed: str | None = None,
 ) -> DailyResult:
     """Load the downloads of one run date, or of a range with both ends included.
 
     Each date's last run replaces all rows of that date. With ``by_symbol``, each symbol's latest download replaces
     only its own rows, so a partial rerun erases nothing else. Without ``allow_empty``, a load that has no complete
-    download fails. Other dates' files are not touched, and running it again changes nothing.
+    download fails. Other dates' files are not touched, and running it again changes nothing. If the downloads are a
+    named ``feed``, only the run dates for which one has landed since the last run are loaded again.
     """
+    if feed and any(_ends(run_dates)):
+        raise ValueError("A run for some dates cannot move the bookmark of a whole feed")
     table = warehouse.table(STOCK_PRICE, target)
-    downloads = of_run_dates(downloads, *((run_dates, run_dates) if isinstance(run_dates, date) else run_dates))
+    unread = bookmarks.unread(table, downloads, "download_id", feed)
+    downloads = of_run_dates(downloads, *_ends(run_dates))
+    if unread.new is not None:
+        if unread.label == table.last_label():
+            return DailyResult(table.read(), _incomplete(downloads.limit(0)))
+        downloads = of_same_run_dates(downloads, unread.new)
     bars = complete_bars(downloads)
     batch = last_per_key(bars if by_symbol else bars_of_last_runs(bars), BAR_KEY, DOWNLOAD_ORDER)
-    faulty = check_downloads(downloads).where(F.col("fault").isNotNull())
 
     def publish() -> None:
         if not allow_empty and bars.isEmpty():
             raise ValueError(f"There is no complete download; {target} is left as it was")
-        loads.replace_slice(table, batch, scope=BAR_KEY if by_symbol else ["trade_date"])
+        loads.replace_slice(table, batch, BAR_KEY if by_symbol else ["trade_date"], unread.label)
 
     _, incomplete = in_parallel(
         warehouse.spark,
         publish,
-        lambda: warehouse.report(target, "incomplete", faulty.select("download_id", "symbol", "logical_ts", "fault")),
+        lambda: warehouse.report(target, "incomplete", _incomplete(downloads)),
     )
     return DailyResult(table.read(), incomplete)
+
+
+def extract_and_load(
+    warehouse: Warehouse,
+    source: DataFrame,
+    symbols: Symbols,
+    run_dates: RunDates = (None, None),
+    target: str = STOCK_PRICE.name,
+) -> DailyResult:
+    """Extract each symbol's bar for each run date from dated bars, and let those replace their dates in ``target``.
+
+    A table of ``symbols`` that has a ``run_date`` column asks for just its own pairs within ``run_dates``. A request
+    without a bar of five finite measures is reported, and a date whose requests all fail keeps its rows.
+    """
+    first, last = _ends(run_dates)
+    if isinstance(symbols, DataFrame) and "run_date" in symbols.columns:
+        run_date = F.col("run_date")
+        requests = symbols.where(run_date.between(first or run_date, last or run_date))
+    elif first and last:
+        dates = F.explode(F.sequence(F.lit(first), F.lit(last)))
+        requests = symbol_frame(warehouse.spark, symbols).withColumn("run_date", dates)
+        source = of_symbols(source, symbols)
+    else:
+        raise ValueError("A list of symbols needs a run date or a closed range of them")
+    table = warehouse.table(STOCK_PRICE, target)
+    extracted = materialize(extract_bars(materialize(requests.select("symbol", "run_date").distinct()), source))
+    failed = F.col("fault").isNotNull()
+    _, report = in_parallel(
+        warehouse.spark,
+        lambda: loads.replace_slice(table, extracted.where(~failed), ["trade_date"]),
+        lambda: warehouse.report(target, "failed_requests", extracted.where(failed).select(*BAR_KEY, "fault")),
+    )
+    return DailyResult(table.read(), report)
+
+
+def catch_up(
+    warehouse: Warehouse, downloads: DataFrame, responses: DataFrame, target: str = STOCK_PRICE.name
+) -> DataFrame:
+    """Append the bars that the daily runs owe, from landed responses. No stored row changes.
+
+    Returns each due but undelivered bar with its ``outcome``: ``present`` if the table has it anyway, ``filled``
+    with the stored measures and their ``response_id``, or ``unavailable``. A second run appends nothing.
+    """
+    table, key = warehouse.table(STOCK_PRICE, target), list(BAR_KEY)
+    owed = materialize(due_bars(downloads).where(~F.col("delivered")).select(key))
+    dates = table.periods_of(owed)
+    spellings = F.explode(F.array("symbol", strip_index_suffix("symbol"))).alias("symbol")
+    present = table.read(dates).select(spellings, "trade_date", F.lit("present").alias("outcome")).distinct()
+    work = materialize(owed.join(present, key, "left"))
+    absent = work.where(F.col("outcome").isNull())
+    found = materialize(matching_rows(price_upkeep.salvage(of_symbols(responses, absent)).bars(), absent, key))
+    if not found.isEmpty():
+        loads.append(table, found)
+
+    filled = table.read(dates).join(found.select(*key, "response_id"), key)
+    outcome = F.coalesce("outcome", F.when(F.col("response_id").isNull(), "unavailable"), F.lit("filled"))
+    measures = [name for name in STOCK_PRICE.columns if name in MEASURES]
+    return work.join(filled, key, "left").select(*key, outcome.alias("outcome"), *measures, "response_id")
+
+
+def _ends(run_dates: RunDates) -> tuple[date | None, date | None]:
+    return (run_dates, run_dates) if isinstance(run_dates, date) else run_dates
+
+
+def _incomplete(downloads: DataFrame) -> DataFrame:
+    faulty = check_downloads(downloads).where(F.col("fault").isNotNull())
+    return faulty.select("download_id", "symbol", "logical_ts", "fault")

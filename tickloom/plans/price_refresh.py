@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import all_of
 from tickloom.operators.changes import stack
-from tickloom.operators.joins import matching_rows
 from tickloom.operators.ordered import calendar_so_far
 from tickloom.operators.ranking import last_per_key
-from tickloom.runtime import in_parallel, materialize
+from tickloom.runtime import broadcast_if_small, in_parallel, materialize
 from tickloom.sources import series
-from tickloom.sources.quote_service import Symbols, symbol_frame
+from tickloom.sources.quote_service import Symbols, of_symbols, symbol_frame
 from tickloom.tables import EXACT_PRICE, MEASURES, PRICE_HISTORY
 from tickloom.warehouse import Warehouse, loads
 
@@ -31,8 +30,6 @@ class RefreshResult:
 
 def judge_symbols(symbols: Symbols, responses: DataFrame, keep: series.Keep = "tail") -> DataFrame:
     """Each distinct symbol with the ``entries`` of its latest response, or the ``reason`` to leave it out."""
-    wanted = symbol_frame(responses.sparkSession, symbols).distinct()
-    latest = wanted.join(last_per_key(responses, ["symbol"], series.RESPONSE_ORDER), "symbol", "left")
     reason = F.coalesce(
         F.when(F.col("response_id").isNull(), "no_response"),
         "fault",
@@ -40,7 +37,7 @@ def judge_symbols(symbols: Symbols, responses: DataFrame, keep: series.Keep = "t
         F.when(~F.forall("entries", series.is_well_formed), "bad_entry"),
         F.when(~F.forall("entries", _prices_fit), "price_overflow"),
     )
-    return _checked(latest, keep).withColumn("reason", reason)
+    return _checked(_latest_responses(symbols, responses), keep).withColumn("reason", reason)
 
 
 def left_out_symbols(judged: DataFrame) -> DataFrame:
@@ -104,7 +101,7 @@ def replay_strictly(
     """
     table = warehouse.table(PRICE_HISTORY, target)
     run_date = F.col("fetched_at").cast("date").alias("run_date")
-    listed = matching_rows(responses, symbol_frame(warehouse.spark, symbols), ["symbol"])
+    listed = of_symbols(responses, symbols)
     taken = last_per_key(listed.select("*", run_date), ["symbol", "run_date"], series.RESPONSE_ORDER)
     batches = materialize(_checked(taken, "tail"))
 
@@ -124,6 +121,17 @@ def replay_strictly(
     return verdicts
 
 
+def _latest_responses(symbols: Symbols, responses: DataFrame) -> DataFrame:
+    """Each symbol with its latest response, if any. Winners are picked from narrow columns, before any body moves."""
+    if not isinstance(symbols, DataFrame):
+        responses = of_symbols(responses, symbols)
+    last_id = F.max_by("response_id", F.struct(*series.RESPONSE_ORDER))
+    latest = responses.groupBy("symbol").agg(last_id.alias("response_id"))
+    winners = materialize(symbol_frame(responses.sparkSession, symbols).distinct().join(latest, "symbol", "left"))
+    bodies = responses.join(broadcast_if_small(winners), "response_id", "left_semi").repartition("response_id")
+    return stack([bodies, winners.where(F.col("response_id").isNull())])
+
+
 def _checked(responses: DataFrame, keep: series.Keep) -> DataFrame:
     return series.check_entries(series.decode_documents(responses), keep)
 

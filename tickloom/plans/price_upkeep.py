@@ -16,13 +16,18 @@ BACKFILL_TABLE = "raw_data.price_backfill"
 CONSOLIDATED_TABLE = "analytics.price_consolidated"
 
 
-def backfill(warehouse: Warehouse, responses: DataFrame, target: str = BACKFILL_TABLE) -> DataFrame:
-    """Rebuild the whole history from every well-formed entry, and quarantine what cannot be used."""
+def salvage(responses: DataFrame) -> Sightings:
+    """The latest well-formed entry for every bar, and the responses and entries that cannot be used."""
     checked = series.check_entries(series.decode_documents(spread(responses, "response_id")))
     fault = F.coalesce("fault", F.when(F.col("entry_no").isNotNull() & ~F.col("well_formed"), "bad_entry"))
     rejection = F.struct("response_id", "symbol", fault.alias("fault"), "entry_no", "date_text")
     entries = series.unnest_bars(checked, keep_empty=True)
-    settled = Sightings.of(entries, F.when(fault.isNotNull(), rejection)).materialized()
+    return Sightings.of(entries, F.when(fault.isNotNull(), rejection))
+
+
+def backfill(warehouse: Warehouse, responses: DataFrame, target: str = BACKFILL_TABLE) -> DataFrame:
+    """Rebuild the whole history from every well-formed entry, and quarantine what cannot be used."""
+    settled = salvage(responses).materialized()
     history = settled.bars().select(*BAR_KEY, *MEASURES, "response_id", "sightings")
     stored, _ = in_parallel(
         warehouse.spark,

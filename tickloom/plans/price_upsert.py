@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import all_of
-from tickloom.operators.joins import matching_rows
-from tickloom.runtime import in_parallel, spread
+from tickloom.plans import bookmarks
+from tickloom.runtime import broadcast_if_small, in_parallel, materialize, spread
 from tickloom.sources import series
-from tickloom.sources.quote_service import Symbols, symbol_frame
+from tickloom.sources.quote_service import Symbols, of_symbols
 from tickloom.sources.sightings import Sightings
 from tickloom.tables import BAR_KEY, MEASURES, STOCK_DATA
 from tickloom.warehouse import Warehouse, loads
@@ -21,11 +21,16 @@ from tickloom.warehouse import Warehouse, loads
 
 @dataclass(frozen=True)
 class UpsertResult:
-    """The merged table, the refused responses, and how many rows the accepted ones submitted."""
+    """The merged table, the refused responses, and the submitted bars with the number of their ``sightings``."""
 
     table: DataFrame
     refused: DataFrame
-    submitted_rows: int
+    submitted: DataFrame
+
+    @property
+    def submitted_rows(self) -> int:
+        """How many rows the accepted responses submitted, whether or not they changed anything."""
+        return self.submitted.agg(F.sum("sightings")).first()[0] or 0
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
@@ -86,24 +91,42 @@ def run(
     target: str = STOCK_DATA.name,
     symbols: Symbols | None = None,
     strict: bool = False,
+    feed: str | None = None,
 ) -> UpsertResult:
     """Merge the responses of all or some ``symbols`` into ``target``, and report the refused ones.
 
     With ``strict``, one refused response fails the job before anything is merged. Running it again changes nothing.
+    If the responses are a named ``feed``, only those that landed since the last run are decoded, together with the
+    earlier ones that must still win over them. Without any, nothing is written.
     """
+    if feed and symbols is not None:
+        raise ValueError("A run for some symbols cannot move the bookmark of a whole feed")
     spark, table = warehouse.spark, warehouse.table(STOCK_DATA, target)
+    unread = bookmarks.unread(table, responses, "response_id", feed)
     if symbols is not None:
-        responses = matching_rows(responses, symbol_frame(spark, symbols), ["symbol"])
+        responses = of_symbols(responses, symbols)
+    elif unread.new is not None:
+        if unread.label == table.last_label():
+            nothing = settle(responses.limit(0))
+            return UpsertResult(table.read(), nothing.rejected(), nothing.bars())
+        responses = _from_first_new(responses, unread.new)
     settled = settle(responses).materialized()
     if strict and (refusal := settled.rejected().first()):
         raise ValueError(f"Response {refusal.response_id} for {refusal.symbol} is refused: {refusal.outcome}")
-    _, refused, submitted = in_parallel(
+    _, refused = in_parallel(
         spark,
-        lambda: loads.merge(table, settled.bars()),
+        lambda: loads.merge(table, settled.bars(), unread.label),
         lambda: warehouse.report(target, "refused", settled.rejected()),
-        lambda: settled.bars().agg(F.sum("sightings")).first()[0] or 0,
     )
-    return UpsertResult(table.read(), refused, submitted)
+    return UpsertResult(table.read(), refused, settled.bars())
+
+
+def _from_first_new(responses: DataFrame, new: DataFrame) -> DataFrame:
+    """Each symbol's responses that were fetched no earlier than its oldest ``new`` one, so that a late one loses."""
+    oldest = materialize(new.groupBy("symbol").agg(F.min("fetched_at").alias("oldest_new")))
+    since = F.lit(oldest.agg(F.min("oldest_new").cast("string")).first()[0]).cast("timestamp_ntz")
+    recent = responses.where(F.col("fetched_at") >= since).join(broadcast_if_small(oldest), "symbol")
+    return recent.where(F.col("fetched_at") >= F.col("oldest_new")).select(responses.columns)
 
 
 def _is_loaded() -> Column:

@@ -3,16 +3,31 @@
 A job that changes tables runs on copies in a scratch warehouse, so the data folder is only ever read.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.forecasting import drift
-from tickloom.plans import forecast, nightly, price_daily, price_refresh, price_upkeep, session_load
+from tickloom.operators.changes import stack
+from tickloom.plans import (
+    forecast,
+    nightly,
+    price_daily,
+    price_refresh,
+    price_run,
+    price_upkeep,
+    session_load,
+    stage_load,
+)
 from tickloom.plans import price_upsert as upsert_job
 from tickloom.plans import session_summary as summary_job
 from tickloom.runtime import in_parallel, scratch_folder
 from tickloom.sessions.summary import summarize
+from tickloom.sessions.traffic import daily_sessions
 from tickloom.sources import csv_records, stage
 from tickloom.sources.datasets import import_tables, read_dataset, scratch_copy, scratch_links
+from tickloom.sources.downloads import day_requests
 from tickloom.tables import (
     BAR_DOWNLOADS,
     PRICE_HISTORY,
@@ -28,6 +43,21 @@ from tickloom.tables import (
 from tickloom.warehouse import TableSpec, Warehouse, csv_export
 
 RUN_ID = "trial"
+CHANNEL_TRAFFIC = TableSpec("analytics.channel_traffic", {"channel": "string", "day": "date", "sessions": "bigint"})
+# Looser declarations of the session files, for consumers who want the records that the session tables refuse.
+REFERRALS = TableSpec(
+    "raw_data.referrals",
+    dict.fromkeys(("account_id", "visit_id", "referrer", "remark"), "string"),
+    required=("account_id",),
+    max_lengths={"referrer": 64},
+    defaults={"referrer": "unknown", "remark": "none"},
+)
+HITS = TableSpec("raw_data.hits", {"visit_id": "string", "seen_at": "timestamp_ntz"}, max_lengths={"visit_id": 40})
+DECLARED_FILES = {
+    "user_session_channel.csv": REFERRALS,
+    "session_timestamp.csv": HITS,
+    "old_session_timestamp.csv": HITS.named("raw_data.old_hits"),
+}
 
 
 def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +116,24 @@ def price_daily_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_daily.run(warehouse, read_dataset(spark, data_dir, BAR_DOWNLOADS), by_symbol=True).table
 
 
+def price_daily_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily price table after each requested bar has been extracted from the dated bars and loaded."""
+    requests = day_requests(read_dataset(spark, data_dir, BAR_DOWNLOADS))
+    warehouse = scratch_copy(spark, data_dir, STOCK_PRICE)
+    return price_daily.extract_and_load(warehouse, read_dataset(spark, data_dir, STOCK_DATA), requests).table
+
+
+def price_daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that missed and partial daily runs owe, and which of them the landed responses could fill in."""
+    landed = [read_dataset(spark, data_dir, spec) for spec in (BAR_DOWNLOADS, SERIES_RESPONSES)]
+    return price_daily.catch_up(scratch_copy(spark, data_dir, STOCK_PRICE), *landed)
+
+
+def price_run_chosen_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the upsert and the refresh publish for each symbol when both run for the watchlist alone."""
+    return price_run.run(scratch_copy(spark, data_dir, STOCK_DATA, PRICE_HISTORY), *_refresh_inputs(spark, data_dir))
+
+
 def price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete price history, salvaged from all landed responses."""
     return price_upkeep.backfill(Warehouse.scratch(spark), read_dataset(spark, data_dir, SERIES_RESPONSES))
@@ -112,6 +160,22 @@ def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.run(scratch_links(spark, data_dir, PRICE_HISTORY))
 
 
+def forecast_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and forecast from the same job on other columns: each symbol's volume and each channel's sessions."""
+    warehouse = scratch_links(spark, data_dir, STOCK_DATA, USER_SESSION_CHANNEL, SESSION_TIMESTAMP)
+    summary = summarize(warehouse.read(USER_SESSION_CHANNEL), warehouse.read(SESSION_TIMESTAMP))
+    warehouse.table(CHANNEL_TRAFFIC).replace(daily_sessions(summary))
+
+    def publish(model: str, roles: forecast.Roles) -> DataFrame:
+        final = forecast.run(warehouse, forecast.Names.of_model(model, roles.table.name), roles=roles)
+        alike = final.select(F.lit(model).alias("model_name"), "*").withColumn("actual", F.col("actual").cast("double"))
+        return alike.withColumnsRenamed({"symbol": "series_id", "trade_ts": "series_ts"})
+
+    volume = partial(publish, "volume", forecast.Roles(STOCK_DATA, "symbol", "trade_date", "volume"))
+    traffic = partial(publish, "traffic", forecast.Roles(CHANNEL_TRAFFIC, "channel", "day", "sessions"))
+    return stack(in_parallel(spark, volume, traffic))
+
+
 def union_actual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table's layout, filled with the baseline's forecast for comparison."""
     history = read_dataset(spark, data_dir, PRICE_HISTORY)
@@ -134,6 +198,15 @@ def session_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_load.run(*_staged_warehouse(spark, data_dir)).rows()
 
 
+def stage_load_declared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three new tables, each loaded by its own declaration from the staged files of one name."""
+    warehouse = Warehouse.scratch(spark)
+    stage_folder = f"{warehouse.root}/stage"
+    stage.unpack_deliveries(read_dataset(spark, data_dir, STAGE_FILES), stage_folder, DECLARED_FILES)
+    jobs = [partial(stage_load.run, warehouse, stage_folder, *declared) for declared in DECLARED_FILES.items()]
+    return stack(tables.rows() for tables in in_parallel(spark, *jobs))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's user and channel with its earliest timestamp and week, as published."""
     return summary_job.rebuild(scratch_links(spark, data_dir, USER_SESSION_CHANNEL, SESSION_TIMESTAMP))
@@ -147,9 +220,9 @@ def session_load_then_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that the staged files make to a stored session summary."""
     warehouse = scratch_copy(spark, data_dir, USER_SESSION_CHANNEL, SESSION_TIMESTAMP)
-    summary_job.rebuild(warehouse)
+    summary_job.catch_up(warehouse)
     lines = stage.delivery_lines(read_dataset(spark, data_dir, STAGE_FILES))
-    session_load.load_lines(session_load.open_tables(warehouse), lines)
+    stage_load.load_lines(session_load.open_tables(warehouse), lines)
     return summary_job.catch_up(warehouse)
 
 

@@ -1,92 +1,18 @@
-"""Load staged CSV files into the two session tables: each file once, and wholly or not at all.
+"""Load staged CSV files into the two session tables, in one pass over the stage."""
 
-A file is known by its path and a digest of its text. A load first notes its files in the history and then appends
-to each table under the same load number. A note counts only once its table has that load, so a run that stops in
-between loses nothing and doubles nothing: the next run takes up just the files whose rows never arrived.
-"""
-
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tickloom.operators.changes import stack
-from tickloom.operators.ranking import last_per_key
-from tickloom.runtime import broadcast_if_small, in_parallel, materialize
-from tickloom.sources import csv_records, stage
-from tickloom.sources.csv_records import DELIVERY_ORDER, FILE_IDENTITY
+from tickloom.plans.stage_load import StagedTables, load_folder, open_history
+from tickloom.sources.csv_records import SESSION_FILES
 from tickloom.tables import SESSION_TIMESTAMP, USER_SESSION_CHANNEL
-from tickloom.warehouse import LOAD_NO, Table, TableSpec, Warehouse, loads
-
-HISTORY_COLUMNS = {
-    "file_path": "string",
-    "modified_at": "timestamp_ntz",
-    "digest": "string",
-    "target_table": "string",
-    "outcome": "string",
-    "records": "bigint",
-    "bad_records": "bigint",
-    "first_bad_line": "bigint",
-    "first_reason": "string",
-}
-
-
-@dataclass(frozen=True)
-class SessionTables:
-    """The two tables by the file name that feeds them, and the history of their files. Only loads may write them."""
-
-    targets: Mapping[str, Table]
-    history: Table
-
-    def files(self) -> DataFrame:
-        """Every file that a finished load has loaded, refused, or skipped because it had that text already."""
-        noted = self.history.load_numbers()
-        notes = self.history.scan().where(F.col(LOAD_NO) <= max(noted, default=0))
-        return stack(
-            notes.where((F.col("target_table") == name) & ~F.col(LOAD_NO).isin(noted - table.load_numbers()))
-            for name, table in self.targets.items()
-        )
-
-    def refused(self) -> DataFrame:
-        """The refused files, each with the line and reason of its first bad record."""
-        return self.files().where(F.col("outcome") == "refused")
-
-    def rows(self) -> DataFrame:
-        """The rows of both tables, tagged with their ``target_table``."""
-        return stack(
-            table.read().select(F.lit(name).alias("target_table"), "*") for name, table in self.targets.items()
-        )
+from tickloom.warehouse import TableSpec, Warehouse
 
 
 def open_tables(
     warehouse: Warehouse, channels: TableSpec = USER_SESSION_CHANNEL, timestamps: TableSpec = SESSION_TIMESTAMP
-) -> SessionTables:
+) -> StagedTables:
     """Open the two targets and their history, creating what is absent."""
-    history = TableSpec(f"{channels.name}_and_{timestamps.short_name}_files", HISTORY_COLUMNS, by_load=True)
-    targets = {USER_SESSION_CHANNEL.short_name: channels, SESSION_TIMESTAMP.short_name: timestamps}
-    return SessionTables({name: warehouse.table(spec) for name, spec in targets.items()}, warehouse.table(history))
-
-
-def load_lines(tables: SessionTables, lines: DataFrame, force: bool = False) -> None:
-    """Load the files among ``lines`` that are new or have changed; with ``force``, all of them."""
-    records = materialize(csv_records.parse_records(lines).where(F.col("target_table").isNotNull()))
-    files = last_per_key(csv_records.summarize_files(records), FILE_IDENTITY, DELIVERY_ORDER)
-    judged = files.withColumn("outcome", csv_records.file_verdict())
-    notes = materialize(judged if force else _news(judged, tables.files()))
-    if notes.isEmpty():
-        return
-
-    load_no = max(table.next_load_no() for table in (tables.history, *tables.targets.values()))
-    loads.append(tables.history, notes, load_no)
-    accepted = broadcast_if_small(notes.where(F.col("outcome") == "loaded").select("file_id"))
-    rows = records.where("is_record").join(accepted, "file_id", "left_semi")
-    appends = [
-        partial(loads.append, table, rows.where(F.col("target_table") == name), load_no)
-        for name, table in tables.targets.items()
-    ]
-    in_parallel(tables.history.spark, *appends)
+    specs = {USER_SESSION_CHANNEL.short_name: channels, SESSION_TIMESTAMP.short_name: timestamps}
+    history = open_history(warehouse, f"{channels.name}_and_{timestamps.short_name}_files")
+    return StagedTables(SESSION_FILES, {name: warehouse.table(spec) for name, spec in specs.items()}, history)
 
 
 def run(
@@ -95,17 +21,9 @@ def run(
     channel_table: str = USER_SESSION_CHANNEL.name,
     timestamp_table: str = SESSION_TIMESTAMP.name,
     force: bool = False,
-) -> SessionTables:
-    """Load the session files under ``stage_folder``. Running it again changes nothing, unless it is forced."""
+    verify: bool = False,
+) -> StagedTables:
+    """Load the session files under ``stage_folder``, as :func:`stage_load.load_folder` describes."""
     tables = open_tables(warehouse, USER_SESSION_CHANNEL.named(channel_table), SESSION_TIMESTAMP.named(timestamp_table))
-    known_files = tables.files() if tables.history.last_write_no() and not force else None
-    load_lines(tables, stage.folder_lines(warehouse.spark, stage_folder, known_files), force)
+    load_folder(tables, stage_folder, force, verify)
     return tables
-
-
-def _news(files: DataFrame, history: DataFrame) -> DataFrame:
-    """The files to note. A known text with a new time is noted as ``skipped``, so that it is not opened again."""
-    known_texts = history.select(*FILE_IDENTITY, F.lit("skipped").alias("as_known")).distinct()
-    unnoted = files.join(history, [*FILE_IDENTITY, "modified_at"], "left_anti")
-    compared = unnoted.join(known_texts, list(FILE_IDENTITY), "left")
-    return compared.withColumn("outcome", F.coalesce("as_known", "outcome"))

@@ -1,15 +1,29 @@
-"""Publish the session summary: rebuilt whole, or brought up to date with the latest loads."""
+"""Publish the session summary: rebuilt whole, or brought up to date with the latest loads.
+
+Catching up does not search the raw tables. A *session index* holds one narrow row per session with its start, and the
+channel rows that still wait for a hit. It is folded anew every few loads, and the loads since then complete it. The
+starts of the arriving sessions then name the only weeks of the summary that need to be read.
+"""
 
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.dates import week_start
 from tickloom.operators.changes import row_changes, stack
+from tickloom.operators.joins import other_rows
 from tickloom.runtime import broadcast_if_small, materialize
-from tickloom.sessions.summary import summarize
+from tickloom.sessions.summary import summarize, valid_hits
 from tickloom.tables import SESSION_SUMMARY, SESSION_TIMESTAMP, USER_SESSION_CHANNEL
-from tickloom.warehouse import LOAD_NO, Table, Warehouse, loads
+from tickloom.warehouse import LOAD_NO, Table, TableSpec, Warehouse, loads
+
+# A row with a ``ts`` is a start, and a row without one is a channel row.
+INDEX_COLUMNS = {**USER_SESSION_CHANNEL.columns, **SESSION_TIMESTAMP.columns}
+LOADS_PER_FOLD = 10
+
+RawTables = tuple[Table, Table]
 
 
 @dataclass(frozen=True)
@@ -21,10 +35,35 @@ class Names:
     summary: str = SESSION_SUMMARY.name
 
 
+class Progress(NamedTuple):
+    """How much of the raw tables a write covers: the first load of each that it lacks, and their last replacements."""
+
+    channel_load: int
+    timestamp_load: int
+    channel_replacement: int
+    timestamp_replacement: int
+
+    @classmethod
+    def now(cls, raw: RawTables) -> Self:
+        """All that the raw tables hold."""
+        return cls(*[table.next_load_no() for table in raw], *[table.last_replacement_no() for table in raw])
+
+    @property
+    def label(self) -> str:
+        """The label of a write that has come this far."""
+        return "-".join(["before", *map(str, self)])
+
+    def reached_by(self, table: Table) -> Self | None:
+        """How far ``table`` has come towards this; None if unknown, or if a raw table was replaced since."""
+        numbers = (table.last_label() or "").split("-")[1:]
+        reached = type(self)(*map(int, numbers)) if len(numbers) == len(self) else None
+        return reached if reached and reached[2:] == self[2:] else None
+
+
 def rebuild(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
     """Replace the summary from the whole raw tables, which may be stored or linked, and return it read back."""
     stored = warehouse.holds(names.channels) and warehouse.holds(names.timestamps)
-    label = _progress_label(_raw_tables(warehouse, names)) if stored else None
+    label = Progress.now(_raw_tables(warehouse, names)).label if stored else None
     channels = warehouse.read(USER_SESSION_CHANNEL, names.channels)
     timestamps = warehouse.read(SESSION_TIMESTAMP, names.timestamps)
     summary = warehouse.table(SESSION_SUMMARY, names.summary)
@@ -35,41 +74,71 @@ def rebuild(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
 def catch_up(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
     """Apply the loads that the summary has not seen, and report each changed row with its ``copies_change``.
 
-    Only the sessions named in those loads are summarized again, and only the weeks in which a row changes are
-    rewritten. The same write notes how far the summary has come, so a stop at any point is safe. After a raw
-    table was replaced rather than appended to, use :func:`rebuild`.
+    Only the weeks in which a row changes are read and rewritten. The same write notes how far the summary has come,
+    so a stop at any point is safe. If a raw table was replaced rather than appended to, the summary is rebuilt.
     """
-    raw = _raw_tables(warehouse, names)
-    summary = warehouse.table(SESSION_SUMMARY, names.summary)
-    label, seen_label = _progress_label(raw), summary.last_label()
-    nothing = summary.read().limit(0)
-    if label == seen_label:
-        return row_changes(nothing, nothing)
-    if not summary.last_write_no():
-        return row_changes(nothing, rebuild(warehouse, names))
-
-    frames = [table.read() for table in (*raw, summary)]
-    if seen_label:
-        touched = broadcast_if_small(materialize(_sessions_since(raw, seen_label)))
-        frames = [rows.join(touched, "session_id", "left_semi") for rows in frames]
-    channels, timestamps, old = frames
-    new = materialize(summarize(channels, timestamps))
-    changes = warehouse.report(names.summary, "changes", row_changes(old, new))
-    loads.apply_changes(summary, changes, new, label)
+    raw, summary = _raw_tables(warehouse, names), warehouse.table(SESSION_SUMMARY, names.summary)
+    index = warehouse.table(TableSpec(f"{names.summary}_index", INDEX_COLUMNS))
+    now, nothing = Progress.now(raw), summary.read().limit(0)
+    seen, indexed = now.reached_by(summary), now.reached_by(index)
+    if seen == now:
+        changes = row_changes(nothing, nothing)
+    elif seen:
+        changes = _apply(warehouse, summary, _known(raw, index, indexed, seen), _loaded(raw, seen, now), now.label)
+    elif summary.last_write_no():
+        new = materialize(summarize(*[table.read() for table in raw]))
+        changes = warehouse.report(names.summary, "changes", row_changes(summary.read(), new))
+        summary.replace(new, now.label)
+    else:
+        changes = row_changes(nothing, rebuild(warehouse, names))
+    if not indexed or max(own - done for own, done in zip(now, indexed)) >= LOADS_PER_FOLD:
+        index.replace(_folded(_known(raw, index, indexed, now)), now.label)
     return changes
 
 
-def _raw_tables(warehouse: Warehouse, names: Names) -> tuple[Table, Table]:
+def _apply(warehouse: Warehouse, summary: Table, known: DataFrame, arrivals: DataFrame, label: str) -> DataFrame:
+    """Merge ``arrivals`` into a summary that covers ``known``. Both have the columns of the index."""
+    arriving = materialize(arrivals.groupBy("session_id").agg(F.min("ts").alias("arriving_start")))
+    before = materialize(known.join(broadcast_if_small(arriving), "session_id", "left_semi"))
+    old_starts = before.groupBy("session_id").agg(F.min("ts").alias("old_start"))
+    start = F.least("old_start", "arriving_start")
+    starts = materialize(arriving.join(old_starts, "session_id", "left").withColumn("ts", start))
+
+    moved = starts.where(F.col("ts") < F.col("old_start"))
+    old_weeks = summary.periods_of(moved.select(week_start(F.col("old_start")).alias("session_week")))
+    moved = broadcast_if_small(moved.select("session_id")) if old_weeks else moved.limit(0)
+    withdrawn = summary.read(old_weeks).join(moved, "session_id", "left_semi")
+    waiting = _channel_rows(before).join(starts.where(F.col("old_start").isNull()), "session_id", "left_semi")
+    added = materialize(summarize(stack([withdrawn.select(waiting.columns), waiting, _channel_rows(arrivals)]), starts))
+
+    changes = warehouse.report(summary.spec.name, "changes", row_changes(withdrawn, added))
+    loads.rewrite(summary, changes, lambda old: old.join(moved, "session_id", "left_anti").unionByName(added), label)
+    return changes
+
+
+def _raw_tables(warehouse: Warehouse, names: Names) -> RawTables:
     return warehouse.table(USER_SESSION_CHANNEL, names.channels), warehouse.table(SESSION_TIMESTAMP, names.timestamps)
 
 
-def _progress_label(raw: tuple[Table, Table]) -> str:
-    """The first load of each raw table that a summary made now does not cover."""
-    return "-".join(["before", *(str(table.next_load_no()) for table in raw)])
+def _loaded(raw: RawTables, since: Progress | None, until: Progress) -> DataFrame:
+    """The channel rows and hits of the loads between two points, with the columns of the index."""
+    channels, timestamps = (
+        table.scan().where(F.col(LOAD_NO).between(first, stop - 1)).drop(LOAD_NO)
+        for table, first, stop in zip(raw, since or (0, 0), until)
+    )
+    return stack([channels.where(F.col("session_id").isNotNull()), valid_hits(timestamps)])
+
+
+def _known(raw: RawTables, index: Table, indexed: Progress | None, until: Progress) -> DataFrame:
+    """The index, completed by the loads since it was folded."""
+    return stack([index.read(), _loaded(raw, indexed, until)]) if indexed else _loaded(raw, None, until)
+
+
+def _folded(known: DataFrame) -> DataFrame:
+    """One start per session, and only those channel rows whose session has none."""
+    starts = valid_hits(known).groupBy("session_id").agg(F.min("ts").alias("ts"))
+    return stack([starts, other_rows(_channel_rows(known), starts, ["session_id"])])
 
 
-def _sessions_since(raw: tuple[Table, Table], progress_label: str) -> DataFrame:
-    """The sessions named in the loads that a summary with this label does not cover."""
-    first_unseen = map(int, progress_label.split("-")[1:])
-    arrivals = [table.scan().where(F.col(LOAD_NO) >= load_no) for table, load_no in zip(raw, first_unseen)]
-    return stack(arrivals).select("session_id").distinct()
+def _channel_rows(known: DataFrame) -> DataFrame:
+    return known.where(F.col("ts").isNull()).drop("ts")

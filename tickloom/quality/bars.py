@@ -8,7 +8,7 @@ from tickloom.functions.text import strip_index_suffix
 from tickloom.operators.joins import join_lookup, matching_rows
 from tickloom.prices.bars import by_date
 from tickloom.runtime import materialize, spread
-from tickloom.sources.downloads import check_downloads
+from tickloom.sources.downloads import check_downloads, due_bars
 from tickloom.sources.quote_service import symbol_frame
 from tickloom.sources.series import RESPONSE_ORDER, decode_documents
 from tickloom.tables import BAR_KEY, MEASURES, PRICES
@@ -43,7 +43,7 @@ def stale_repeats(daily_bars: DataFrame) -> DataFrame:
 
 
 def run_coverage(downloads: DataFrame) -> DataFrame:
-    """One row per date from the first run to the last. A date without runs is a missed one that needs a backfill."""
+    """One row per date from the first run to the last, with the due symbols that it left missing."""
     dated = check_downloads(downloads).where(F.col("trade_date").isNotNull())
     counts = {
         "runs": F.count_distinct("logical_ts"),
@@ -54,8 +54,10 @@ def run_coverage(downloads: DataFrame) -> DataFrame:
     days = materialize(per_day.agg(*[count.alias(name) for name, count in counts.items()]))
     span = days.agg(F.min("day_no").alias("first"), F.max("day_no").alias("last"))
     calendar = span.select(F.explode(F.sequence("first", "last")).alias("day_no"))
-    covered = calendar.join(days, "day_no", "left").fillna(0)
-    return covered.select(F.date_from_unix_date("day_no").alias("run_date"), *counts)
+    owed = due_bars(downloads).where(~F.col("delivered")).groupBy(F.unix_date("trade_date").alias("day_no"))
+    missing = owed.agg(F.count("*").alias("symbols_missing"))
+    covered = calendar.join(days, "day_no", "left").join(missing, "day_no", "left").fillna(0)
+    return covered.select(F.date_from_unix_date("day_no").alias("run_date"), *counts, "symbols_missing")
 
 
 def freshness(watchlist: DataFrame, responses: DataFrame, bars: DataFrame) -> DataFrame:

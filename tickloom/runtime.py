@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Small shuffles still feed many output files, so let them use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Without this, checking a list of staged files takes one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A night's jobs are many short queries. These three cut the fixed cost of building and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.ranking import top_per_key
+from tickloom.runtime import materialize
 
 ROLLING_DAYS = (1, 7, 28)
 TOP_USERS = 10
@@ -18,6 +19,7 @@ def start_date() -> Column:
 
 def weekly_activity(summary: DataFrame) -> DataFrame:
     """Per week: its sessions, and its active users split into new, retained and returning ones."""
+    summary = materialize(summary.select("user_id", "session_id", "session_week"))
     weeks_away = _weeks_between(F.lag("session_week").over(Window.partitionBy("user_id").orderBy("session_week")))
     users = (
         _active_weeks(summary)

@@ -1,4 +1,4 @@
-"""The stage's CSV format, checked record by record against the declared session tables.
+"""The stage's CSV format, checked record by record against declared tables.
 
 Line 1 is a header and every later non-empty line is a record. A field has no comma or double quote, or is wholly
 enclosed in double quotes with inner ones doubled. Unquoted, an empty field and ``\\N`` are null. Nothing is trimmed.
@@ -7,62 +7,68 @@ Spark's CSV reader forgives broken quoting and cannot tell a quoted ``\\N`` from
 empty one. Loads depend on all three, so the fields are cut by column expressions.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import strict_timestamp
+from tickloom.functions.dates import strict_date, strict_timestamp
 from tickloom.functions.evaluation import once
-from tickloom.functions.numbers import content_digest
+from tickloom.functions.numbers import content_digest, is_finite
 from tickloom.functions.text import csv_decode
 from tickloom.operators.joins import join_lookup
 from tickloom.runtime import materialize
 from tickloom.tables import SESSION_TIMESTAMP, USER_SESSION_CHANNEL
 from tickloom.warehouse import TableSpec
 
-STAGED_TABLES = (USER_SESSION_CHANNEL, SESSION_TIMESTAMP)
-FILE_NAMES = {f"{spec.short_name}.csv": spec.short_name for spec in STAGED_TABLES}
+# The declaration that the fields of a file follow, by the file's name. Its short name is the ``target_table``.
+Formats = Mapping[str, TableSpec]
+SESSION_FILES: Formats = {f"{spec.short_name}.csv": spec for spec in (USER_SESSION_CHANNEL, SESSION_TIMESTAMP)}
 FILE_IDENTITY = ("file_path", "digest")
 DELIVERY_ORDER = ("modified_at", "file_id")
 
 FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^,"]*+'
-READERS = {
-    "string": lambda text: text,
-    "bigint": lambda text: F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint")),
-    "timestamp_ntz": strict_timestamp,
+NUMBER_PATTERNS = {
+    **dict.fromkeys(["tinyint", "smallint", "int", "integer", "bigint", "long"], r"-?[0-9]+"),
+    "decimal": r"-?[0-9]+(\.[0-9]+)?",
+    **dict.fromkeys(["float", "double"], r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"),
 }
 
 
-def target_table(path: Column | str) -> Column:
-    """The table that the last segment of a path is named after; null for any other name."""
+def target_table(path: Column | str, formats: Formats = SESSION_FILES) -> Column:
+    """The table that the last segment of a path belongs to; null for any other name."""
     rooted = F.concat(F.lit("/"), path)
-    return F.coalesce(*[F.when(rooted.endswith(f"/{name}"), table) for name, table in FILE_NAMES.items()])
+    return F.coalesce(*[F.when(rooted.endswith(f"/{name}"), spec.short_name) for name, spec in formats.items()])
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Add ``target_table``, ``is_record``, the typed columns of both tables and, for a bad record, its ``reason``.
+def parse_records(lines: DataFrame, formats: Formats = SESSION_FILES) -> DataFrame:
+    """Add ``target_table``, ``is_record``, the typed ``record`` and, for a bad record, its ``reason``.
 
-    The reason is ``quoting``, ``field_count``, or else the first fault from left to right: ``too_long``, or the
-    name of a column that is unreadable, or null although required.
+    ``record`` has a struct for each table, of which only the line's own is filled. The reason is ``quoting``,
+    ``field_count``, or else the first fault from left to right: ``too_long``, or the name of a column that is
+    unreadable, or null although required.
     """
     line = F.col("line")
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD_PATTERN}),"))
     well_quoted = line.rlike(rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z")
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
-    routed = lines.withColumn("target_table", target_table("file_path"))
+    routed = lines.withColumn("target_table", target_table("file_path", formats))
     cut = routed.withColumn("fields", once(F.transform(fields, csv_decode)))
 
-    is_for = {spec.name: F.col("target_table") == spec.short_name for spec in STAGED_TABLES}
-    values: dict[str, list[Column]] = {}
-    for spec in STAGED_TABLES:
-        for name, data_type in spec.columns.items():
-            values.setdefault(name, []).append(F.when(is_for[spec.name], READERS[data_type](_text(spec, name))))
-    typed = cut.withColumns({name: F.coalesce(*choices) for name, choices in values.items()})
-
-    is_record = F.col("target_table").isNotNull() & (F.col("line_no") > 1) & (line != "")
-    reason = F.coalesce(*[F.when(is_for[spec.name], _fault(spec)) for spec in STAGED_TABLES])
+    specs, target = {spec.short_name: spec for spec in formats.values()}, F.col("target_table")
+    records = [F.when(target == table, _typed(spec)).alias(table) for table, spec in specs.items()]
+    reason = F.coalesce(*[F.when(target == table, _fault(spec)) for table, spec in specs.items()])
+    is_record = target.isNotNull() & (F.col("line_no") > 1) & (line != "")
+    typed = cut.withColumn("record", once(F.struct(*records)))
     return typed.withColumns({"is_record": is_record, "reason": F.when(is_record, reason)}).drop("fields")
 
 
+def record_field(name: str, formats: Formats = SESSION_FILES) -> Column:
+    """A column of the parsed records, from whichever table has it."""
+    holders = [spec.short_name for spec in formats.values() if name in spec.columns]
+    return F.coalesce(*[F.col("record")[table][name] for table in holders]).alias(name)
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """Each bad record with its file, line number, reason and text."""
     bad = records.where(F.col("reason").isNotNull())
@@ -106,6 +112,25 @@ def account_for_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _typed(spec: TableSpec) -> Column:
+    return F.struct(*[_read(_text(spec, name), data_type).alias(name) for name, data_type in spec.columns.items()])
+
+
+def _read(text: Column, data_type: str) -> Column:
+    """A field as a value of its type; null if it is not written exactly as one, or is out of range."""
+    match data_type.partition("(")[0]:
+        case "string":
+            return text
+        case "date":
+            return strict_date(text)
+        case "timestamp_ntz":
+            return strict_timestamp(text)
+        case kind if kind in NUMBER_PATTERNS:
+            number = text.try_cast(data_type)
+            return F.when(text.rlike(rf"\A{NUMBER_PATTERNS[kind]}\z") & is_finite(number.cast("double")), number)
+    raise ValueError(f"A staged file cannot hold a column of type {data_type}")
+
+
 def _text(spec: TableSpec, name: str) -> Column:
     """The value of the field in a column's position, or the column's default if the record ends before it."""
     index = list(spec.columns).index(name)
@@ -114,14 +139,15 @@ def _text(spec: TableSpec, name: str) -> Column:
 
 def _fault(spec: TableSpec) -> Column:
     """Why a typed record does not fit ``spec``; null if it does."""
-    fewest_fields = max(place for place, name in enumerate(spec.columns, 1) if name not in spec.defaults)
+    fewest_fields = max((place for place, name in enumerate(spec.columns, 1) if name not in spec.defaults), default=1)
     fault = F.when(F.col("fields").isNull(), "quoting")
     fault = fault.when(~F.array_size("fields").between(fewest_fields, len(spec.columns)), "field_count")
     for name, data_type in spec.columns.items():
+        value = F.col("record")[spec.short_name][name]
         if name in spec.required:
-            fault = fault.when(F.col(name).isNull(), name)
+            fault = fault.when(value.isNull(), name)
         elif data_type != "string":
-            fault = fault.when(F.col(name).isNull() & _text(spec, name).isNotNull(), name)
+            fault = fault.when(value.isNull() & _text(spec, name).isNotNull(), name)
         if name in spec.max_lengths:
-            fault = fault.when(F.length(name) > spec.max_lengths[name], "too_long")
+            fault = fault.when(F.length(value) > spec.max_lengths[name], "too_long")
     return fault

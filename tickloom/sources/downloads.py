@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import next_day_text, run_date
+from tickloom.functions.dates import is_weekend, next_day_text, run_date
 from tickloom.functions.numbers import all_of, is_finite
-from tickloom.tables import MEASURES, PRICES
+from tickloom.runtime import materialize
+from tickloom.tables import BAR_KEY, MEASURES, PRICES
 
 LIST_OF_MEASURE = dict(zip(MEASURES, ("opens", "highs", "lows", "closes", "volumes")))
 DOWNLOAD_ORDER = ("downloaded_at", "download_id")
@@ -27,11 +28,10 @@ def check_downloads(downloads: DataFrame) -> DataFrame:
         run_date("logical_ts").alias("trade_date"),
         *[F.get(f"bars.{column}", 0).alias(measure) for measure, column in LIST_OF_MEASURE.items()],
     )
-    sound = all_of(is_finite(F.col(name)) for name in PRICES) & F.col("volume").isNotNull()
     fault = (
         F.when(F.col("trade_date").isNull(), "bad_run_date")
         .when(all_of(F.col(name).isNull() for name in MEASURES), "no_bar")
-        .when(~F.coalesce(sound, F.lit(False)), "bad_measure")
+        .when(~_has_finite_measures(), "bad_measure")
     )
     return bars.withColumn("fault", fault)
 
@@ -50,6 +50,49 @@ def of_run_dates(downloads: DataFrame, first: date | None, last: date | None) ->
     return downloads
 
 
+def of_same_run_dates(downloads: DataFrame, some: DataFrame) -> DataFrame:
+    """The downloads that share a run date with any of ``some``, and those of ``some`` that have none."""
+    own_date = run_date("logical_ts")
+    dates = sorted(filter(None, (row[0] for row in some.select(own_date.cast("string")).distinct().collect())))
+    # A run's name is its date and any text after it, so this range holds all names of these dates.
+    in_range = F.col("logical_ts").between(dates[0], dates[-1] + chr(0x10FFFF)) if dates else F.lit(False)
+    return downloads.where(in_range & own_date.cast("string").isin(dates)).union(some.where(own_date.isNull()))
+
+
+def due_bars(downloads: DataFrame) -> DataFrame:
+    """Each ``symbol`` and ``trade_date`` for which the daily runs owe a bar, and whether one was ``delivered``.
+
+    A symbol is due from the first run that asked for it to the last, except on closed dates. Those are weekends,
+    and the dates on which most downloads came back empty.
+    """
+    dated = check_downloads(downloads).where(F.col("trade_date").isNotNull())
+    asked = materialize(
+        dated.groupBy(*BAR_KEY).agg(
+            F.bool_or(F.col("fault").isNull()).alias("delivered"),
+            F.sum(F.when(F.col("fault") == "no_bar", 1).otherwise(-1)).alias("more_empty"),
+        )
+    )
+    holidays = asked.groupBy("trade_date").agg(F.sum("more_empty").alias("more_empty")).where("more_empty > 0")
+    spans = asked.groupBy("symbol").agg(F.sequence(*[F.unix_date(end("trade_date")) for end in (F.min, F.max)]))
+    days = spans.toDF("symbol", "days").select("symbol", F.explode("days").alias("day"))
+    weekdays = days.select("symbol", F.date_from_unix_date("day").alias("trade_date"))
+    due = weekdays.where(~is_weekend(F.col("trade_date"))).join(holidays, "trade_date", "left_anti")
+    return due.join(asked.drop("more_empty"), list(BAR_KEY), "left").fillna({"delivered": False})
+
+
+def extract_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each request's bar, from bars that are unique by symbol and date, or its ``fault``.
+
+    The fault is ``no_bar`` or ``bad_measure``. The requested dates, which the calendar bounds, reach the scan.
+    """
+    dates = [row[0] for row in requests.select(F.unix_date("run_date")).distinct().collect()]
+    on_dates = bars.where(F.col("trade_date").isin([F.date_from_unix_date(F.lit(day)) for day in dates]))
+    wanted = requests.select("symbol", F.col("run_date").alias("trade_date"))
+    answered = wanted.join(on_dates.select(*BAR_KEY, *MEASURES, F.lit(True).alias("found")), list(BAR_KEY), "left")
+    fault = F.when(F.col("found").isNull(), "no_bar").when(~_has_finite_measures(), "bad_measure")
+    return answered.withColumn("fault", fault).drop("found")
+
+
 def scan_day(bars: DataFrame, day: date, symbols: Sequence[str] | None = None) -> DataFrame:
     """The stored bars from ``day`` up to but excluding the next day, of all or some symbols."""
     in_window = bars.where((F.col("trade_date") >= day) & (F.col("trade_date") < day + timedelta(days=1)))
@@ -68,3 +111,8 @@ def pack_day_batches(requests: DataFrame, bars: DataFrame) -> DataFrame:
     found = F.array_compact(F.array("bar"))
     lists = [found[measure].alias(column) for measure, column in LIST_OF_MEASURE.items()]
     return requests.join(stored, ["symbol", "run_date"], "left").select(*requests.columns, *lists)
+
+
+def _has_finite_measures() -> Column:
+    sound = all_of(is_finite(F.col(name)) for name in PRICES) & F.col("volume").isNotNull()
+    return F.coalesce(sound, F.lit(False))

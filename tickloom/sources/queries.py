@@ -56,7 +56,8 @@ def day_window_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good record of every staged delivery, typed and with defaults filled in."""
     good = _records(spark, data_dir).where(F.col("is_record") & F.col("reason").isNull())
-    return good.select("file_id", "line_no", "target_table", "user_id", "session_id", "channel", "ts")
+    fields = map(csv_records.record_field, ("user_id", "session_id", "channel", "ts"))
+    return good.select("file_id", "line_no", "target_table", *fields)
 
 
 def stage_load_history(spark: SparkSession, data_dir: str) -> DataFrame:

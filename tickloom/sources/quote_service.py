@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import fill_url
+from tickloom.operators.joins import matching_rows
 
 URL_TEMPLATE = "https://quotes.example.invalid/query?function=TIME_SERIES_DAILY&symbol={symbol}"
 
@@ -45,6 +46,14 @@ def symbol_frame(spark: SparkSession, symbols: Symbols) -> DataFrame:
     return symbols.select("symbol").where(F.col("symbol").isNotNull())
 
 
+def of_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
+    """The rows of some symbols. A list becomes a filter that reaches the scan, and a table becomes a join."""
+    listed = symbol_frame(rows.sparkSession, symbols)
+    if isinstance(symbols, DataFrame):
+        return matching_rows(rows, listed, ["symbol"])
+    return rows.where(F.col("symbol").isin(list(symbols)))
+
+
 def plan_requests(symbols: DataFrame, template: str = URL_TEMPLATE) -> DataFrame:
     """One ``url`` per distinct symbol, and how many ``listings`` asked for it. The access key is not part of it."""
     counted = symbol_frame(symbols.sparkSession, symbols).groupBy("symbol").agg(F.count("*").alias("listings"))

@@ -6,71 +6,82 @@ Both forms become the same relation of numbered lines: ``file_id``, ``file_path`
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import pyarrow.fs as arrow_files
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.ordered import so_far
-from tickloom.runtime import broadcast_if_small, materialize, spread
-from tickloom.sources.csv_records import FILE_NAMES, target_table
-from tickloom.warehouse.folders import FileSystem
+from tickloom.operators.ranking import last_per_key
+from tickloom.runtime import broadcast_if_small, materialize, spread, write_and_reread
+from tickloom.sources.csv_records import SESSION_FILES
+from tickloom.warehouse.folders import FileSystem, literal_path
 
-MODIFIED = "_metadata.file_modification_time"
-BYTE_ORDER_MARK_BYTES = 3
-BYTES_PER_TASK = 128 * 1024 * 1024
-# Spark lists the subfolders of a wide folder with one task each. Unpacked files share this many at the top.
-UNPACKED_FOLDERS = 48
+BYTE_ORDER_MARK = "\ufeff"
+LARGE_DELIVERY_BYTES = 4 * 1024 * 1024
+# Where a stage folder notes the deliveries that were unpacked into it.
+ORIGINS_FOLDER = "origins.parquet"
+ORIGINS_SCHEMA = "place string, file_path string, modified_at timestamp_ntz"
+LISTING_SCHEMA = pa.schema({"location": pa.string(), "size": pa.int64(), "millis": pa.int64()})
 
 
 def delivery_lines(deliveries: DataFrame) -> DataFrame:
-    """The lines of files that are held as text in a table. A file without text has one null line."""
-    split = deliveries.select("file_id", "file_path", "modified_at", F.split("csv_text", "\n").alias("pieces"))
-    pieces = split.withColumn("piece_count", F.array_size("pieces")).select(
-        "file_id", "file_path", "modified_at", "piece_count", F.posexplode_outer("pieces").alias("index", "text")
-    )
-    line_no = F.coalesce("index", F.lit(0)).cast("bigint") + 1
-    numbered = pieces.withColumns({"line_no": line_no, "ended": line_no < F.col("piece_count")})
-    return _with_endings(spread(numbered, "file_id", "line_no"))
+    """The lines of files that are held as text in a table. A file without text has one null line.
 
+    The lines of a large delivery are dealt out, so that many tasks parse it.
+    """
+    is_large = F.coalesce(F.octet_length("csv_text") > LARGE_DELIVERY_BYTES, F.lit(False))
+    ordinary = spread(_split_texts(deliveries.where(~is_large)), "file_id", "line_no")
+    large = _split_texts(deliveries.where(is_large)).repartition("file_id", "line_no")
+    return _with_endings(ordinary.union(large))
 
-def folder_lines(spark: SparkSession, folder: str, known_files: DataFrame | None = None) -> DataFrame:
-    """The lines of the session files anywhere under ``folder``.
 
-    A large file is read by many tasks. Its lines are numbered by adding up the line counts of its blocks, so no
-    task ever holds a whole file. The files are read once, because a delivery may be overwritten at any time.
+def folder_lines(
+    spark: SparkSession, folder: str, known_files: DataFrame | None = None, file_names: Collection[str] = SESSION_FILES
+) -> DataFrame:
+    """The lines of the files of the given names anywhere under ``folder``, also in folders that Spark would hide.
 
-    ``known_files`` lists a ``file_path`` and ``modified_at`` for what was read before. Files that are older than
-    every unknown one are then not opened, so the cost follows what is new and not the size of the stage.
+    A ``file_id`` stands for one version of a file: its place, size and modification time. Those that
+    ``known_files`` lists are not opened, so the cost follows what is new and not the size of the stage.
+
+    A large file is read by many tasks. Its lines are numbered by adding up the line counts of its blocks, so no
+    task ever holds a whole file. The lines are copied once, because a file may be overwritten at any time.
     """
-    files = _session_files(spark).option("lineSep", "\n").text(folder)
+    files = _listing(spark, folder, file_names)
     if known_files is not None:
-        files = files.where(F.col(MODIFIED) >= _oldest_unknown(folder, known_files))
-    pieces = materialize(
-        files.select(
-            *_file_version(),
+        files = files.join(known_files, "file_id", "left_anti")
+    # Spark's reader needs the list of paths on the driver in any case.
+    wanted = files.toArrow()
+    reader = spark.read.option("lineSep", "\n")
+    pieces = write_and_reread(
+        reader.text([literal_path(location) for location in wanted["location"].to_pylist()]).select(
+            F.col("_metadata.file_path").alias("address"),
             F.col("_metadata.file_size"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("text"),
         )
     )
-    blocks = materialize(_block_offsets(pieces))
-    # Many tiny files make many nearly empty partitions, which would become as many files in the tables.
-    tasks = max(spark.sparkContext.defaultParallelism, (blocks.agg(F.sum("bytes")).first()[0] or 0) // BYTES_PER_TASK)
-    placed = pieces.coalesce(tasks).join(broadcast_if_small(blocks), ["file_path", "block"])
+    location = F.regexp_replace(F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
+    located = _block_offsets(pieces).withColumn("location", location)
+    named = located.join(spark.createDataFrame(wanted, files.schema), "location", "left")
+    unlisted = F.raise_error(F.format_string("%s was read under a name that the listing lacks", "address"))
+    blocks = materialize(named.withColumn("file_id", F.coalesce("file_id", unlisted)))
+    placed = pieces.join(broadcast_if_small(blocks), ["address", "block"])
     line_no = F.col("serial") + F.col("offset")
+    text = F.concat(F.when(F.col("has_mark") & (line_no == 1), BYTE_ORDER_MARK).otherwise(""), "text")
     ended = line_no <= F.col("ended_lines")
-    return _with_endings(placed.withColumns({"file_id": F.col("file_path"), "line_no": line_no, "ended": ended}))
+    return _with_endings(placed.withColumns({"line_no": line_no, "text": text, "ended": ended}))
 
 
-def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
-    """Put the session files of a deliveries table into a stage folder. The executors write them.
+def unpack_deliveries(deliveries: DataFrame, folder: str, file_names: Collection[str] = SESSION_FILES) -> None:
+    """Put the files of a deliveries table into a stage folder. The executors write them.
 
     A table can hold several versions of one path, so each goes into a folder named by a digest of path and text.
-    Equal deliveries thus become one file, and a repeated task or call writes the same files again.
+    Equal deliveries thus become one file, which a repeated task or call leaves as it is. The stage notes each
+    delivery's own path and time, and :func:`folder_lines` gives those back.
     """
     files = FileSystem(deliveries.sparkSession, folder)
     files.make_folder(folder)
@@ -79,60 +90,74 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = arrow_files.FileSystem.from_uri(location)
         for batch in batches:
-            for place, name, text in zip(*batch.columns):
-                system.create_dir(f"{root}/{place}")
-                # Readers skip hidden names, so they never see half a file.
-                unfinished = f"{root}/{place}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(unfinished) as stream:
-                    stream.write(text.as_buffer())
-                system.move(unfinished, f"{root}/{place}/{name}")
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    text = F.coalesce("csv_text", F.lit(""))
-    digest = F.sha2(F.concat(F.sha2("file_path", 256), text), 256)
-    versions = spread(deliveries, "file_id").where(target_table("file_path").isNotNull()).withColumn("digest", digest)
-    readable_path = F.right(F.regexp_replace("file_path", r"/?[^/]*\z|[^A-Za-z0-9]+", "-"), F.lit(80))
-    top_folder = F.crc32("digest") % UNPACKED_FOLDERS
-    place = F.format_string("%02d/%.32s-%s", top_folder, "digest", F.btrim(readable_path, F.lit("-")))
-    placed = versions.select(place, F.substring_index("file_path", "/", -1), text).toDF("place", "name", "text")
-    placed.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
-
-
-def _session_files(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="{" + ",".join(FILE_NAMES) + "}")
+            for place, text in zip(batch["place"].to_pylist(), batch["text"]):
+                if not system.get_file_info(f"{root}/{place}").is_file:
+                    system.create_dir(f"{root}/{place.partition('/')[0]}")
+                    # Readers look only for the final name, so they never see half a file.
+                    unfinished = f"{root}/{place}.{uuid.uuid4().hex}"
+                    with system.open_output_stream(unfinished) as stream:
+                        stream.write(text.as_buffer())
+                    system.move(unfinished, f"{root}/{place}")
+            yield batch.drop_columns("text")
+
+    text, name = F.coalesce("csv_text", F.lit("")), F.substring_index("file_path", "/", -1)
+    place = F.concat_ws("/", F.left(F.sha2(F.concat(F.sha2("file_path", 256), text), 256), F.lit(32)), name)
+    versions = spread(deliveries, "file_id").where(name.isin(*file_names))
+    placed = versions.select(place.alias("place"), "file_path", "modified_at", text.alias("text"))
+    origins = placed.mapInArrow(write, ORIGINS_SCHEMA)
+    if (noted := _origins(deliveries.sparkSession, folder)) is not None:
+        origins = origins.join(noted, origins.columns, "left_anti")
+    origins.write.mode("append").parquet(f"{folder}/{ORIGINS_FOLDER}")
+
+
+def _split_texts(deliveries: DataFrame) -> DataFrame:
+    split = deliveries.select("file_id", "file_path", "modified_at", F.split("csv_text", "\n").alias("pieces"))
+    pieces = split.withColumn("piece_count", F.array_size("pieces")).select(
+        "file_id", "file_path", "modified_at", "piece_count", F.posexplode_outer("pieces").alias("index", "text")
+    )
+    line_no = F.coalesce("index", F.lit(0)).cast("bigint") + 1
+    return pieces.withColumns({"line_no": line_no, "ended": line_no < F.col("piece_count")})
 
 
-def _file_version() -> list[Column]:
-    return [F.col("_metadata.file_path"), F.col(MODIFIED).cast("timestamp_ntz").alias("modified_at")]
+def _listing(spark: SparkSession, folder: str, file_names: Collection[str]) -> DataFrame:
+    """Each staged file's ``location``, ``file_id``, and the ``file_path`` and ``modified_at`` to report it by."""
+    found = [dict(zip(LISTING_SCHEMA.names, file)) for file in FileSystem(spark, folder).find(folder, file_names)]
+    files = spark.createDataFrame(pa.Table.from_pylist(found, LISTING_SCHEMA))
+    path, modified = F.col("location"), F.expr("TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL 1 MILLISECOND")
+    if (origins := _origins(spark, folder)) is not None:
+        latest = last_per_key(origins, ["place"], ["modified_at"])
+        files = files.join(latest, F.substring_index("location", "/", -2) == F.col("place"), "left")
+        path, modified = F.coalesce("file_path", path), F.coalesce("modified_at", modified)
+    version = F.xxhash64(*LISTING_SCHEMA.names)
+    return files.select("location", version.alias("file_id"), path.alias("file_path"), modified.alias("modified_at"))
 
 
-def _oldest_unknown(folder: str, known_files: DataFrame) -> Column:
-    """The time of the oldest file that is not known, from the listing alone; null if all are known."""
-    listing = _session_files(known_files.sparkSession).format("binaryFile").load(folder)
-    versions = listing.select(*_file_version(), F.unix_micros(MODIFIED).alias("micros"))
-    unknown = versions.join(known_files, ["file_path", "modified_at"], "left_anti")
-    return F.timestamp_micros(F.lit(unknown.agg(F.min("micros")).first()[0]).cast("bigint"))
+def _origins(spark: SparkSession, folder: str) -> DataFrame | None:
+    path = f"{folder}/{ORIGINS_FOLDER}"
+    if not FileSystem(spark, path).exists(path):
+        return None
+    return spark.read.schema(ORIGINS_SCHEMA).parquet(literal_path(path))
 
 
 def _block_offsets(pieces: DataFrame) -> DataFrame:
     """Per block of a file: what turns a serial number into a line number, and how many lines end in a line feed."""
-    blocks = pieces.groupBy("file_path", "file_size", "block").agg(
+    blocks = pieces.groupBy("address", "file_size", "block").agg(
         F.min("serial").alias("first_serial"),
         F.count("*").alias("lines"),
         F.sum(F.octet_length("text") + 1).alias("bytes"),
     )
-    whole_file = Window.partitionBy("file_path")
+    whole_file = Window.partitionBy("address")
     earlier_lines = F.sum("lines").over(so_far(whole_file.orderBy("block"))) - F.col("lines")
     # A line feed was counted for every line, which is one too many if the last has none.
     # The reader drops a byte order mark unseen.
     surplus = F.sum("bytes").over(whole_file) - F.col("file_size")
-    open_ended = surplus.isin(1, 1 - BYTE_ORDER_MARK_BYTES).cast("int")
+    open_ended = surplus.isin(1, 1 - len(BYTE_ORDER_MARK.encode())).cast("int")
     return blocks.select(
-        "file_path",
+        "address",
         "block",
-        "bytes",
         (earlier_lines + 1 - F.col("first_serial")).alias("offset"),
         (F.sum("lines").over(whole_file) - open_ended).alias("ended_lines"),
+        (surplus < 0).alias("has_mark"),
     )
 
 

@@ -83,7 +83,7 @@ def upsert_prices(warehouse: Warehouse, responses: DataFrame, every: Every = Non
         bars = LIVE_PRICES.conform(settled.bars())
         in_parallel(
             warehouse.spark,
-            lambda: loads.rewrite(table, bars, lambda old: last_per_key(stack([old, bars]), BAR_KEY, RESPONSE_ORDER)),
+            lambda: loads.rewrite(table, bars, lambda stored: _with_latest(stored, bars)),
             lambda: loads.append(refused, settled.rejected(), batch_no),
         )
 
@@ -140,3 +140,10 @@ def alert_breaches(
         loads.append(alerts, compared.where(outside), batch_no)
 
     return batches.start(downloads, alert, warehouse.stream_checkpoint(BREACH_ALERTS.name), every)
+
+
+def _with_latest(stored: DataFrame, bars: DataFrame) -> DataFrame:
+    """Rank only the stored bars that an arriving one competes with, and pass the others through."""
+    keys = broadcast_if_small(bars.select(*BAR_KEY))
+    contested, untouched = (stored.join(keys, list(BAR_KEY), how) for how in ("left_semi", "left_anti"))
+    return stack([untouched, last_per_key(stack([contested, bars]), BAR_KEY, RESPONSE_ORDER)])

@@ -12,7 +12,7 @@ from tickloom.functions.dates import HOUR, cell_start, interval, time_cell
 from tickloom.operators.changes import stack
 from tickloom.operators.intervals import merge_bursts
 from tickloom.operators.joins import join_lookup, matching_rows
-from tickloom.plans import session_load, session_summary
+from tickloom.plans import session_load, session_summary, stage_load
 from tickloom.runtime import broadcast_if_small, fits_broadcast, in_parallel, materialize
 from tickloom.sessions.hits import INACTIVITY_GAP, as_intervals
 from tickloom.sessions.summary import valid_hits
@@ -40,7 +40,7 @@ BURSTS = TableSpec(
 )
 
 
-def staged_tables(warehouse: Warehouse) -> session_load.SessionTables:
+def staged_tables(warehouse: Warehouse) -> stage_load.StagedTables:
     """The two tables that :func:`load_deliveries` fills. Each row names the file that it came from."""
     traced = [
         replace(spec, name=f"staged.{spec.short_name}", columns={"file_path": "string", **spec.columns})
@@ -54,7 +54,7 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, every: Every =
     tables = staged_tables(warehouse)
 
     def load(batch: DataFrame, _: int) -> None:
-        session_load.load_lines(tables, delivery_lines(batch))
+        stage_load.load_lines(tables, delivery_lines(batch))
 
     return batches.start(deliveries, load, warehouse.stream_checkpoint(tables.history.spec.name), every)
 
