@@ -65,7 +65,7 @@ def train(
 
     Without such rows the model calls every text ``und``. It raises if the model would exceed ``MAX_CELLS``.
     """
-    labelled = documents.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).dropna()
+    labelled = documents.select(language_column, F.make_valid_utf8(text_column)).toDF("language", "text").dropna()
     most_languages = MAX_CELLS >> bucket_bits
     # Bucket 0 would hold the n-grams without a letter. They are not counted, so it carries the number of texts.
     counts = labelled.mapInArrow(
@@ -94,7 +94,7 @@ def with_language(documents: DataFrame, model: LanguageModel, text_column: str =
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     predict = sliced_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
-    return with_fields(documents, predict(text_column))
+    return with_fields(documents, predict(F.make_valid_utf8(text_column)))
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[pa.RecordBatch]:

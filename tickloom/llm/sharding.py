@@ -55,12 +55,15 @@ def write_shards(
     text_column: str = "text",
     tokens_column: str | None = None,
 ) -> None:
-    """Write whole rows to ``folder/shard=N`` as Parquet, in the order of :func:`assign_shards`. It must not exist."""
+    """Write whole rows as Parquet to ``shard=N`` in a new ``folder``, as :func:`assign_shards` places them.
+
+    A large shard is written by many tasks. Its files, taken by name, hold its rows in the order of their slots.
+    """
     placed = _placed_rows(documents, shards, id_column, text_column, tokens_column, GROUPS_PER_LOT)
     places, name = placed.groupBy("key").agg(F.min(F.struct("shard", "slot"))), unused_name(documents, "place")
     rows = with_lookup(documents, document_key(id_column, text_column), places, name)
-    dealt = rows.withColumn("shard", F.col(name)["shard"]).repartitionById(shards, "shard")
-    dealt.sortWithinPartitions("shard", F.col(name)["slot"]).drop(name).write.partitionBy("shard").parquet(folder)
+    ordered = rows.withColumn("shard", F.col(name)["shard"]).orderBy("shard", F.col(name)["slot"])
+    ordered.drop(name).write.partitionBy("shard").parquet(folder)
 
 
 def pack(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.llm.piece_model import SPACE_MARK, PieceModel, PieceType
 from tickloom.llm.piece_transducer import PieceTransducer
@@ -37,11 +38,11 @@ def encode(
     """Every row with the ids of its text, without start or end marks.
 
     A null text gives null and an empty one no ids. The spelling of a control piece, such as ``<s>``, is ordinary
-    text.
+    text, and bytes that are not valid UTF-8 are read as U+FFFD.
     """
     transducer = documents.sparkSession.sparkContext.broadcast(PieceTransducer(model))
     ids = sliced_udf(lambda texts: transducer.value.encode(texts), "array<int>", ENCODE_BYTES)
-    return documents.withColumn(ids_column, ids(text_column))
+    return documents.withColumn(ids_column, ids(F.make_valid_utf8(text_column)))
 
 
 def decode(

@@ -164,7 +164,7 @@ def _named_records(pages: DataFrame, id_column: str, url_column: str, payload_co
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
     plain = pages.select(
         F.col(id_column).cast("bigint").alias("page_id"),
-        F.coalesce(url_column, F.lit("")).alias("url"),
+        F.coalesce(F.make_valid_utf8(url_column), F.lit("")).alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )
