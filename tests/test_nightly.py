@@ -100,11 +100,11 @@ def test_the_command_line_runs_jobs_for_chosen_symbols_columns_and_files(spark,
     def stored(name: str, *columns: str) -> Counter:
         return bag(spark.table(warehouse.catalog_name(name)), *columns)
 
-    command(warehouse, "nightly", "--data", odd_dir, "--symbol", "AAA", "--job", "price_upsert")
-    assert set(stored("raw_data.stock_data", "symbol")) == {("AAA",)}
+    command(warehouse, "nightly", "--data", odd_dir, "--symbol", "B5", "--job", "price_upsert")
+    assert set(stored("raw_data.stock_data", "symbol")) == {("B5",)}
     columns = ("--series", "symbol", "--time", "trade_date", "--target", "volume")
     command(warehouse, "forecast", "volume", "stock_data", *columns)
-    assert stored("adhoc.volume_forecast", "series") == {("AAA",): 7}
+    assert stored("adhoc.volume_forecast", "series") == {("B5",): 7}
 
     command(warehouse, "extract-days", "2025-01-02", "--data", odd_dir, "--symbol", "WALK")
     assert stored("raw_data.stock_price", "symbol") == {("WALK",): 1}

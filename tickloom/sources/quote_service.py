@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import fill_url
-from tickloom.operators.joins import matching_rows
+from tickloom.runtime import broadcast_if_small, materialize
 
 URL_TEMPLATE = "https://quotes.example.invalid/query?function=TIME_SERIES_DAILY&symbol={symbol}"
 
@@ -50,7 +50,7 @@ def of_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     """The rows of some symbols. A list becomes a filter that reaches the scan, and a table becomes a join."""
     listed = symbol_frame(rows.sparkSession, symbols)
     if isinstance(symbols, DataFrame):
-        return matching_rows(rows, listed, ["symbol"])
+        return rows.join(broadcast_if_small(materialize(listed.distinct())), "symbol", "left_semi")
     return rows.where(F.col("symbol").isin(list(symbols)))
 
 

@@ -81,8 +81,6 @@ class Warehouse:
         """Create or replace a table with the rows and columns of a query, and return it read back."""
         table = self.table(TableSpec.like(name, rows))
         table.replace(rows)
-        if table.scan().dtypes != rows.dtypes:
-            table.reregister()
         return table.read()
 
     def report(self, about: str, kind: str, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ brings it up to date. Readers never change it, and read the folders directly in
 """
 
 import hashlib
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tickloom.warehouse.folders import Output, OutputFolders, literal_path
 from tickloom.warehouse.spec import LOAD_NO, TableSpec, column_list, quote_name, quote_text
 
 HOME_PROPERTY = "tickloom.home"
+COLUMNS_PROPERTY = "tickloom.columns"
 OUTPUT_PROPERTY = "tickloom.output"
 ENTRY_SUFFIXES = ("__a", "__b")
 # Spark's folder name for a null partition value.
@@ -38,8 +40,6 @@ class Table:
         self.spec = spec
         self.catalog_name = catalog_name
         self._outputs = OutputFolders(spark, home)
-        # A digest, because Spark redacts property values that contain words such as "url".
-        self._home_digest = hashlib.sha256(self._outputs.home.encode()).hexdigest()
         self._is_open = False
 
     def open(self) -> None:
@@ -123,10 +123,6 @@ class Table:
         output = self._outputs.begin(whole=periods is None, label=self.last_label())
         self._write(rows, output, partitions, 0, rows_per_file)
 
-    def reregister(self) -> None:
-        """Switch to an entry that is built anew from the declaration, after its columns have changed."""
-        self._switch(afresh=True)
-
     def _write(
         self,
         rows: DataFrame,
@@ -159,55 +155,50 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {entry} ({column_list({**self.spec.columns, **partition_columns})})"
             f" USING parquet {partitioning} LOCATION {quote_text(empty_folder)}"
-            f" TBLPROPERTIES ('{HOME_PROPERTY}' = '{self._home_digest}', '{OUTPUT_PROPERTY}' = '0')"
+            f" TBLPROPERTIES ('{HOME_PROPERTY}' = '{_digest(self._outputs.home)}',"
+            f" '{COLUMNS_PROPERTY}' = '{_digest(self.spec.schema)}', '{OUTPUT_PROPERTY}' = '0')"
         )
 
     def _publish(self) -> None:
         """Bring the catalog up to date with the finished outputs that it does not know yet."""
-        shown, _ = self._find_entries()
-        published = self._published_no(shown)
-        if pending := self._outputs.finished(after=published):
-            actions = self._actions(shown, pending, published)
-            if actions is not None and len(actions) <= 1:
-                self._alter(shown, actions, pending)
-            else:
-                self._switch()
-
-    def _switch(self, afresh: bool = False) -> None:
-        """Bring the spare entry up to date and put it in view. It is external, so dropping it touches no file."""
-        _, spare = self._find_entries()
-        actions = None
-        if not afresh and self.spark.catalog.tableExists(spare):
-            published = self._published_no(spare)
-            pending = self._outputs.finished(after=published)
-            actions = self._actions(spare, pending, published)
-        if actions is None:
+        shown, spare = self._find_entries()
+        if self._update(shown, max_moves=1):
+            return
+        if not (self.spark.catalog.tableExists(spare) and self._update(spare)):
+            # The entry is external, so dropping it touches no file.
             self.spark.sql(f"DROP TABLE IF EXISTS {spare}")
             self._create(spare)
-            pending = self._outputs.finished()
-            actions = self._actions(spare, pending, published=0)
-        self._alter(spare, actions, pending)
+            self._update(spare)
         self.spark.sql(f"ALTER VIEW {self.catalog_name} AS SELECT * FROM {spare}")
 
-    def _actions(self, entry: str, outputs: Sequence[Output], published: int) -> list[str] | None:
-        """What points an entry at ``outputs``; None if it has partitions that must go, and so has to be made anew."""
-        if not self.spec.partition_columns:
-            return [f"SET LOCATION {quote_text(output.path)}" for output in outputs[-1:]]
+    def _update(self, entry: str, max_moves: float = math.inf) -> bool:
+        """Point an entry at the outputs that it lacks, unless that takes too many statements or a new entry."""
+        properties = self._properties(entry)
+        published = int(properties[OUTPUT_PROPERTY])
+        if not (pending := self._outputs.finished(after=published)):
+            return True
         # An entry that knows no output may still have partitions, from a publish that stopped halfway.
-        is_used = published or self._partitions(entry)
-        if is_used and any(output.whole for output in outputs):
-            return None
+        has_partitions = bool(self.spec.partition_columns and (published or self._partitions(entry)))
+        has_other_columns = properties[COLUMNS_PROPERTY] != _digest(self.spec.schema)
+        if any(output.whole for output in pending) and (has_partitions or has_other_columns):
+            return False
+        moves = self._moves(entry, pending, has_partitions)
+        if len(moves) > max_moves:
+            return False
+        for action in (*moves, f"SET TBLPROPERTIES ('{OUTPUT_PROPERTY}' = '{pending[-1].number}')"):
+            self.spark.sql(f"ALTER TABLE {entry} {action}")
+        return True
+
+    def _moves(self, entry: str, outputs: Sequence[Output], has_partitions: bool) -> list[str]:
+        """The alterations that point an entry at what ``outputs`` hold."""
+        if not self.spec.partition_columns:
+            return [f"SET LOCATION {quote_text(outputs[-1].path)}"]
         places = {name: quote_text(f"{output.path}/{name}") for name, output in self._outputs.holders(outputs).items()}
-        known = {name for name in places if is_used and self._partitions(entry, name)}
-        actions = [f"{_clause(name)} SET LOCATION {places[name]}" for name in known]
+        known = {name for name in places if has_partitions and self._partitions(entry, name)}
+        moves = [f"{_clause(name)} SET LOCATION {places[name]}" for name in known]
         if added := places.keys() - known:
-            actions.append("ADD " + " ".join(f"{_clause(name)} LOCATION {places[name]}" for name in added))
-        return actions
-
-    def _alter(self, entry: str, actions: Sequence[str], outputs: Sequence[Output]) -> None:
-        progress = [f"SET TBLPROPERTIES ('{OUTPUT_PROPERTY}' = '{output.number}')" for output in outputs[-1:]]
-        for action in (*actions, *progress):
-            self.spark.sql(f"ALTER TABLE {entry} {action}")
+            moves.append("ADD " + " ".join(f"{_clause(name)} LOCATION {places[name]}" for name in added))
+        return moves
 
     def _find_entries(self) -> list[str]:
         """The entry that the view shows, and the spare one."""
@@ -217,19 +208,19 @@ class Table:
             raise self._name_is_taken()
         return sorted(entries, key=definition.endswith, reverse=True)
 
-    def _published_no(self, entry: str) -> int:
-        """The number of the last output that an entry knows."""
+    def _properties(self, entry: str) -> dict[str, str]:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {entry}").collect())
-        if properties.get(HOME_PROPERTY) != self._home_digest:
+        if properties.get(HOME_PROPERTY) != _digest(self._outputs.home):
             raise self._name_is_taken()
-        return int(properties[OUTPUT_PROPERTY])
+        return properties
 
     def _name_is_taken(self) -> ValueError:
         return ValueError(f"{self.catalog_name} already names a table that is not kept in {self._outputs.home}")
 
     def _is_published(self) -> bool:
-        known = self.spark.catalog.tableExists(self.catalog_name)
-        return known and not self._outputs.finished(after=self._published_no(self._find_entries()[0]))
+        if not self.spark.catalog.tableExists(self.catalog_name):
+            return False
+        return int(self._properties(self._find_entries()[0])[OUTPUT_PROPERTY]) == self.last_write_no()
 
     def _partitions(self, entry: str, only: str | None = None) -> set[str]:
         """An entry's partitions: all, or those that match a ``column=value/...`` path."""
@@ -253,6 +244,11 @@ class Table:
         )
 
 
+def _digest(text: str) -> str:
+    """What stands for a text in a property, because Spark redacts values that contain words such as "url"."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _clause(partition: str) -> str:
     """The SQL ``PARTITION (...)`` clause for a ``column=value/...`` path."""
     terms = []
