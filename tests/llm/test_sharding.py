@@ -31,6 +31,11 @@ def test_a_group_goes_where_its_dot_product_is_highest_among_shards_with_room():
     assert left.tolist() == [[4, 5, 1], [4, 1, 6], [0.5, 99, 99]]
 
 
+def test_groups_too_large_for_their_lots_do_not_all_go_to_one_shard():
+    chosen = {sharding.pack(np.ones((1, 3)), np.full((8, 3), 1 / 8), seed=lot)[0][0] for lot in range(100)}
+    assert chosen == set(range(8))
+
+
 def test_the_sample_corpus_is_even_in_all_dimensions(spark, sample_dir):
     placed = queries.balanced_shards(spark, sample_dir).toPandas()
     texts = placed["doc_id"].map(dict(stored_rows(sample_dir, "documents", "doc_id", "text")))

@@ -199,7 +199,7 @@ class _Sieve:
 
     @classmethod
     def of(cls, shingles: DataFrame) -> "_Sieve":
-        """Set one bit for each half of every hash. Only the filter's own 64-bit cells reach the driver."""
+        """Set one bit for each half of every hash. Only the filter's own 64-bit cells are collected."""
         widths = shingles.groupBy("width").agg(F.max("count") - 1, F.count("*")).collect()
         wanted = FILTER_BITS_PER_SHINGLE * max(1, sum(rows for _, _, rows in widths))
         size = min(MAX_FILTER_BITS, 1 << wanted.bit_length())

@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training counts the n-grams of every labelled text. Each task sums its counts before the shuffle, so only a matrix of
-buckets by languages reaches the driver, whatever the size of the corpus. Scoring broadcasts the log probabilities and
+buckets by languages is collected, whatever the size of the corpus. Scoring broadcasts the log probabilities and
 multiplies each batch's sparse matrix of n-grams with them.
 """
 

@@ -24,6 +24,8 @@ DIMENSIONS = ["bytes", "tokens", "rows"]
 # A group is heavy from this part of a shard in any dimension, so at most 3 * 64 groups per shard are.
 HEAVY_PART = 1 / 64
 GROUPS_PER_LOT = 20_000
+# With very many shards, lots grow so that each still has this many groups to even out a shard with.
+LOT_GROUPS_PER_SHARD = 64
 
 
 def assign_shards(
@@ -66,19 +68,22 @@ def write_shards(
     ordered.drop(name).write.partitionBy("shard").parquet(folder)
 
 
-def pack(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def pack(demands: np.ndarray, capacity: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each row of ``demands``, and the capacity that is left; ``capacity`` has one row per shard.
 
-    Only shards with room for a group's bytes compete for it. If none has, the one with the most room takes it.
-    Ties go to the earlier group and the lower shard.
+    Only shards with room for a group's bytes compete for it, and ties go to the earlier group and the lower shard.
+    If none has room, ``seed`` picks one of the roomiest, so that many lots do not all overfill the same shard.
     """
     residual, chosen = capacity.copy(), np.zeros(len(demands), np.int32)
+    generator = np.random.default_rng(seed)
     for group in np.argsort(-demands.max(axis=1), kind="stable"):
         demand, room = demands[group], residual[:, 0]
         fits = room >= demand[0]
         shard = np.where(fits, residual @ demand, -np.inf).argmax()
-        chosen[group] = shard if fits[shard] else room.argmax()
-        residual[chosen[group]] -= demand
+        if not fits[shard]:
+            shard = generator.choice(np.flatnonzero(np.isclose(room, room.max(), rtol=2 * HEAVY_PART, atol=0)))
+        chosen[group] = shard
+        residual[shard] -= demand
     return chosen, residual
 
 
@@ -133,9 +138,11 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_lot: int) -> DataFr
     def pack_lot(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("group")
         demands = demands_of(lot)
-        return pa.table({"group": lot["group"], "shard": pack(demands, portions * demands.sum(axis=0))[0]})
+        chosen, _ = pack(demands, portions * demands.sum(axis=0), seed=lot["lot"][0].as_py())
+        return pa.table({"group": lot["group"], "shard": chosen})
 
-    lots = groups.where(~is_heavy).withColumn("lot", F.pmod("group", F.lit(max(1, math.ceil(count / groups_per_lot)))))
+    lot_count = max(1, math.ceil(count / max(groups_per_lot, LOT_GROUPS_PER_SHARD * shards)))
+    lots = groups.where(~is_heavy).withColumn("lot", F.pmod("group", F.lit(lot_count)))
     light = lots.groupBy("lot").applyInArrow(pack_lot, "group bigint, shard int")
     return light.union(groups.sparkSession.createDataFrame(pa.table({"group": heavy["group"], "shard": heavy_shards})))
 

@@ -25,7 +25,7 @@ STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def load_model(path: str | Path | None = None) -> PieceModel:
-    """Read a model file on the driver's machine; by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``."""
+    """Read a local model file; by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``."""
     path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     if path.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is too large to broadcast; a model may have {MAX_MODEL_BYTES} bytes.")
