@@ -52,7 +52,7 @@ def folder_lines(
     files = _listing(spark, folder, file_names)
     if known_files is not None:
         files = files.join(known_files, "file_id", "left_anti")
-    # Spark's reader needs the list of paths on the driver in any case.
+    # Spark's reader needs the whole list of paths in any case.
     wanted = files.toArrow()
     reader = spark.read.option("lineSep", "\n")
     pieces = write_and_reread(
