@@ -71,20 +71,20 @@ def write_shards(
 def pack(demands: np.ndarray, capacity: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each row of ``demands``, and the capacity that is left; ``capacity`` has one row per shard.
 
-    Only shards with room for a group's bytes compete for it, and ties go to the earlier group and the lower shard.
-    If none has room, ``seed`` picks one of the roomiest, so that many lots do not all overfill the same shard.
+    Only shards with room for a group's bytes compete for it; if none has, one of the roomiest takes it. ``seed``
+    decides between equally good shards, so that many lots do not all give their largest group to the same one.
     """
-    residual, chosen = capacity.copy(), np.zeros(len(demands), np.int32)
-    generator = np.random.default_rng(seed)
+    shards = np.random.default_rng(seed).permutation(len(capacity))
+    residual, chosen = capacity[shards], np.zeros(len(demands), np.int32)
     for group in np.argsort(-demands.max(axis=1), kind="stable"):
         demand, room = demands[group], residual[:, 0]
         fits = room >= demand[0]
-        shard = np.where(fits, residual @ demand, -np.inf).argmax()
-        if not fits[shard]:
-            shard = generator.choice(np.flatnonzero(np.isclose(room, room.max(), rtol=2 * HEAVY_PART, atol=0)))
-        chosen[group] = shard
-        residual[shard] -= demand
-    return chosen, residual
+        best = np.where(fits, residual @ demand, -np.inf).argmax()
+        if not fits[best]:
+            best = np.isclose(room, room.max(), rtol=2 * HEAVY_PART, atol=0).argmax()
+        chosen[group] = shards[best]
+        residual[best] -= demand
+    return chosen, residual[np.argsort(shards)]
 
 
 def _placed_rows(
