@@ -17,7 +17,7 @@ from tests.llm.support import (
     with_clashes,
     write_corpus_folder,
 )
-from tests.support import MANY_CELLS, bag, frame, stopped_at
+from tests.support import MANY_CELLS, frame, stopped_at
 from tickloom.llm import queries, warc
 from tickloom.llm.warc_records import DamagedArchive, parse_records
 from tickloom.warehouse.folders import FileSystem

@@ -11,7 +11,6 @@ Bloom filter of bounded size keeps other shingles inside the scan. It may let to
 all candidates are verified word by word, so neither it nor a hash collision can change the result.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
