@@ -77,6 +77,8 @@ def test_files_in_hidden_and_awkward_folders_are_loaded(warehouse, tmp_path):
         deliver(tmp_path, f"{folder}/{TIMES}", "a,2025-01-08 10:00:00")
     loaded = session_load.run(warehouse, str(tmp_path)).files()
     assert bag(loaded, "file_path", "records") == {(f"file:{tmp_path}/{folder}/{TIMES}", 1): 1 for folder in folders}
+    with pytest.raises(ValueError, match="own name starts with"):
+        stage_load.run(warehouse, str(tmp_path), "_hits.csv", SESSION_TIMESTAMP)
 
 
 def test_a_refused_delivery_is_reported_by_its_own_path_and_time(spark, warehouse, tmp_path):

@@ -117,6 +117,6 @@ def _rows_for(records: DataFrame, table: str) -> DataFrame:
 def _news(files: DataFrame, history: DataFrame) -> DataFrame:
     """The files to note. A known text in a new version is noted as ``skipped``, so that it is not opened again."""
     known_texts = history.select(*FILE_IDENTITY, F.lit("skipped").alias("as_known")).distinct()
-    unnoted = files.join(history, [*FILE_IDENTITY, "file_id"], "left_anti")
+    unnoted = files.join(history, ["file_id", "digest"], "left_anti")
     compared = unnoted.join(known_texts, list(FILE_IDENTITY), "left")
     return compared.withColumn("outcome", F.coalesce("as_known", "outcome"))

@@ -20,6 +20,8 @@ MIN_ACTIVE_DATES = 28
 # changes quickly, and its weekday pattern and dispersion slowly.
 SHARE_DECAY = 0.55
 PATTERN_DECAY = 0.87
+# Decayed sums never reach zero, but the forecast of a channel that is long dead should.
+NEGLIGIBLE_SESSIONS = 0.001
 # The weekday pattern of all traffic counts as much as this many sessions of the channel's own.
 SHARED_PATTERN_SESSIONS = 500
 # A day's true rate may differ from the smooth estimate by about this share.
@@ -95,8 +97,8 @@ def _smooth_estimate(slots: DataFrame) -> Column:
     shared_pattern = F.lit(usual).cast("array<double>")[F.col("slot")] / (sum(usual) or 1)
     own_pattern, borrowed = F.col("usual"), SHARED_PATTERN_SESSIONS * shared_pattern
     weekday_share = (own_pattern + borrowed) / (_channel_total(own_pattern) + SHARED_PATTERN_SESSIONS)
-    # Decayed sums never reach zero, but a channel that is long dead should.
-    return F.round(sum(last_week) * traffic_share * weekday_share, 3)
+    estimate = sum(last_week) * traffic_share * weekday_share
+    return F.when(estimate < NEGLIGIBLE_SESSIONS, 0.0).otherwise(estimate)
 
 
 def _dispersion() -> Column:

@@ -49,6 +49,8 @@ def folder_lines(
     A large file is read by many tasks. Its lines are numbered by adding up the line counts of its blocks, so no
     task ever holds a whole file. The lines are copied once, because a file may be overwritten at any time.
     """
+    if hidden := [name for name in file_names if name.startswith(("_", "."))]:
+        raise ValueError(f"Spark reads no file whose own name starts with '_' or a dot: {hidden}")
     files = _listing(spark, folder, file_names)
     if known_files is not None:
         files = files.join(known_files, "file_id", "left_anti")
