@@ -19,8 +19,8 @@ from tickloom.llm.texts import sliced_udf
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 32 << 20
-# Equal segments within this much text are searched once.
-ENCODE_BYTES = 4 << 20
+# Equal segments within this much text are searched once. More saves a little time and costs 35 times its memory.
+ENCODE_BYTES = 1 << 20
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
