@@ -42,8 +42,10 @@ def repeated_spans(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_lines: int = WINDOW_LINES
 ) -> DataFrame:
     """For each document that loses lines: its ``key`` and the merged ``spans`` of their numbers, counted from 0."""
-    own_windows = F.inline(let(_hashed_lines(text_column), lambda lines: _windows(lines, window_lines)))
-    windows = write_and_reread(documents.select(document_key(id_column, text_column).alias("key"), own_windows))
+    # Next to the generator, the key would hash the whole text once for each of its windows.
+    keyed = documents.select(document_key(id_column, text_column), text_column).toDF("key", "text")
+    own_windows = F.inline(let(_hashed_lines("text"), lambda lines: _windows(lines, window_lines)))
+    windows = write_and_reread(keyed.select("key", own_windows))
     place = F.struct("key", "start")
     firsts = windows.groupBy(*DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
     later = join_lookup(windows, firsts.where("occurrences > 1"), DIGEST).where(place != F.col("first"))
