@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the folder in
 ``spark.checkpoint.dir`` and read again, so a lost executor costs at most a part of one stage.
 
+Every stage turns no rows into no rows and leaves out extra columns. Null ids, null and empty texts and repeated rows
+are treated as its operator describes; ``lang``, ``source`` and ``n_chars`` are only carried along, and may be null.
+
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
@@ -16,18 +19,26 @@ from tickloom.llm.documents import WORD, read_table
 from tickloom.runtime import build_session, write_and_reread
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Spark's default of 64 MB would stay in the memory of every Python worker, which works on far less at a time.
+ARROW_BATCH_BYTES = 2 << 20
+
+
+def _begin_stage(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Lower the session's Arrow batch size, and leave out all but the ``DOCUMENT_COLUMNS``."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    return docs.select(DOCUMENT_COLUMNS)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the folder's labelled documents, and without any keeps all."""
     model = quality_classifier.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    scored = quality_classifier.with_quality(docs.select(DOCUMENT_COLUMNS), model)
+    scored = quality_classifier.with_quality(_begin_stage(spark, docs), model)
     return scored.where(F.col("predicted") == 1).select(DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated runs of lines and count ``n_chars`` again. A document that loses its last word goes."""
-    cleaned = line_dedup.remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
+    cleaned = line_dedup.remove_repeated_lines(_begin_stage(spark, docs))
     untouched = F.col("n_removed_lines") == 0
     counted = cleaned.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
     return counted.where(untouched | F.col("text").rlike(WORD)).select(DOCUMENT_COLUMNS)
@@ -35,21 +46,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the least id, of each SimHash group. Null and empty texts are one group."""
-    return simhash.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
+    return simhash.drop_near_duplicates(_begin_stage(spark, docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each document that has ten consecutive words of a benchmark item, or the whole of a shorter one."""
-    return decontamination.drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(_begin_stage(spark, docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, both null for a null text."""
-    encoded = tokenization.encode(docs.select(DOCUMENT_COLUMNS), tokenization.load_model())
+    encoded = tokenization.encode(_begin_stage(spark, docs), tokenization.load_model())
     return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("bigint"))
 
 
-# Every stage leaves out columns other than DOCUMENT_COLUMNS, and turns no rows into no rows.
 STAGES = [
     ("quality_classifier", keep_good_quality),
     ("line_dedup", remove_repeated_lines),
