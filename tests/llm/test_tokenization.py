@@ -45,6 +45,19 @@ def model_file(kind: ModelType, pieces: list[tuple[str, float, PieceType]], norm
     return b"".join(field(piece_model.PIECE, entry) for entry in entries) + field(2, trainer) + normaliser
 
 
+def normaliser_of(rules: str | None) -> bytes:
+    """The part of a model file that holds one of the library's named sets of rules."""
+    options = dict(add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True)
+    return sentencepiece.SentencePieceNormalizer(rule_name=rules, **options).serialized_model_proto() if rules else b""
+
+
+def assert_agrees_with_library(content: bytes, texts: list[str], arrange=list) -> None:
+    own, theirs = PieceModel.parse(content), sentencepiece.SentencePieceProcessor(model_proto=content)
+    ids = PieceTransducer(own).encode(pa.array(texts))
+    for text, row, spelled in zip(texts, ids.to_pylist(), tokenization.Speller(own).decode(ids), strict=True):
+        assert (arrange(row), spelled.as_py()) == (arrange(theirs.encode(text)), theirs.decode(row)), repr(text)
+
+
 @pytest.fixture(scope="module")
 def model():
     return tokenization.load_model()
@@ -91,18 +104,35 @@ def test_other_kinds_of_model(model, kind, byte_fallback, rules):
         for piece in model.pieces
         if {PieceType.BYTE: byte_fallback, PieceType.NORMAL: pick.random() < 0.8}.get(piece.type, True)
     ]
-    options = dict(add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True)
-    normaliser = rules and sentencepiece.SentencePieceNormalizer(rule_name=rules, **options).serialized_model_proto()
-    content = model_file(kind, kept, normaliser or b"")
-    own, theirs = PieceModel.parse(content), sentencepiece.SentencePieceProcessor(model_proto=content)
-    ids = PieceTransducer(own).encode(pa.array(TEXTS))
-    assert ids.to_pylist() == theirs.encode(TEXTS)
-    assert tokenization.Speller(own).decode(ids).to_pylist() == [theirs.decode(row) for row in ids.to_pylist()]
+    assert_agrees_with_library(model_file(kind, kept, normaliser_of(rules)), TEXTS)
+
+
+@pytest.mark.parametrize("kind", [ModelType.UNIGRAM, ModelType.BPE])
+@pytest.mark.parametrize("rules", ["nmt_nfkc_cf", None])
+def test_user_defined_and_unused_pieces(model, kind, rules):
+    pick = random.Random(3)
+    # Made-up pieces that nest, overlap, hold a space mark, or would be rewritten by the rules.
+    defined = ["<mask>", "<mask", "<M>", "k><", "▁▁▁", "\n", "\n\n", "ﬁn", "ther", "erth", "😀"]
+    other_type = PieceType.UNUSED if kind == ModelType.UNIGRAM else PieceType.NORMAL
+    spellings = [piece.text for piece in model.pieces if set(piece.text) <= set("▁<>maskthern")]
+    pieces = [
+        ("<unk>", 0, PieceType.UNKNOWN),
+        *[(text, 0, PieceType.USER_DEFINED) for text in defined],
+        *[
+            (text, -pick.uniform(1, 30), other_type if pick.random() < 0.2 else PieceType.NORMAL)
+            for text in spellings
+            if text not in defined
+        ],
+    ]
+    texts = ["".join(pick.choices([*defined, *"<>maskthernM ﬁ"], k=pick.randrange(12))) for _ in range(2000)]
+    # The same unigram pieces in another order are equally likely, and the library decides by its rounding errors.
+    arrange = sorted if kind == ModelType.UNIGRAM else list
+    assert_agrees_with_library(model_file(kind, pieces, normaliser_of(rules)), texts, arrange)
 
 
 def test_a_model_with_unsupported_options_is_refused():
-    pieces = [("<unk>", 0, PieceType.UNKNOWN), ("<mask>", 0, PieceType.USER_DEFINED)]
-    with pytest.raises(ValueError, match="user-defined"):
+    pieces = [("<unk>", 0, PieceType.UNKNOWN), ("ab", 0, PieceType.UNUSED)]
+    with pytest.raises(ValueError, match="unused"):
         PieceModel.parse(model_file(ModelType.BPE, pieces, b""))
 
 

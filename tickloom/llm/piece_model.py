@@ -2,7 +2,7 @@
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import cached_property
@@ -51,9 +51,13 @@ class Piece:
 
 @dataclass(frozen=True)
 class Normaliser:
-    """A deterministic transducer: rewrite by the longest matching rule, tidy the spaces, and mark them."""
+    """A deterministic transducer: rewrite by the longest matching rule, tidy the spaces, and mark them.
+
+    The ``verbatim`` spellings, those of user-defined pieces, go before all rules and are not rewritten.
+    """
 
     rules: dict[str, str]
+    verbatim: list[str]
     leading_space: bool
     squeeze_spaces: bool
 
@@ -70,10 +74,10 @@ class Normaliser:
     def _rewritten(self, text: str) -> Iterator[str]:
         (possible_start, longest), done = self._search, 0
         while match := possible_start.search(text, done):
-            start = match.start()
+            start, verbatim = match.start(), match["verbatim"]
             sources = (text[start : start + length] for length in range(longest, 0, -1))
-            source = next((source for source in sources if source in self.rules), text[start])
-            yield text[done:start] + self.rules.get(source, source)
+            source = verbatim or next((source for source in sources if source in self.rules), text[start])
+            yield text[done:start] + (verbatim or self.rules.get(source, source))
             done = start + len(source)
         yield text[done:]
 
@@ -83,7 +87,8 @@ class Normaliser:
         alone = re.escape("".join(source for source in self.rules if len(source) == 1))
         seconds = re.escape("".join({source[1] for source in self.rules if len(source) > 1}))
         options = [f"[{alone}]"] * bool(alone) + [f".[{seconds}]"] * bool(seconds)
-        return re.compile("|".join(options), re.DOTALL), max(map(len, self.rules))
+        pattern = "|".join([f"(?P<verbatim>{longest_of(self.verbatim)})", *options])
+        return re.compile(pattern, re.DOTALL), max(map(len, self.rules))
 
 
 @dataclass(frozen=True)
@@ -99,15 +104,16 @@ class PieceModel:
     def parse(cls, content: bytes) -> "PieceModel":
         """Read the bytes of a model file. Raises for the rare options that the transducer does not reproduce."""
         parts = list(_fields(content))
-        entries = [dict(_fields(value)) for number, value in parts if number == PIECE]
+        pieces = [_piece(dict(_fields(value))) for number, value in parts if number == PIECE]
         trainer, normaliser, denormaliser = (
             dict(_fields(dict(parts).get(number, b""))) for number in (TRAINER, NORMALISER, DENORMALISER)
         )
         model = cls(
             ModelType(trainer.get(MODEL_TYPE, ModelType.UNIGRAM)),
-            [_piece(entry) for entry in entries],
+            pieces,
             Normaliser(
                 _rewrite_rules(normaliser.get(CHARACTER_MAP, b"")),
+                [piece.text for piece in pieces if piece.type == PieceType.USER_DEFINED],
                 bool(normaliser.get(LEADING_SPACE, True)),
                 bool(normaliser.get(SQUEEZE_SPACES, True)),
             ),
@@ -115,7 +121,7 @@ class PieceModel:
         )
         unsupported = {
             "word or character models": model.type not in (ModelType.UNIGRAM, ModelType.BPE),
-            "user-defined or unused pieces": model.ids_of(PieceType.USER_DEFINED) or model.ids_of(PieceType.UNUSED),
+            "unused pieces in a BPE model": model.type == ModelType.BPE and model.ids_of(PieceType.UNUSED),
             "trailing or unmarked spaces": trainer.get(SPACE_AS_SUFFIX) or not normaliser.get(MARK_SPACES, True),
             "rules for decoding": denormaliser.get(CHARACTER_MAP),
         }
@@ -138,6 +144,11 @@ class PieceModel:
         return sorted(self.ids_of(PieceType.BYTE), key=lambda number: self.pieces[number].text)
 
 
+def longest_of(spellings: Iterable[str]) -> str:
+    """A pattern for the longest of ``spellings`` that starts at a place. Without any, it matches nowhere."""
+    return "|".join(map(re.escape, sorted(spellings, key=len, reverse=True))) or "(?!)"
+
+
 def _piece(entry: dict) -> Piece:
     (score,) = struct.unpack("<f", entry.get(SCORE, bytes(4)))
     return Piece(entry[TEXT].decode(), score, PieceType(entry.get(TYPE, PieceType.NORMAL)))

@@ -12,8 +12,12 @@ does. But a sequence is the BPE encoding of its text exactly if each two neighbo
 (Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA", 2024). So the merge order gives such
 pairs weight 0 and all others infinity. Every prefix of a text has one encoding, so in both kinds of model the
 composition has one live state per position, and the shortest path gives the model's own ids.
+
+User-defined pieces, such as ``<mask>``, have negative weights. A unigram model lets them compete with the others. In
+a BPE model they never merge, so the lattice is cut around their leftmost, longest matches.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
@@ -21,7 +25,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tickloom.llm.piece_model import ModelType, PieceModel, PieceType
+from tickloom.llm.piece_model import ModelType, PieceModel, PieceType, longest_of
 from tickloom.llm.texts import (
     as_lists,
     code_points,
@@ -37,6 +41,8 @@ END, FOREIGN = 0, 1
 NO_LABEL = FALLBACK = -1
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 UNKNOWN_PENALTY = 10.0
+# The unigram score of a user-defined piece, for each of its bytes but the first.
+USER_DEFINED_BONUS = 0.1
 POSITIONS_AT_ONCE = 1 << 16
 TABLE_BITS = 21
 # The 64-bit golden ratio, for multiplicative hashing.
@@ -129,19 +135,26 @@ class PieceTransducer:
         self.byte_ids = np.array(model.byte_ids, np.int32)
         ids = model.ids_of(PieceType.NORMAL)
         scores = {model.pieces[number].text: model.pieces[number].score for number in ids}
+        verbatim = model.normaliser.verbatim
+        pieces = [*verbatim, *scores]
         # The last label, of foreign characters, also serves as the merge order's start state.
-        fallbacks = [*sorted(set("".join(scores)) - set(scores)), ""]
-        spellings = [*scores, *fallbacks]
+        fallbacks = [*sorted(set("".join(pieces)) - set(pieces)), ""]
+        spellings = [*pieces, *fallbacks]
         self.lexicon = Lexicon(spellings)
-        self.outputs = np.array(ids + [FALLBACK] * len(fallbacks), np.int32)
+        self.outputs = np.array(model.ids_of(PieceType.USER_DEFINED) + ids + [FALLBACK] * len(fallbacks), np.int32)
         self.lengths = np.array([max(1, len(spelling)) for spelling in spellings])
         if model.type == ModelType.BPE:
-            self.weights, self.merge_order = np.zeros(len(spellings)), MergeOrder(spellings, scores)
+            # Squared lengths make a whole user-defined piece shorter than any path through its parts.
+            self.weights = np.append([-(len(text) ** 2) for text in verbatim], np.zeros(len(scores) + len(fallbacks)))
+            self.merge_order = MergeOrder([*[""] * len(verbatim), *scores, *fallbacks], scores)
+            self.never_merged = re.compile(longest_of(verbatim)) if verbatim else None
         else:
+            bonuses = [USER_DEFINED_BONUS * (len(text.encode()) - 1) for text in verbatim]
             unknown_score = min(scores.values(), default=0) - UNKNOWN_PENALTY
-            self.weights, self.merge_order = -np.array([*scores.values(), *[unknown_score] * len(fallbacks)]), None
+            self.weights = -np.array([*np.float32(bonuses), *scores.values(), *[unknown_score] * len(fallbacks)], float)
+            self.merge_order = self.never_merged = None
 
-        codes, offsets = code_points(list(scores))
+        codes, offsets = code_points(pieces)
         self.joinable = np.zeros(1 << TABLE_BITS, bool)
         self.joinable[_neighbour_slots(codes)[np.diff(owners_of(offsets)) == 0]] = True
 
@@ -151,11 +164,9 @@ class PieceTransducer:
         Every path passes between two characters that no piece has side by side. The lattice is cut at those states,
         and each distinct segment of the batch is searched once.
         """
-        codes, text_offsets = code_points([self.normaliser(text) for text in texts.to_pylist()])
-        is_cut = np.ones(len(codes) + 1, bool)
-        is_cut[1:-1] = ~self.joinable.take(_neighbour_slots(codes))
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        normalised = [self.normaliser(text) for text in texts.to_pylist()]
+        codes, text_offsets = code_points(normalised)
+        cuts = self._cuts(normalised, codes, text_offsets)
         segments = distinct_runs(codes, cuts)
         content, byte_offsets = flat_bytes(segments.dictionary)
         encoded = self._encode_segments(content.view("<u4"), byte_offsets // 4).take(segments.indices)
@@ -164,6 +175,15 @@ class PieceTransducer:
             ids, offsets = self._merge_unknowns(ids, offsets)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
 
+    def _cuts(self, texts: list[str], codes: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.ones(len(codes) + 1, bool)
+        is_cut[1:-1] = ~self.joinable.take(_neighbour_slots(codes))
+        is_cut[text_offsets] = True
+        if self.never_merged:
+            for text, offset in zip(texts, text_offsets.tolist()):
+                is_cut[[offset + end for match in self.never_merged.finditer(text) for end in match.span()]] = True
+        return np.flatnonzero(is_cut)
+
     def _encode_segments(self, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         # A state is a place in ``symbols``: one before each character, and one at the end of each segment.
         symbols = np.insert(self.lexicon.symbols.take(codes), offsets[1:], END)

@@ -38,7 +38,8 @@ def encode(
     """Every row with the ids of its text, without start or end marks.
 
     A null text gives null and an empty one no ids. The spelling of a control piece, such as ``<s>``, is ordinary
-    text, and bytes that are not valid UTF-8 are read as U+FFFD.
+    text, and bytes that are not valid UTF-8 are read as U+FFFD. Of equally likely unigram paths the one with the
+    longer last piece wins, where the ``sentencepiece`` library may be swayed by its 32-bit rounding.
     """
     transducer = documents.sparkSession.sparkContext.broadcast(PieceTransducer(model))
     ids = sliced_udf(lambda texts: transducer.value.encode(texts), "array<int>", ENCODE_BYTES)
