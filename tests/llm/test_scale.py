@@ -20,6 +20,19 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """A list that receives the plan of every table that is written."""
+    noted, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        noted.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return noted
+
+
 @pytest.fixture
 def nothing_fits_a_broadcast(settings, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
@@ -39,18 +52,16 @@ def test_slices_are_bounded_and_leave_out_nothing():
 
 
 @pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.url_verdicts])
-def test_line_and_url_filters_run_no_python_and_no_nested_loop(spark, sample_dir, monkeypatch, query):
-    plans, write = [], DataFrameWriter.parquet
-
-    def note_and_write(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+def test_line_and_url_filters_run_no_python_and_no_nested_loop(spark, sample_dir, plans, query):
     plans.append(plan_of(query(spark, sample_dir)))
     assert len(plans) > 2 and not re.search("Python|Arrow|Pandas|ExistingRDD|NestedLoop|Cartesian", "".join(plans))
 
 
+def test_the_near_duplicate_search_joins_on_keys_only(spark, sample_dir, plans):
+    plans.append(plan_of(queries.simhash_groups(spark, sample_dir)))
+    assert len(plans) > 2 and not re.search("NestedLoop|Cartesian", "".join(plans))
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_quality, corpus_pipeline.tokenize])
 def test_scoring_and_encoding_take_one_pass_and_no_shuffle(spark, sample_dir, stage):
     plan = plan_of(stage(spark, read_table(spark, sample_dir, "documents"), sample_dir))

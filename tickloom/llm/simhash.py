@@ -63,18 +63,19 @@ def close_pairs(
     """
     # A bucket with no more free bits than the distance cannot be cut further, and has at most this many members.
     bucket_limit = max(bucket_limit, 2**max_distance)
-    pending, masks = fingerprints.select("fingerprint", F.lit(ALL_BITS).cast("bigint").alias("free")), [ALL_BITS]
-    found = []
-    while masks:
-        entries = _into_buckets(pending, masks, max_distance)
+    first_tables = F.lit(_narrow(ALL_BITS, max_distance)).cast("array<bigint>")
+    pending, found = fingerprints.select("fingerprint", F.explode(first_tables).alias("free")), []
+    while True:
+        entries = pending.withColumn("shared", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")))
         sizes = entries.groupBy(*BUCKET).count().where(F.col("count") > 1)
         members = write_and_reread(join_lookup(entries, sizes, BUCKET))
         found.append(_verified_pairs(members.where(F.col("count") <= bucket_limit), max_distance))
         crowded = members.where(F.col("count") > bucket_limit)
         # The masks depend on the distance alone: at a distance of two there are 15, and then 225.
         masks = [row.free for row in crowded.select("free").distinct().collect()]
-        pending = crowded.select("fingerprint", "free").distinct()
-    return reduce(DataFrame.unionByName, found).distinct()
+        if not masks:
+            return reduce(DataFrame.unionByName, found).distinct()
+        pending = _into_narrower_tables(crowded.select("fingerprint", "free").distinct(), masks, max_distance)
 
 
 def near_duplicate_groups(
@@ -130,15 +131,11 @@ def _with_leaders(
     return join_lookup(prints, leaders.select("fingerprint", "leader"), ["fingerprint"])
 
 
-def _into_buckets(pending: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+def _into_narrower_tables(crowded: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """Enter each fingerprint in every table that its ``free`` bits can be narrowed to."""
     choices = [{"free": mask, "narrower": narrower} for mask in masks for narrower in _narrow(mask, max_distance)]
-    tables = pending.sparkSession.createDataFrame(pa.Table.from_pylist(choices))
-    return pending.join(F.broadcast(tables), "free").select(
-        "fingerprint",
-        F.col("narrower").alias("free"),
-        F.col("fingerprint").bitwiseAND(F.bitwise_not("narrower")).alias("shared"),
-    )
+    tables = crowded.sparkSession.createDataFrame(pa.Table.from_pylist(choices))
+    return crowded.join(F.broadcast(tables), "free").select("fingerprint", F.col("narrower").alias("free"))
 
 
 def _narrow(mask: int, max_distance: int) -> list[int]:
