@@ -72,6 +72,24 @@ def test_the_bytes_do_not_depend_on_partitioning(spark, pages, tmp_path, setting
     assert archive_files(tmp_path / "first") == archive_files(tmp_path / "second")
 
 
+def test_a_row_that_repeats_beyond_a_shard_is_written_by_many_tasks(spark, tmp_path):
+    repeats = [(400, "http://r.example/", prose(400))] * 300 + [(None, None, "short")] * 300
+    pages = frame(spark, SCHEMAS["pages"], [*PAGES[:150], *repeats, (401, "http://a.example/", prose(400))])
+    manifest = warc.write_archive(pages.repartition(4), str(tmp_path), SMALL_FILES).collect()
+    shard_records = sum((Counter({row.shard: row.records}) for row in manifest), Counter())
+    assert max(shard_records.values()) <= 2 * SMALL_FILES.shard_bytes / warc.HEADER_BYTES
+
+    records = warc.resolve_revisits(warc.read_archive(spark, str(tmp_path))).collect()
+    assert len({row.record_id for row in records}) == len(records) == 751
+    repeated = [row for row in records if row.page_id not in range(150)]
+    assert Counter((row.page_id, row.record_type, row.refers_to, row.payload.decode()) for row in repeated) == {
+        (400, "response", None, prose(400)): 1,
+        (400, "revisit", 400, prose(400)): 299,
+        (401, "revisit", 400, prose(400)): 1,
+        (None, "response", None, "short"): 300,
+    }
+
+
 def test_a_stopped_write_is_no_archive_and_a_committed_one_is_kept(spark, pages, tmp_path):
     with stopped_at(FileSystem, "rename"):
         warc.write_archive(pages.limit(5), str(tmp_path))

@@ -2,7 +2,8 @@
 
 Records are sorted by URL and cut into ranges of even size. The bounds come from exact running totals, not from a
 sample, so neither partitioning nor retries can move a record. One task writes each range, starting a new file
-whenever the compressed size would pass a limit. Payloads are shuffled once, for this sort.
+whenever the compressed size would pass a limit. Payloads are shuffled once, for this sort. No sort can part equal
+rows, so a row whose repeats would overfill a range is replaced by numbered *runs* of repeats, which can be parted.
 
 A file is written under a temporary name and renamed when it is complete. The manifest, which lists the files with
 their digests, is committed in the same way, and readers open only what it lists. So an archive exists wholly or not
@@ -97,11 +98,14 @@ def write_archive(
 
     records = _named_records(pages, id_column, url_column, payload_column)
     index = write_and_reread(records.groupBy("order", "capture", "digest", "size").count())
-    bounds = _range_bounds(index, layout)
+    total_bytes = index.agg(F.sum(_record_bytes() * F.col("count"))).first()[0] or 0
+    range_bytes = max(layout.shard_bytes, math.ceil(total_bytes / layout.max_shards))
+    index = _cut_into_runs(index, range_bytes)
+    bounds = _range_bounds(index, range_bytes)
     # A note sorts just before the records that it is about, which saves joining it to their payloads.
-    rows = records.unionByName(_revisit_notes(index, layout), allowMissingColumns=True)
+    rows = _with_runs(records, index, layout).unionByName(_revisit_notes(index, layout), allowMissingColumns=True)
     ranges = rows.withColumn("shard", _range_of(spark, bounds)).repartitionById(len(bounds) + 1, "shard")
-    ordered = ranges.sortWithinPartitions("order", F.col("original").isNull()).drop("size")
+    ordered = ranges.sortWithinPartitions("order", F.col("original").isNull())
 
     schema = to_arrow_schema(StructType.fromDDL(MANIFEST_SCHEMA))
 
@@ -178,6 +182,37 @@ def _named_records(pages: DataFrame, id_column: str, url_column: str, payload_co
     )
 
 
+def _record_bytes() -> Column:
+    return F.col("size") + HEADER_BYTES
+
+
+def _cut_into_runs(index: DataFrame, range_bytes: int) -> DataFrame:
+    """Cut each entry whose repeats overfill a range into runs that fit one. Only runs have a ``first_repeat``."""
+    count, first = F.col("count"), F.col("first_repeat")
+    run_length = F.greatest(F.floor(range_bytes / _record_bytes()), F.lit(1))
+    firsts = F.when(count > run_length, F.sequence(F.lit(0), count - 1, run_length))
+    return index.withColumn("first_repeat", F.explode_outer(firsts)).withColumns(
+        {
+            "order": F.concat_ws("\0", "order", F.lpad(F.hex(first), 16, "0")),
+            "count": F.least(run_length, count - F.zeroifnull(first)),
+        }
+    )
+
+
+def _with_runs(records: DataFrame, index: DataFrame, layout: Layout) -> DataFrame:
+    """``records``, with the repeats that were cut replaced by their runs. A run of revisits needs no payload."""
+    runs = index.where(F.col("first_repeat").isNotNull())
+    if runs.isEmpty():
+        return records
+    # Each of these rows overfills a range, so there are fewer of them than ``max_shards``.
+    names = F.broadcast(runs.where("first_repeat = 0").select("capture.name"))
+    same_row = F.col("capture.name") == F.col("name")
+    payloads = records.join(names, same_row).groupBy("name").agg(F.any_value("payload").alias("payload"))
+    may_store = (F.col("first_repeat") == 0) | (F.col("size") < layout.min_revisit_bytes)
+    filled = runs.join(payloads, same_row).withColumn("payload", F.when(may_store, F.col("payload"))).drop("name")
+    return records.join(names, same_row, "left_anti").unionByName(filled, allowMissingColumns=True)
+
+
 def _revisit_notes(index: DataFrame, layout: Layout) -> DataFrame:
     """For each record whose payload is shared, the ``original`` capture that stores it."""
     large = index.where(F.col("size") >= layout.min_revisit_bytes)
@@ -185,11 +220,9 @@ def _revisit_notes(index: DataFrame, layout: Layout) -> DataFrame:
     return join_lookup(large, originals.where("copies > 1"), ["digest"]).select("order", "original")
 
 
-def _range_bounds(index: DataFrame, layout: Layout) -> list[str]:
+def _range_bounds(index: DataFrame, range_bytes: int) -> list[str]:
     """Where each range but the first begins; there are fewer than ``max_shards`` of them."""
-    weighed = index.select("order", ((F.col("size") + HEADER_BYTES) * F.col("count")).alias("weight"))
-    total = weighed.agg(F.sum("weight")).first()[0] or 0
-    range_bytes = max(layout.shard_bytes, math.ceil(total / layout.max_shards))
+    weighed = index.select("order", (_record_bytes() * F.col("count")).alias("weight"))
     placed = with_total_before(weighed, [], ["order"], F.col("weight"), "offset")
     starts = placed.groupBy(F.floor(F.col("offset") / range_bytes)).agg(F.min("order").alias("start"))
     return sorted(row.start for row in starts.collect())[1:]
@@ -217,18 +250,28 @@ def _members(rows: Iterable[dict], layout: Layout) -> Iterator[tuple[str, bytes]
         name = hashlib.sha256(f"{fields['name']}/{repeat}".encode()).hexdigest() if repeat else fields["name"]
         return Capture(name, fields["page_id"], fields["url"], layout.date)
 
+    for row, repeat, original in _numbered_repeats(rows):
+        capture = captured(row["capture"], repeat)
+        if original is None or original["name"] == capture.name:
+            record = response_record(capture, row["payload"], row["digest"])
+        else:
+            record = revisit_record(capture, captured(original), row["size"], row["digest"])
+        yield capture.url, zlib.compress(record, layout.compression_level, GZIP_FORMAT)
+
+
+def _numbered_repeats(rows: Iterable[dict]) -> Iterator[tuple[dict, int, dict | None]]:
+    """For each record to write: its row, which repeat of that row it is, and the original that a note names."""
     for _, same_rows in groupby(rows, itemgetter("order")):
-        original, repeat = None, 0
+        original, seen = None, 0
         for row in same_rows:
             if row["original"]:
-                original = captured(row["original"])
-                continue
-            capture, repeat = captured(row["capture"], repeat), repeat + 1
-            if original in (None, capture):
-                record = response_record(capture, row["payload"], row["digest"])
+                original = row["original"]
+            elif (first := row.get("first_repeat")) is not None:
+                for repeat in range(first, first + row["count"]):
+                    yield row, repeat, original
             else:
-                record = revisit_record(capture, original, row["payload"], row["digest"])
-            yield capture.url, zlib.compress(record, layout.compression_level, GZIP_FORMAT)
+                yield row, seen, original
+                seen += 1
 
 
 def _rolled(members: Iterable[tuple[str, bytes]], file_bytes: int) -> Iterator[tuple[int, str, bytes]]:

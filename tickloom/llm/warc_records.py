@@ -47,10 +47,10 @@ class Capture:
 
 def response_record(capture: Capture, payload: bytes, payload_sha256: str) -> bytes:
     """A record that holds ``payload`` as the body of an HTTP response."""
-    return _record(RESPONSE, capture, payload_sha256, {}, _http_head(payload) + payload)
+    return _record(RESPONSE, capture, payload_sha256, {}, _http_head(len(payload)) + payload)
 
 
-def revisit_record(capture: Capture, original: Capture, payload: bytes, payload_sha256: str) -> bytes:
+def revisit_record(capture: Capture, original: Capture, payload_bytes: int, payload_sha256: str) -> bytes:
     """A record that holds only the HTTP headers, and points to ``original`` for the payload."""
     pointer = {
         "WARC-Profile": SAME_PAYLOAD_PROFILE,
@@ -58,7 +58,7 @@ def revisit_record(capture: Capture, original: Capture, payload: bytes, payload_
         "WARC-Refers-To-Target-URI": original.target,
         "WARC-Refers-To-Date": original.date,
     }
-    return _record(REVISIT, capture, payload_sha256, pointer, _http_head(payload))
+    return _record(REVISIT, capture, payload_sha256, pointer, _http_head(payload_bytes))
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -98,8 +98,8 @@ def _record(kind: str, capture: Capture, payload_sha256: str, more: Mapping[str,
     return b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def _http_head(payload: bytes) -> bytes:
-    return b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+def _http_head(payload_bytes: int) -> bytes:
+    return b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % payload_bytes
 
 
 def _has_digest(block: bytes, declared: str | None) -> bool:
