@@ -113,6 +113,21 @@ def test_partial_containment_loses_no_occurrence(spark):
     assert 5 < sum(map(bool, expected)) < 55
 
 
+@pytest.mark.parametrize("min_containment, hits", [(1.0, [30, 0, 0, 7, 0]), (0.8, [30, 30, 0, 7, 0])])
+def test_windows_as_long_as_their_items(spark, min_containment, hits):
+    texts = [
+        " ".join(["before", *PASSAGE, "after"]),
+        " ".join([*PASSAGE[:14], "changed", *PASSAGE[15:]]),
+        " ".join([*PASSAGE[:20], prose(54)]),
+        "c d e f g a b c d e f g",
+        None,
+    ]
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, " ".join(PASSAGE)), (2, "a b c d e f g"), (3, None), (4, "")])
+    matching = Matching(window_words=None, min_containment=min_containment)
+    found = decontamination.find_contamination(corpus(spark, enumerate(texts)), benchmark, matching)
+    assert [row.n_hit for row in found.orderBy("doc_id").collect()] == hits
+
+
 def test_the_sample_corpus(spark, sample_dir):
     documents = stored_rows(sample_dir, "documents", "doc_id", "text")
     findings = plain_findings(documents, stored_rows(sample_dir, "benchmark", "item_id", "text"))

@@ -53,16 +53,18 @@ WORD_BYTES = byte_class(WORD.encode())
 class Matching:
     """What counts as an occurrence.
 
-    A window has ``window_words`` words; an item of fewer, but not none, is one window. ``min_containment`` is the
-    part of a window's shingles that a stretch must hold at the same offsets. At 1 the two are equal word for word.
+    A window has ``window_words`` words; an item of fewer, but not none, is one window. With ``None`` every item is
+    one window, whatever its length. ``min_containment`` is the part of a window's shingles that a stretch must hold
+    at the same offsets. At 1 the two are equal word for word.
     """
 
-    window_words: int = WINDOW_WORDS
+    window_words: int | None = WINDOW_WORDS
     shingle_words: int = SHINGLE_WORDS
     min_containment: float = 1.0
 
     def __post_init__(self):
-        if min(self.window_words, self.shingle_words) < 1 or not 0 < self.min_containment <= 1:
+        empty_window = self.window_words is not None and self.window_words < 1
+        if empty_window or self.shingle_words < 1 or not 0 < self.min_containment <= 1:
             raise ValueError("Windows and shingles need a word, and the containment must be above 0 and at most 1.")
 
 
@@ -132,11 +134,12 @@ def _search(
     return scanned, write_and_reread(occurrences), item_windows.select("window", "item_id")
 
 
-def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
     """Each item's distinct windows: their ``words``, and a digest of those as ``window``."""
     split = benchmark.select("item_id", once(F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0)).alias("all"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - window_words + 1, F.lit(1)))
-    windows = F.explode(F.transform(starts, lambda start: F.slice("all", start, window_words))).alias("words")
+    length = F.least(F.size("all"), F.lit(window_words))
+    starts = F.sequence(F.lit(1), F.size("all") - length + 1)
+    windows = F.explode(F.transform(starts, lambda start: F.slice("all", start, length))).alias("words")
     cut = split.where(F.size("all") > 0).select("item_id", windows).distinct()
     return cut.withColumn("window", F.unhex(F.sha2(F.array_join("words", " "), 256)))
 
