@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_rows import days
 from tests.support import at, duck, frame
+from tickloom import runtime
 from tickloom.plans.queries import session_summary
 from tickloom.prices import clusters, splits, twins
 from tickloom.prices import queries as prices
@@ -103,6 +104,52 @@ def test_a_crowd_of_near_copies_is_paired_tile_by_tile(spark, monkeypatch):
     assert check_twins(twins.find_twins(returns), returns) == 30 * 29 // 2
 
 
+def test_twins_are_found_without_a_broadcast_on_an_estimate(spark, settings, monkeypatch, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(twins, "TILE_SYMBOLS", 4)
+    generator = np.random.default_rng(13)
+    common = generator.normal(size=80)
+    series = {f"s{index}": common + generator.normal(0, 0.01, 80) for index in range(8)}
+    returns = returns_frame(spark, series | {"copy": series["s0"], "other": generator.normal(size=80)})
+    stored = []
+    monkeypatch.setattr(twins, "write_and_reread", lambda rows: stored.append(rows) or runtime.write_and_reread(rows))
+    found = twins.find_twins(returns)
+    assert check_twins(found, returns) == 9 * 8 // 2
+    for rows in [*stored, found]:
+        rows.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
+def test_twins_are_found_across_many_cells_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(twins, "CELL_SYMBOLS", 16)
+    monkeypatch.setattr(twins, "BLOCK_RETURNS", 3000)
+    generator, series = np.random.default_rng(14), {}
+    for index in range(40):
+        base = generator.normal(0, 0.02, 100)
+        series |= {f"{index} base": base, f"{index} twin": base + generator.normal(0, 0.005, 100)}
+    returns = returns_frame(spark, series)
+    assert twins.Hashing.for_size(len(series), twins.MIN_CORRELATION).cells > 1
+    true_pairs = np.triu(np.corrcoef(list(series.values())) >= twins.MIN_CORRELATION, 1).sum()
+    assert check_twins(twins.find_twins(returns), returns) == true_pairs == 39
+
+
+def test_a_large_bucket_is_sifted_unless_it_is_crowded_with_near_copies():
+    words = np.random.default_rng(15).integers(-(2**63), 2**63, (twins.SKETCH_WORDS, 500))
+    words[:, 400] = words[:, 7]
+    one_bucket = np.zeros((1, twins.SKETCH_WORDS), np.int64)
+    assert [list(pairs) for pairs in twins._meetings(words, one_bucket, 41, 64)] == [[7 * 500 + 400], []]
+    assert [list(pairs) for pairs in twins._meetings(words & 3, one_bucket, 41, 64)] == [[], list(range(500))]
+
+
+def test_twins_are_judged_on_their_common_days_alone(spark):
+    base = np.random.default_rng(16).normal(0, 0.02, 200)
+    series = {name: np.r_[first, base] for name, first in {"a": 0.01, "b": np.nan, "c": np.inf, None: 0.02}.items()}
+    found = twins.find_twins(returns_frame(spark, series)).collect()
+    assert sorted(map(tuple, found)) == [("a", "b", 200, pytest.approx(1)), ("b", "c", 200, pytest.approx(1))]
+
+
 def test_clusters_are_balanced_and_move_together(spark, data_dir):
     matrix = by_date_and_symbol(daily_returns(read_dataset(spark, data_dir, STOCK_DATA)))
     matrix = matrix.loc[:, (matrix.count() >= 60) & (matrix.nunique() > 1)]

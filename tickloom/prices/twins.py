@@ -5,20 +5,29 @@ Returns are hashed by random hyperplanes (Charikar, "Similarity Estimation Techn
 overlapping stretches of 4, 8, 16 and more weeks, so that a recent listing meets its older twin however thinly the two
 are traded. Bucket keys grow longer with the number of symbols, which keeps the buckets small. No candidate is
 dropped, and each is verified exactly.
+
+A bucket key is a choice of bits from a stretch's sketch. Spark shuffles the sketches into cells by the first part of
+the key, and each cell is sorted by the rest, band after band, so that a sketch does not travel once per band.
+
+The joins name their strategy. Spark's size estimates know nothing of rows made by Python or from lists, and would
+have it gather relations of any size in the driver for a broadcast.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import content_digest, is_finite, varies
-from tickloom.operators.joins import join_lookup, matching_rows
-from tickloom.runtime import materialize, write_and_reread
+from tickloom.operators.joins import join_lookup
+from tickloom.runtime import fits_broadcast, write_and_reread
 
 MIN_COMMON_DAYS = 60
 MIN_CORRELATION = 0.95
@@ -33,14 +42,24 @@ DATE_SLOTS = 257
 TILE_SYMBOLS = 64
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
+WORDS = [f"word_{index}" for index in range(SKETCH_WORDS)]
 # The chance that one shared stretch misses a pair lying just at the threshold. Most pairs share many stretches.
 MISS_CHANCE = 0.05
 SEED = 2002
 
+# About how much a task holds at once. More input makes more cells, blocks and chunks.
+CELL_SYMBOLS = 65_536
+BLOCK_RETURNS = 4_000_000
+BLOCK_PAIRS = 250_000
+CHUNK_SYMBOLS = 64
+CHUNK_VALUES = 65_536
+
 
 class Hashing(NamedTuple):
-    """How many buckets a stretch is put into, by how many bits, and how far apart two sketches may be."""
+    """The cells that a sketch goes to, its buckets in each, the bits of both, and how far apart two sketches may be."""
 
+    cells: int
+    bits_per_cell: int
     bands: int
     bits_per_band: int
     max_distance: int
@@ -49,9 +68,24 @@ class Hashing(NamedTuple):
     def for_size(cls, symbols: int, min_correlation: float) -> Self:
         """Settings that keep the miss chance while the number of symbols grows."""
         flip = max(math.acos(min_correlation) / math.pi, 1e-6)
-        bits = min(8 + math.ceil(math.log2(symbols + 1)), 48)
-        bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - (1 - flip) ** bits))
-        return cls(bands, bits, math.ceil(SKETCH_BITS * flip + 3 * math.sqrt(SKETCH_BITS * flip * (1 - flip))))
+        cell_bits = (symbols // CELL_SYMBOLS).bit_length()
+        band_bits = 8 + symbols.bit_length() - cell_bits
+
+        # The chance of each number of equal bits in two sketches, and then of sharing one cell or one bucket.
+        equal = range(SKETCH_BITS + 1)
+        chances = np.array([math.comb(SKETCH_BITS, n) * (1 - flip) ** n * flip ** (SKETCH_BITS - n) for n in equal])
+        in_cell, in_bucket = (
+            np.array([math.comb(n, bits) / math.comb(SKETCH_BITS, bits) for n in equal])
+            for bits in (cell_bits, band_bits)
+        )
+
+        def tries(success: np.ndarray) -> int:
+            return next(number for number in count(1) if chances @ (1 - success) ** number <= MISS_CHANCE)
+
+        bands = tries(in_bucket)
+        cells = tries(in_cell * (1 - (1 - in_bucket) ** bands))
+        max_distance = math.ceil(SKETCH_BITS * flip + 3 * math.sqrt(SKETCH_BITS * flip * (1 - flip)))
+        return cls(cells, cell_bits, bands, band_bits, max_distance)
 
 
 def find_twins(
@@ -63,98 +97,187 @@ def find_twins(
     """
     if not 0.8 <= min_correlation <= 1:
         raise ValueError("Hashing only pays for a least correlation from 0.8 to 1")
-    returns = materialize(returns)
-    members = materialize(_copy_groups(returns, min_common_days))
+    histories = write_and_reread(_histories(returns, min_common_days))
+    members = write_and_reread(_copy_groups(histories))
     leaders = members.where(F.col("symbol") == F.col("leader"))
-    hashing = Hashing.for_size(leaders.count(), min_correlation)
+    symbol_count, return_count = leaders.agg(F.count("*"), F.sum("return_count")).first()
+    hashing = Hashing.for_size(symbol_count, min_correlation)
 
-    histories = write_and_reread(_histories(matching_rows(returns, leaders, ["symbol"])))
-    sketches = materialize(_sketches(histories, hashing, max(2, round(STRETCH_SHARE * min_common_days))))
-    measured = _measure(_candidates(sketches, hashing), histories)
+    led = members.where(F.col("symbol") != F.col("leader")).select("symbol")
+    searched = histories.join(_by_measured_size(led), "symbol", "left_anti")
+    sketches = _sketches(searched, max(2, round(STRETCH_SHARE * min_common_days)))
+    measured = _measure(write_and_reread(_candidates(sketches, hashing)), histories, return_count or 0)
     twins = measured.where((F.col("common_days") >= min_common_days) & (F.col("correlation") >= min_correlation))
     copies = leaders.where("has_copies AND all_finite").select("leader", "leader", "return_count", F.lit(1.0))
     return _expand(twins.union(copies), members)
 
 
-def _copy_groups(returns: DataFrame, min_returns: int) -> DataFrame:
-    """Each symbol that could have a twin, with the ``leader`` of the symbols that have exactly its returns."""
+def _by_measured_size(side: DataFrame) -> DataFrame:
+    """A stored join side, to be broadcast if it is measured to fit and shuffled if not, whatever Spark estimates."""
+    return side.hint("broadcast" if fits_broadcast(side) else "merge")
+
+
+def _histories(returns: DataFrame, min_returns: int) -> DataFrame:
+    """Each symbol that could have a twin, with its ``days`` and ``returns`` in order. The calendar bounds the lists."""
     symbols = returns.groupBy("symbol").agg(
         content_digest("trade_date", "daily_return").alias("digest"),
         F.count("*").alias("return_count"),
         varies("daily_return").alias("varies"),
         F.bool_and(is_finite(F.col("daily_return"))).alias("all_finite"),
+        F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "daily_return"))).alias("entries"),
     )
-    eligible = symbols.where(F.col("varies") & (F.col("return_count") >= min_returns))
-    groups = eligible.groupBy("digest").agg(F.min("symbol").alias("leader"), (F.count("*") > 1).alias("has_copies"))
-    return join_lookup(eligible, groups, ["digest"]).drop("digest", "varies")
+    eligible = symbols.where(F.col("symbol").isNotNull() & F.col("varies") & (F.col("return_count") >= min_returns))
+    lists = {"days": F.col("entries.day"), "returns": F.col("entries.daily_return")}
+    return eligible.withColumns(lists).drop("varies", "entries")
+
+
+def _copy_groups(histories: DataFrame) -> DataFrame:
+    """Each symbol with the ``leader`` of the symbols that have exactly its returns."""
+    groups = histories.groupBy("digest").agg(F.min("symbol").alias("leader"), (F.count("*") > 1).alias("has_copies"))
+    return join_lookup(histories, groups.hint("merge"), ["digest"]).drop("digest", "days", "returns")
+
 
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place and the size of each run of equal ``keys``."""
+    changes = np.arange(len(keys[0])) == 0
+    for key in keys:
+        changes[1:] |= key[1:] != key[:-1]
+    firsts = np.flatnonzero(changes)
+    return firsts, np.diff(firsts, append=len(changes))
 
-def _histories(returns: DataFrame) -> DataFrame:
-    """One row per symbol with its ``days`` and ``returns`` in order. The calendar bounds these lists."""
-    entries = F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "daily_return")))
-    packed = returns.groupBy("symbol").agg(entries.alias("entries"))
-    return packed.select("symbol", F.col("entries.day").alias("days"), F.col("entries.daily_return").alias("returns"))
 
+def _places(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of some runs, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(firsts + sizes - sizes.cumsum(), sizes)
 
-def _stretches(days: np.ndarray, min_returns: int) -> Iterator[tuple[str, slice]]:
-    """The name and the places of each stretch with enough of the sorted ``days``."""
-    yield "whole", slice(None)
+
+def _stretches(
+    owners: np.ndarray, days: np.ndarray, min_returns: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Sets of stretches with enough of their owner's sorted ``days``: the step, then starts, first places and sizes.
+
+    Whole histories have step 0.
+    """
+    firsts, sizes = _runs(owners)
+    yield 0, np.zeros_like(days[firsts]), firsts, sizes
+    spans = np.repeat(days[firsts + sizes - 1] - days[firsts], sizes)
     step = SHORTEST_STEP_DAYS
-    while len(days) and step <= days[-1] - days[0]:
-        starts = np.unique(days // step - np.arange(STEPS_PER_STRETCH)[:, None]) * step
-        firsts, stops = np.searchsorted(days, [starts, starts + STEPS_PER_STRETCH * step])
-        for start, first, stop in zip(starts, firsts, stops):
-            if stop - first >= min_returns:
-                yield f"{start}+{step}", slice(first, stop)
+    while step <= spans.max(initial=0):
+        for shift in range(STEPS_PER_STRETCH):
+            starts = (days // step - shift) // STEPS_PER_STRETCH * STEPS_PER_STRETCH + shift
+            firsts, sizes = _runs(owners, starts)
+            enough = (sizes >= min_returns) & (step <= spans[firsts])
+            yield step, starts[firsts[enough]], firsts[enough], sizes[enough]
         step *= 2
 
 
-def _sketches(histories: DataFrame, hashing: Hashing, min_returns: int) -> DataFrame:
-    """Per stretch, its bucket ``keys`` and a longer ``sketch`` for sifting the symbols that meet in a bucket."""
-    bands, bits_per_band = hashing.bands, hashing.bits_per_band
+def _sketches(histories: DataFrame, min_returns: int) -> DataFrame:
+    """Per stretch whose returns vary, the words of its sketch: on which side of each plane those returns lie."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(SEED).standard_normal((DATE_SLOTS, SKETCH_BITS + bands * bits_per_band))
-        for symbol, *lists in (row for batch in batches for row in zip(*batch.columns)):
-            days, values = (entries.values.to_numpy() for entries in lists)
-            days, values = days[np.isfinite(values)], values[np.isfinite(values)]
-            vectors = {
-                name: np.bincount(days[places] % DATE_SLOTS, values[places] - values[places].mean(), DATE_SLOTS)
-                for name, places in _stretches(days, min_returns)
-                if np.diff(values[places]).any()
-            }
-            if vectors:
-                signs = np.array(list(vectors.values())) @ planes > 0
-                words = np.packbits(signs[:, :SKETCH_BITS], axis=1).view(np.int64)
-                keys = signs[:, SKETCH_BITS:].reshape(-1, bands, bits_per_band) @ (1 << np.arange(bits_per_band))
-                columns = [pa.repeat(symbol, len(vectors)), list(vectors), list(words), list(keys)]
-                yield pa.record_batch(columns, ["symbol", "stretch", "sketch", "keys"])
-
-    return histories.mapInArrow(sketch, "symbol string, stretch string, sketch array<bigint>, keys array<bigint>")
+        planes = np.random.default_rng(SEED).standard_normal((DATE_SLOTS, SKETCH_BITS))
+        chunks = (batch.slice(row, CHUNK_SYMBOLS) for batch in batches for row in range(0, len(batch), CHUNK_SYMBOLS))
+        for symbols, days, returns in (chunk.columns for chunk in chunks):
+            finite = pc.is_finite(returns.flatten())
+            entries = (pc.list_parent_indices(days), days.flatten(), returns.flatten())
+            owners, days, returns = (column.filter(finite).to_numpy() for column in entries)
+            slots = days % DATE_SLOTS
+            for step, starts, firsts, sizes in _stretches(owners, days, min_returns):
+                if not len(sizes):
+                    continue
+                places, bounds = _places(firsts, sizes), sizes.cumsum() - sizes
+                values = returns[places]
+                centred = values - np.repeat(np.add.reduceat(values, bounds) / sizes, sizes)
+                targets = np.repeat(np.arange(len(sizes)) * DATE_SLOTS, sizes) + slots[places]
+                vectors = np.bincount(targets, centred, len(sizes) * DATE_SLOTS).reshape(-1, DATE_SLOTS)
+                words = np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+                columns = [symbols.take(owners[firsts]), np.full_like(starts, step), starts, *words.T]
+                varying = np.minimum.reduceat(values, bounds) < np.maximum.reduceat(values, bounds)
+                yield pa.record_batch(columns, ["symbol", "step", "start", *WORDS]).filter(varying)
+
+    schema = "symbol string, step int, start int, " + ", ".join(f"{word} bigint" for word in WORDS)
+    return histories.select("symbol", "days", "returns").mapInArrow(sketch, schema)
+
+
+def _masks(seed: int, number: int, bits: int) -> np.ndarray:
+    """The words of ``number`` random masks, each of which keeps ``bits`` bits of a sketch."""
+    kept = np.tile(np.arange(SKETCH_BITS) < bits, (number, 1))
+    return np.packbits(np.random.default_rng(abs(seed)).permuted(kept, axis=1), axis=1).view(np.int64)
 
 
 def _candidates(sketches: DataFrame, hashing: Hashing) -> DataFrame:
-    """The symbols that share a crowded bucket, or that share a small one and have close sketches there."""
-    buckets = sketches.select("*", F.posexplode("keys").alias("band", "key")).select(
-        F.xxhash64("stretch", "band", "key").alias("bucket"), "symbol", "sketch"
-    )
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.xxhash64("symbol")).alias("crowd"))
-    members = materialize(join_lookup(buckets, sizes.where("size > 1"), ["bucket"]))
-    small = members.where(F.col("size") <= TILE_SYMBOLS).select(buckets.columns)
-    left, right = (small.toDF("bucket", f"symbol_{side}", f"sketch_{side}") for side in "ab")
-    distance = sum(
-        F.bit_count(F.col("sketch_a")[word].bitwiseXOR(F.col("sketch_b")[word])) for word in range(SKETCH_WORDS)
-    )
-    close = (F.col("symbol_a") < F.col("symbol_b")) & (distance <= hashing.max_distance)
-    sifted = left.join(right.hint("merge"), "bucket").where(close).select("symbol_a", "symbol_b")
+    """The symbols that share a bucket crowded with near copies, or that share another and have close sketches there."""
+
+    def meet(cell: pa.Table) -> pa.Table:
+        cell = cell.take(pd.util.hash_array(cell["symbol"].to_numpy(), categorize=False).argsort())
+        masks = _masks(cell["cell"][0].as_py(), hashing.bands, hashing.bits_per_band)
+        words = np.array([cell[word].to_numpy() for word in WORDS])
+        close, crowded = _meetings(words, masks, hashing.max_distance, TILE_SYMBOLS)
+        sides = [cell["symbol"].take(rows) for rows in np.divmod(np.concatenate([close, crowded]), len(cell))]
+        is_crowded = np.repeat([False, True], [len(close), len(crowded)])
+        return pa.table([*sides, is_crowded], ["a", "b", "crowded"])
+
+    cells = [
+        F.xxhash64(F.lit(index), "step", "start", *[F.col(word).bitwiseAND(kept) for word, kept in zip(WORDS, mask)])
+        for index, mask in enumerate(_masks(SEED, hashing.cells, hashing.bits_per_cell).tolist())
+    ]
+    by_cell = sketches.select(F.explode(F.array(cells)).alias("cell"), "symbol", *WORDS).groupBy("cell")
+    met = write_and_reread(by_cell.applyInArrow(meet, "a string, b string, crowded boolean"))
+    sifted = met.where("NOT crowded").select(F.least("a", "b"), F.greatest("a", "b")).toDF("symbol_a", "symbol_b")
     # Near copies crowd a bucket in every band and stretch. Those with the same first member are paired only once.
-    crowds = members.where(F.col("size") > TILE_SYMBOLS).select("crowd", "symbol").distinct()
+    crowds = met.where("crowded").drop("crowded").toDF("crowd", "symbol").distinct()
     return sifted.union(_pairs_by_tile(crowds)).distinct()
 
 
+def _buckets(words: np.ndarray, masks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per mask, the rows of the sketches that agree with another under it, bucket by bucket, and the buckets' sizes."""
+    row_bits = words.shape[1].bit_length()
+    mixers = np.random.default_rng(SEED).integers(2**63, size=SKETCH_WORDS) | 1
+    for mask in masks:
+        keys = sum((word & kept) * mixer for word, kept, mixer in zip(words, mask, mixers))
+        # With the row in the low bits of its key, one plain sort orders the buckets and their members.
+        keys = np.sort(keys >> row_bits << row_bits | np.arange(len(keys)))
+        firsts, sizes = _runs(keys >> row_bits)
+        if (shared := sizes > 1).any():
+            yield keys[_places(firsts[shared], sizes[shared])] % 2**row_bits, sizes[shared]
+
+
+def _meetings(words: np.ndarray, masks: np.ndarray, max_distance: int, crowd_size: int) -> tuple[np.ndarray, ...]:
+    """The close pairs in a cell's buckets, but for a crowded bucket only each member paired with the first one.
+
+    Sketches come in random order, so a bucket has about as many close neighbours as each member has close partners.
+    From ``crowd_size`` on it is crowded. The pair of rows ``a`` and ``b`` is ``a`` times the row count, plus ``b``.
+    """
+
+    def are_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.sum([np.bitwise_count(word[a] ^ word[b]) for word in words.view(np.uint64)], axis=0) <= max_distance
+
+    row_count = words.shape[1]
+    close = crowded = np.empty(0, np.int64)
+    for rows, sizes in _buckets(words, masks):
+        firsts = sizes.cumsum() - sizes
+        later = np.repeat(firsts + sizes, sizes) - np.arange(len(rows)) - 1
+        neighbours = np.add.reduceat(are_close(rows, np.roll(rows, -1)) & (later > 0), firsts)
+        in_crowd = np.repeat(neighbours >= crowd_size, sizes)
+        crowded = _distinct(crowded, (np.repeat(rows[firsts], sizes) * row_count + rows)[in_crowd])
+
+        sifted, found = np.flatnonzero(~in_crowd), []
+        chunks = math.ceil(later[sifted].sum() / CHUNK_VALUES)
+        for places in (sifted[chunk::chunks] for chunk in range(chunks)):
+            a, b = np.repeat(rows[places], later[places]), rows[_places(places + 1, later[places])]
+            found.append((a * row_count + b)[are_close(a, b)])
+        close = _distinct(close, *found)
+    return close, crowded
+
+
+def _distinct(*parts: np.ndarray) -> np.ndarray:
+    values = np.sort(np.concatenate(parts))
+    return values[_runs(values)[0]]
+
+
 def _pairs_by_tile(crowds: DataFrame) -> DataFrame:
     """The pairs within each ``crowd``, made tile against tile so that many tasks share a large one."""
-    tile_counts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / TILE_SYMBOLS).alias("tiles"))
+    tile_counts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / TILE_SYMBOLS).alias("tiles")).hint("merge")
     tiled = join_lookup(crowds, tile_counts, ["crowd"]).withColumn("tile", F.pmod(F.xxhash64("symbol"), "tiles"))
     meeting = ["crowd", "row", "column"]
     left = tiled.select("crowd", "tile", F.explode(F.sequence("tile", F.col("tiles") - 1)), "symbol")
@@ -163,36 +286,69 @@ def _pairs_by_tile(crowds: DataFrame) -> DataFrame:
     return pairs.where("row <> column OR a < b").select(F.least("a", "b"), F.greatest("a", "b"))
 
 
-def _measure(pairs: DataFrame, histories: DataFrame) -> DataFrame:
-    """Each pair's ``common_days``, and its ``correlation`` unless a side is constant or not finite on them."""
+def _measure(pairs: DataFrame, histories: DataFrame, return_count: int) -> DataFrame:
+    """Each pair's ``common_days``, and its ``correlation`` unless a side is constant or not finite on them.
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, correlations = np.zeros(len(batch), np.int64), np.full(len(batch), np.nan)
-            for row, lists in enumerate(zip(*batch.select(["days_a", "days_b", "returns_a", "returns_b"]).columns)):
-                days_a, days_b, a, b = (entries.values.to_numpy() for entries in lists)
-                common, in_a, in_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
-                counts[row], correlations[row] = len(common), _correlation(a[in_a], b[in_b])
-            measures = {"common_days": counts, "correlation": pa.array(correlations, from_pandas=True)}
-            yield pa.record_batch({"symbol_a": batch["symbol_a"], "symbol_b": batch["symbol_b"], **measures})
+    Symbols are dealt into shares, and the pairs between two shares form a block. A history travels once to each
+    block that needs it, however many partners it has there.
+    """
 
-    left, right = (histories.toDF(f"symbol_{side}", f"days_{side}", f"returns_{side}") for side in "ab")
-    both = pairs.join(left, "symbol_a").join(right, "symbol_b")
-    return both.mapInArrow(measure, "symbol_a string, symbol_b string, common_days bigint, correlation double")
+    def measure(block: pa.Table, needed: pa.Table) -> pa.Table:
+        sides = [pc.index_in(block[name], needed["symbol"]).to_numpy() for name in ("symbol_a", "symbol_b")]
+        counts, correlations = _correlate(needed, *sides)
+        measures = {"common_days": counts, "correlation": pa.array(correlations, from_pandas=True)}
+        return pa.table({"symbol_a": block["symbol_a"], "symbol_b": block["symbol_b"], **measures})
+
+    shares = math.ceil(max(1, 2 * return_count / BLOCK_RETURNS, math.sqrt(2 * pairs.count() / BLOCK_PAIRS)))
+    share_a, share_b = (F.pmod(F.xxhash64(name), F.lit(shares)) for name in ("symbol_a", "symbol_b"))
+    block = (F.least(share_a, share_b) * shares + F.greatest(share_a, share_b)).alias("block")
+    wanted = pairs.select(block, F.explode(F.array("symbol_a", "symbol_b")).alias("symbol")).distinct()
+    needed = wanted.join(histories.select("symbol", "days", "returns").hint("merge"), "symbol")
+    blocks = pairs.select(block, "symbol_a", "symbol_b").groupBy("block").cogroup(needed.groupBy("block"))
+    return blocks.applyInArrow(measure, "symbol_a string, symbol_b string, common_days bigint, correlation double")
+
+
+def _correlate(histories: pa.Table, rows_a: np.ndarray, rows_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of common days, and the correlation on them, for pairs of rows of ``histories``."""
+    sizes = pc.list_value_length(histories["days"]).to_numpy()
+    firsts = sizes.cumsum() - sizes
+    days = pc.list_flatten(histories["days"]).combine_chunks().dictionary_encode()
+    width, columns = len(days.dictionary), days.indices.to_numpy()
+    returns = pc.list_flatten(histories["returns"]).to_numpy()
+
+    def by_day(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values, traded = np.zeros(len(rows) * width), np.zeros(len(rows) * width, bool)
+        places = _places(firsts[rows], sizes[rows])
+        targets = np.repeat(np.arange(len(rows)) * width, sizes[rows]) + columns[places]
+        values[targets], traded[targets] = returns[places], True
+        return values.reshape(-1, width), traded.reshape(-1, width)
+
+    counts, correlations = np.empty(len(rows_a), np.int64), np.empty(len(rows_a))
+    height = math.ceil(CHUNK_VALUES / width)
+    for chunk in (slice(first, first + height) for first in range(0, len(rows_a), height)):
+        (a, traded_a), (b, traded_b) = by_day(rows_a[chunk]), by_day(rows_b[chunk])
+        common = traded_a & traded_b
+        counts[chunk], correlations[chunk] = common.sum(axis=1), _correlation(a, b, common)
+    return counts, correlations
 
 
 @np.errstate(all="ignore")
-def _correlation(a: np.ndarray, b: np.ndarray) -> float:
-    if not (a != a[:1]).any() or not (b != b[:1]).any():
-        return math.nan
-    a, b = a - a.mean(), b - b.mean()
-    return np.clip(a @ b / np.sqrt(a @ a) / np.sqrt(b @ b), -1, 1)
+def _correlation(a: np.ndarray, b: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Row by row, the correlation over the ``common`` columns; NaN if a side is constant on them."""
+    first, counts = common.argmax(axis=1, keepdims=True), common.sum(axis=1, keepdims=True)
+    a, b = np.where(common, a, 0), np.where(common, b, 0)
+    a_varies, b_varies = ((common & (side != np.take_along_axis(side, first, 1))).any(axis=1) for side in (a, b))
+    a, b = ((side - side.sum(axis=1, keepdims=True) / counts) * common for side in (a, b))
+    ratios = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a)) / np.sqrt(np.vecdot(b, b))
+    return np.where(a_varies & b_varies, np.clip(ratios, -1, 1), np.nan)
 
 
 def _expand(leader_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of leaders as pairs of the symbols they stand for. Every row made here is part of the result."""
-    left, right = (members.select("leader", "symbol").toDF(f"symbol_{side}", side) for side in "ab")
-    pairs = leader_pairs.join(left, "symbol_a").hint("rebalance").join(right, "symbol_b")
+    copies = _by_measured_size(members.where("has_copies").select("leader", "symbol"))
+    left, right = (copies.toDF(f"symbol_{side}", side) for side in "ab")
+    pairs = leader_pairs.join(left, "symbol_a", "left").hint("rebalance").join(right, "symbol_b", "left")
+    pairs = pairs.withColumns({side: F.coalesce(side, f"symbol_{side}") for side in "ab"})
     return pairs.where((F.col("symbol_a") != F.col("symbol_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("symbol_a"),
         F.greatest("a", "b").alias("symbol_b"),
