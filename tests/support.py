@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,6 +58,17 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, adding their number to ``reads`` each time that they are read."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def entry(close: object = "10.5", volume: object = "100", opening: object = "10") -> dict:
     return dict(zip(ENTRY_FIELDS, (opening, "11", "9", close, volume)))
 

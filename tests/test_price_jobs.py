@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests import odd_rows
-from tests.support import at, bag, document, entry, frame, restarted, stopped_at
+from tests.support import at, bag, counted, document, entry, frame, restarted, stopped_at
 from tickloom.plans import forecast, price_daily, price_refresh, price_run, price_upkeep, price_upsert, series_fetch
 from tickloom.sources.datasets import read_dataset, scratch_copy
 from tickloom.sources.quote_service import RateLimit, plan_requests, symbol_frame
@@ -76,6 +76,12 @@ def test_daily_load_of_one_date_leaves_the_other_dates_files_alone(spark, odd_di
         price_daily.run(warehouse, downloads, date(2025, 1, 7), allow_empty=False)
 
 
+def test_the_daily_load_reads_its_downloads_once_for_the_bars_and_once_for_the_report(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+    price_daily.run(warehouse, counted(frame(spark, BAR_DOWNLOADS, odd_rows.BAR_DOWNLOADS), reads))
+    assert reads.value == 2 * len(odd_rows.BAR_DOWNLOADS)
+
+
 def test_extending_backwards_twice_appends_once(spark, odd_dir):
     warehouse, history = scratch_copy(spark, odd_dir, STOCK_PRICE), read_dataset(spark, odd_dir, PRICE_HISTORY)
     first = price_upkeep.extend_backwards(warehouse, history).count()

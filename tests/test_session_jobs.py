@@ -114,6 +114,26 @@ def test_any_file_loads_into_any_declared_table(warehouse, tmp_path):
     }
 
 
+def test_each_table_scans_only_its_own_lines_and_keeps_nulls_and_repeats(warehouse, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    deliver(tmp_path, CHANNELS, "1,a", "1,a", "2,")
+    deliver(tmp_path, TIMES, "a,2025-01-08 10:00:00", "", ",")
+    deliver(tmp_path, f"empty/{TIMES}")
+    deliver(tmp_path, f"bad/{CHANNELS}", "x,a", '1,"')
+    add_load, plans = Table.add_load, {}
+
+    def note_plan(table, rows, load_no):
+        plans[f"{table.spec.short_name}.csv"] = rows._jdf.queryExecution().executedPlan().toString()
+        add_load(table, rows, load_no)
+
+    monkeypatch.setattr(Table, "add_load", note_plan)
+    tables = session_load.run(warehouse, str(tmp_path))
+    assert bag(warehouse.read(USER_SESSION_CHANNEL)) == {(1, "a", "direct"): 2, (2, None, "direct"): 1}
+    assert bag(warehouse.read(SESSION_TIMESTAMP)) == {("a", at("2025-01-08 10:00:00")): 1, (None, None): 1}
+    assert bag(tables.refused(), "bad_records", "first_bad_line", "first_reason") == {(2, 2, "user_id"): 1}
+    assert all(f"EqualTo(file_name,{name})" in plans[name] for name in (CHANNELS, TIMES))
+
+
 def test_a_forced_load_takes_every_file_again(warehouse, stage):
     session_load.run(warehouse, str(stage))
     assert sizes(session_load.run(warehouse, str(stage), force=True)) == [6, 6]

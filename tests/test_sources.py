@@ -153,6 +153,27 @@ def test_files_read_in_many_blocks_give_the_same_lines_as_whole_texts(spark, set
     assert bag(in_blocks, *columns) == bag(whole, *columns)
 
 
+def test_small_files_share_tasks_while_a_large_one_is_still_split(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "64k"})
+    cores = spark.sparkContext.defaultParallelism
+    for index, line_count in enumerate([100_000, *[2] * 4 * cores]):
+        (tmp_path / str(index)).mkdir()
+        (tmp_path / str(index) / odd_rows.CHANNELS).write_text("".join(f"{n + 1}\n" for n in range(line_count)))
+    lines = stage.folder_lines(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    in_place = F.count_if(F.col("line") == F.col("line_no").cast("string")).alias("in_place")
+    by_size = lines.groupBy(F.col("file_path").endswith(f"/0/{odd_rows.CHANNELS}").alias("is_large"))
+    small, large = sorted(by_size.agg(in_place, F.count_distinct("task").alias("tasks")).collect())
+    assert (small.in_place, large.in_place) == (8 * cores, 100_000)
+    assert small.tasks <= cores and large.tasks >= 8
+
+
+def test_summarizing_files_does_not_sort_their_lines(spark, capsys):
+    lines = stage.delivery_lines(frame(spark, STAGE_FILES, odd_rows.STAGE_FILES))
+    csv_records.summarize_files(csv_records.parse_records(lines)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_a_huge_delivery_in_a_large_table_is_parsed_by_many_tasks(spark, settings, monkeypatch):
     settings(MANY_CELLS)
     monkeypatch.setattr(runtime, "SMALL_SHARE_BYTES", 0)

@@ -69,7 +69,7 @@ def run(
             return DailyResult(table.read(), _incomplete(downloads.limit(0)))
         downloads = of_same_run_dates(downloads, unread.new)
     bars = complete_bars(downloads)
-    batch = last_per_key(bars if by_symbol else bars_of_last_runs(bars), BAR_KEY, DOWNLOAD_ORDER)
+    batch = last_per_key(bars if by_symbol else bars_of_last_runs(materialize(bars)), BAR_KEY, DOWNLOAD_ORDER)
 
     def publish() -> None:
         if not allow_empty and bars.isEmpty():

@@ -110,7 +110,10 @@ def run(
             nothing = settle(responses.limit(0))
             return UpsertResult(table.read(), nothing.rejected(), nothing.bars())
         responses = _from_first_new(responses, unread.new)
-    settled = settle(responses).materialized()
+    sightings = settle(responses)
+    settled = sightings.materialized()
+    # The shuffled bodies and entries are spent. Spark would keep them on disk until some later garbage collection.
+    sightings.rows.rdd.cleanShuffleDependencies()
     if strict and (refusal := settled.rejected().first()):
         raise ValueError(f"Response {refusal.response_id} for {refusal.symbol} is refused: {refusal.outcome}")
     _, refused = in_parallel(

@@ -93,7 +93,7 @@ def load_folder(tables: StagedTables, stage_folder: str, force: bool = False, ve
 def load_lines(tables: StagedTables, lines: DataFrame, force: bool = False) -> None:
     """Load the files among ``lines`` that are new or have changed; with ``force``, all of them."""
     records = csv_records.parse_records(lines, tables.formats).where(F.col("target_table").isNotNull())
-    files = last_per_key(csv_records.summarize_files(records), FILE_IDENTITY, DELIVERY_ORDER)
+    files = last_per_key(csv_records.summarize_files(records, tables.formats), FILE_IDENTITY, DELIVERY_ORDER)
     judged = files.withColumn("outcome", csv_records.file_verdict())
     notes = materialize(judged if force else _news(judged, tables.files()))
     if notes.isEmpty():
@@ -103,13 +103,19 @@ def load_lines(tables: StagedTables, lines: DataFrame, force: bool = False) -> N
     loads.append(tables.history, notes, load_no)
     accepted = broadcast_if_small(notes.where(F.col("outcome") == "loaded").select("file_id"))
     rows = records.where("is_record").join(accepted, "file_id", "left_semi")
-    appends = [partial(loads.append, table, _rows_for(rows, name), load_no) for name, table in tables.targets.items()]
+    appends = [
+        partial(loads.append, table, _rows_for(rows, name, tables.formats), load_no)
+        for name, table in tables.targets.items()
+    ]
     in_parallel(tables.history.spark, *appends)
 
 
-def _rows_for(records: DataFrame, table: str) -> DataFrame:
+def _rows_for(records: DataFrame, table: str, formats: Formats) -> DataFrame:
     """The typed columns of one table, and the ``file_path`` for tables that trace their rows."""
     own = records.where(F.col("target_table") == table)
+    if "file_name" in records.columns:
+        # Unlike ``target_table``, the name reaches the scan, which then skips the lines of the other tables.
+        own = own.where(F.col("file_name").isin([name for name, spec in formats.items() if spec.short_name == table]))
     fields = f"record.{table}.*"
     return own.select(fields) if "file_path" in own.select(fields).columns else own.select("file_path", fields)
 

@@ -26,6 +26,8 @@ Formats = Mapping[str, TableSpec]
 SESSION_FILES: Formats = {f"{spec.short_name}.csv": spec for spec in (USER_SESSION_CHANNEL, SESSION_TIMESTAMP)}
 FILE_IDENTITY = ("file_path", "digest")
 DELIVERY_ORDER = ("modified_at", "file_id")
+# The reasons for a bad record besides the name of a column.
+GENERAL_REASONS = ("quoting", "field_count", "too_long")
 
 FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^,"]*+'
 NUMBER_PATTERNS = {
@@ -75,15 +77,18 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return bad.select("file_id", "line_no", "reason", F.col("line").alias("raw_line"))
 
 
-def summarize_files(records: DataFrame) -> DataFrame:
+def summarize_files(records: DataFrame, formats: Formats = SESSION_FILES) -> DataFrame:
     """One row per file: a ``digest`` of its text, its counts, and where and why its first bad record fails."""
     first_bad = F.when(F.col("reason").isNotNull(), F.col("line_no"))
+    # Aggregating a text would make each task sort all its lines, so the reason goes by its place in this list.
+    reasons = F.lit([*GENERAL_REASONS, *[name for spec in formats.values() for name in spec.columns]])
+    reason_no = F.array_position(reasons, F.col("reason")).cast("int")
     return records.groupBy("file_id", "file_path", "modified_at", "target_table").agg(
         content_digest("line_no", "line", "ending").alias("digest"),
         F.count_if("is_record").alias("records"),
         F.count("reason").alias("bad_records"),
         F.min(first_bad).alias("first_bad_line"),
-        F.min_by("reason", first_bad).alias("first_reason"),
+        F.element_at(reasons, F.min_by(reason_no, first_bad)).alias("first_reason"),
     )
 
 

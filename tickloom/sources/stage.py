@@ -4,15 +4,18 @@ Both forms become the same relation of numbered lines: ``file_id``, ``file_path`
 ``line`` and the line's ``ending``. :mod:`tickloom.sources.csv_records` takes it from there.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as arrow_files
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.changes import stack
 from tickloom.operators.ordered import so_far
 from tickloom.operators.ranking import last_per_key
 from tickloom.runtime import broadcast_if_small, materialize, spread, write_and_reread
@@ -21,6 +24,9 @@ from tickloom.warehouse.folders import FileSystem, literal_path
 
 BYTE_ORDER_MARK = "\ufeff"
 LARGE_DELIVERY_BYTES = 4 * 1024 * 1024
+# One task reads at most 16 MB of small files, an eighth of Spark's usual block.
+SMALL_FILE_BYTES = 128 * 1024
+SMALL_FILES_PER_TASK = 128
 # Where a stage folder notes the deliveries that were unpacked into it.
 ORIGINS_FOLDER = "origins.parquet"
 ORIGINS_SCHEMA = "place string, file_path string, modified_at timestamp_ntz"
@@ -48,6 +54,7 @@ def folder_lines(
 
     A large file is read by many tasks. Its lines are numbered by adding up the line counts of its blocks, so no
     task ever holds a whole file. The lines are copied once, because a file may be overwritten at any time.
+    They also have their ``file_name``, and a filter on it reads only that name's part of the copy.
     """
     if hidden := [name for name in file_names if name.startswith(("_", "."))]:
         raise ValueError(f"Spark reads no file whose own name starts with '_' or a dot: {hidden}")
@@ -56,26 +63,17 @@ def folder_lines(
         files = files.join(known_files, "file_id", "left_anti")
     # Spark's reader needs the whole list of paths in any case.
     wanted = files.toArrow()
-    reader = spark.read.option("lineSep", "\n")
-    pieces = write_and_reread(
-        reader.text([literal_path(location) for location in wanted["location"].to_pylist()]).select(
-            F.col("_metadata.file_path").alias("address"),
-            F.col("_metadata.file_size"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("text"),
-        )
-    )
+    pieces = write_and_reread(stack(_packed_pieces(spark, wanted, name) for name in set(file_names)))
     location = F.regexp_replace(F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
     located = _block_offsets(pieces).withColumn("location", location)
-    named = located.join(spark.createDataFrame(wanted, files.schema), "location", "left")
+    named = located.join(spark.createDataFrame(wanted, files.schema).drop("size"), "location", "left")
     unlisted = F.raise_error(F.format_string("%s was read under a name that the listing lacks", "address"))
     blocks = materialize(named.withColumn("file_id", F.coalesce("file_id", unlisted)))
     placed = pieces.join(broadcast_if_small(blocks), ["address", "block"])
     line_no = F.col("serial") + F.col("offset")
     text = F.concat(F.when(F.col("has_mark") & (line_no == 1), BYTE_ORDER_MARK).otherwise(""), "text")
     ended = line_no <= F.col("ended_lines")
-    return _with_endings(placed.withColumns({"line_no": line_no, "text": text, "ended": ended}))
+    return _with_endings(placed.withColumns({"line_no": line_no, "text": text, "ended": ended}), "file_name")
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str, file_names: Collection[str] = SESSION_FILES) -> None:
@@ -122,7 +120,7 @@ def _split_texts(deliveries: DataFrame) -> DataFrame:
 
 
 def _listing(spark: SparkSession, folder: str, file_names: Collection[str]) -> DataFrame:
-    """Each staged file's ``location``, ``file_id``, and the ``file_path`` and ``modified_at`` to report it by."""
+    """Each file's ``location``, ``size``, ``file_id``, and the ``file_path`` and ``modified_at`` to report it by."""
     found = [dict(zip(LISTING_SCHEMA.names, file)) for file in FileSystem(spark, folder).find(folder, file_names)]
     files = spark.createDataFrame(pa.Table.from_pylist(found, LISTING_SCHEMA))
     path, modified = F.col("location"), F.expr("TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL 1 MILLISECOND")
@@ -130,8 +128,8 @@ def _listing(spark: SparkSession, folder: str, file_names: Collection[str]) -> D
         latest = last_per_key(origins, ["place"], ["modified_at"])
         files = files.join(latest, F.substring_index("location", "/", -2) == F.col("place"), "left")
         path, modified = F.coalesce("file_path", path), F.coalesce("modified_at", modified)
-    version = F.xxhash64(*LISTING_SCHEMA.names)
-    return files.select("location", version.alias("file_id"), path.alias("file_path"), modified.alias("modified_at"))
+    version = F.xxhash64(*LISTING_SCHEMA.names).alias("file_id")
+    return files.select("location", "size", version, path.alias("file_path"), modified.alias("modified_at"))
 
 
 def _origins(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -141,6 +139,30 @@ def _origins(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.schema(ORIGINS_SCHEMA).parquet(literal_path(path))
 
 
+def _packed_pieces(spark: SparkSession, files: pa.Table, name: str) -> DataFrame:
+    """The pieces of the listed files of one ``file_name``, with many small files to a task.
+
+    Spark counts every file as several megabytes. Left alone, small files would be copied into so many parts that
+    each later pass spends its time on starting tasks. Larger files are dealt out as Spark sees fit.
+    """
+    named, is_small = files.filter(pc.ends_with(files["location"], f"/{name}")), pc.field("size") <= SMALL_FILE_BYTES
+    small, large = named.filter(is_small), named.filter(~is_small)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(len(small) / SMALL_FILES_PER_TASK))
+    return _pieces(spark, small).coalesce(tasks).union(_pieces(spark, large)).withColumn("file_name", F.lit(name))
+
+
+def _pieces(spark: SparkSession, files: pa.Table) -> DataFrame:
+    """Each ``text`` between line feeds, with its file, its block and a ``serial`` that counts up within the block."""
+    paths = [literal_path(location) for location in files["location"].to_pylist()]
+    return spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("address"),
+        F.col("_metadata.file_size"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("text"),
+    )
+
+
 def _block_offsets(pieces: DataFrame) -> DataFrame:
     """Per block of a file: what turns a serial number into a line number, and how many lines end in a line feed."""
     blocks = pieces.groupBy("address", "file_size", "block").agg(
@@ -163,7 +185,7 @@ def _block_offsets(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _with_endings(pieces: DataFrame) -> DataFrame:
+def _with_endings(pieces: DataFrame, *carried: str) -> DataFrame:
     """Split each piece of text between line feeds into its ``line`` and its ``ending``."""
     text = F.col("text")
     has_return = F.col("ended") & text.endswith("\r")
@@ -174,4 +196,5 @@ def _with_endings(pieces: DataFrame) -> DataFrame:
         "line_no",
         F.when(has_return, F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
         F.when(has_return, "\r\n").when(F.col("ended"), "\n").when(text.isNotNull(), "").alias("ending"),
+        *carried,
     )
