@@ -10,10 +10,10 @@ from pathlib import Path
 import pytest
 
 from tests.odd_rows import CHANNELS, TIMES
-from tests.support import at, bag, frame, restarted, stopped_at
+from tests.support import at, bag, counted, frame, restarted, stopped_at
 from tickloom.plans import session_load, session_summary, stage_load
-from tickloom.sessions.summary import summarize
-from tickloom.sources.stage import folder_lines, unpack_deliveries
+from tickloom.sessions.summary import summarize, valid_hits
+from tickloom.sources.stage import delivery_lines, folder_lines, unpack_deliveries
 from tickloom.tables import SESSION_SUMMARY, SESSION_TIMESTAMP, STAGE_FILES, USER_SESSION_CHANNEL
 from tickloom.warehouse import Table, TableSpec, compaction, loads
 
@@ -134,6 +134,19 @@ def test_each_table_scans_only_its_own_lines_and_keeps_nulls_and_repeats(warehou
     assert all(f"EqualTo(file_name,{name})" in plans[name] for name in (CHANNELS, TIMES))
 
 
+def test_each_delivered_line_is_read_once_whatever_becomes_of_its_file(spark, warehouse):
+    hits = "h\na,2025-01-08 10:00:00\n\n,"
+    texts = [(CHANNELS, "h\n1,a\n1,a\n2,"), (TIMES, hits), (TIMES, hits), (TIMES, None), (CHANNELS, 'h\nx,a\n1,"')]
+    deliveries = [(index, path, at("2025-01-09"), text) for index, (path, text) in enumerate(texts)]
+    lines, reads = delivery_lines(frame(spark, STAGE_FILES, deliveries)), spark.sparkContext.accumulator(0)
+    tables = session_load.open_tables(warehouse)
+    stage_load.load_lines(tables, counted(lines, reads))
+    assert bag(warehouse.read(USER_SESSION_CHANNEL)) == {(1, "a", "direct"): 2, (2, None, "direct"): 1}
+    assert bag(warehouse.read(SESSION_TIMESTAMP)) == {("a", at("2025-01-08 10:00:00")): 1, (None, None): 1}
+    assert bag(tables.refused(), "bad_records", "first_bad_line", "first_reason") == {(2, 2, "user_id"): 1}
+    assert reads.value == lines.count()
+
+
 def test_a_forced_load_takes_every_file_again(warehouse, stage):
     session_load.run(warehouse, str(stage))
     assert sizes(session_load.run(warehouse, str(stage), force=True)) == [6, 6]
@@ -184,6 +197,31 @@ def test_a_batch_of_one_session_reads_neither_other_weeks_nor_old_loads(warehous
     assert bag(summary.read(["2025-01-13"]), "session_timestamp") == {(at("2025-01-14 09:00:00"),): 1}
 
 
+def test_catching_up_reads_each_hit_once_and_keeps_nulls_and_repeats(spark, warehouse, monkeypatch):
+    channels, timestamps = warehouse.table(USER_SESSION_CHANNEL), warehouse.table(SESSION_TIMESTAMP)
+    early, late = at("2025-01-01"), at("2025-01-15")
+    scan, reads = Table.scan, spark.sparkContext.accumulator(0)
+
+    def counted_scan(table):
+        return counted(scan(table), reads) if table.spec.name == SESSION_TIMESTAMP.name else scan(table)
+
+    def reads_per_hit(channel_rows, hits) -> float:
+        loads.append(channels, frame(spark, channels.spec, 2 * channel_rows))
+        loads.append(timestamps, frame(spark, timestamps.spec, 2 * hits))
+        reads.value = 0
+        session_summary.catch_up(warehouse)
+        return reads.value / (2 * len(hits))
+
+    owners = [(1, "a", None), (2, "b", "web"), (3, None, "web")]
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "scan", counted_scan)
+        assert reads_per_hit(owners, [("a", late), ("b", None), (None, late), ("", late)]) == 1
+    monkeypatch.setattr(session_summary, "valid_hits", lambda loaded: valid_hits(counted(loaded, reads)))
+    assert reads_per_hit([(4, "", "ads"), (5, None, None)], [("a", early), ("b", late), (None, early)]) == 1
+    summary = bag(warehouse.read(SESSION_SUMMARY).drop("session_week"))
+    assert summary == {(1, "a", None, early): 2, (2, "b", "web", late): 2, (4, "", "ads", late): 2}
+
+
 def test_a_replaced_or_compacted_raw_table_forces_a_rebuild(spark, warehouse, stage):
     channels = session_load.run(warehouse, str(stage)).targets[USER_SESSION_CHANNEL.short_name]
     session_summary.catch_up(warehouse)

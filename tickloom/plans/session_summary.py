Compute shared results once in session_summary_incremental

Symptom: Catching up the session summary read almost six times as many rows as its tables hold.
Evidence: On 0.05 GB it read 18,109,397 rows. The first catch-up scanned the stored hits four times, the deliveries were split three times, withdrawn rows were looked up twice, and searches for channel rows scanned the hits too.
Fix: Session starts, withdrawn rows and parsed deliveries are each computed once and shared by their users. Channel rows are kept apart from hits, and starts are not grouped a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 662 -> 584 s, shuffle 4.00 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.66 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1970 -> 1856 s, shuffle 19.83 -> 17.85 GB, spill 0.00 -> 0.00 GB, read 27.72 -> 15.76 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 671 -> 235 MB; with hot keys, at 1 GB of input CPU 583 -> 580 s, shuffle 3.86 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.59 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -15,7 +15,7 @@ from tickloom.functions.dates import week_start
 from tickloom.operators.changes import row_changes, stack
 from tickloom.operators.joins import other_rows
 from tickloom.runtime import broadcast_if_small, materialize
-from tickloom.sessions.summary import summarize, valid_hits
+from tickloom.sessions.summary import session_starts, summarize, valid_hits
 from tickloom.tables import SESSION_SUMMARY, SESSION_TIMESTAMP, USER_SESSION_CHANNEL
 from tickloom.warehouse import LOAD_NO, Table, TableSpec, Warehouse, loads
 
@@ -60,14 +60,29 @@ class Progress(NamedTuple):
         return reached if reached and reached[2:] == self[2:] else None
 
 
-def rebuild(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
-    """Replace the summary from the whole raw tables, which may be stored or linked, and return it read back."""
-    stored = warehouse.holds(names.channels) and warehouse.holds(names.timestamps)
-    label = Progress.now(_raw_tables(warehouse, names)).label if stored else None
-    channels = warehouse.read(USER_SESSION_CHANNEL, names.channels)
-    timestamps = warehouse.read(SESSION_TIMESTAMP, names.timestamps)
+class Rows(NamedTuple):
+    """Channel or index rows, and hits. They are kept apart so that a search for channel rows scans no hits."""
+
+    entries: DataFrame
+    hits: DataFrame
+
+
+class Snapshot(NamedTuple):
+    """Channel rows and each session's start, with the label of the loads that they cover."""
+
+    channels: DataFrame
+    starts: DataFrame
+    label: str | None
+
+
+def rebuild(warehouse: Warehouse, names: Names = Names(), snapshot: Snapshot | None = None) -> DataFrame:
+    """Replace the summary from the whole raw tables, which may be stored or linked, and return it read back.
+
+    A caller that holds a ``snapshot`` of the whole tables can pass it, so that the hits are not read again.
+    """
+    channels, starts, label = snapshot or _whole_tables(warehouse, names)
     summary = warehouse.table(SESSION_SUMMARY, names.summary)
-    summary.replace(summarize(channels, timestamps), label)
+    summary.replace(summarize(channels, starts, reduced=True), label)
     return summary.read()
 
 
@@ -76,30 +91,34 @@ def catch_up(warehouse: Warehouse, names: Names = Names()) -> DataFrame:
 
     Only the weeks in which a row changes are read and rewritten. The same write notes how far the summary has come,
     so a stop at any point is safe. If a raw table was replaced rather than appended to, the summary is rebuilt.
+    One pass over the hits then serves both the summary and the index.
     """
     raw, summary = _raw_tables(warehouse, names), warehouse.table(SESSION_SUMMARY, names.summary)
     index = warehouse.table(TableSpec(f"{names.summary}_index", INDEX_COLUMNS))
     now, nothing = Progress.now(raw), summary.read().limit(0)
-    seen, indexed = now.reached_by(summary), now.reached_by(index)
+    seen = now.reached_by(summary)
+    indexed = now.reached_by(index) if seen else None
+    fold_is_due = not indexed or max(own - done for own, done in zip(now, indexed)) >= LOADS_PER_FOLD
+    snapshot = _snapshot(_known(raw, index, indexed, now), now.label) if fold_is_due else None
     if seen == now:
         changes = row_changes(nothing, nothing)
     elif seen:
         changes = _apply(warehouse, summary, _known(raw, index, indexed, seen), _loaded(raw, seen, now), now.label)
     elif summary.last_write_no():
-        new = materialize(summarize(*[table.read() for table in raw]))
+        new = materialize(summarize(snapshot.channels, snapshot.starts, reduced=True))
         changes = warehouse.report(names.summary, "changes", row_changes(summary.read(), new))
         summary.replace(new, now.label)
     else:
-        changes = row_changes(nothing, rebuild(warehouse, names))
-    if not indexed or max(own - done for own, done in zip(now, indexed)) >= LOADS_PER_FOLD:
-        index.replace(_folded(_known(raw, index, indexed, now)), now.label)
+        changes = row_changes(nothing, rebuild(warehouse, names, snapshot))
+    if fold_is_due:
+        index.replace(_folded(snapshot), now.label)
     return changes
 
 
-def _apply(warehouse: Warehouse, summary: Table, known: DataFrame, arrivals: DataFrame, label: str) -> DataFrame:
-    """Merge ``arrivals`` into a summary that covers ``known``. Both have the columns of the index."""
-    arriving = materialize(arrivals.groupBy("session_id").agg(F.min("ts").alias("arriving_start")))
-    before = materialize(known.join(broadcast_if_small(arriving), "session_id", "left_semi"))
+def _apply(warehouse: Warehouse, summary: Table, known: Rows, arrivals: Rows, label: str) -> DataFrame:
+    """Merge ``arrivals`` into a summary that covers ``known``."""
+    arriving = materialize(stack(arrivals).groupBy("session_id").agg(F.min("ts").alias("arriving_start")))
+    before = materialize(stack(known).join(broadcast_if_small(arriving), "session_id", "left_semi"))
     old_starts = before.groupBy("session_id").agg(F.min("ts").alias("old_start"))
     start = F.least("old_start", "arriving_start")
     starts = materialize(arriving.join(old_starts, "session_id", "left").withColumn("ts", start))
@@ -107,9 +126,10 @@ def _apply(warehouse: Warehouse, summary: Table, known: DataFrame, arrivals: Dat
     moved = starts.where(F.col("ts") < F.col("old_start"))
     old_weeks = summary.periods_of(moved.select(week_start(F.col("old_start")).alias("session_week")))
     moved = broadcast_if_small(moved.select("session_id")) if old_weeks else moved.limit(0)
-    withdrawn = summary.read(old_weeks).join(moved, "session_id", "left_semi")
+    withdrawn = materialize(summary.read(old_weeks).join(moved, "session_id", "left_semi"))
     waiting = _channel_rows(before).join(starts.where(F.col("old_start").isNull()), "session_id", "left_semi")
-    added = materialize(summarize(stack([withdrawn.select(waiting.columns), waiting, _channel_rows(arrivals)]), starts))
+    channels = stack([withdrawn.select(waiting.columns), waiting, arrivals.entries])
+    added = materialize(summarize(channels, starts, reduced=True))
 
     changes = warehouse.report(summary.spec.name, "changes", row_changes(withdrawn, added))
     loads.rewrite(summary, changes, lambda old: old.join(moved, "session_id", "left_anti").unionByName(added), label)
@@ -120,24 +140,39 @@ def _raw_tables(warehouse: Warehouse, names: Names) -> RawTables:
     return warehouse.table(USER_SESSION_CHANNEL, names.channels), warehouse.table(SESSION_TIMESTAMP, names.timestamps)
 
 
-def _loaded(raw: RawTables, since: Progress | None, until: Progress) -> DataFrame:
-    """The channel rows and hits of the loads between two points, with the columns of the index."""
+def _whole_tables(warehouse: Warehouse, names: Names) -> Snapshot:
+    """The raw tables as they are now, stored or linked."""
+    stored = warehouse.holds(names.channels) and warehouse.holds(names.timestamps)
+    label = Progress.now(_raw_tables(warehouse, names)).label if stored else None
+    channels = warehouse.read(USER_SESSION_CHANNEL, names.channels)
+    timestamps = warehouse.read(SESSION_TIMESTAMP, names.timestamps)
+    return Snapshot(channels, session_starts(timestamps), label)
+
+
+def _loaded(raw: RawTables, since: Progress | None, until: Progress) -> Rows:
+    """The channel rows and hits of the loads between two points."""
     channels, timestamps = (
         table.scan().where(F.col(LOAD_NO).between(first, stop - 1)).drop(LOAD_NO)
         for table, first, stop in zip(raw, since or (0, 0), until)
     )
-    return stack([channels.where(F.col("session_id").isNotNull()), valid_hits(timestamps)])
+    return Rows(channels.where(F.col("session_id").isNotNull()), valid_hits(timestamps))
 
 
-def _known(raw: RawTables, index: Table, indexed: Progress | None, until: Progress) -> DataFrame:
+def _known(raw: RawTables, index: Table, indexed: Progress | None, until: Progress) -> Rows:
     """The index, completed by the loads since it was folded."""
-    return stack([index.read(), _loaded(raw, indexed, until)]) if indexed else _loaded(raw, None, until)
+    folded = index.read() if indexed else index.read().limit(0)
+    channels, hits = _loaded(raw, indexed, until)
+    return Rows(stack([folded, channels]), hits)
+
+
+def _snapshot(known: Rows, label: str) -> Snapshot:
+    """The channel rows among ``known``, and its starts, computed once."""
+    return Snapshot(_channel_rows(known.entries), materialize(session_starts(stack(known))), label)
 
 
-def _folded(known: DataFrame) -> DataFrame:
+def _folded(snapshot: Snapshot) -> DataFrame:
     """One start per session, and only those channel rows whose session has none."""
-    starts = valid_hits(known).groupBy("session_id").agg(F.min("ts").alias("ts"))
-    return stack([starts, other_rows(_channel_rows(known), starts, ["session_id"])])
+    return stack([snapshot.starts, other_rows(snapshot.channels, snapshot.starts, ["session_id"])])
 
 
 def _channel_rows(known: DataFrame) -> DataFrame:

@@ -13,13 +13,19 @@ def valid_hits(timestamps: DataFrame) -> DataFrame:
     return timestamps.where(F.col("session_id").isNotNull() & F.col("ts").isNotNull()).select("session_id", "ts")
 
 
-def summarize(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+def session_starts(timestamps: DataFrame) -> DataFrame:
+    """Each session that has a hit, with its earliest ``ts``."""
+    return valid_hits(timestamps).groupBy("session_id").agg(F.min("ts").alias("ts"))
+
+
+def summarize(channels: DataFrame, timestamps: DataFrame, reduced: bool = False) -> DataFrame:
     """Every channel row of a session that has a hit, with the session's earliest time and the Monday of its week.
 
     Repeated channel rows all stay. Hits are reduced to their minimum before the shuffle, so they never add rows.
+    Pass ``reduced`` if ``timestamps`` has one row per session already, as :func:`session_starts` gives it.
     """
-    starts = valid_hits(timestamps).groupBy("session_id").agg(F.min("ts").alias("session_timestamp"))
-    return join_lookup(channels, starts, ["session_id"]).select(
+    starts = valid_hits(timestamps) if reduced else session_starts(timestamps)
+    return join_lookup(channels, starts.withColumnRenamed("ts", "session_timestamp"), ["session_id"]).select(
         "user_id",
         "session_id",
         "channel",
