@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MANY_CELLS, assert_matches_statement, bag
+from tests.support import MANY_CELLS, assert_matches_statement, at, bag, frame
 from tickloom import runtime
 from tickloom.forecasting import series
 from tickloom.plans import price_refresh, price_upsert
@@ -46,6 +46,40 @@ def test_setting_busy_keys_apart_changes_no_result(spark, request, settings, fol
     assert_matches_statement(prices.price_revision_history, revisions.bar_versions(responses, busy_rows=2), data_dir)
 
 
+def test_visits_shuffle_hits_cells_and_owners_once_each(settings, monkeypatch, raw):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+    monkeypatch.setattr(hits, "materialize", lambda rows: plans.append(plan_of(rows)) or runtime.materialize(rows))
+    hits.visits(*raw)
+    assert plans[0].count("Exchange") == 3 and "Broadcast" not in plans[0]
+
+
+@pytest.mark.parametrize("limits", [{}, {"busy_rows": 2}, {"busy_rows": 2, "shared_session_rows": 2}])
+def test_visits_ignore_repeats_and_null_hits_in_ordinary_and_busy_sessions(spark, limits):
+    ten, half_past, later = at("2025-01-08 10:00"), at("2025-01-08 10:30"), at("2025-01-08 11:00:00.000001")
+    owners = [(1, "a"), (None, "a"), (1, ""), (1, None), (2, "A")]
+    times = [("a", ten), ("a", ten), ("a", half_past), ("a", later), ("", ten), ("A", None), (None, ten)]
+    channel_rows = frame(spark, USER_SESSION_CHANNEL, [(*owner, name) for owner in owners for name in ("web", None)])
+    visits = hits.visits(channel_rows, frame(spark, SESSION_TIMESTAMP, 2 * times), **limits)
+    assert bag(visits) == {
+        (1, 1, ten, half_past, 3, 2): 1,
+        (1, 2, later, later, 1, 1): 1,
+        (None, 1, ten, half_past, 2, 1): 1,
+        (None, 2, later, later, 1, 1): 1,
+    }
+
+
+@pytest.mark.parametrize("instants", [1, 2000])
+def test_a_flood_of_hits_within_a_moment_never_meets_in_one_window(spark, monkeypatch, instants):
+    moment = F.expr(f"TIMESTAMP_NTZ '2025-01-08' + id % {instants} * INTERVAL 1 MICROSECOND").alias("ts")
+    times = spark.range(2010).select(F.when(F.col("id") < 2000, "flood").otherwise("calm").alias("session_id"), moment)
+    owners = frame(spark, USER_SESSION_CHANNEL, [(1, "flood", "web")])
+    windowed, cell_bursts = [], hits._cell_bursts
+    monkeypatch.setattr(hits, "_cell_bursts", lambda rows, gap: windowed.append(rows) or cell_bursts(rows, gap))
+    assert bag(hits.visits(owners, times, busy_rows=100), "hits") == {(instants,): 1}
+    assert bag(windowed[0], "session_id") == {("calm",): 10}
+
+
 def test_a_series_that_is_shared_among_tasks_gives_the_same_points(spark, settings, odd_dir):
     settings(MANY_CELLS)
     observed = series.observations(read_dataset(spark, odd_dir, PRICE_HISTORY))

Halve the shuffle of user_visits

Symptom: user_visits shuffled about seven times the size of its input.
Evidence: On 0.045 GB it wrote and read 325 MB. Hits were shuffled to drop repeats (78 MB) and again to group them by half hour (95 MB), owners were shuffled twice, and counting shared sessions shuffled every session id.
Fix: Repeats are dropped inside the shuffles that grouping and joining need anyway, and group sizes are counted by a short hash. A session's flooded half hours are set apart first, so many tasks still share them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 401 s, shuffle 3.40 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.89 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1670 -> 1257 s, shuffle 21.05 -> 10.21 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 5.32 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 410 -> 366 s, shuffle 3.15 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -11,14 +11,16 @@ from tickloom.operators.joins import join_lookup
 from tickloom.operators.ordered import before, calendar_so_far, so_far
 
 
-def merge_bursts(intervals: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+def merge_bursts(intervals: DataFrame, keys: Sequence[str], gap: timedelta, split: bool = True) -> DataFrame:
     """Chain each key's intervals that are at most ``gap`` apart, and add up their ``hits``.
 
-    The result has the same columns, so stored bursts can be merged again with later ones.
+    The result has the same columns, so stored bursts can be merged again with later ones. With ``split``, only cells
+    pass through the key's window. That costs a shuffle, and gains nothing if no two intervals share a cell.
     """
     totals = [*_span(), F.sum("hits").alias("hits")]
-    cells = _with_cell(intervals, gap).groupBy(*keys, "_cell").agg(*totals)
-    return _numbered(cells, keys, gap).groupBy(*keys, "burst_no").agg(*totals).drop("burst_no")
+    if split:
+        intervals = _with_cell(intervals, gap).groupBy(*keys, "_cell").agg(*totals)
+    return _numbered(intervals, keys, gap).groupBy(*keys, "burst_no").agg(*totals).drop("burst_no")
 
 
 def number_bursts(intervals: DataFrame, keys: Sequence[str], gap: timedelta, split: bool) -> DataFrame:

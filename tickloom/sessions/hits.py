@@ -1,8 +1,9 @@
 """What the individual hits tell: durations, visits, concurrency and floods."""
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import MINUTE, micros_between, time_cell, week_start
@@ -59,15 +60,22 @@ def visits(
     """Each user's hits, across session ids, regrouped into visits that end after ``gap`` of inactivity.
 
     A session's hits are merged into bursts before they are handed to its users, so a session that many users share
-    multiplies its bursts and not its hits.
+    multiplies its bursts and not its hits. Hits are first condensed per session and cell of length ``gap``, so that
+    many tasks share a long session. A cell of over ``busy_rows`` hits is itself shared among tasks.
     """
-    session_bursts = merge_bursts(as_intervals(valid_hits(timestamps).distinct()), ["session_id"], gap)
+
+    def condense(hits: DataFrame, flooded: bool) -> DataFrame:
+        if flooded:
+            return merge_bursts(as_intervals(hits.distinct()), ["session_id"], gap)
+        return _cell_bursts(hits, gap)
+
+    cells = _by_group_size(valid_hits(timestamps), ["session_id", time_cell(F.col("ts"), gap)], condense, busy_rows)
+    session_bursts = merge_bursts(cells, ["session_id"], gap, split=False)
 
     def hand_out(owners: DataFrame, widely_shared: bool) -> DataFrame:
-        owners = owners.distinct()
         if widely_shared:
-            return salted_join(owners, session_bursts, "session_id", salt_by="user_id")
-        return owners.join(session_bursts, "session_id")
+            return salted_join(owners.distinct(), session_bursts, "session_id", salt_by="user_id")
+        return _distinct_owners(owners).join(session_bursts, "session_id")
 
     def regroup(bursts: DataFrame, split: bool) -> DataFrame:
         numbered = number_bursts(bursts, ["user_id"], gap, split)
@@ -79,7 +87,7 @@ def visits(
         )
 
     all_owners = channels.where(F.col("session_id").isNotNull()).select("user_id", "session_id")
-    user_bursts = materialize(by_key_size(all_owners, "session_id", hand_out, shared_session_rows))
+    user_bursts = materialize(_by_group_size(all_owners, ["session_id"], hand_out, shared_session_rows))
     return by_key_size(user_bursts, "user_id", regroup, busy_rows)
 
 
@@ -109,6 +117,33 @@ def heavy_sessions(timestamps: DataFrame, percent: float = HEAVY_PERCENT) -> Dat
     return sessions.join(weeks, "hit_week").where(100 * F.col("hits") >= percent * F.col("week_hits"))
 
 
+def _by_group_size(
+    rows: DataFrame, keys: Sequence[Column | str], compute: Callable[[DataFrame, bool], DataFrame], busy_rows: int
+) -> DataFrame:
+    """:func:`by_key_size` on a hash of ``keys``, which is much shorter to shuffle than a session id.
+
+    Groups that share a hash are counted together. That can make a group busy, which changes no result.
+    """
+    hashed = rows.withColumn("_hash", F.hash(*keys))
+    return by_key_size(hashed, "_hash", lambda some, busy: compute(some.drop("_hash"), busy), busy_rows)
+
+
+def _cell_bursts(hits: DataFrame, gap: timedelta) -> DataFrame:
+    """The distinct hits of each session and cell of length ``gap`` as one burst, in a single shuffle."""
+    ts = F.col("last_ts")
+    in_cell = Window.partitionBy("session_id", time_cell(ts, gap)).orderBy(ts)
+    running = {"first_ts": F.first(ts), "hits": F.dense_rank(), "next_ts": F.lead(ts)}
+    grown = as_intervals(hits).withColumns({name: value.over(in_cell) for name, value in running.items()})
+    return grown.where(F.col("next_ts").isNull()).drop("next_ts")
+
+
+def _distinct_owners(owners: DataFrame) -> DataFrame:
+    """One row per session and user. Unlike ``distinct``, this leaves them partitioned for a join on the session."""
+    by_user = Window.partitionBy("session_id").orderBy("user_id")
+    is_first_copy = F.row_number().over(by_user) == F.rank().over(by_user)
+    return owners.withColumn("_first", is_first_copy).where("_first").drop("_first")
+
+
 def _join_pieces(pieces: DataFrame, *within: str) -> DataFrame:
     """Join a session's pieces, which are apart or repeat each other, keeping the longest ``pause`` in or between."""
     keys = ["session_id", *within]
